@@ -1,3 +1 @@
 """Churn analysis, feature building and risk scoring for card portfolios on Apache Spark."""
-
-__version__ = "0.1.0"

@@ -19,7 +19,7 @@ from holdfast.functions.risk import DEFAULT_RULE
 from holdfast.operators.joins import look_up
 from holdfast.operators.ranking import descending, with_dense_rank, with_running_totals, with_tiles
 from holdfast.operators.summaries import count_shares, stack
-from holdfast.sources.namespaces import Folder, load_table, load_tables
+from holdfast.sources.namespaces import load_table, load_tables, open_namespace
 from holdfast.sources.scratch import materialize
 
 _ABOVE_AVERAGE_SPENDERS = """
@@ -233,7 +233,7 @@ def spend_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def above_average_spenders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers whose lifetime spend is above the mean of their card type, asked in SQL."""
-    return Folder(spark, data_dir).sql(_ABOVE_AVERAGE_SPENDERS)
+    return open_namespace(spark, data_dir).sql(_ABOVE_AVERAGE_SPENDERS)
 
 
 def identified_tickets(spark: SparkSession, data_dir: str) -> DataFrame:

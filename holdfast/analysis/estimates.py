@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from holdfast.functions.dates import month_start
@@ -15,27 +15,35 @@ PERIOD_KINDS = ("month", "quarter", "year")
 
 # 2^15 HyperLogLog registers give a standard error of 0.6%.
 _DISTINCT_SKETCH_BITS = 15
-# Quantiles are off by 1/2000 of the rows at most.
-_QUANTILE_ACCURACY = 2000
+# A KLL sketch of this size misses a rank by less than 0.04% of the rows, 99 times in 100.
+_QUANTILE_SKETCH_SIZE = 8192
+# Every input partition yields a sketch per group. Merging them in lanes first spares one task all of them.
+_MERGE_LANES = 256
 
 
-def _by_card_type_and_month(activity: DataFrame, customers: DataFrame) -> GroupedData:
+def _monthly_lanes(activity: DataFrame, customers: DataFrame) -> GroupedData:
     dated = activity.where(F.isnotnull("activity_month"))
     typed = look_up(dated, customers.select("customer_id", "card_type"), "customer_id", "left")
-    return typed.groupBy("card_type", month_start("activity_month").alias("month"))
+    lanes = typed.withColumn("lane", F.spark_partition_id() % _MERGE_LANES)
+    return lanes.groupBy("card_type", month_start("activity_month").alias("month"), "lane")
 
 
 def spend_quantiles(
     activity: DataFrame, customers: DataFrame, percentiles: Sequence[int] = (10, 50, 90, 99)
 ) -> DataFrame:
-    """Estimated percentiles of spend per card type and month."""
-    shares = [percentile / 100 for percentile in percentiles]
-    groups = _by_card_type_and_month(activity.where(F.isnotnull("total_spend")), customers).agg(
-        F.count("*").alias("statements"),
-        F.percentile_approx("total_spend", shares, _QUANTILE_ACCURACY).alias("quantiles"),
+    """Estimated percentiles of spend per card type and month. Each is an amount that really occurs."""
+    cents = (F.col("total_spend") * 100).cast("long")
+    lanes = _monthly_lanes(activity.where(F.isnotnull("total_spend")), customers).agg(
+        F.count("*").alias("statements"), F.kll_sketch_agg_bigint(cents, _QUANTILE_SKETCH_SIZE).alias("sketch")
     )
-    columns = {f"p{percentile}": F.col("quantiles")[index] for index, percentile in enumerate(percentiles)}
-    return groups.withColumns(columns).drop("quantiles")
+    merged = F.kll_merge_agg_bigint("sketch", _QUANTILE_SKETCH_SIZE)
+
+    def amount_at(percentile: int) -> Column:
+        in_cents = F.kll_sketch_get_quantile_bigint(merged, F.lit(percentile / 100)).cast("decimal(18,0)")
+        return (in_cents / 100).cast("decimal(18,2)").alias(f"p{percentile}")
+
+    groups = lanes.groupBy("card_type", "month")
+    return groups.agg(F.sum("statements").alias("statements"), *map(amount_at, percentiles))
 
 
 def active_customers(activity: DataFrame, customers: DataFrame) -> DataFrame:
@@ -43,7 +51,7 @@ def active_customers(activity: DataFrame, customers: DataFrame) -> DataFrame:
 
     The statements are read once, into monthly sketches; longer periods merge those.
     """
-    monthly = _by_card_type_and_month(activity.where(F.col("transaction_count") > 0), customers).agg(
+    monthly = _monthly_lanes(activity.where(F.col("transaction_count") > 0), customers).agg(
         F.count("*").alias("statements"), F.hll_sketch_agg("customer_id", _DISTINCT_SKETCH_BITS).alias("sketch")
     )
     periods = [

@@ -6,23 +6,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.analysis import churn, estimates, profile, quality, rfm, segments, spend, tickets, timeline
 from holdfast.operators.history import latest_statements
-from holdfast.sources.namespaces import Folder, load_table, load_tables
+from holdfast.sources.namespaces import load_table, load_tables, open_namespace
 from holdfast.sources.schemas import INPUT_TABLES
 
 
 def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of each input table."""
-    return profile.table_row_counts(Folder(spark, data_dir).load_all(INPUT_TABLES))
+    return profile.table_row_counts(open_namespace(spark, data_dir).load_all(INPUT_TABLES))
 
 
 def describe_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns of the statement table as it is stored."""
-    return profile.describe(Folder(spark, data_dir).read("monthly_activity"))
+    return profile.describe(open_namespace(spark, data_dir).read("monthly_activity"))
 
 
 def preview_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Any five statements, for a first look."""
-    return Folder(spark, data_dir).read("monthly_activity").limit(5)
+    return open_namespace(spark, data_dir).read("monthly_activity").limit(5)
 
 
 def latest_n_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +42,7 @@ def latest_n_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def input_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, repeats, shared months and unmatched customers in the input tables."""
-    return quality.input_quality_audit(Folder(spark, data_dir).load_all(INPUT_TABLES))
+    return quality.input_quality_audit(open_namespace(spark, data_dir).load_all(INPUT_TABLES))
 
 
 def label_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -179,4 +179,4 @@ def active_customers_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pooled_accounts_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """The few customer ids with an outsized share of the statements or tickets."""
-    return estimates.pooled_accounts(Folder(spark, data_dir).load_all(["monthly_activity", "support_tickets"]))
+    return estimates.pooled_accounts(open_namespace(spark, data_dir).load_all(["monthly_activity", "support_tickets"]))

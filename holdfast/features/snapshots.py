@@ -9,13 +9,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.analysis.churn import known_outcomes
 from holdfast.features.activity import activity_measures, select_features
 from holdfast.functions.dates import calendar_months
 from holdfast.operators.history import measure_month_ends
+from holdfast.sources.files import SharedPath
 
 # Later months of the year are left out: their three following months have not been observed in full.
 DEFAULT_MONTHS = tuple(date(2025, month, 1) for month in range(1, 10))
@@ -48,14 +49,18 @@ def store_snapshots(
     activity: DataFrame, labels: DataFrame, path: str, months: Sequence[date] = DEFAULT_MONTHS
 ) -> DataFrame:
     """Build or rebuild ``months`` in the table at ``path``, leaving other months alone. Returns the table."""
+    spark = activity.sparkSession
     snapshots = feature_snapshots(activity, labels, months)
-    written = Observation()
-    observed = snapshots.observe(written, F.collect_set(F.col("snapshot_month").cast("string")).alias("months"))
-    writer = observed.write.option("partitionOverwriteMode", "dynamic").partitionBy("snapshot_month")
+
+    def stored() -> DataFrame:
+        return spark.read.schema(snapshots.schema).parquet(path).select(*snapshots.columns)
+
+    earlier_files = set(stored().inputFiles()) if SharedPath(spark, path).exists() else set()
+    writer = snapshots.write.option("partitionOverwriteMode", "dynamic").partitionBy("snapshot_month")
     writer.parquet(path, mode="overwrite")
 
-    # A dynamic overwrite passes over a month that now has no rows, which would leave its old ones behind.
-    for month in {month.replace(day=1).isoformat() for month in months} - set(written.get["months"]):
-        nothing = snapshots.drop("snapshot_month").limit(0)
-        nothing.write.parquet(f"{path}/snapshot_month={month}", mode="overwrite")
-    return activity.sparkSession.read.schema(snapshots.schema).parquet(path).select(*snapshots.columns)
+    # A dynamic overwrite passes over a month that now has no rows, and so leaves its old files behind.
+    passed_over = {file.split("/")[-2] for file in earlier_files.intersection(stored().inputFiles())}
+    for folder in passed_over & {f"snapshot_month={month.replace(day=1)}" for month in months}:
+        snapshots.drop("snapshot_month").limit(0).write.parquet(f"{path}/{folder}", mode="overwrite")
+    return stored()

@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Option for CSV and JSON, which would otherwise cut instants to the millisecond.
+EXACT_TIMESTAMPS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX"}
+
 _SECONDS_PER_DAY = 86_400
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from holdfast.functions.draws import DEFAULT_SEED
 from holdfast.models.dataset import ModelData
 from holdfast.models.encoding import Encoding
-from holdfast.models.training import laid_out
+from holdfast.models.training import laid_out, without_summary
 from holdfast.reporting import log_table
 from holdfast.sources.scratch import materialize
 
@@ -22,11 +22,7 @@ def behaviour_clusters(data: ModelData, k: int = 4, seed: int = DEFAULT_SEED) ->
     The coordinates are the z-scores of the numeric inputs. Sizes and centres are logged.
     """
     encoding = Encoding().standardized_on(data.train)
-    # With k seeding steps, k distinct points are found even if nearly all customers are alike.
-    estimator = KMeans(k=k, seed=seed, initSteps=k, maxIter=100, tol=1e-2)
-    with laid_out(data.rows, data.rows.count(), encoding) as points:
-        fitted = estimator.fit(points)
-    members = fitted.transform(data.rows.select("customer_id", array_to_vector(encoding.values()).alias("features")))
+    members = _assign(data.rows, encoding, k, seed)
 
     # From here on there is one row per cluster, k at most.
     by_size = Window.orderBy(F.count("*").desc(), F.min("customer_id"))
@@ -43,3 +39,17 @@ def behaviour_clusters(data: ModelData, k: int = 4, seed: int = DEFAULT_SEED) ->
     squares = F.zip_with(vector_to_array(F.col("features")), "centre", lambda a, b: (a - b) * (a - b))
     distance = F.aggregate(squares, F.lit(0.0), lambda total, square: total + square).alias("squared_distance")
     return members.join(F.broadcast(clusters), "prediction").select("customer_id", "cluster", distance)
+
+
+def _assign(rows: DataFrame, encoding: Encoding, k: int, seed: int) -> DataFrame:
+    """Each customer's point as ``features``, and the index of its cluster as ``prediction``."""
+    points = rows.select("customer_id", array_to_vector(encoding.values()).alias("features"))
+    # Spark's k-means fails with fewer distinct points than clusters. The sketch counts so few exactly.
+    distinct = F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(encoding.values())))
+    row_count, distinct_points = rows.agg(F.count("*"), distinct).first()
+    if min(k, distinct_points) == 1:
+        return points.withColumn("prediction", F.lit(0))
+    # With k seeding steps, k distinct points are found even if nearly all customers are alike.
+    estimator = KMeans(k=min(k, distinct_points), seed=seed, initSteps=k, maxIter=100, tol=1e-2)
+    with laid_out(rows, row_count, encoding) as examples:
+        return without_summary(estimator.fit(examples)).transform(points)

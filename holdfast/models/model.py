@@ -23,7 +23,7 @@ Classifier = LogisticRegressionModel | RandomForestClassificationModel | GBTClas
 DECISION_THRESHOLD = 0.5
 
 _CLASSIFIERS = {kind.__name__: kind for kind in Classifier.__args__}
-_MANIFEST = "model.json"
+_CLASSIFIER, _MANIFEST = "classifier", "model.json"
 
 
 @dataclass(frozen=True)
@@ -49,25 +49,31 @@ class ChurnModel:
         return scored.select(*df.columns, vector_to_array(F.col("probability"))[1].alias("churn_probability"))
 
     def save(self, path: str) -> str:
-        """Store the model in the folder ``path``, and return the subfolder that holds the classifier.
+        """Store the model as a new version in the folder ``path``, and return where its classifier is.
 
-        The manifest is written last, so an earlier model at ``path`` stays usable until the new one is whole.
+        The version is marked complete last, so an earlier model stays in force until the new one is whole.
         """
-        folder = f"classifier-{uuid.uuid4().hex}"
-        self.classifier.save(f"{path}/{folder}")
-        manifest = {"kind": type(self.classifier).__name__, "folder": folder, "encoding": asdict(self.encoding)}
-        (SharedPath(SparkSession.active(), path) / _MANIFEST).write_text(json.dumps(manifest, indent=2))
-        return f"{path}/{folder}"
+        folder = SharedPath(SparkSession.active(), path)
+        version = folder.next_child(uuid.uuid4().hex)
+        classifier = version / _CLASSIFIER
+        self.classifier.save(classifier.location)
+        manifest = {"kind": type(self.classifier).__name__, "encoding": asdict(self.encoding)}
+        (version / _MANIFEST).write_text(json.dumps(manifest, indent=2))
+        version.mark_complete()
+        return classifier.location
 
     @staticmethod
     def is_saved(spark: SparkSession, path: str) -> bool:
-        return (SharedPath(spark, path) / _MANIFEST).exists()
+        return bool(SharedPath(spark, path).complete_children())
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> ChurnModel:
         """The model last saved at ``path``."""
-        if not cls.is_saved(spark, path):
+        folder = SharedPath(spark, path)
+        versions = folder.complete_children()
+        if not versions:
             raise FileNotFoundError(f"No model has been saved at {path}")
-        manifest = json.loads((SharedPath(spark, path) / _MANIFEST).read_text())
-        classifier = _CLASSIFIERS[manifest["kind"]].load(f"{path}/{manifest['folder']}")
+        latest = folder / versions[-1]
+        manifest = json.loads((latest / _MANIFEST).read_text())
+        classifier = _CLASSIFIERS[manifest["kind"]].load((latest / _CLASSIFIER).location)
         return cls(Encoding(**manifest["encoding"]), classifier)

@@ -6,10 +6,11 @@ import math
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.ml import Estimator
+from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.util import HasTrainingSummary
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.functions.draws import DEFAULT_SEED
@@ -106,6 +107,17 @@ def laid_out(rows: DataFrame, row_count: int, encoding: Encoding, *columns: Colu
         examples.unpersist()
 
 
+def without_summary(model: Model) -> Model:
+    """Detach the training summary, which nothing here reads.
+
+    It refers to the session and would be shipped with the model to every scoring task. In Spark 4.1 that
+    fails as soon as anything in the session has used an ``Observation``.
+    """
+    if isinstance(model, HasTrainingSummary):
+        model._java_obj.setSummary(SparkSession.active()._jvm.scala.Option.empty())
+    return model
+
+
 def _both_classes(train: DataFrame, label: str) -> dict[int, int]:
     counts = class_counts(train, label)
     if len(counts) < 2:
@@ -119,4 +131,4 @@ def _fit(
     target = F.col(label).cast("double").alias("label", metadata=_BINARY)
     weight = balanced_weight(counts, label).alias("weight")
     with laid_out(train, sum(counts.values()), encoding, target, weight) as examples:
-        return ChurnModel(encoding, estimator.setWeightCol("weight").fit(examples))
+        return ChurnModel(encoding, without_summary(estimator.setWeightCol("weight").fit(examples)))

@@ -30,15 +30,23 @@ def is_among(key: str, values: Sequence) -> Column:
     return known | F.col(key).isNull() if None in values else known & F.col(key).isNotNull()
 
 
+def fits_broadcast(df: DataFrame) -> bool:
+    """Whether Spark's estimate of the size of ``df`` is within the session's broadcast threshold."""
+    estimate = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(estimate)) <= df.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def look_up(
     facts: DataFrame, dimension: DataFrame, key: str, how: str = "inner", hot_key_rows: int = HOT_KEY_ROWS
 ) -> DataFrame:
     """Join ``facts`` to a ``dimension`` that has one row per key. ``how`` is inner or one of the left joins.
 
-    Facts with a hot key are not shuffled at all: their dimension rows, ``MAX_HOT_KEYS`` at most, are
-    broadcast to them. Spark joins the others as it sees fit. Its own skew handling is not relied on, because
-    that gives up when either side comes out of an aggregation.
+    A small dimension is broadcast whole. Of a large one, only the rows of the hot keys are, ``MAX_HOT_KEYS``
+    at most, so that their facts stay where they are and only the others are shuffled. Spark's own skew
+    handling is not relied on, because it gives up when either side comes out of an aggregation.
     """
+    if fits_broadcast(dimension):
+        return facts.join(F.broadcast(dimension), key, how)
     hot_keys = frequent_keys(facts, key, hot_key_rows)
     if not hot_keys:
         return facts.join(dimension, key, how)

@@ -8,14 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.operators.joins import join_null_safe
-from holdfast.operators.slices import (
-    SLICE,
-    constant_keys,
-    count_at_most,
-    encoded_key,
-    slice_by_order,
-    slice_count,
-)
+from holdfast.operators.slices import SLICE, encoded_key, slice_by_order, slice_count, with_range_index
 
 # Finding a row by position sorts only the slice that holds it, so finer slices mean less sorting.
 _SLICES_PER_POSITION = 8
@@ -63,7 +56,7 @@ def with_running_totals(
         .agg(*(F.sum(F.sum(amount)).over(earlier).alias(f"_opening_{name}") for name, amount in amounts.items()))
     )
     # There are two openings per slice at most, and MAX_SLICES slices.
-    rows = join_null_safe(sliced.distribute(sliced.rows), F.broadcast(openings), [*keys, SLICE], "left")
+    rows = join_null_safe(sliced.distributed(), F.broadcast(openings), [*keys, SLICE], "left")
     so_far = Window.partitionBy(*keys, SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     totals = [
         (F.sum(amount).over(so_far) + F.coalesce(f"_opening_{name}", F.lit(0))).alias(name)
@@ -104,11 +97,10 @@ def with_tiles(df: DataFrame, orders: Mapping[str, Column], tie_break: str, tile
     wanted = [position for of_order in positions.values() for position in of_order]
     found = _keys_at(laid_out, wanted, row_count * len(orders))
 
-    def tile(name: str) -> Column:
-        openers = constant_keys(laid_out, [name, tie_break], [found[at] for at in positions[name]])
-        return 1 + count_at_most(openers, len(starts), F.struct(orders[name].alias(name), tie_break))
-
-    return df.withColumns({name: tile(name) for name in orders})
+    for name, order in orders.items():
+        openers = [found[position] for position in positions[name]]
+        df = with_range_index(df, F.struct(order.alias(name), tie_break), openers, name)
+    return df.withColumns({name: F.col(name) + 1 for name in orders})
 
 
 def _keys_at(keys: DataFrame, positions: Sequence[int], row_count: int) -> dict[int, str]:
@@ -117,7 +109,7 @@ def _keys_at(keys: DataFrame, positions: Sequence[int], row_count: int) -> dict[
         return {}
     order = keys.columns
     slices = max(slice_count(keys, row_count), _SLICES_PER_POSITION * len(positions))
-    rows = slice_by_order(keys, order, slices, row_count).rows
+    rows = slice_by_order(keys, order, slices, row_count=row_count).rows
 
     first_position, passed = {}, 0
     for index, size in sorted(rows.groupBy(SLICE).count().collect()):

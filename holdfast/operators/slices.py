@@ -2,7 +2,7 @@
 
 A window partitioned by customer sends all rows of a pooled account to one task, and an unpartitioned window
 sends it the whole table. Partitioning by slice as well spreads both; the operators built on this module then
-repair the few results that reach across a cut.
+take care of the few results that reach across a cut.
 
 A sample chooses the cuts, and so affects the balance but never the result. The cuts are constants in the
 plan, which keeps a row in the same slice however often and wherever it is recomputed.
@@ -13,24 +13,24 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, DataType
 
+from holdfast.functions.dates import EXACT_TIMESTAMPS
 from holdfast.session import parallelism
 from holdfast.sources.scratch import materialize
 
-SLICE = "_slice"
+SLICE, BORROWED = "_slice", "_borrowed"
 
 MIN_SLICE_ROWS = 8_000
 MAX_SLICE_ROWS = 20_000_000
 MAX_SLICES = 32_768
-_SAMPLE_ROWS_PER_SLICE = 256
+_SAMPLE_ROWS_PER_SLICE = 128
 _MAX_SAMPLE_ROWS = 1_000_000
 
-_EXACT_JSON = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
-
 
 @dataclass(frozen=True)
 class Sliced:
@@ -53,25 +53,48 @@ class Sliced:
             sides.append(same)
         return F.lit(self.count > 1) & (sides[0] | sides[1])
 
-    def distribute(self, rows: DataFrame) -> DataFrame:
-        """Give each slice a partition of its own, in order. Hashing would put some slices together."""
-        return rows.repartitionById(self.count, SLICE)
+    def distributed(self) -> DataFrame:
+        """The rows with each slice in a partition of its own, in order. Hashing would put some together."""
+        return self.rows.repartitionById(self.count, SLICE)
+
+
+class _Cuts(NamedTuple):
+    """Encoded keys from a sample: where each later slice begins, and where its overlap does."""
+
+    starts: list[str]
+    overlap_starts: list[str]
+    crowded_by_ties: bool
 
 
 def slice_by_order(
-    df: DataFrame, order: Sequence[str], slices: int | None = None, row_count: int | None = None
+    df: DataFrame,
+    order: Sequence[str],
+    slices: int | None = None,
+    *,
+    overlap: int = 0,
+    row_count: int | None = None,
 ) -> Sliced:
-    """Slice ``df`` along ``order``, ascending with nulls first. ``df`` is read more than once."""
+    """Slice ``df`` along ``order``, ascending with nulls first. ``df`` is read more than once.
+
+    With an ``overlap``, each slice also gets copies of at least that many rows from just before its start,
+    in which ``BORROWED`` is 1.
+    """
     row_count = df.count() if row_count is None else row_count
     slices = min(slices or slice_count(df, row_count), row_count, MAX_SLICES)
-    points = _sample_cuts(df, order, slices, row_count)
-    if len(set(points)) < len(points):
-        # Equal rows fill more than a slice. Only a stored serial number can tell them apart for good.
+    cuts = _sample_cuts(df, order, slices, overlap, row_count)
+    if cuts.crowded_by_ties:
+        # Only a stored serial number can tell equal rows apart in the same way on every attempt.
         df, order = materialize(df.withColumn("_serial", F.monotonically_increasing_id())), [*order, "_serial"]
-        points = _sample_cuts(df, order, slices, row_count)
-    cuts = constant_keys(df, order, points)
-    index = count_at_most(cuts, len(points), F.struct(*order))
-    return Sliced(df.withColumn(SLICE, index).drop("_serial"), len(points) + 1, cuts)
+        cuts = _sample_cuts(df, order, slices, overlap, row_count)
+
+    key, key_type, home = F.struct(*order), df.select(*order).schema, F.col("_home")
+    members = F.array(home)
+    if overlap:
+        is_needed_next = F.get(_constant(cuts.overlap_starts, key_type), home) <= key
+        members = F.when(is_needed_next, F.array(home, home + 1)).otherwise(members)
+    # The generator also keeps Spark from copying the whole search into any later filter on the slice.
+    rows = with_range_index(df, key, cuts.starts, "_home").select("*", F.posexplode(members).alias(BORROWED, SLICE))
+    return Sliced(rows.drop("_home", "_serial"), len(cuts.starts) + 1, _constant(cuts.starts, key_type))
 
 
 def slice_count(df: DataFrame, row_count: int) -> int:
@@ -81,35 +104,48 @@ def slice_count(df: DataFrame, row_count: int) -> int:
 
 
 def encoded_key(key: Column) -> Column:
-    """A sort key as text, in the form that ``constant_keys`` takes."""
-    return F.to_json(key, _EXACT_JSON)
-
+    """A struct as text, in the form that ``with_range_index`` takes."""
+    return F.to_json(key, EXACT_TIMESTAMPS)
 
-def constant_keys(df: DataFrame, order: Sequence[str], encoded: Sequence[str]) -> Column:
-    """Encoded sort keys as one constant array, typed like the ``order`` columns of ``df``."""
-    return F.from_json(F.lit(f"[{','.join(encoded)}]"), ArrayType(df.select(*order).schema), _EXACT_JSON)
 
+def with_range_index(df: DataFrame, key: Column, bounds: Sequence[str], name: str) -> DataFrame:
+    """Add the number of ``bounds``, which are encoded keys in ascending order, that are at most ``key``.
 
-def count_at_most(ascending: Column, length: int, key: Column) -> Column:
-    """How many of the ``length`` elements of a sorted array are at most ``key``, by binary search."""
-    if not length:
-        return F.lit(0)
+    This is a binary search with one projection per step. A higher-order function would be shorter, but Spark
+    interprets those, which makes comparing structs some twenty times slower.
+    """
+    rows = df.withColumns({"_key": key, name: F.lit(0)})
+    key_type, found = rows.schema["_key"].dataType, F.col(name)
+    for bit in reversed(range(len(bounds).bit_length())):
+        step = 1 << bit
+        middle = F.get(_constant(bounds[step - 1 :: 2 * step], key_type), found)
+        rows = rows.withColumn(name, found * 2 + F.when(middle <= F.col("_key"), 1).otherwise(0))
+    return rows.drop("_key")
 
-    def advance(found: Column, step: Column) -> Column:
-        return F.when(F.get(ascending, found + step - 1) <= key, found + step).otherwise(found)
 
-    return F.aggregate(F.lit([1 << bit for bit in reversed(range(length.bit_length()))]), F.lit(0), advance)
+def _constant(encoded: Sequence[str], key_type: DataType) -> Column:
+    return F.from_json(F.lit(f"[{','.join(encoded)}]"), ArrayType(key_type), EXACT_TIMESTAMPS)
 
 
-def _sample_cuts(df: DataFrame, order: Sequence[str], slices: int, row_count: int) -> list[str]:
+def _sample_cuts(df: DataFrame, order: Sequence[str], slices: int, overlap: int, row_count: int) -> _Cuts:
+    """Evenly spaced keys of a bounded sample. Going back ``overlap`` sampled keys passes as many real rows."""
     if slices <= 1:
-        return []
+        return _Cuts([], [], False)
     fraction = min(1.0, min(slices * _SAMPLE_ROWS_PER_SLICE, _MAX_SAMPLE_ROWS) / row_count)
-    sample = df.select(F.struct(*order).alias("key")).sample(fraction, seed=0)
-    keys = F.sort_array(F.collect_list("key")).alias("keys")
-
-    def cut(number: Column) -> Column:
-        return encoded_key(F.get("keys", (number.cast("long") * F.size("keys") / slices).cast("int")))
-
-    cuts = F.transform(F.sequence(F.lit(1), F.lit(slices - 1)), cut)
-    return sample.agg(keys).select(F.array_compact(cuts)).first()[0]
+    sample = (
+        df.select(*order)
+        .sample(fraction, seed=0)
+        .agg(F.sort_array(F.collect_list(F.struct(*order))).alias("drawn"))
+        .withColumn("keys", F.filter("drawn", lambda key, at: ~key.eqNullSafe(F.get("drawn", at - 1))))
+    )
+    spacing = F.greatest(F.size("keys") / slices, F.lit(overlap + 1))
+
+    def keys_before_cuts(places: int) -> Column:
+        def key_at(cut: Column) -> Column:
+            position = (cut * spacing).cast("int")
+            return F.when(position < F.size("keys"), encoded_key(F.get("keys", position - places)))
+
+        return F.array_compact(F.transform(F.sequence(F.lit(1), F.lit(slices - 1)), key_at))
+
+    crowded = F.size("drawn") - F.size("keys") > F.size("drawn") / slices
+    return _Cuts(*sample.select(keys_before_cuts(0), keys_before_cuts(overlap), crowded).first())

@@ -18,19 +18,19 @@ from holdfast.plans.dashboard import export_dashboard_extract
 from holdfast.plans.feature_table import run_feature_table, store_feature_table
 from holdfast.plans.full_run import FullRun
 from holdfast.plans.model_report import run_model_report
-from holdfast.sources.namespaces import Catalog, Folder
+from holdfast.sources.namespaces import Catalog, Folder, open_namespace
 from holdfast.sources.scratch import materialize, scratch_folder
 
 
 def analysis_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the ten reports, and return each one's row count and control total."""
-    return run_analysis(Folder(spark, data_dir), Folder(spark, scratch_folder(spark, "analysis")))
+    return run_analysis(open_namespace(spark, data_dir), Folder(spark, scratch_folder(spark, "analysis")))
 
 
 def feature_table_job(spark: SparkSession, data_dir: str, table_format: str = "parquet") -> DataFrame:
     """Store the feature table, log its checks, and return the stored rows."""
     outputs = Folder(spark, scratch_folder(spark, "features"), table_format)
-    return run_feature_table(Folder(spark, data_dir), outputs)
+    return run_feature_table(open_namespace(spark, data_dir), outputs)
 
 
 def catalog_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +38,7 @@ def catalog_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     schema = f"holdfast_{uuid.uuid4().hex}"
     spark.sql(f"CREATE SCHEMA {schema} LOCATION {{folder}}", folder=scratch_folder(spark, "schema"))
     try:
-        return materialize(store_feature_table(Folder(spark, data_dir), Catalog(spark, schema)))
+        return materialize(store_feature_table(open_namespace(spark, data_dir), Catalog(spark, schema)))
     finally:
         spark.sql(f"DROP SCHEMA {schema} CASCADE")
 
@@ -54,14 +54,14 @@ def risk_segment_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the feature table, train from it, export the three reports, and return the exported predictions."""
     outputs = Folder(spark, scratch_folder(spark, "models"))
-    store_feature_table(Folder(spark, data_dir), outputs)
+    store_feature_table(open_namespace(spark, data_dir), outputs)
     return run_model_report(outputs, f"{outputs.location}/reports").predictions
 
 
 def score_open_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save the forest, then score every open account with the saved copy."""
     outputs = Folder(spark, scratch_folder(spark, "scores"))
-    features = store_feature_table(Folder(spark, data_dir), outputs)
+    features = store_feature_table(open_namespace(spark, data_dir), outputs)
     data = prepare(features)
     fit_forest(data.train, data.encoding).save(f"{outputs.location}/forest")
     return open_accounts.score_open_accounts(features, f"{outputs.location}/forest", outputs)
@@ -69,12 +69,12 @@ def score_open_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dashboard_extract_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the dashboard's CSV extract, and return it as read back."""
-    return export_dashboard_extract(Folder(spark, data_dir), scratch_folder(spark, "dashboard"))
+    return export_dashboard_extract(open_namespace(spark, data_dir), scratch_folder(spark, "dashboard"))
 
 
 def full_run_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run everything in two sittings, pausing after the feature table, and count the rows of every output."""
-    inputs, output_dir = Folder(spark, data_dir), scratch_folder(spark, "run")
+    inputs, output_dir = open_namespace(spark, data_dir), scratch_folder(spark, "run")
     FullRun(inputs, output_dir).run(stop_after="features")
     resumed = FullRun(inputs, output_dir)
     resumed.run()

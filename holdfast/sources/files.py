@@ -23,14 +23,24 @@ class SharedPath:
         return self._fs.exists(self._path)
 
     def is_complete(self) -> bool:
-        """Whether a Spark write to this folder has run to its end."""
+        """Whether writing this folder has run to its end."""
         return (self / SUCCESS_MARKER).exists()
 
+    def mark_complete(self) -> None:
+        """Mark this folder as whole. The marker is empty, so it cannot be left half written itself."""
+        (self / SUCCESS_MARKER).write_text("")
+
     def complete_children(self) -> list[str]:
         """The names of the subfolders that were written to the end, in order."""
         markers = self._fs.globStatus((self / f"*/{SUCCESS_MARKER}")._path) or []
         return sorted(marker.getPath().getParent().getName() for marker in markers)
 
+    def next_child(self, suffix: str) -> SharedPath:
+        """The subfolder ``<number>-<suffix>`` that sorts after all complete ones."""
+        earlier = self.complete_children()
+        number = int(earlier[-1].partition("-")[0]) + 1 if earlier else 1
+        return self / f"{number:09d}-{suffix}"
+
     def fingerprint(self) -> str:
         """A text that changes when the content is replaced or added to."""
         summary = self._fs.getContentSummary(self._path)

@@ -10,11 +10,14 @@ from string import Formatter
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from holdfast.functions.dates import EXACT_TIMESTAMPS
 from holdfast.session import map_concurrently
 from holdfast.sources.csv_files import read_csv, write_csv
 from holdfast.sources.files import SharedPath
 from holdfast.sources.schemas import SCHEMAS, SchemaError, conform
 
+CATALOG_PREFIX = "catalog:"
+
 
 class Namespace(ABC):
     """Jobs read and write through this, so they run unchanged on files and on catalog tables."""
@@ -75,7 +78,7 @@ class Folder(Namespace):
         if self.table_format == "csv":
             write_csv(df, path)
         else:
-            df.write.save(path, format=self.table_format, mode="overwrite")
+            df.write.save(path, format=self.table_format, mode="overwrite", **EXACT_TIMESTAMPS)
 
     def fingerprint(self, name: str) -> str:
         path = self.path(name)
@@ -108,11 +111,17 @@ class Catalog(Namespace):
         return self.spark.table(f"{self.location}.{name}")
 
 
+def open_namespace(spark: SparkSession, location: str, table_format: str = "parquet") -> Namespace:
+    """The catalog schema if ``location`` is written as ``catalog:<schema>``, and otherwise the folder."""
+    kind = Catalog if str(location).startswith(CATALOG_PREFIX) else Folder
+    return kind(spark, str(location).removeprefix(CATALOG_PREFIX), table_format)
+
+
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One checked table from a folder of Parquet tables."""
-    return Folder(spark, data_dir).load(name)
+    """One checked table from a folder of Parquet tables or a catalog schema."""
+    return open_namespace(spark, data_dir).load(name)
 
 
 def load_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
-    """Several checked tables from a folder of Parquet tables, in the order asked for."""
-    return list(Folder(spark, data_dir).load_all(names).values())
+    """Several checked tables, in the order asked for."""
+    return list(open_namespace(spark, data_dir).load_all(names).values())

@@ -46,7 +46,7 @@ class DeclineAlertStream(StreamJob):
         return self.alerts.read()
 
     def _reopened_by(self, fresh: DataFrame) -> DataFrame:
-        """The statements to judge again (``reopened``), and the two before them that they are compared with."""
+        """The statements to assess again (``reopened``), and the two before them that they are compared with."""
         earliest = fresh.groupBy("customer_id").agg(F.min("activity_month").alias("since"))
         affected = look_up(self.history.read(), earliest, "customer_id")
         rows = affected.withColumn("reopened", F.col("activity_month") >= F.col("since")).drop("since")
