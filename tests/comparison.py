@@ -14,14 +14,14 @@ from holdfast.definitions import sql_definition
 from holdfast.sources.schemas import INPUT_TABLES
 
 
-def run_sql(data_dir: str, sql: str, **results: DataFrame) -> pa.Table:
-    """Run ``sql`` in this process, over views of the folder's tables and of any Spark ``results``."""
+def run_sql(data_dir: str, sql: str, **results: pa.Table) -> pa.Table:
+    """Run ``sql`` in this process, over views of the folder's tables and of any ``results``."""
     with duckdb.connect() as connection:
         for name in (*INPUT_TABLES, "activity_feed"):
             path = Path(data_dir, f"{name}.parquet")
             connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
         for name, result in results.items():
-            connection.register(name, result.toArrow())
+            connection.register(name, result)
         return connection.sql(sql).to_arrow_table()
 
 
@@ -54,3 +54,22 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         elif not got[name].equals(wanted[name]):
             pairs = zip(got.to_pylist(), wanted.to_pylist())
             raise AssertionError(next(f"{a} != {b}" for a, b in pairs if a[name] != b[name]))
+
+
+def rows_of(df: DataFrame, *columns: str) -> list[tuple]:
+    """The rows as tuples, in the order in which Spark returns them."""
+    return [tuple(row) for row in df.select(*(columns or df.columns)).collect()]
+
+
+def by_key(df: DataFrame, key: str, *columns: str) -> dict:
+    """A column, or a tuple of several, for each value of the unique ``key``."""
+    rows = rows_of(df, key, *columns)
+    found = {row[0]: row[1] if len(columns) == 1 else row[1:] for row in rows}
+    assert len(found) == len(rows), f"{key} is not unique"
+    return found
+
+
+def pairwise_auc(labels, scores) -> float:
+    """The share of leaver-stayer pairs in which the leaver scores higher, a tie counting half."""
+    labels, scores = np.asarray(labels), np.asarray(scores)
+    return float((np.sign(scores[labels == 1][:, None] - scores[labels == 0]).mean() + 1) / 2)
