@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from holdfast.functions.arithmetic import percent, ratio_or_default
+from holdfast.functions.arithmetic import percent, quotient, ratio_or_default
 from holdfast.functions.dates import month_start, months_from
 from holdfast.operators.summaries import count_shares
 
@@ -34,6 +34,27 @@ def churn_rate_by_segment(customers: DataFrame, by: str = "card_type") -> DataFr
     return rates.orderBy(F.desc("churn_rate_pct"))
 
 
+def churn_rate_intervals(customers: DataFrame, by: str = "home_state", z: float = 1.96) -> DataFrame:
+    """Each segment's churn rate with its Wilson interval, and whether that leaves out the portfolio's rate.
+
+    Small segments top and tail any ranking by rate through chance alone; this shows which really stand out.
+    """
+    segments = (
+        customers.where(F.col("is_churned").isin(0, 1))
+        .groupBy(by)
+        .agg(F.count("*").alias("customers"), F.sum("is_churned").alias("churned"))
+    )
+    members, churned = F.col("customers"), F.col("churned")
+    overall = segments.agg(quotient(F.sum(churned), F.sum(members))).scalar()
+    centre = (churned + z * z / 2) / (members + z * z)
+    margin = z * F.sqrt(churned * (1 - churned / members) + z * z / 4) / (members + z * z)
+    lower, upper = F.greatest(centre - margin, F.lit(0.0)), F.least(centre + margin, F.lit(1.0))
+    verdict = F.when(lower > overall, "above").when(upper < overall, "below").otherwise("in line")
+    return segments.withColumns(
+        {"churn_rate": churned / members, "lower_bound": lower, "upper_bound": upper, "versus_portfolio": verdict}
+    )
+
+
 def churn_rate_cube(customers: DataFrame, band_years: int = 10) -> DataFrame:
     """Churn for every combination of card type, state and age band, with all subtotals.
 

@@ -60,6 +60,11 @@ def churn_rate_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     return churn.churn_rate_by_segment(load_table(spark, data_dir, "customers"))
 
 
+def churn_rate_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which states churn more or less than the portfolio by more than chance."""
+    return churn.churn_rate_intervals(load_table(spark, data_dir, "customers"))
+
+
 def churn_rate_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Churn rates by card type, state and age band, with every subtotal."""
     return churn.churn_rate_cube(load_table(spark, data_dir, "customers"))

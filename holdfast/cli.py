@@ -29,6 +29,7 @@ from holdfast.streaming.alerts import DeclineAlertStream
 from holdfast.streaming.customers import ChurnScoreStream, RiskSegmentStream
 from holdfast.streaming.feed import FeedMergeStream
 from holdfast.streaming.ingest import ActivityIngest
+from holdfast.streaming.replay import backfill
 from holdfast.streaming.tickets import TicketMixStream
 
 Options = argparse.Namespace
@@ -98,13 +99,15 @@ def merge(inputs: Namespace, options: Options) -> None:
 
 
 def stream(inputs: Namespace, options: Options) -> None:
-    """Process the Parquet files in --inbox that the job kept in --output has not seen yet."""
+    """Process the Parquet files in the inbox that the job kept in --output has not seen yet."""
     kind, fixed_tables = STREAMS[options.job]
     arguments = list(inputs.load_all(fixed_tables).values())
     if kind is ChurnScoreStream and options.model:
         arguments.append(ChurnModel.load(inputs.spark, options.model))
     job = kind(inputs.spark, options.output, *arguments)
-    job.start(job.watch(options.inbox, options.files_per_batch), options.every).awaitTermination()
+    if options.backfill:
+        backfill(job, inputs.load(job.source), options.backfill)
+    job.start(job.watch(options.inbox or job.inbox, options.files_per_batch), options.every).awaitTermination()
 
 
 def query(inputs: Namespace, options: Options) -> None:
@@ -145,7 +148,9 @@ def build_parser() -> argparse.ArgumentParser:
 
     streaming = add(stream)
     streaming.add_argument("job", choices=STREAMS)
-    streaming.add_argument("--inbox", required=True, help="folder in which new files appear")
+    feeding = streaming.add_mutually_exclusive_group()
+    feeding.add_argument("--inbox", help="folder in which new files appear; OUTPUT/inbox by default")
+    feeding.add_argument("--backfill", type=int, metavar="N", help="first replay the stored table in N deliveries")
     streaming.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
     streaming.add_argument("--files-per-batch", type=int)
     streaming.add_argument("--model", help="saved model for the first run of the scores job")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.functions.arithmetic import quotient, ratio_or_default
+from holdfast.functions.arithmetic import ratio_or_default
 from holdfast.operators.history import Measure, measure_latest
 
 PERIOD = 3
@@ -13,7 +13,8 @@ PERIOD = 3
 # A missing trend reads as no change, and missing recent spend as none.
 FILL_VALUES = {"spend_trend_ratio": 1.0, "txn_trend_ratio": 1.0, "avg_spend_recent_3m": 0.0}
 
-_AVERAGED = {"spend": "total_spend", "txn": "transaction_count"}
+# Both are summed in whole hundredths, which is exact in any order and much faster than summing decimals.
+_AVERAGED = {"spend": "CAST(total_spend * 100 AS BIGINT)", "txn": "transaction_count * 100L"}
 _TALLIED = {
     "total_support_calls_last_6m": (F.sum, "customer_support_calls"),
     "rewards_redemptions_last_6m": (F.sum, "rewards_redeemed_flag"),
@@ -24,33 +25,45 @@ _TALLIED = {
 
 def activity_measures(period: int = PERIOD) -> dict[str, Measure]:
     """The sums and counts from which all activity features follow. Spark drops those a query does not use."""
-    spans = {"recent": (1, period), "prior": (period + 1, 2 * period), "both": (1, 2 * period)}
-    measures = {name: Measure(*tally, *spans["both"]) for name, tally in _TALLIED.items()}
-    for subject, column in _AVERAGED.items():
-        for span, ranks in spans.items():
-            measures[f"{subject}_sum_{span}"] = Measure(F.sum, column, *ranks)
-            measures[f"{subject}_count_{span}"] = Measure(F.count, column, *ranks)
+    measures = {name: Measure(*tally, 1, 2 * period) for name, tally in _TALLIED.items()}
+    for subject, hundredths in _AVERAGED.items():
+        for span, ranks in {"recent": (1, period), "prior": (period + 1, 2 * period)}.items():
+            measures[f"{subject}_sum_{span}"] = Measure(F.sum, hundredths, *ranks)
+            measures[f"{subject}_count_{span}"] = Measure(F.count, hundredths, *ranks)
     return measures
 
 
+def _sum_and_count(subject: str, span: str) -> tuple[Column, Column]:
+    """Hundredths and known values of ``spend`` or ``txn`` in the ``recent`` or ``prior`` period, or ``both``."""
+    if span != "both":
+        return F.col(f"{subject}_sum_{span}").cast("double"), F.col(f"{subject}_count_{span}")
+    recent, prior = F.col(f"{subject}_sum_recent"), F.col(f"{subject}_sum_prior")
+    count = F.col(f"{subject}_count_recent") + F.col(f"{subject}_count_prior")
+    return F.coalesce(recent + prior, recent, prior).cast("double"), count
+
+
 def _mean(subject: str, span: str) -> Column:
-    return quotient(F.col(f"{subject}_sum_{span}"), F.col(f"{subject}_count_{span}"))
+    hundredths, count = _sum_and_count(subject, span)
+    return F.try_divide(hundredths, count * 100)
 
 
 def trend_ratio(subject: str) -> Column:
     """The recent mean of ``spend`` or ``txn`` over the prior mean; 1 unless the prior mean is positive.
 
-    Cross-multiplying in hundredths leaves one division of whole numbers, so equal means give exactly 1.
+    Cross-multiplying leaves one division of whole numbers, so equal means give exactly 1.
     """
-    recent = F.col(f"{subject}_sum_recent") * (F.col(f"{subject}_count_prior") * 100)
-    prior = F.col(f"{subject}_sum_prior") * (F.greatest(f"{subject}_count_recent", F.lit(1)) * 100)
-    return ratio_or_default(recent, prior).alias(f"{subject}_trend_ratio")
+    recent, recent_count = _sum_and_count(subject, "recent")
+    prior, prior_count = _sum_and_count(subject, "prior")
+    # With no recent values, the sign of the prior sum must still choose between null and 1.
+    divisor = prior * F.greatest(recent_count, F.lit(1))
+    return ratio_or_default(recent * prior_count, divisor).alias(f"{subject}_trend_ratio")
 
 
 def _trailing_columns() -> list[Column | str]:
+    cents, _ = _sum_and_count("spend", "both")
     return [
         _mean("spend", "both").alias("avg_spend_last_6m"),
-        F.col("spend_sum_both").cast("double").alias("total_spend_last_6m"),
+        (cents / 100).alias("total_spend_last_6m"),
         _mean("txn", "both").alias("avg_txn_count_last_6m"),
         *_TALLIED,
     ]

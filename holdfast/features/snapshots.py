@@ -31,11 +31,11 @@ def feature_snapshots(
     known = activity.where(F.col("activity_month") <= F.last_day(F.lit(starts[-1])))
     # The values of a month's end hold until the customer's next statement, or until they leave.
     until = F.coalesce(F.least("next_month", "left_in"), F.lit(date.max))
-    covered = F.filter(F.lit(starts), lambda start: (start >= F.col("month")) & (start < until))
     measured = (
         measure_month_ends(known, activity_measures())
         .join(known_outcomes(labels), "customer_id")
-        .withColumn("snapshot_month", F.explode(covered))
+        .withColumn("snapshot_month", F.explode(F.lit(starts)))
+        .where((F.col("month") <= F.col("snapshot_month")) & (F.col("snapshot_month") < until))
     )
     leaves_soon = calendar_months("snapshot_month", "left_in") <= HORIZON_MONTHS
     return (

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.features.activity import activity_features
@@ -13,9 +13,14 @@ FEATURE_SOURCES = ("monthly_activity", "customers", "churn_labels")
 TRAIN, TEST = "train", "test"
 
 
-def with_split(df: DataFrame, train_fraction: float = 0.8, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Add ``dataset_split``. It follows from the customer id, so nobody changes sides when data is added."""
-    draw = seeded_uniform(F.col("customer_id"), seed)
+def with_split(
+    df: DataFrame, train_fraction: float = 0.8, seed: int = DEFAULT_SEED, draw: Column | None = None
+) -> DataFrame:
+    """Add ``dataset_split``. It follows from the customer id, so nobody changes sides when data is added.
+
+    Another ``draw`` from 0 to 1 can be given, such as ``rand(seed)``, but that one varies with partitioning.
+    """
+    draw = seeded_uniform(F.col("customer_id"), seed) if draw is None else draw
     return df.withColumn("dataset_split", F.when(draw <= train_fraction, TRAIN).otherwise(TEST))
 
 
@@ -35,6 +40,11 @@ def feature_table(activity: DataFrame, customers: DataFrame, labels: DataFrame)
     return with_split(with_label(customer_features(activity, customers), labels))
 
 
+def open_accounts(features: DataFrame) -> DataFrame:
+    """The customers who are not known to have left."""
+    return features.where(F.isnull("is_churned") | (F.col("is_churned") == 0))
+
+
 def customer_splits(activity: DataFrame) -> DataFrame:
     """The customers of the feature table and their sides, without the cost of computing their features."""
     return with_split(activity.select("customer_id").distinct())

@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.functions.arithmetic import quotient, ratio_or_default
-from holdfast.operators.joins import join_null_safe
-from holdfast.operators.ranking import with_running_totals, with_tiles
+from holdfast.operators.ranking import cumulative_counts, with_tiles
 from holdfast.operators.summaries import stack
 from holdfast.sources.literal import literal_frame
 from holdfast.sources.scratch import materialize
@@ -23,23 +22,12 @@ def ranking_power(
     No pairs are formed. Walking up the distinct scores, each leaver beats the stayers passed so far and
     ties with those at the same score. Both figures are null for a group that lacks one of the labels.
     """
-    tallies = materialize(
-        df.groupBy(*keys, score).agg(
-            F.count_if(F.col(label) == 1).alias("leavers"), F.count_if(F.col(label) == 0).alias("stayers")
-        )
-    )
-    totals = tallies.groupBy(*keys).agg(F.sum("leavers").alias("churned"), F.sum("stayers").alias("retained"))
-    leavers, stayers, churned, retained = map(F.col, ("leavers", "stayers", "churned", "retained"))
-    walked = with_running_totals(tallies, keys, [score], {"leavers_so_far": leavers, "stayers_so_far": stayers})
-    wins = leavers * (F.col("stayers_so_far") - stayers / 2)
+    counts = cumulative_counts(df, keys, score, {"leavers": F.col(label) == 1, "stayers": F.col(label) == 0})
+    churned, retained = F.col("leavers_total"), F.col("stayers_total")
+    wins = F.col("leavers") * (F.col("stayers_so_far") - F.col("stayers") / 2)
     gap = quotient(F.col("leavers_so_far"), churned) - quotient(F.col("stayers_so_far"), retained)
-    return (
-        join_null_safe(walked, totals, keys)
-        .groupBy(*keys, churned, retained)
-        .agg(
-            quotient(F.sum(wins), churned.cast("double") * retained).alias("roc_auc"),
-            F.max(F.abs(gap)).alias("ks"),
-        )
+    return counts.groupBy(*keys, churned.alias("churned"), retained.alias("retained")).agg(
+        quotient(F.sum(wins), churned.cast("double") * retained).alias("roc_auc"), F.max(F.abs(gap)).alias("ks")
     )
 
 
@@ -47,19 +35,19 @@ def threshold_sweep(predictions: Mapping[str, DataFrame], step_pct: int = 5) ->
     """Precision and recall of each model when flagging from 0%, ``step_pct``, ... up to 100% probability."""
     rows = stack(predictions, "model")
     thresholds = list(range(0, 101, step_pct))
-    highest_met = F.array_max(F.filter(F.lit(thresholds), lambda pct: F.col("churn_probability") >= pct / 100))
     grid = [(model, pct) for model in predictions for pct in thresholds]
-    bands = (
-        rows.select("model", highest_met.alias("threshold_pct"), "actual_churned")
+    flagged = F.col("churn_probability") >= F.col("threshold_pct") / 100
+    churned = F.col("actual_churned") == 1
+    swept = (
+        rows.withColumn("threshold_pct", F.explode(F.lit(thresholds)))
+        # These blank rows count for nothing, but keep every line in the report when there are no customers.
         .unionByName(literal_frame(rows.sparkSession, grid, "model string, threshold_pct int"), True)
         .groupBy("model", "threshold_pct")
-    )
-    from_top = Window.partitionBy("model").orderBy(F.desc("threshold_pct"))
-    leavers = F.sum(F.count_if(F.col("actual_churned") == 1))
-    swept = bands.agg(
-        F.sum(F.count("actual_churned")).over(from_top).alias("flagged"),
-        leavers.over(from_top).alias("true_positives"),
-        leavers.over(Window.partitionBy("model")).alias("churners"),
+        .agg(
+            F.count_if(flagged).alias("flagged"),
+            F.count_if(flagged & churned).alias("true_positives"),
+            F.count_if(churned).alias("churners"),
+        )
     )
     return swept.withColumns(
         {

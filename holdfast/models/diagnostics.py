@@ -1,13 +1,19 @@
-"""What the inputs say before any model is fitted: which overlap, and which separate leavers on their own."""
+"""What the inputs say before any model is fitted: which overlap, which separate leavers, and which drift."""
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from holdfast.features.snapshots import feature_snapshots
+from holdfast.functions.arithmetic import quotient
 from holdfast.models.curves import ranking_power
 from holdfast.models.dataset import LABEL
-from holdfast.models.encoding import NUMERIC_INPUTS, Encoding
+from holdfast.models.encoding import ACTIVITY_INPUTS, NUMERIC_INPUTS, Encoding
+from holdfast.operators.ranking import cumulative_counts
+from holdfast.sources.literal import literal_frame
 
 
 def feature_correlations(rows: DataFrame) -> DataFrame:
@@ -17,13 +23,16 @@ def feature_correlations(rows: DataFrame) -> DataFrame:
     a, b = F.col("a"), F.col("b")
     both_vary = (F.min(a) < F.max(a)) & (F.min(b) < F.max(b))
     pearson = F.try_divide(F.covar_pop(a, b), F.stddev_pop(a) * F.stddev_pop(b))
+    # One blank row counts for nothing, but keeps every pair in the report when there are no customers.
+    blank = literal_frame(rows.sparkSession, [()], rows.schema.toNullable())
     return (
-        rows.select(variables.values().alias("values"))
+        rows.unionByName(blank)
+        .select(variables.values().alias("values"))
         .select("values", F.posexplode("values").alias("index_a", "a"))
         .select("index_a", a, F.posexplode("values").alias("index_b", "b"))
         .where(F.col("index_a") < F.col("index_b"))
         .groupBy("index_a", "index_b")
-        .agg(F.count("*").alias("customers"), F.when(both_vary, pearson).alias("correlation"))
+        .agg(F.count(a).alias("customers"), F.when(both_vary, pearson).alias("correlation"))
         .select(
             names[F.col("index_a")].alias("feature_a"),
             names[F.col("index_b")].alias("feature_b"),
@@ -33,10 +42,38 @@ def feature_correlations(rows: DataFrame) -> DataFrame:
     )
 
 
+def _comparable_values(rows: DataFrame, encoding: Encoding) -> DataFrame:
+    """One row per input, with the value at nine places so that binary noise does not break a tie."""
+    return encoding.unpivot(rows).withColumn("value", F.round("value", 9))
+
+
 def feature_ranking_power(rows: DataFrame) -> DataFrame:
-    """ROC AUC and Kolmogorov-Smirnov distance of each numeric input alone, on each side of the split.
+    """ROC AUC and Kolmogorov-Smirnov distance of each numeric input alone, on each side of the split."""
+    return ranking_power(_comparable_values(rows, Encoding()), ["dataset_split", "feature"], "value", LABEL)
+
 
-    Values are compared at nine places, so that binary noise does not break a tie.
+def feature_drift(
+    activity: DataFrame,
+    labels: DataFrame,
+    earlier: date = date(2025, 6, 1),
+    later: date = date(2025, 9, 1),
+    bands: int = 10,
+) -> DataFrame:
+    """The population stability index of each activity input between two snapshots.
+
+    It warns that a model is going stale before any outcome is known: below 0.1 is commonly read as stable
+    and above 0.25 as a reason to train again. The bands are exact quantiles of the earlier month that keep
+    ties together. A band that is empty in one month counts as half a customer.
     """
-    values = Encoding().unpivot(rows).withColumn("value", F.round("value", 9))
-    return ranking_power(values, ["dataset_split", "feature"], "value", LABEL)
+    snapshots = feature_snapshots(activity, labels, [earlier, later])
+    values = _comparable_values(snapshots, Encoding(ACTIVITY_INPUTS)).where(F.isnotnull("value"))
+    is_earlier = F.col("snapshot_month") == earlier.replace(day=1)
+    counts = cumulative_counts(values, ["feature"], "value", {"earlier": is_earlier, "later": ~is_earlier})
+
+    band = F.expr(f"least((earlier_so_far - earlier) * {bands} div greatest(earlier_total, 1), {bands - 1})")
+    sizes = [F.col(f"{side}_total").alias(f"{side}_customers") for side in ("earlier", "later")]
+    before, after = (
+        quotient(F.greatest(F.sum(side), F.lit(0.5)), F.col(f"{side}_total")) for side in ("earlier", "later")
+    )
+    per_band = counts.groupBy("feature", *sizes, band).agg(((after - before) * F.ln(after / before)).alias("psi"))
+    return per_band.groupBy("feature", "earlier_customers", "later_customers").agg(F.sum("psi").alias("psi"))

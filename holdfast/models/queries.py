@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from holdfast.analysis.segments import risk_segments
 from holdfast.features.queries import feature_table
-from holdfast.features.table import customer_splits
+from holdfast.features.table import customer_splits, open_accounts
 from holdfast.functions.risk import risk_tier
-from holdfast.models import clusters, curves, diagnostics, explanations, metrics, tiers, validation
+from holdfast.models import calibration, clusters, curves, diagnostics, explanations, metrics, tiers, validation
 from holdfast.models.dataset import (
     LABEL,
     ModelData,
@@ -55,8 +55,7 @@ def _logistic_and_test_rows(spark: SparkSession, data_dir: str) -> tuple[ChurnMo
     return fit_logistic(data.train, data.encoding), data.test
 
 
-def _predictions_by_model(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    data = _data(spark, data_dir)
+def _predict_with_both(data: ModelData) -> dict[str, DataFrame]:
     return {name: tiers.predict(model, data.test) for name, model in fit_classifiers(data).items()}
 
 
@@ -105,6 +104,11 @@ def feature_ranking_power(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.feature_ranking_power(model_rows(feature_table(spark, data_dir)))
 
 
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the distribution of each activity input moved between June's snapshot and September's."""
+    return diagnostics.feature_drift(*load_tables(spark, data_dir, "monthly_activity", "churn_labels"))
+
+
 def train_logistic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """The coefficients of the logistic regression."""
     logistic, _ = _logistic_and_test_rows(spark, data_dir)
@@ -119,22 +123,22 @@ def train_random_forest(spark: SparkSession, data_dir: str, model_path: str | No
 
 def predict_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both classifiers' probabilities and decisions for the held-out customers."""
-    return stack(_predictions_by_model(spark, data_dir), "model")
+    return stack(_predict_with_both(_data(spark, data_dir)), "model")
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both classifiers' right and wrong calls on the held-out customers."""
-    return metrics.confusion_matrix(metrics.outcome_counts(_predictions_by_model(spark, data_dir)))
+    return metrics.confusion_matrix(metrics.outcome_counts(_predict_with_both(_data(spark, data_dir))))
 
 
 def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both classifiers' scores per class, with accuracy and averages."""
-    return metrics.classification_report(metrics.outcome_counts(_predictions_by_model(spark, data_dir)))
+    return metrics.classification_report(metrics.outcome_counts(_predict_with_both(_data(spark, data_dir))))
 
 
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both classifiers' accuracy, precision, recall and F1."""
-    return metrics.model_comparison(metrics.outcome_counts(_predictions_by_model(spark, data_dir)))
+    return metrics.model_comparison(metrics.outcome_counts(_predict_with_both(_data(spark, data_dir))))
 
 
 def logistic_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,7 +156,21 @@ def logistic_risk_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both classifiers' precision and recall at every fifth percent of probability."""
-    return curves.threshold_sweep(_predictions_by_model(spark, data_dir))
+    return curves.threshold_sweep(_predict_with_both(_data(spark, data_dir)))
+
+
+def probability_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both classifiers' probabilities against real churn rates, with and without the class weights undone."""
+    data = _data(spark, data_dir)
+    return calibration.calibration_table(stack(_predict_with_both(data), "model"), calibration.churn_odds(data.train))
+
+
+def spend_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The yearly spend of open accounts that the forest expects to lose, by card type and risk tier."""
+    features = materialize(feature_table(spark, data_dir))
+    data = prepare(features)
+    scored = fit_forest(data.train, data.encoding).score(open_accounts(features))
+    return calibration.spend_at_risk(scored, calibration.churn_odds(data.train))
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:

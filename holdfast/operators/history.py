@@ -17,7 +17,7 @@ from holdfast.operators.ranking import first_n_per_key
 
 
 class Measure(NamedTuple):
-    """An aggregate of one column over the statements ranked ``first`` to ``last``, where 1 is the newest."""
+    """An aggregate of a column or SQL expression over the statements ranked ``first`` to ``last``, newest 1."""
 
     aggregate: Callable[[Column], Column]
     column: str
@@ -48,7 +48,7 @@ def measure_latest(activity: DataFrame, measures: Mapping[str, Measure]) -> Data
     """One row per customer with the measures as they stand after their last statement, in one shuffle."""
     rank = F.col("month_rank")
     values = [
-        aggregate(F.when(rank.between(first, last), F.col(column))).alias(name)
+        aggregate(F.when(rank.between(first, last), F.expr(column))).alias(name)
         for name, (aggregate, column, first, last) in measures.items()
     ]
     return latest_statements(activity, depth(measures)).groupBy("customer_id").agg(*values)
@@ -73,7 +73,7 @@ def measure_month_ends(
 
     window = Window.partitionBy("customer_id").orderBy(*statement_order(activity))
     values = [
-        aggregate(F.col(column)).over(window.rowsBetween(1 - last, 1 - first)).alias(name)
+        aggregate(F.expr(column)).over(window.rowsBetween(1 - last, 1 - first)).alias(name)
         for name, (aggregate, column, first, last) in measures.items()
     ]
     sliding = dated.select("customer_id", "month", F.lead("month").over(window).alias("next_month"), *values)

@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.operators.joins import join_null_safe
-from holdfast.operators.slices import SLICE, encoded_key, slice_by_order, slice_count, with_range_index
+from holdfast.operators.slices import MIN_SLICE_ROWS, SLICE, encoded_key, slice_by_order, slice_count, with_range_index
+from holdfast.sources.scratch import materialize
 
 # Finding a row by position sorts only the slice that holds it, so finer slices mean less sorting.
 _SLICES_PER_POSITION = 8
@@ -65,6 +66,18 @@ def with_running_totals(
     return rows.select(*df.columns, *totals)
 
 
+def cumulative_counts(df: DataFrame, keys: Sequence[str], value: str, kinds: Mapping[str, Column]) -> DataFrame:
+    """The exact distribution of ``value`` within each key, for rows of several kinds given as conditions.
+
+    There is one row per key and distinct value. For each kind it has the rows at that value (``<kind>``),
+    those at or below it (``<kind>_so_far``) and those of the whole key (``<kind>_total``).
+    """
+    tallies = materialize(df.groupBy(*keys, value).agg(*(F.count_if(kinds[kind]).alias(kind) for kind in kinds)))
+    totals = tallies.groupBy(*keys).agg(*(F.sum(kind).alias(f"{kind}_total") for kind in kinds))
+    running = with_running_totals(tallies, keys, [value], {f"{kind}_so_far": F.col(kind) for kind in kinds})
+    return join_null_safe(running, totals, keys)
+
+
 def with_dense_rank(df: DataFrame, keys: Sequence[str], order: Column, name: str) -> DataFrame:
     """Add each row's rank within its key along the ascending ``order``. Ties share a rank; there are no gaps."""
     rows = df.withColumn("_value", order)
@@ -108,7 +121,8 @@ def _keys_at(keys: DataFrame, positions: Sequence[int], row_count: int) -> dict[
     if not positions:
         return {}
     order = keys.columns
-    slices = max(slice_count(keys, row_count), _SLICES_PER_POSITION * len(positions))
+    fine = min(_SLICES_PER_POSITION * len(positions), row_count // MIN_SLICE_ROWS)
+    slices = max(slice_count(keys, row_count), fine)
     rows = slice_by_order(keys, order, slices, row_count=row_count).rows
 
     first_position, passed = {}, 0

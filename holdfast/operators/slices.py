@@ -114,8 +114,8 @@ def with_range_index(df: DataFrame, key: Column, bounds: Sequence[str], name: st
     This is a binary search with one projection per step. A higher-order function would be shorter, but Spark
     interprets those, which makes comparing structs some twenty times slower.
     """
-    rows = df.withColumns({"_key": key, name: F.lit(0)})
-    key_type, found = rows.schema["_key"].dataType, F.col(name)
+    key_type, found = df.select(key).schema.toNullable()[0].dataType, F.col(name)
+    rows = df.withColumns({"_key": key.cast(key_type), name: F.lit(0)})
     for bit in reversed(range(len(bounds).bit_length())):
         step = 1 << bit
         middle = F.get(_constant(bounds[step - 1 :: 2 * step], key_type), found)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from holdfast.features.table import open_accounts
 from holdfast.functions.risk import risk_tier
 from holdfast.models.model import ChurnModel
 from holdfast.sources.namespaces import Namespace
@@ -18,9 +19,8 @@ def score_open_accounts(features: DataFrame, model_path: str, outputs: Namespace
     A customer who lacks a numeric feature is listed with ``scored`` 0, so that nobody drops out unnoticed.
     """
     model = ChurnModel.load(outputs.spark, model_path)
-    still_open = features.where(F.isnull("is_churned") | (F.col("is_churned") == 0))
     probability = F.col("churn_probability")
-    scores = model.score(still_open).select(
+    scores = model.score(open_accounts(features)).select(
         "customer_id",
         probability.isNotNull().cast("int").alias("scored"),
         probability,

@@ -25,6 +25,7 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self.inbox = f"{folder}/inbox"
 
     @abstractmethod
     def apply(self, batch: DataFrame, label: str) -> None:

@@ -32,7 +32,7 @@ def stream_risk_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_decline_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The declining-spend alerts that still stand after the last statement has arrived."""
     job = DeclineAlertStream(spark, scratch_folder(spark, "alerts"))
-    return backfill(job, load_table(spark, data_dir, job.source))
+    return backfill(job, load_table(spark, data_dir, job.source), arrival="posted_at")
 
 
 def stream_ticket_reason_mix(spark: SparkSession, data_dir: str) -> DataFrame:

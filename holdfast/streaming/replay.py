@@ -5,21 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from holdfast.operators.slices import SLICE, slice_by_order
 from holdfast.sources.files import SharedPath
 from holdfast.streaming.job import StreamJob
 
 
-def backfill(job: StreamJob, history: DataFrame, deliveries: int = 3) -> DataFrame:
-    """Hand all of ``history`` to a new ``job`` in equal deliveries, and return the job's result.
+def backfill(job: StreamJob, history: DataFrame, deliveries: int = 3, arrival: str | None = None) -> DataFrame:
+    """Hand all of ``history`` to a new ``job`` in deliveries of similar size, and return the job's result.
 
-    Each delivery lands in ``<job folder>/inbox`` and is taken up by a run of its own that resumes from the
-    checkpoint, just as later live deliveries to that inbox are. Rows are dealt to the deliveries at random,
-    since no job depends on the order of arrival.
+    Each delivery lands in the job's inbox and is taken up by a run of its own that resumes from the
+    checkpoint, just as later live deliveries are. They follow the column ``arrival`` if one is named.
+    Otherwise rows are dealt at random, since no job's result depends on their order.
     """
-    folder = SharedPath(job.spark, job.folder)
-    staging, inbox = folder / "staging", folder / "inbox"
-    dealt = history.withColumn("delivery", F.floor(F.rand(seed=0) * deliveries))
-    dealt.write.partitionBy("delivery").parquet(staging.location)
+    staging, inbox = SharedPath(job.spark, job.folder) / "staging", SharedPath(job.spark, job.inbox)
+    if arrival:
+        dealt = slice_by_order(history, [arrival], deliveries).rows.withColumnRenamed(SLICE, "delivery")
+    else:
+        dealt = history.withColumn("delivery", F.floor(F.rand(seed=0) * deliveries))
+    dealt.select(*history.columns, "delivery").write.partitionBy("delivery").parquet(staging.location)
     inbox.make_folder()
     for number in range(deliveries):
         delivery = staging / f"delivery={number}"

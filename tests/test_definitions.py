@@ -32,6 +32,7 @@ FIXED_OR_EAGER = [
     "feature_table_refresh",
     "dashboard_extract_export",
     "one_hot_encode",
+    "feature_correlations",
     "balanced_class_weights",
     "pooled_accounts_approx",
     "stream_risk_segments",

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from holdfast.features.queries import feature_table
 from holdfast.functions.risk import TIERS
-from holdfast.models import explanations, queries
+from holdfast.models import calibration, explanations, queries
 from holdfast.models.clusters import behaviour_clusters
 from holdfast.models.dataset import prepare
 from holdfast.models.encoding import NUMERIC_INPUTS, Encoding
@@ -201,6 +201,30 @@ def test_streamed_scores_equal_batch_scores_and_a_restart_keeps_the_model(spark,
     assert_same_rows(backfill(restarted, activity), expected)
 
 
+@pytest.mark.parametrize("name", [LOGISTIC, FOREST])
+def test_undoing_the_class_weights_brings_probabilities_near_real_rates(data, models, held_out, name):
+    predictions = predict(models[name], data.test).withColumn("model", F.lit(name))
+    table = calibration.calibration_table(predictions, calibration.churn_odds(data.train)).toPandas()
+    assert table.customers.sum() == len(held_out)
+    assert table.mean_corrected_probability.between((table.band - 1) / 10, table.band / 10).all()
+    raw_error, corrected_error = (
+        np.average((table[column] - table.actual_churn_rate).abs(), weights=table.customers)
+        for column in ("mean_probability", "mean_corrected_probability")
+    )
+    assert corrected_error < raw_error / 2
+
+
+def test_spend_at_risk(spark):
+    rows = [("Gold", 100, 0.8), ("Gold", 50, 1.0), ("Gold", 10, 0.5), ("Gold", 70, None)]
+    scored = literal_frame(spark, rows, "card_type string, avg_spend_last_6m double, churn_probability double")
+    found = {tier: figures for _, tier, *figures in rows_of(calibration.spend_at_risk(scored, odds=0.25))}
+    assert found == {
+        TIERS[0]: pytest.approx([2, 1.5, 1800, 1200]),
+        TIERS[1]: pytest.approx([1, 0.2, 120, 24]),
+        None: [1, None, 840, None],
+    }
+
+
 def test_reason_codes_are_the_largest_signed_contributions(data, models, z_scores, held_out):
     pushes = z_scores.loc[held_out.index].to_numpy() * models[LOGISTIC].classifier.coefficients.toArray()
     top = np.argsort(-pushes, kind="stable")[:, :3]
