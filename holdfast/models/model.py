@@ -57,7 +57,8 @@ class ChurnModel:
         version = folder.next_child(uuid.uuid4().hex)
         classifier = version / _CLASSIFIER
         self.classifier.save(classifier.location)
-        manifest = {"kind": type(self.classifier).__name__, "encoding": asdict(self.encoding)}
+        kind = next(name for name, known in _CLASSIFIERS.items() if isinstance(self.classifier, known))
+        manifest = {"kind": kind, "encoding": asdict(self.encoding)}
         (version / _MANIFEST).write_text(json.dumps(manifest, indent=2))
         version.mark_complete()
         return classifier.location

@@ -18,7 +18,9 @@ from pyspark.sql import functions as F
 
 from holdfast.models.forest import Leaf, forest_leaves
 from holdfast.models.model import ChurnModel
-from holdfast.session import parallelism
+from holdfast.session import task_count
+
+_MIN_ROWS_PER_TASK = 1_000
 
 
 def shapley_explanations(forest: ChurnModel, rows: DataFrame) -> DataFrame:
@@ -32,8 +34,9 @@ def shapley_explanations(forest: ChurnModel, rows: DataFrame) -> DataFrame:
     reach = [np.prod([condition.share for condition in leaf.conditions.values()]) for leaf in leaves]
     base_value = float(np.dot(reach, [leaf.probability for leaf in leaves])) / trees
 
-    # Explaining a row costs far more than moving it, so the rows are first spread over every core.
-    encoded = rows.select("customer_id", forest.encoding.values().alias("value")).repartition(parallelism(spark))
+    # Explaining a row costs far more than moving it, so the rows are first spread over the cluster.
+    tasks = task_count(spark, rows.count(), _MIN_ROWS_PER_TASK)
+    encoded = rows.select("customer_id", forest.encoding.values().alias("value")).repartition(tasks)
     explained = forest.score_values(encoded, F.col("value")).withColumns(
         {"feature": F.lit(forest.encoding.names), "contribution": _explainer(leaves, trees)("value")}
     )
@@ -53,22 +56,24 @@ def _explainer(leaves: Sequence[Leaf], trees: int) -> Callable[[str], Column]:
         if leaf.conditions and leaf.probability
     ]
     points, weights = np.polynomial.legendre.leggauss(max(leaf.depth for leaf in leaves) // 2 + 1)
-    points, weights = (points[:, None, None] + 1) / 2, weights / 2
+    points, weights = (points[:, None, None] + 1) / 2, weights[:, None, None] / 2
 
     @F.pandas_udf("array<double>")
     def contributions(batch: pd.Series) -> pd.Series:
         values = np.ascontiguousarray(np.stack(batch.to_numpy()).T)
         totals = np.zeros_like(values)
         for payoff, inputs, conditions in rules:
-            above, up_to, share = conditions.T[:, :, None]
-            bits = 1 << np.arange(len(inputs))[:, None]
-            tested = values[inputs]
             # Rows that meet the same conditions get the same credit, so each pattern is worked out once.
-            pattern_of_row = (((tested > above) & (tested <= up_to)) * bits).sum(axis=0)
-            surplus = (np.arange(1 << len(inputs)) & bits > 0) - share
-            factors = share + points * surplus
-            others = np.tensordot(weights, factors.prod(axis=1, keepdims=True) / factors, axes=1)
-            totals[inputs] += (payoff * surplus * others)[:, pattern_of_row]
+            met = np.arange(1 << len(inputs)) >> np.arange(len(inputs))[:, None] & 1
+            share = conditions[:, 2:]
+            factors = share + points * (met - share)
+            others = (weights * factors.prod(axis=1, keepdims=True) / factors).sum(axis=0)
+            pattern = np.zeros(values.shape[1], dtype=np.intp)
+            for index, (above, up_to, _) in zip(inputs[::-1], conditions[::-1]):
+                pattern <<= 1
+                pattern += (values[index] > above) & (values[index] <= up_to)
+            for index, credit in zip(inputs, payoff * (met - share) * others):
+                totals[index] += credit.take(pattern)
         return pd.Series(list(totals.T))
 
     return contributions

@@ -1,15 +1,4 @@
--- uses: model_rows
-SELECT customer_id,
-    unnest([
-        'avg_spend_last_6m', 'total_spend_last_6m', 'avg_txn_count_last_6m', 'total_support_calls_last_6m',
-        'rewards_redemptions_last_6m', 'late_payments_last_6m', 'spend_trend_ratio', 'txn_trend_ratio',
-        'avg_spend_recent_3m', 'age'
-    ]) AS feature,
-    unnest(range(1, 11))::INTEGER AS feature_index,
-    unnest([
-        avg_spend_last_6m, total_spend_last_6m, avg_txn_count_last_6m, total_support_calls_last_6m,
-        rewards_redemptions_last_6m, late_payments_last_6m, spend_trend_ratio, txn_trend_ratio,
-        avg_spend_recent_3m, age
-    ]) AS value,
-    dataset_split, is_churned
-FROM model_rows
+-- uses: model_rows, input_names
+SELECT customer_id, feature, feature_index, value, dataset_split, is_churned
+FROM (UNPIVOT model_rows ON COLUMNS('_[36]m$|_ratio$|^age$')::DOUBLE INTO NAME feature VALUE value)
+JOIN input_names USING (feature)

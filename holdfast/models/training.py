@@ -7,7 +7,12 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.ml import Estimator, Model
-from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import (
+    GBTClassifier,
+    LogisticRegression,
+    RandomForestClassificationModel,
+    RandomForestClassifier,
+)
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.util import HasTrainingSummary
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,6 +36,19 @@ _SMALL_FIT_PARTITIONS = 8
 _BINARY = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
+class _ForestModel(RandomForestClassificationModel):
+    """Wraps the trees for Python only on request. PySpark would spend seconds on that after every fit."""
+
+    @property
+    def trees(self):
+        return super().trees
+
+
+class _Forest(RandomForestClassifier):
+    def _create_model(self, java_model) -> _ForestModel:
+        return _ForestModel(java_model)
+
+
 def fit_logistic(
     train: DataFrame, encoding: Encoding, label: str = LABEL, max_iter: int = 1000, penalty: float = 1.0
 ) -> ChurnModel:
@@ -55,7 +73,7 @@ def fit_forest(
     seed: int = DEFAULT_SEED,
 ) -> ChurnModel:
     """A random forest on unscaled inputs. Each split chooses among the root of their number, rounded down."""
-    estimator = RandomForestClassifier(
+    estimator = _Forest(
         numTrees=trees,
         maxDepth=max_depth,
         featureSubsetStrategy=str(math.isqrt(len(encoding.names))),

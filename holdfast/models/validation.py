@@ -75,7 +75,7 @@ def validate_out_of_time(
     forest = fit_forest(both.where(is_earlier), encoding, "leaves_in_3m", trees)
 
     predictions = {FOREST: materialize(predict(forest, both.where(~is_earlier), "leaves_in_3m"))}
-    ranking = ranking_power(stack(predictions, "model"), ["model"])
-    log_table(f"Quality on {test_month}", ranking.join(model_comparison(outcome_counts(predictions)), "model"))
+    log_table(f"Ranking on {test_month}", ranking_power(stack(predictions, "model"), ["model"]))
+    log_table(f"Decisions on {test_month}", model_comparison(outcome_counts(predictions)))
     outcome = F.col("actual_churned").alias("leaves_in_3m")
     return predictions[FOREST].select("customer_id", outcome, "churn_probability")

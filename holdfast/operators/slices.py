@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
 
 from holdfast.functions.dates import EXACT_TIMESTAMPS
-from holdfast.session import parallelism
+from holdfast.session import task_count
 from holdfast.sources.scratch import materialize
 
 SLICE, BORROWED = "_slice", "_borrowed"
@@ -99,8 +99,7 @@ def slice_by_order(
 
 def slice_count(df: DataFrame, row_count: int) -> int:
     """One slice per task of the cluster, unless that makes them needlessly small or too large to sort."""
-    useful = min(parallelism(df.sparkSession), row_count // MIN_SLICE_ROWS)
-    return max(1, useful, math.ceil(row_count / MAX_SLICE_ROWS))
+    return max(task_count(df.sparkSession, row_count, MIN_SLICE_ROWS), math.ceil(row_count / MAX_SLICE_ROWS))
 
 
 def encoded_key(key: Column) -> Column:

@@ -27,9 +27,10 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def parallelism(spark: SparkSession) -> int:
-    """How many tasks a shuffle stage should have to keep the cluster busy."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+def task_count(spark: SparkSession, rows: int, min_rows_per_task: int) -> int:
+    """Enough tasks to keep the cluster busy, unless that would leave them fewer rows than are worth a task."""
+    slots = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    return max(1, min(slots, rows // min_rows_per_task))
 
 
 def map_concurrently(

@@ -41,12 +41,6 @@ class SharedPath:
         number = int(earlier[-1].partition("-")[0]) + 1 if earlier else 1
         return self / f"{number:09d}-{suffix}"
 
-    def fingerprint(self) -> str:
-        """A text that changes when the content is replaced or added to."""
-        summary = self._fs.getContentSummary(self._path)
-        modified = self._fs.getFileStatus(self._path).getModificationTime()
-        return f"{summary.getFileCount()} files, {summary.getLength()} bytes, modified {modified}"
-
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 

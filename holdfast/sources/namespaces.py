@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from string import Formatter
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from holdfast.functions.dates import EXACT_TIMESTAMPS
@@ -81,8 +82,10 @@ class Folder(Namespace):
             df.write.save(path, format=self.table_format, mode="overwrite", **EXACT_TIMESTAMPS)
 
     def fingerprint(self, name: str) -> str:
-        path = self.path(name)
-        return f"{path.location}: {path.fingerprint()}"
+        path = self.path(name).location
+        files = self.spark.read.load(path, format="binaryFile", recursiveFileLookup=True)
+        digest = files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
+        return f"{path}: {digest}"
 
     def _open(self, name: str, schema: StructType | None) -> DataFrame:
         path = self.path(name).location

@@ -16,6 +16,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from holdfast.sources.schemas import SCHEMAS
 
+# By default Spark silently skips a file that is dated more than a week before the newest one.
+_WATCH_OPTIONS = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
+
 
 class StreamJob(ABC):
     """A stream whose checkpoint and tables live in ``folder``. A new job on the same folder resumes it."""
@@ -37,8 +40,8 @@ class StreamJob(ABC):
 
     def watch(self, inbox: str, files_per_batch: int | None = None) -> DataFrame:
         """The Parquet files that appear under ``inbox``, as a stream with the source table's declared schema."""
-        reader = self.spark.readStream.schema(SCHEMAS[self.source]).option("recursiveFileLookup", True)
-        return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(inbox)
+        options = {**_WATCH_OPTIONS, "maxFilesPerTrigger": files_per_batch} if files_per_batch else _WATCH_OPTIONS
+        return self.spark.readStream.schema(SCHEMAS[self.source]).options(**options).parquet(inbox)
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow ``stream`` at an interval such as ``"5 minutes"``, or else until what is there has been read."""

@@ -1,5 +1,6 @@
 """Streams cope with late rows, copies, restarts and a stop in the middle of a batch."""
 
+import os
 from itertools import count
 
 import pyarrow.parquet as pq
@@ -113,3 +114,12 @@ def test_a_backlog_is_taken_up_in_batches_of_the_chosen_size(spark, tmp_path, in
     job = ActivityIngest(spark, str(tmp_path / "job"))
     job.catch_up(inbox, files_per_batch=1)
     assert job.statements.version() == 3 and rows_of(job.result(), "statements") == [(4,)]
+
+
+def test_a_file_dated_years_back_is_still_taken_up(spark, tmp_path, inbox, deliver):
+    job = ActivityIngest(spark, str(tmp_path / "job"))
+    deliver(job, statement(1, 1, 1, 1))
+    pq.write_table(arrow_table(job.source, [statement(2, 1, 1, 1)]), f"{inbox}/restored.parquet")
+    os.utime(f"{inbox}/restored.parquet", (10**9, 10**9))
+    job.catch_up(inbox)
+    assert rows_of(job.result(), "statements") == [(2,)]
