@@ -31,7 +31,7 @@ def churn_rate_by_segment(customers: DataFrame, by: str = "card_type") -> DataFr
         churned.alias("churned_customers"),
         percent(churned, total).alias("churn_rate_pct"),
     )
-    return rates.orderBy(F.desc("churn_rate_pct"))
+    return rates.orderBy(F.desc("churn_rate_pct"), by)
 
 
 def churn_rate_intervals(customers: DataFrame, by: str = "home_state", z: float = 1.96) -> DataFrame:

@@ -17,7 +17,7 @@ from holdfast.functions.draws import seeded_uniform
 from holdfast.functions.parsing import parse_date
 from holdfast.functions.risk import DEFAULT_RULE
 from holdfast.operators.joins import look_up
-from holdfast.operators.ranking import descending, with_dense_rank, with_running_totals, with_tiles
+from holdfast.operators.ranking import descending, sort_evenly, with_dense_rank, with_row_number, with_tiles
 from holdfast.operators.summaries import count_shares, stack
 from holdfast.sources.namespaces import load_table, load_tables, open_namespace
 from holdfast.sources.scratch import materialize
@@ -129,7 +129,7 @@ def statement_spend_bands(spark: SparkSession, data_dir: str) -> DataFrame:
 def statements_by_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """All statements, the largest first."""
     statements = _activity(spark, data_dir).select("statement_id", "customer_id", "activity_month", "total_spend")
-    return statements.orderBy(F.desc("total_spend"), "statement_id")
+    return sort_evenly(statements, F.struct(descending(F.col("total_spend")), "statement_id"))
 
 
 def spend_per_transaction(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,10 +148,8 @@ def spend_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def statement_recency_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """All statements, numbered from each customer's newest."""
     statements = _activity(spark, data_dir).select("customer_id", "statement_id", "activity_month")
-    newest_first = {"_day": descending(F.unix_date("activity_month")), "_id": F.bitwise_not("statement_id")}
-    keyed = statements.withColumns(newest_first)
-    ranked = with_running_totals(keyed, ["customer_id"], list(newest_first), {"month_rank": F.lit(1)})
-    return ranked.drop(*newest_first)
+    newest_first = F.struct(descending(F.unix_date("activity_month")), -F.col("statement_id"))
+    return with_row_number(statements, ["customer_id"], newest_first, "month_rank")
 
 
 def monthly_means(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -222,7 +220,7 @@ def spender_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer's place by lifetime spend within their card type; equal totals share a place."""
     customers, activity = load_tables(spark, data_dir, "customers", "monthly_activity")
     totals = customers.select("customer_id", "card_type").join(lifetime_spend(activity), "customer_id")
-    return with_dense_rank(materialize(totals), ["card_type"], descending(F.col("lifetime_spend")), "spend_rank")
+    return with_dense_rank(materialize(totals), "card_type", descending(F.col("lifetime_spend")), "spend_rank")
 
 
 def spend_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,7 +39,7 @@ def rfm_scores(activity: DataFrame, as_of: date = DEFAULT_AS_OF, tiles: int = 4)
 
 def rfm_report(activity: DataFrame, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """The quartile scores with the most valuable customers first."""
-    return rfm_scores(activity, as_of).orderBy(F.desc("monetary"))
+    return rfm_scores(activity, as_of).orderBy(F.desc("monetary"), "customer_id")
 
 
 def rfm_scores_approx(activity: DataFrame, as_of: date = DEFAULT_AS_OF, tiles: int = 4) -> DataFrame:

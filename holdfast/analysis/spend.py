@@ -88,7 +88,7 @@ def lifetime_spend(activity: DataFrame) -> DataFrame:
 def nth_top_spender(customers: DataFrame, activity: DataFrame, n: int = 3, by: str = "card_type") -> DataFrame:
     """All customers with the ``n``-th highest distinct lifetime spend of their segment."""
     totals = customers.select("customer_id", by).join(lifetime_spend(activity), "customer_id")
-    return rows_with_nth_largest(totals, [by], "lifetime_spend", n).orderBy(by)
+    return rows_with_nth_largest(totals, [by], "lifetime_spend", n).orderBy(by, "customer_id")
 
 
 def activity_gaps(activity: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.operators.joins import join_null_safe
+from holdfast.operators.sequences import with_previous
 from holdfast.operators.slices import MIN_SLICE_ROWS, SLICE, encoded_key, slice_by_order, slice_count, with_range_index
 from holdfast.sources.scratch import materialize
 
@@ -44,26 +45,42 @@ def with_running_totals(
     amounts: Mapping[str, Column],
     slices: int | None = None,
 ) -> DataFrame:
-    """Add the total of each amount over a key's rows up to and including each row. Amounts are never null.
+    """Add the sum of each amount over a key's rows up to each row (``<name>_so_far``) and in all (``<name>_total``).
 
-    Each slice adds up its own rows, starting from what the key has gathered in earlier slices. Summing a
-    constant 1 gives row numbers.
+    Each slice adds up its own rows. A key that spans several is told what it holds in the others. The amounts
+    must not be null.
     """
     sliced = slice_by_order(df, [*keys, *order], slices)
-    earlier = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    openings = (
-        sliced.rows.where(sliced.is_cut(keys))
-        .groupBy(*keys, SLICE)
-        .agg(*(F.sum(F.sum(amount)).over(earlier).alias(f"_opening_{name}") for name, amount in amounts.items()))
-    )
-    # There are two openings per slice at most, and MAX_SLICES slices.
-    rows = join_null_safe(sliced.distributed(), F.broadcast(openings), [*keys, SLICE], "left")
-    so_far = Window.partitionBy(*keys, SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    totals = [
-        (F.sum(amount).over(so_far) + F.coalesce(f"_opening_{name}", F.lit(0))).alias(name)
-        for name, amount in amounts.items()
-    ]
-    return rows.select(*df.columns, *totals)
+    all_slices = Window.partitionBy(*keys)
+    earlier_slices = all_slices.orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    in_slice = Window.partitionBy(*keys, SLICE)
+    up_to_row = in_slice.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+
+    carried, sums = [], []
+    for name, amount in amounts.items():
+        part, before, overall = F.sum(amount), f"_{name}_before", f"_{name}_overall"
+        carried.append(F.sum(part).over(earlier_slices).alias(before))
+        carried.append(F.sum(part).over(all_slices).alias(overall))
+        sums.append((part.over(up_to_row) + F.zeroifnull(before)).alias(f"{name}_so_far"))
+        sums.append(F.coalesce(overall, part.over(in_slice)).alias(f"{name}_total"))
+
+    # This has two rows per slice at most, and there are MAX_SLICES slices at most.
+    spanning = F.broadcast(sliced.rows.where(sliced.is_cut(keys)).groupBy(*keys, SLICE).agg(*carried))
+    return join_null_safe(sliced.distributed(), spanning, [*keys, SLICE], "left").select(*df.columns, *sums)
+
+
+def with_row_number(df: DataFrame, keys: Sequence[str], order: Column, name: str) -> DataFrame:
+    """Number each key's rows from 1 along the ascending ``order``."""
+    counted = with_running_totals(df.withColumn("_order", order), keys, ["_order"], {"_rows": F.lit(1)})
+    return counted.select(*df.columns, F.col("_rows_so_far").alias(name))
+
+
+def with_dense_rank(df: DataFrame, key: str, order: Column, name: str) -> DataFrame:
+    """Rank each key's rows along the ascending ``order``. Ties share a rank, and there are no gaps."""
+    rows = with_previous(df.withColumn("_order", F.struct(order)), key, ["_order"], "_order", ["_previous"])
+    rows = materialize(rows.withColumn("_is_tie", F.col("_order").eqNullSafe(F.col("_previous"))).drop("_previous"))
+    counted = with_running_totals(rows, [key], ["_order", "_is_tie"], {"_values": (~F.col("_is_tie")).cast("int")})
+    return counted.select(*df.columns, F.col("_values_so_far").alias(name))
 
 
 def cumulative_counts(df: DataFrame, keys: Sequence[str], value: str, kinds: Mapping[str, Column]) -> DataFrame:
@@ -72,17 +89,14 @@ def cumulative_counts(df: DataFrame, keys: Sequence[str], value: str, kinds: Map
     There is one row per key and distinct value. For each kind it has the rows at that value (``<kind>``),
     those at or below it (``<kind>_so_far``) and those of the whole key (``<kind>_total``).
     """
-    tallies = materialize(df.groupBy(*keys, value).agg(*(F.count_if(kinds[kind]).alias(kind) for kind in kinds)))
-    totals = tallies.groupBy(*keys).agg(*(F.sum(kind).alias(f"{kind}_total") for kind in kinds))
-    running = with_running_totals(tallies, keys, [value], {f"{kind}_so_far": F.col(kind) for kind in kinds})
-    return join_null_safe(running, totals, keys)
+    tallies = df.groupBy(*keys, value).agg(*(F.count_if(kinds[kind]).alias(kind) for kind in kinds))
+    return with_running_totals(materialize(tallies), keys, [value], {kind: F.col(kind) for kind in kinds})
 
 
-def with_dense_rank(df: DataFrame, keys: Sequence[str], order: Column, name: str) -> DataFrame:
-    """Add each row's rank within its key along the ascending ``order``. Ties share a rank; there are no gaps."""
-    rows = df.withColumn("_value", order)
-    ranks = with_running_totals(rows.select(*keys, "_value").distinct(), keys, ["_value"], {name: F.lit(1)})
-    return join_null_safe(rows, ranks, [*keys, "_value"]).drop("_value")
+def sort_evenly(df: DataFrame, order: Column) -> DataFrame:
+    """Like ``orderBy``, except that a great many equal rows are shared among tasks too."""
+    rows = slice_by_order(df.withColumn("_order", order), ["_order"]).distributed()
+    return rows.sortWithinPartitions("_order").select(*df.columns)
 
 
 def descending(number: Column) -> Column:

@@ -11,7 +11,15 @@ from pyspark.sql import functions as F
 from holdfast.features.activity import activity_measures
 from holdfast.operators.history import measure_month_ends
 from holdfast.operators.joins import fits_broadcast, frequent_keys, look_up
-from holdfast.operators.ranking import descending, rows_with_nth_largest, with_running_totals, with_tiles
+from holdfast.operators.ranking import (
+    descending,
+    rows_with_nth_largest,
+    sort_evenly,
+    with_dense_rank,
+    with_row_number,
+    with_running_totals,
+    with_tiles,
+)
 from holdfast.operators.sequences import falling_runs, with_previous
 from holdfast.operators.slices import SLICE, slice_by_order, with_range_index
 from holdfast.sources.literal import literal_frame
@@ -92,11 +100,29 @@ def test_falling_runs_equal_a_plain_scan(spark, slices, copies):
 def test_running_totals_equal_a_window(spark, keys, slices, copies):
     df = literal_frame(spark, skewed_rows(copies), COLUMNS)
     amounts = {"number": F.lit(1), "total": F.zeroifnull("value")}
-    window = Window.partitionBy(*keys).orderBy("step").rowsBetween(Window.unboundedPreceding, 0)
-    expected = df.withColumns({name: F.sum(amount).over(window) for name, amount in amounts.items()})
+    whole_key = Window.partitionBy(*keys)
+    frames = {"so_far": whole_key.orderBy("step").rowsBetween(Window.unboundedPreceding, 0), "total": whole_key}
+    sums = {f"{name}_{end}": F.sum(amounts[name]).over(frames[end]) for name in amounts for end in frames}
+    expected = df.withColumns(sums)
     assert_same_rows(with_running_totals(df, keys, ["step"], amounts, slices), expected)
 
 
+def test_ranks_and_sorting_with_a_third_of_the_rows_tied(spark):
+    value = F.when(F.col("id") % 3 == 0, 500).when(F.col("id") % 50 != 1, F.pmod(F.hash("id"), F.lit(1000)))
+    df = spark.range(60_000).select((F.col("id") % 10 == 0).alias("key"), value.alias("value"))
+    order, window = descending(F.col("value")), Window.partitionBy("key").orderBy(F.desc("value"))
+    for ranked, function in [
+        (with_dense_rank(df, "key", order, "place"), F.dense_rank()),
+        (with_row_number(df, ["key"], order, "place"), F.row_number()),
+    ]:
+        assert_same_rows(ranked, df.withColumn("place", function.over(window).cast("long")))
+        assert max(partition_sizes(ranked).values()) < 12_000
+
+    in_order = sort_evenly(df, order)
+    assert rows_of(in_order, "value") == rows_of(df.orderBy(F.desc("value")), "value")
+    assert max(partition_sizes(in_order).values()) < 12_000
+
+
 @pytest.mark.parametrize("size, tiles", [(0, 4), (1, 4), (3, 4), (9, 1), (10, 4), (20_003, 10)])
 def test_tiles_equal_ntile(spark, size, tiles):
     rng = random.Random(size)
