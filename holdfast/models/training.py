@@ -29,8 +29,9 @@ LOGISTIC, FOREST, BOOSTED = "Logistic Regression", "Random Forest", "Gradient-Bo
 
 # A forest keeps one bootstrap count per row and tree, so this many rows take about 250 MB.
 _MAX_PARTITION_ROWS = 250_000
-_MIN_PARTITION_ROWS = 2_000
 _SMALL_FIT_PARTITIONS = 8
+# The fewest rows worth a task: a forest does much work per row, whereas the others make many light passes.
+_FOREST_TASK_ROWS, _LIGHT_TASK_ROWS = 2_000, 12_000
 
 # Declaring the label binary spares the estimators a pass to find that out.
 _BINARY = {"ml_attr": {"type": "nominal", "num_vals": 2}}
@@ -80,7 +81,7 @@ def fit_forest(
         cacheNodeIds=True,
         seed=seed,
     )
-    return _fit(estimator, train, encoding, label, _both_classes(train, label))
+    return _fit(estimator, train, encoding, label, _both_classes(train, label), _FOREST_TASK_ROWS)
 
 
 def fit_boosted_trees(
@@ -106,15 +107,18 @@ def fit_classifiers(data: ModelData) -> dict[str, ChurnModel]:
 
 
 @contextmanager
-def laid_out(rows: DataFrame, row_count: int, encoding: Encoding, *columns: Column) -> Iterator[DataFrame]:
+def laid_out(
+    rows: DataFrame, row_count: int, encoding: Encoding, *columns: Column, task_rows: int = _LIGHT_TASK_ROWS
+) -> Iterator[DataFrame]:
     """The ``features`` vector and ``columns`` of ``rows``, cached while a model is fitted on them.
 
     Spark's random draws follow the partitions and the order within them. Both are made to depend on the
     rows alone, so the same rows give the same model whatever the files or the cluster look like.
     """
+    # Tree learners cut their growing lineage only if the session has a checkpoint folder.
     shared_folder(rows.sparkSession)
     partitions = max(
-        min(_SMALL_FIT_PARTITIONS, math.ceil(row_count / _MIN_PARTITION_ROWS)),
+        min(_SMALL_FIT_PARTITIONS, math.ceil(row_count / task_rows)),
         math.ceil(row_count / _MAX_PARTITION_ROWS),
     )
     ordered = rows.repartition(partitions, "customer_id").sortWithinPartitions("customer_id")
@@ -144,9 +148,14 @@ def _both_classes(train: DataFrame, label: str) -> dict[int, int]:
 
 
 def _fit(
-    estimator: Estimator, train: DataFrame, encoding: Encoding, label: str, counts: dict[int, int]
+    estimator: Estimator,
+    train: DataFrame,
+    encoding: Encoding,
+    label: str,
+    counts: dict[int, int],
+    task_rows: int = _LIGHT_TASK_ROWS,
 ) -> ChurnModel:
     target = F.col(label).cast("double").alias("label", metadata=_BINARY)
     weight = balanced_weight(counts, label).alias("weight")
-    with laid_out(train, sum(counts.values()), encoding, target, weight) as examples:
+    with laid_out(train, sum(counts.values()), encoding, target, weight, task_rows=task_rows) as examples:
         return ChurnModel(encoding, without_summary(estimator.setWeightCol("weight").fit(examples)))

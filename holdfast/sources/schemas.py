@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from holdfast.reporting import log
+
 _ID, _COUNT, _INT = T.LongType(), T.LongType(), T.IntegerType()
 _MONEY, _REAL = T.DecimalType(18, 2), T.DoubleType()
 _TEXT, _DAY, _INSTANT = T.StringType(), T.DateType(), T.TimestampType()
@@ -104,6 +106,8 @@ def conform(df: DataFrame, table: str) -> DataFrame:
     missing = [name for name in declared.names if name not in stored and name not in optional]
     if missing:
         raise SchemaError(f"Table {table} lacks required columns: {', '.join(missing)}")
+    if absent := sorted(optional - stored.keys()):
+        log.warning("Table %s lacks optional columns: %s", table, ", ".join(absent))
     present = [field for field in declared if field.name in stored]
     return df.select(*(_converted(table, field, stored[field.name]) for field in present))
 

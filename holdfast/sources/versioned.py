@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
-from holdfast.operators.joins import join_null_safe
+from holdfast.operators.joins import fits_broadcast, join_null_safe
 from holdfast.sources.files import SharedPath
 from holdfast.sources.literal import literal_frame
 
@@ -89,13 +89,16 @@ class InsertOnlyTable(VersionedTable):
         """Store the rows whose key is not there yet, and return them as stored.
 
         The table is its own memory of what has been seen, so there is no limit on lateness. Only its key
-        column is read, and only within the range of the offered keys.
+        column is read, only within the range of the offered keys, and for a small delivery without a shuffle.
         """
-        known = self.read().select(self.key)
+        new = rows.select(*self.schema.names).dropDuplicates([self.key])
         if self.commits():
-            lowest, highest = rows.agg(F.min(self.key), F.max(self.key)).first()
-            known = known.where(F.col(self.key).between(lowest, highest))
-        new = rows.select(*self.schema.names).dropDuplicates([self.key]).join(known, self.key, "left_anti")
+            offered = rows.select(self.key)
+            lowest, highest = offered.agg(F.min(self.key), F.max(self.key)).first()
+            known = self.read().select(self.key).where(F.col(self.key).between(lowest, highest))
+            if fits_broadcast(offered) and not fits_broadcast(known):
+                known = known.join(F.broadcast(offered.distinct()), self.key, "left_semi")
+            new = new.join(known, self.key, "left_anti")
         return self._scan([self._commit(new, label)], self.schema)
 
 
@@ -141,11 +144,12 @@ class KeyedTable(VersionedTable):
         return self._live(self._flagged([commit]))
 
     def changed_keys(self, after: int, until: int) -> DataFrame:
-        """The distinct keys named by the changes that lead from one version to another."""
-        commits = [each for each in self.commits() if each.kind == _CHANGE and after < each.version <= until]
-        if len(commits) != until - after:
-            raise FileNotFoundError(f"{self.path} no longer holds every change after version {after}")
-        return self._flagged(commits).select(*self.keys).distinct()
+        """The distinct keys that were replaced, added or deleted on the way from one version to another."""
+        return self._changes(after, until).select(*self.keys).distinct()
+
+    def written_rows(self, after: int, until: int) -> DataFrame:
+        """The rows that were stored on the way from one version to another."""
+        return self._live(self._changes(after, until))
 
     def compact(self) -> None:
         """Fold the changes so far into a snapshot. The content and the version stay the same."""
@@ -159,9 +163,18 @@ class KeyedTable(VersionedTable):
         return [f"{self.path}/{commit.folder}" for commit in self.commits() if commit.version < oldest]
 
     def _needed(self, version: int | None = None) -> list[Commit]:
+        """The snapshot or first change that a version builds on, and the changes since."""
         commits = [commit for commit in self.commits() if version is None or commit.version <= version]
-        start = max((index for index, commit in enumerate(commits) if commit.kind == _SNAPSHOT), default=0)
-        return commits[start:]
+        bases = [index for index, commit in enumerate(commits) if commit.kind == _SNAPSHOT or commit.version == 1]
+        if not bases and (commits or version):
+            raise FileNotFoundError(f"{self.path} does not hold version {version}")
+        return commits[max(bases, default=0) :]
+
+    def _changes(self, after: int, until: int) -> DataFrame:
+        commits = [each for each in self.commits() if each.kind == _CHANGE and after < each.version <= until]
+        if len(commits) != until - after:
+            raise FileNotFoundError(f"{self.path} no longer holds every change after version {after}")
+        return self._flagged(commits)
 
     def _flagged(self, commits: Sequence[Commit]) -> DataFrame:
         return self._scan(commits, StructType([*self.schema, StructField(_DELETED, BooleanType())]))

@@ -10,6 +10,7 @@ from holdfast.feed.validation import validate
 from holdfast.operators.joins import look_up
 from holdfast.sources.literal import literal_frame
 from holdfast.sources.schemas import SCHEMAS
+from holdfast.sources.scratch import materialize
 from holdfast.sources.versioned import InsertOnlyTable
 from holdfast.streaming.job import StreamJob
 
@@ -28,6 +29,7 @@ class FeedMergeStream(StreamJob):
         shapes = validate(literal_frame(spark, [], SCHEMAS[self.source]))
         self.versions = InsertOnlyTable(spark, f"{folder}/versions", shapes.accepted.schema, "feed_id")
         self.quarantine = InsertOnlyTable(spark, f"{folder}/quarantine", shapes.rejected.schema, "feed_id")
+        self.original_ids = activity.select("statement_id")
         self.statements = open_statement_table(activity, f"{folder}/statements")
 
     def apply(self, batch: DataFrame, label: str) -> None:
@@ -39,24 +41,21 @@ class FeedMergeStream(StreamJob):
     def result(self) -> DataFrame:
         """What became of each statement that the feed names, with its values in the table as it is now."""
         versions = self.versions.read()
-        counts = versions.groupBy("statement_id").agg(F.count("*").alias("versions"))
-        winners = winning_versions(versions).select("statement_id", "feed_id", "voided_flag")
-        original = self.statements.read(version=1).select("statement_id", F.lit(True).alias("existed"))
+        counts = materialize(versions.groupBy("statement_id").agg(F.count("*").alias("versions")))
+        winners = winning_versions(versions).selectExpr("statement_id", "feed_id AS winning_feed_id", "voided_flag")
+
+        def named_in_feed(table: DataFrame) -> DataFrame:
+            return look_up(table, counts, "statement_id", "left_semi")
+
         voided, existed = F.col("voided_flag") == 1, F.col("existed")
         outcome = (
             F.when(voided & existed, "removed").when(voided, "ignored").when(existed, "replaced").otherwise("inserted")
         )
+        stored = ("customer_id", "activity_month", "total_spend")
+        before = named_in_feed(self.original_ids).distinct().withColumn("existed", F.lit(True))
         return (
             counts.join(winners, "statement_id")
-            .join(original, "statement_id", "left")
-            .join(self.statements.read(), "statement_id", "left")
-            .select(
-                "statement_id",
-                "versions",
-                F.col("feed_id").alias("winning_feed_id"),
-                outcome.alias("outcome"),
-                "customer_id",
-                "activity_month",
-                "total_spend",
-            )
+            .join(before, "statement_id", "left")
+            .join(named_in_feed(self.statements.read()), "statement_id", "left")
+            .select("statement_id", "versions", "winning_feed_id", outcome.alias("outcome"), *stored)
         )

@@ -1,5 +1,6 @@
 """Schemas, namespaces, CSV, the shared folder and versioned tables."""
 
+import shutil
 from datetime import date
 from decimal import Decimal
 from itertools import product
@@ -131,6 +132,19 @@ def test_upserts_deletes_and_compaction(table, pairs):
     assert len(in_use) == 3 and superseded and not in_use & superseded
 
 
+def test_clearing_superseded_folders_keeps_the_table_and_refuses_old_versions(table, pairs):
+    table.upsert(pairs((1, "x")))
+    table.upsert(pairs((2, "y")), "last")
+    table.compact()
+    for folder in table.superseded_folders():
+        shutil.rmtree(folder)
+    table.upsert(pairs((2, "replayed")), "last")
+    assert by_key(table.read(), "id", "text") == {1: "x", 2: "y", None: "c"}
+    for look_back in (lambda: table.read(2), lambda: table.changed_keys(1, 3)):
+        with pytest.raises(FileNotFoundError):
+            look_back()
+
+
 def test_a_change_replaces_all_rows_of_its_keys(table, pairs):
     table.upsert(pairs((1, "x"), (1, "y"), (1, "y")))
     table.upsert(pairs((1, "z"), (1, "z")))
@@ -159,3 +173,10 @@ def test_insert_only_table_stores_each_key_once(spark, tmp_path, pairs):
     for _ in range(2):
         assert rows_of(log.insert_new(pairs((1, "a"), (3, "c"), (5, "b")), "two")) == [(3, "c")]
     assert by_key(log.read(), "id", "text") == {1: "a", 3: "c", 5: "b"}
+
+
+def test_a_small_delivery_into_a_large_table(spark, tmp_path, pairs, setting):
+    log = InsertOnlyTable(spark, str(tmp_path), PAIR, "id")
+    log.insert_new(pairs(*((number, "old") for number in range(0, 9000, 2))))
+    with setting("spark.sql.autoBroadcastJoinThreshold", "1k"):
+        assert rows_of(log.insert_new(pairs((0, "old"), (7, "new"), (8998, "old")))) == [(7, "new")]
