@@ -148,7 +148,7 @@ def spend_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def statement_recency_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """All statements, numbered from each customer's newest."""
     statements = _activity(spark, data_dir).select("customer_id", "statement_id", "activity_month")
-    newest_first = F.struct(descending(F.unix_date("activity_month")), -F.col("statement_id"))
+    newest_first = F.struct(descending(F.unix_date("activity_month")), F.bitwise_not("statement_id"))
     return with_row_number(statements, ["customer_id"], newest_first, "month_rank")
 
 

@@ -10,9 +10,8 @@ from datetime import date
 
 from holdfast.features.snapshots import DEFAULT_MONTHS, store_snapshots
 from holdfast.features.table import FEATURE_SOURCES, FEATURE_TABLE
-from holdfast.feed.merge import merge_feed, open_statement_table
+from holdfast.feed.merge import apply_delivery, open_statement_table
 from holdfast.feed.refresh import refresh_features
-from holdfast.feed.validation import store_delivery
 from holdfast.models.model import ChurnModel
 from holdfast.plans.analysis_report import run_analysis
 from holdfast.plans.dashboard import export_dashboard_extract
@@ -92,9 +91,8 @@ def merge(inputs: Namespace, options: Options) -> None:
     """Merge activity_feed into the statements kept in --output, and refresh the features kept there."""
     activity, customers, labels, feed = inputs.load_all([*FEATURE_SOURCES, "activity_feed"]).values()
     statements = open_statement_table(activity, f"{options.output}/statements")
-    delivery = store_delivery(feed, _outputs(inputs, options))
+    delivery = apply_delivery(statements, feed, _outputs(inputs, options))
     log_table("Rows in quarantine", delivery.rejected.groupBy("reject_reason").count())
-    merge_feed(statements, delivery.accepted)
     refresh_features(statements, customers, labels, f"{options.output}/{FEATURE_TABLE}")
 
 

@@ -1,21 +1,21 @@
-"""Applying accepted feed rows to the stored statements."""
+"""Applying a delivery to the stored statements."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from holdfast.feed.validation import Delivery, store_delivery
 from holdfast.operators.ranking import first_n_per_key
+from holdfast.sources.namespaces import Namespace
 from holdfast.sources.versioned import KeyedTable
 
-INITIAL_LOAD = "initial"
-
 
 def open_statement_table(activity: DataFrame, path: str) -> KeyedTable:
     """The changeable copy of the statements at ``path``. The first call fills it, one row per statement."""
     table = KeyedTable(activity.sparkSession, path, activity.schema, ["statement_id"])
     if not table.version():
-        table.upsert(activity.dropDuplicates(["statement_id"]), INITIAL_LOAD)
+        table.upsert(activity.dropDuplicates(["statement_id"]), "initial")
     return table
 
 
@@ -32,3 +32,15 @@ def merge_feed(statements: KeyedTable, accepted: DataFrame, label: str = "") ->
     """
     winners = winning_versions(accepted).withColumnRenamed("sent_at", "posted_at")
     statements.upsert(winners, label, delete_when=F.col("voided_flag") == 1)
+
+
+def apply_delivery(statements: KeyedTable, feed: DataFrame, outputs: Namespace) -> Delivery:
+    """Validate a raw delivery, store its accepted and rejected rows in ``outputs``, and merge the former.
+
+    After a large delivery the table is rewritten once, or every later reader would have to shuffle it.
+    """
+    delivery = store_delivery(feed, outputs)
+    merge_feed(statements, delivery.accepted)
+    if not statements.reads_without_shuffle():
+        statements.compact()
+    return delivery

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.features.table import FEATURE_SOURCES, FEATURE_TABLE
-from holdfast.feed.merge import merge_feed, open_statement_table
+from holdfast.feed.merge import apply_delivery, open_statement_table
 from holdfast.feed.refresh import refresh_features
 from holdfast.feed.validation import store_delivery, validation_report
 from holdfast.sources.namespaces import Folder, load_table, load_tables
@@ -23,7 +23,7 @@ def activity_feed_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     activity, feed = load_tables(spark, data_dir, "monthly_activity", "activity_feed")
     folder = scratch_folder(spark, "merge")
     statements = open_statement_table(activity, f"{folder}/statements")
-    merge_feed(statements, store_delivery(feed, Folder(spark, folder)).accepted)
+    apply_delivery(statements, feed, Folder(spark, folder))
     return statements.read()
 
 
@@ -33,5 +33,5 @@ def feature_table_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "refresh")
     statements = open_statement_table(activity, f"{folder}/statements")
     refresh_features(statements, customers, labels, f"{folder}/{FEATURE_TABLE}")
-    merge_feed(statements, store_delivery(feed, Folder(spark, folder)).accepted)
+    apply_delivery(statements, feed, Folder(spark, folder))
     return refresh_features(statements, customers, labels, f"{folder}/{FEATURE_TABLE}").read()

@@ -1,7 +1,9 @@
-"""Quotients and percentages that never fail on a zero divisor and round the exact value."""
+"""Arithmetic that never fails on a zero divisor and does not depend on the order of the rows."""
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -44,3 +46,13 @@ def ratio_or_default(numerator: Column, denominator: Column, default: float = 1.
 def capped(value: Column, upper: float) -> Column:
     """``value`` limited to ``upper``. Unlike ``least``, this leaves a null as it is."""
     return F.when(value > upper, upper).otherwise(value)
+
+
+def exactly_summable(value: Column, total: int) -> Column:
+    """``value`` without its last few bits, so that sums of up to twice ``total`` come out the same in any order.
+
+    A cluster adds partial sums in whatever order they arrive. In a tree, that noise would decide between
+    equally good splits, and two fits on the same rows would differ.
+    """
+    step = math.ulp(2.0 * total)
+    return F.rint(value / step) * step

@@ -59,11 +59,9 @@ class Encoding:
 
     def values(self) -> Column:
         """The encoded row as an array of doubles, in the order of ``names``."""
-        dummies = (F.col("card_type").eqNullSafe(card_type).cast("double") for card_type in self.card_types)
-        values = [*map(input_value, self.numeric), *dummies]
-        if self.means:
-            values = [(value - mean) / scale for value, mean, scale in zip(values, self.means, self.deviations)]
-        return F.array(*values).cast("array<double>")
+        numeric = [self._scaled(input_value(name), index) for index, name in enumerate(self.numeric)]
+        values = F.array(*numeric).cast("array<double>")
+        return F.concat(values, self._dummies()) if self.card_types else values
 
     def standardized_on(self, train: DataFrame) -> Encoding:
         """This encoding giving z-scores, by the means and population deviations of ``train``.
@@ -91,3 +89,14 @@ class Encoding:
             .withColumns({"feature": names[F.col("position")], "feature_index": F.col("position") + 1})
             .drop("position")
         )
+
+    def _scaled(self, value: Column | float, index: int) -> Column | float:
+        return (value - self.means[index]) / self.deviations[index] if self.means else value
+
+    def _dummies(self) -> Column:
+        """All dummies off but the row's own. One expression per dummy would outgrow what the JVM compiles."""
+        indexes = range(len(self.numeric), len(self.names))
+        off, on = (F.lit([self._scaled(flag, index) for index in indexes]) for flag in (0.0, 1.0))
+        own = F.array_position(F.lit(list(self.card_types)), F.col("card_type")).cast("int")
+        switched = F.concat(F.slice(off, 1, own - 1), F.slice(on, own, 1), F.slice(off, own + 1, len(indexes)))
+        return F.when(own > 0, switched).otherwise(off)

@@ -18,6 +18,7 @@ from pyspark.ml.util import HasTrainingSummary
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from holdfast.functions.arithmetic import exactly_summable
 from holdfast.functions.draws import DEFAULT_SEED
 from holdfast.models.dataset import LABEL, ModelData, balanced_weight, class_counts
 from holdfast.models.encoding import Encoding
@@ -156,6 +157,7 @@ def _fit(
     task_rows: int = _LIGHT_TASK_ROWS,
 ) -> ChurnModel:
     target = F.col(label).cast("double").alias("label", metadata=_BINARY)
-    weight = balanced_weight(counts, label).alias("weight")
-    with laid_out(train, sum(counts.values()), encoding, target, weight, task_rows=task_rows) as examples:
+    row_count = sum(counts.values())
+    weight = exactly_summable(balanced_weight(counts, label), total=row_count).alias("weight")
+    with laid_out(train, row_count, encoding, target, weight, task_rows=task_rows) as examples:
         return ChurnModel(encoding, without_summary(estimator.setWeightCol("weight").fit(examples)))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 from functools import reduce
-from itertools import product
+from itertools import chain, product
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -32,16 +32,15 @@ def cross_validate_depth(
     text_ids = train.schema["customer_id"].dataType == StringType()
     fold_of_row = F.pmod(F.xxhash64("customer_id") if text_ids else F.col("customer_id"), F.lit(folds))
 
-    def validate(trial: tuple[int, int]) -> DataFrame:
-        depth, fold = trial
+    def validate(depth: int, fold: int) -> DataFrame:
         forest = fit_forest(train.where(fold_of_row != fold), encoding, trees=trees, max_depth=depth)
         predictions = materialize(predict(forest, train.where(fold_of_row == fold)))
         return predictions.withColumns({"max_depth": F.lit(depth), "fold": F.lit(fold)})
 
-    trials = list(product(sorted(depths, reverse=True), range(folds)))
-    scored = reduce(DataFrame.unionByName, map_concurrently(spark, validate, trials, at_once=folds))
+    by_fold = map_concurrently(spark, lambda fold: [validate(depth, fold) for depth in depths], range(folds))
+    scored = reduce(DataFrame.unionByName, chain.from_iterable(by_fold))
     results = (
-        literal_frame(spark, trials, "max_depth int, fold int")
+        literal_frame(spark, product(depths, range(folds)), "max_depth int, fold int")
         .join(ranking_power(scored, ["max_depth", "fold"]), ["max_depth", "fold"], "left")
         .fillna(0, ["churned", "retained"])
         .withColumn("mean_auc", F.avg("roc_auc").over(Window.partitionBy("max_depth")))

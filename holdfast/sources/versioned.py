@@ -151,6 +151,11 @@ class KeyedTable(VersionedTable):
         """The rows that were stored on the way from one version to another."""
         return self._live(self._changes(after, until))
 
+    def reads_without_shuffle(self) -> bool:
+        """Whether the keys changed since the last snapshot are few enough to be broadcast over it."""
+        changes = self._needed()[1:]
+        return not changes or fits_broadcast(self._flagged(changes).select(*self.keys))
+
     def compact(self) -> None:
         """Fold the changes so far into a snapshot. The content and the version stay the same."""
         commits = self._needed()

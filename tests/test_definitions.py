@@ -60,6 +60,11 @@ def test_on_empty_tables(spark, empty_dir, name):
     check(spark, empty_dir, name)
 
 
+@pytest.mark.parametrize("name", ["feature_table_refresh", "ticket_reason_mix", "monthly_portfolio_trend"])
+def test_when_no_table_is_small_enough_to_broadcast(spark, awkward_dir, nothing_is_small, name):
+    check(spark, awkward_dir, name)
+
+
 def test_definition_names_are_unique():
     assert len(set(defined_names())) == len(defined_names())
 

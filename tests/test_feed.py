@@ -3,7 +3,7 @@
 import pytest
 
 from holdfast.features.table import feature_table
-from holdfast.feed.merge import merge_feed, open_statement_table
+from holdfast.feed.merge import apply_delivery, merge_feed, open_statement_table
 from holdfast.feed.refresh import refresh_features
 from holdfast.feed.validation import store_delivery, validate
 from holdfast.sources.namespaces import Folder
@@ -66,6 +66,16 @@ def test_the_last_version_wins_and_merging_twice_changes_nothing(statements, acc
         }
 
 
+@pytest.mark.parametrize("threshold, kinds", [("10m", ["change", "change"]), ("1", ["change", "change", "snapshot"])])
+def test_only_a_large_delivery_rewrites_the_table(spark, tmp_path, statements, setting, threshold, kinds):
+    feed = frame(spark, "activity_feed", [feed_row(1, 1, 1, voided_flag=1)])
+    with setting("spark.sql.autoBroadcastJoinThreshold", threshold):
+        apply_delivery(statements, feed, Folder(spark, str(tmp_path)))
+        assert statements.reads_without_shuffle()
+    assert [commit.kind for commit in statements.commits()] == kinds
+    assert sorted(by_key(statements.read(), "statement_id", "customer_id")) == [2, 3, 4, 5]
+
+
 def test_refresh_recomputes_touched_customers_only_and_makes_up_for_missed_runs(
     spark, tmp_path, statements, accepted
 ):

@@ -5,11 +5,13 @@ import math
 from datetime import date, datetime, timezone
 from decimal import Decimal
 from fractions import Fraction
+from functools import reduce
+from operator import add
 
 import pytest
 from pyspark.sql import functions as F
 
-from holdfast.functions.arithmetic import capped, percent, ratio_or_default, rounded_quotient
+from holdfast.functions.arithmetic import capped, exactly_summable, percent, ratio_or_default, rounded_quotient
 from holdfast.functions.dates import calendar_months, utc_date, whole_months
 from holdfast.functions.draws import seeded_uniform
 from holdfast.functions.parsing import parse_amount, parse_date
@@ -59,6 +61,14 @@ def test_capping_keeps_nulls_and_has_no_floor(evaluate):
     assert evaluate(lambda value: capped(value, 5), ["double"], [10, 5, -9, None]) == [5, 5, -9, None]
 
 
+def test_summable_weights_add_up_exactly_and_barely_move(evaluate):
+    weights = [1000 / (2 * 179), 1000 / (2 * 821)]
+    rare, common = evaluate(lambda weight: exactly_summable(weight, 1000), ["double"], weights)
+    assert [rare, common] == pytest.approx(weights, rel=1e-12)
+    rows = [rare] * 179 + [common] * 821
+    assert reduce(add, rows) == reduce(add, reversed(rows)) == sum(map(Fraction, rows))
+
+
 def test_month_differences(evaluate):
     starts = [date(2025, 10, 15), date(2025, 10, 1), date(2025, 12, 28), date(2026, 1, 1), None]
     pairs = [(start, date(2025, 12, 1)) for start in starts]
