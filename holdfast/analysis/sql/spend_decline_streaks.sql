@@ -7,8 +7,8 @@ SELECT customer_id,
     max(total_spend) AS start_spend,
     min(total_spend) AS end_spend
 FROM (
-    SELECT *, count(*) FILTER ((total_spend < spend_1_month_ago) IS NOT TRUE)
-        OVER (PARTITION BY customer_id ORDER BY place) AS run
+    SELECT *, sum(if(total_spend < spend_1_month_ago, 0, 1))
+        OVER (PARTITION BY customer_id ORDER BY place ROWS UNBOUNDED PRECEDING) AS run
     FROM lagged_statements
 )
 GROUP BY customer_id, run

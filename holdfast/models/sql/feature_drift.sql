@@ -7,9 +7,9 @@ WITH wide AS (
     WHERE snapshot_month IN ('2025-06-01', '2025-09-01')
 ), banded AS (
     SELECT name AS feature, is_earlier,
-        count(*) FILTER (is_earlier) OVER everyone AS earlier_customers,
-        count(*) FILTER (NOT is_earlier) OVER everyone AS later_customers,
-        least(10 * count(*) FILTER (is_earlier) OVER below // greatest(earlier_customers, 1), 9) AS band
+        sum(is_earlier::INTEGER) OVER everyone::BIGINT AS earlier_customers,
+        count(*) OVER everyone - earlier_customers AS later_customers,
+        least(10 * coalesce(sum(is_earlier::INTEGER) OVER below, 0) // greatest(earlier_customers, 1), 9) AS band
     FROM (UNPIVOT wide ON COLUMNS(* EXCLUDE is_earlier)::DOUBLE)
     WINDOW everyone AS (PARTITION BY name),
         below AS (everyone ORDER BY round(value, 9) RANGE UNBOUNDED PRECEDING EXCLUDE GROUP)
