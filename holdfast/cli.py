@@ -22,7 +22,8 @@ from holdfast.plans.open_accounts import score_open_accounts
 from holdfast.registry import named_queries
 from holdfast.reporting import log, log_table
 from holdfast.session import build_session
-from holdfast.sources.namespaces import CATALOG_PREFIX, Namespace, open_namespace
+from holdfast.sources.files import SharedPath
+from holdfast.sources.namespaces import CATALOG_PREFIX, Folder, Namespace, open_namespace
 from holdfast.sources.schemas import SchemaError
 from holdfast.streaming.alerts import DeclineAlertStream
 from holdfast.streaming.customers import ChurnScoreStream, RiskSegmentStream
@@ -91,8 +92,9 @@ def merge(inputs: Namespace, options: Options) -> None:
     """Merge activity_feed into the statements kept in --output, and refresh the features kept there."""
     activity, customers, labels, feed = inputs.load_all([*FEATURE_SOURCES, "activity_feed"]).values()
     statements = open_statement_table(activity, f"{options.output}/statements")
-    delivery = apply_delivery(statements, feed, _outputs(inputs, options))
-    log_table("Rows in quarantine", delivery.rejected.groupBy("reject_reason").count())
+    records = Folder(inputs.spark, f"{options.output}/deliveries/{statements.version() + 1}", options.format)
+    delivery = apply_delivery(statements, feed, records)
+    log_table(f"Rows in quarantine at {records.location}", delivery.rejected.groupBy("reject_reason").count())
     refresh_features(statements, customers, labels, f"{options.output}/{FEATURE_TABLE}")
 
 
@@ -103,6 +105,8 @@ def stream(inputs: Namespace, options: Options) -> None:
     if kind is ChurnScoreStream and options.model:
         arguments.append(ChurnModel.load(inputs.spark, options.model))
     job = kind(inputs.spark, options.output, *arguments)
+    if not options.inbox:
+        SharedPath(inputs.spark, job.inbox).make_folder()
     if options.backfill:
         backfill(job, inputs.load(job.source), options.backfill)
     job.start(job.watch(options.inbox or job.inbox, options.files_per_batch), options.every).awaitTermination()
@@ -162,7 +166,13 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command, and return the exit status."""
-    options = build_parser().parse_args(arguments)
+    parser = build_parser()
+    options = parser.parse_args(arguments)
+    if options.action is query and options.name.isidentifier():
+        if options.name not in named_queries():
+            parser.error(f"no query is named {options.name}; see 'holdfast query --help'")
+        if options.input_format != "parquet":
+            parser.error("ready-made queries read Parquet folders and catalog schemas only")
     logging.basicConfig(format="%(asctime)s %(message)s")
     log.setLevel(logging.INFO)
     inputs = open_namespace(build_session(options.master), options.input, options.input_format)

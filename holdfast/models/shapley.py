@@ -64,7 +64,7 @@ def _explainer(leaves: Sequence[Leaf], trees: int) -> Callable[[str], Column]:
         totals = np.zeros_like(values)
         for payoff, inputs, conditions in rules:
             # Rows that meet the same conditions get the same credit, so each pattern is worked out once.
-            met = np.arange(1 << len(inputs)) >> np.arange(len(inputs))[:, None] & 1
+            met = (np.arange(2 ** len(inputs)) >> np.arange(len(inputs))[:, None]) & 1
             share = conditions[:, 2:]
             factors = share + points * (met - share)
             others = (weights * factors.prod(axis=1, keepdims=True) / factors).sum(axis=0)

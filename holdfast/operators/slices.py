@@ -123,7 +123,7 @@ def with_range_index(df: DataFrame, key: Column, bounds: Sequence[str], name: st
 
 
 def _constant(encoded: Sequence[str], key_type: DataType) -> Column:
-    return F.from_json(F.lit(f"[{','.join(encoded)}]"), ArrayType(key_type), EXACT_TIMESTAMPS)
+    return F.from_json(F.lit(f"[{','.join(encoded)}]"), ArrayType(key_type), {**EXACT_TIMESTAMPS, "mode": "FAILFAST"})
 
 
 def _sample_cuts(df: DataFrame, order: Sequence[str], slices: int, overlap: int, row_count: int) -> _Cuts:

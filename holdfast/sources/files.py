@@ -30,10 +30,13 @@ class SharedPath:
         """Mark this folder as whole. The marker is empty, so it cannot be left half written itself."""
         (self / SUCCESS_MARKER).write_text("")
 
+    def children(self, pattern: str) -> list[str]:
+        """The names of the entries that match a glob pattern, in order."""
+        return sorted(path.getName() for path in self._matches(pattern))
+
     def complete_children(self) -> list[str]:
         """The names of the subfolders that were written to the end, in order."""
-        markers = self._fs.globStatus((self / f"*/{SUCCESS_MARKER}")._path) or []
-        return sorted(marker.getPath().getParent().getName() for marker in markers)
+        return sorted(marker.getParent().getName() for marker in self._matches(f"*/{SUCCESS_MARKER}"))
 
     def next_child(self, suffix: str) -> SharedPath:
         """The subfolder ``<number>-<suffix>`` that sorts after all complete ones."""
@@ -70,3 +73,6 @@ class SharedPath:
         child.make_folder()
         self._fs.deleteOnExit(child._path)
         return child
+
+    def _matches(self, pattern: str) -> list:
+        return [status.getPath() for status in self._fs.globStatus((self / pattern)._path) or []]

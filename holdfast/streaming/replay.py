@@ -15,18 +15,27 @@ def backfill(job: StreamJob, history: DataFrame, deliveries: int = 3, arrival: s
 
     Each delivery lands in the job's inbox and is taken up by a run of its own that resumes from the
     checkpoint, just as later live deliveries are. They follow the column ``arrival`` if one is named.
-    Otherwise rows are dealt at random, since no job's result depends on their order.
+    Otherwise rows are dealt at random, since no job's result depends on their order. Calling this again goes
+    on with the deliveries that are left, so the history is never counted twice.
     """
     staging, inbox = SharedPath(job.spark, job.folder) / "staging", SharedPath(job.spark, job.inbox)
-    if arrival:
-        dealt = slice_by_order(history, [arrival], deliveries).rows.withColumnRenamed(SLICE, "delivery")
-    else:
-        dealt = history.withColumn("delivery", F.floor(F.rand(seed=0) * deliveries))
-    dealt.select(*history.columns, "delivery").write.partitionBy("delivery").parquet(staging.location)
     inbox.make_folder()
-    for number in range(deliveries):
-        delivery = staging / f"delivery={number}"
-        if delivery.exists():
-            delivery.move_to(inbox / f"backfill-{number}")
-            job.catch_up(inbox.location)
+    if staging.is_complete():
+        job.catch_up(inbox.location)
+    else:
+        dealt = _with_delivery(history, deliveries, arrival).select(*history.columns, "delivery")
+        dealt.write.partitionBy("delivery").parquet(f"{staging.location}/rows", mode="overwrite")
+        staging.mark_complete()
+    waiting = staging / "rows"
+    for name in waiting.children("delivery=*"):
+        (waiting / name).move_to(inbox / name.replace("delivery=", "backfill-"))
+        job.catch_up(inbox.location)
     return job.result()
+
+
+def _with_delivery(history: DataFrame, deliveries: int, arrival: str | None) -> DataFrame:
+    if arrival:
+        history, number = slice_by_order(history, [arrival], deliveries).rows, F.col(SLICE)
+    else:
+        number = F.floor(F.rand(seed=0) * deliveries)
+    return history.withColumn("delivery", F.format_string("%05d", number))

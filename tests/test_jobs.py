@@ -140,6 +140,8 @@ def test_merge_command_keeps_statements_and_features_in_step(spark, awkward_dir,
         holdfast("merge", "--input", inputs, "--output", tmp_path / "out")
     features = KeyedTable(spark, f"{tmp_path}/out/churn_features", SCHEMAS["churn_features"], ["customer_id"])
     assert_same_rows(features.read(), defined_rows(awkward_dir, "feature_table_refresh"))
+    quarantines = sorted((tmp_path / "out" / "deliveries").glob("*/feed_quarantine.parquet"))
+    assert [pq.read_table(folder).num_rows > 0 for folder in quarantines] == [False, True]
 
 
 def test_stream_command(spark, awkward_dir, tmp_path):
@@ -177,3 +179,9 @@ def test_help_lists_the_queries(capsys):
     with pytest.raises(SystemExit):
         build_parser().parse_args(["query", "--help"])
     assert "risk_segments" in capsys.readouterr().out
+
+
+def test_a_mistyped_query_is_not_taken_for_sql(capsys):
+    with pytest.raises(SystemExit):
+        main(["query", "risk_segmnets", "--input", "anywhere"])
+    assert "no query is named risk_segmnets" in capsys.readouterr().err

@@ -1,7 +1,10 @@
 """The skew-safe operators give what a plain window or join gives, and spread a hot key over the tasks."""
 
+import math
 import random
 from collections import Counter
+from datetime import date, datetime, timezone
+from decimal import Decimal
 from itertools import groupby
 
 import pytest
@@ -25,6 +28,7 @@ from holdfast.operators.slices import SLICE, slice_by_order, with_range_index
 from holdfast.sources.literal import literal_frame
 from holdfast.sources.namespaces import load_table
 from tests.comparison import assert_same_rows, rows_of
+from tests.portfolio import TEXTS
 
 COLUMNS = "key int, step int, value int"
 
@@ -62,6 +66,23 @@ def test_slices_are_ordered_and_even(spark, copies):
     assert max(partition_sizes(sliced.distributed()).values()) < 1.25 * len(rows) / 8
 
 
+@pytest.mark.parametrize(
+    "kind, values",
+    [
+        ("date", [date.min, date(1582, 10, 10), date(1969, 12, 31), date.max]),
+        ("timestamp", [datetime(year, 1, 1, 0, 0, 0, tick, timezone.utc) for year in (1500, 2025) for tick in (1, 2)]),
+        ("double", [-math.inf, -5e-324, 0.1 + 0.2, 0.3, math.inf, math.nan]),
+        ("decimal(28,2)", [Decimal("-0.01"), Decimal("9" * 26 + ".98"), Decimal("9" * 26 + ".99")]),
+        ("string", [text for text in TEXTS if text is not None]),
+    ],
+)
+def test_cuts_are_exact_for_any_type_of_key(spark, kind, values):
+    rows = [(value, step) for step, value in enumerate([None, *values] * 6)]
+    df = literal_frame(spark, rows, f"key {kind}, step int")
+    expected = df.withColumn("before", F.lag("step").over(Window.partitionBy("key").orderBy("step")))
+    assert_same_rows(with_previous(df, "key", ["step"], "step", ["before"], 100).drop("key"), expected.drop("key"))
+
+
 def test_a_sample_is_enough_to_balance_slices(spark):
     df = spark.range(300_000).withColumn("key", F.when(F.col("id") % 3 == 0, 5).otherwise(F.col("id")))
     sizes = slice_by_order(df, ["key", "id"], slices=16).rows.groupBy(SLICE).count()

@@ -13,6 +13,7 @@ from holdfast.streaming.alerts import DeclineAlertStream
 from holdfast.streaming.customers import RiskSegmentStream
 from holdfast.streaming.feed import FeedMergeStream
 from holdfast.streaming.ingest import ActivityIngest
+from holdfast.streaming.replay import backfill
 from holdfast.streaming.tickets import TicketMixStream
 from tests.comparison import assert_same_rows, by_key, defined_rows, rows_of
 from tests.portfolio import arrow_table, awkward_portfolio, feed_row, frame, statement
@@ -77,6 +78,17 @@ def test_a_batch_cut_short_and_replayed_counts_once(
     assert_same_rows(job.result(), defined_rows(awkward_dir, definition))
 
 
+def test_a_backfill_goes_on_after_a_stop_and_never_counts_history_twice(spark, awkward_dir, tmp_path):
+    (history,) = load_tables(spark, awkward_dir, "monthly_activity")
+    stopping = RiskSegmentStream(spark, str(tmp_path))
+    stopping.segments.upsert = power_cut
+    with pytest.raises(StreamingQueryException, match="power cut"):
+        backfill(stopping, history, deliveries=2)
+    for _ in range(2):
+        result = backfill(RiskSegmentStream(spark, str(tmp_path)), history, deliveries=1)
+        assert_same_rows(result, defined_rows(awkward_dir, "risk_segments"))
+
+
 def test_a_late_old_statement_displaces_nothing_and_quiet_customers_are_not_rewritten(spark, tmp_path, deliver):
     job = RiskSegmentStream(spark, str(tmp_path / "job"))
     deliver(job, statement(1, 1, 11, 100), statement(2, 1, 12, 100), statement(3, 2, 12, 5000))
