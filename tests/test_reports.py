@@ -4,6 +4,7 @@ from collections import Counter
 from datetime import date
 from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,7 +14,7 @@ from holdfast.features.snapshots import feature_snapshots, store_snapshots
 from holdfast.features.table import feature_table, with_split
 from holdfast.functions.risk import RiskRule
 from holdfast.registry import named_queries
-from holdfast.sources.namespaces import load_tables
+from holdfast.sources.namespaces import Folder, load_tables
 from holdfast.sources.schemas import SCHEMAS, conform
 from tests.comparison import assert_same_rows, by_key, rows_of, run_sql
 from tests.portfolio import frame, statement
@@ -181,6 +182,14 @@ def test_reports_come_in_their_stated_order(spark, sample_dir, name, order):
     assert result.to_pylist() == run_sql(sample_dir, f"FROM result ORDER BY {order}", result=result).to_pylist()
 
 
+def test_a_report_sorted_by_slices_keeps_its_order_when_stored(spark, sample_dir, tmp_path):
+    Folder(spark, str(tmp_path)).write(named_queries()["mom_spend_change"](spark, sample_dir), "report")
+    parts = sorted((tmp_path / "report.parquet").glob("part-*"))
+    stored = [row for part in parts for row in pq.read_table(part).to_pylist()]
+    keys = [(row["customer_id"], row["activity_month"] or date.min) for row in stored]
+    assert len(parts) > 1 and keys == sorted(keys)
+
+
 def test_preview_shows_five_real_rows(spark, awkward_dir):
     shown = named_queries()["preview_activity"](spark, awkward_dir).toArrow()
     assert shown.num_rows == 5
