@@ -30,10 +30,14 @@ def is_among(key: str, values: Sequence) -> Column:
     return known | F.col(key).isNull() if None in values else known & F.col(key).isNotNull()
 
 
+def estimated_bytes(df: DataFrame) -> int:
+    """Spark's estimate of the size of ``df``, which costs no job. For a stored table it is that of its files."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def fits_broadcast(df: DataFrame) -> bool:
-    """Whether Spark's estimate of the size of ``df`` is within the session's broadcast threshold."""
-    estimate = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(estimate)) <= df.sparkSession._jconf.autoBroadcastJoinThreshold()
+    """Whether the estimated size of ``df`` is within the session's broadcast threshold."""
+    return estimated_bytes(df) <= df.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def look_up(

@@ -19,6 +19,10 @@ class SharedPath:
     def __truediv__(self, name: str) -> SharedPath:
         return SharedPath(self._spark, f"{self.location}/{name}")
 
+    def uri(self) -> str:
+        """The location as PyArrow wants it, which knows neither Spark's default file system nor ``s3a``."""
+        return self._fs.makeQualified(self._path).toUri().toASCIIString().replace("s3a://", "s3://", 1)
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
