@@ -5,23 +5,37 @@ They report digests and counts per document, by which runs can be compared. The
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.llm.byte_pairs import byte_pair_ids
+from holdfast.llm.columns import fold_number
+from holdfast.llm.credentials import STRONG, find_secrets
 from holdfast.llm.decontamination import find_contamination
+from holdfast.llm.lexicon import Lexicon
+from holdfast.llm.neighbours import build_index, search_index
+from holdfast.llm.personal_data import RULES, find_personal_data
 from holdfast.llm.pieces import encode_pieces
+from holdfast.llm.ppm import train_ppm
 from holdfast.llm.records import read_records, write_records
+from holdfast.llm.sharding import read_shards, row_bytes, write_shards
 from holdfast.llm.simhash import near_duplicate_groups
+from holdfast.llm.spans import Detector, describe_spans
 from holdfast.llm.tables import read_documents, read_table
 from holdfast.llm.token_ids import tokenizer_file
+from holdfast.llm.token_models import score_documents
+from holdfast.llm.toxicity import TOXIC_FROM, learn_lexicon, score_toxicity
+from holdfast.llm.unigrams import train_unigrams
 from holdfast.sources.scratch import scratch_folder
 
 PIECE_MODEL = "piece_bpe_32k.model"
 BYTE_PAIR_VOCABULARY = "byte_bpe_50k.json"
 END_OF_DOCUMENT_ID = 2
+QUERY_EVERY = 100
 
 
 def piece_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,12 +54,68 @@ def token_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def corpus_lexicon(spark: SparkSession, data_dir: str) -> Lexicon:
+    """The toxicity lexicon learned from the labels of all documents but the quarter that is held out."""
+    labels = read_table(spark, data_dir, "labels").where(~_held_out_of_lexicon())
+    return learn_lexicon(read_table(spark, data_dir, "documents"), labels)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity from 0 to 1, and whether that is enough to reject it."""
+    scored = score_toxicity(read_documents(spark, data_dir), corpus_lexicon(spark, data_dir))
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
+    return scored.select("doc_id", _held_out_of_lexicon().alias("held_out"), "score", predicted)
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest of all embeddings, for each one whose id is a multiple of ``QUERY_EVERY``."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return search_index(build_index(vectors), vectors.where(F.col("vec_id") % QUERY_EVERY == 0))
+
+
+def hashed_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the corpus in shards of bounded size, and read back each document's shard and weight in bytes."""
+    folder = scratch_folder(spark, "shards")
+    write_shards(read_table(spark, data_dir, "documents"), folder)
+    return read_shards(spark, folder).select("doc_id", "shard", row_bytes().alias("n_bytes"))
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The credentials in each document: counts and a digest of the certain ones, and the spans of all."""
+    return _span_report(find_secrets(read_documents(spark, data_dir)), STRONG)
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The personal data in each document: counts and a digest of what the rules find, and the spans of all."""
+    return _span_report(find_personal_data(read_documents(spark, data_dir)), RULES)
+
+
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash in hexadecimal, and the smallest id among its near duplicates."""
     groups = near_duplicate_groups(read_documents(spark, data_dir))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under a word unigram model and under PPM, both without A-Z's case.
+
+    The models learn from all documents but the tenth that is held out.
+    """
+    docs, held_out = read_documents(spark, data_dir), fold_number(10) == 0
+    words = train_unigrams(docs.where(~held_out))
+    scored = score_documents(docs, {"words": words, "ppm": train_ppm(docs.where(~held_out), lower_case=True)})
+    return scored.select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "words.n_tokens",
+        "words.n_known",
+        F.lit(words.table.agg(F.sum("count")).first()[0] or 0).cast("long").alias("train_tokens"),
+        F.col("words.log10_prob").alias("base_score"),
+        F.col("ppm.log10_prob").alias("score"),
+        (F.col("ppm.log10_prob") / F.col("ppm.n_tokens") / -math.log10(2)).alias("bits_per_byte"),
+    )
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each document's words lie in passages of the benchmark, and of which items."""
     found = find_contamination(read_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
@@ -57,3 +127,20 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def _held_out_of_lexicon() -> Column:
+    return fold_number(4) == 2
+
+
+def _span_report(found: DataFrame, base: Sequence[Detector]) -> DataFrame:
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    kinds = [detector.kind for detector in base]
+    return found.select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in kinds),
+        F.sha2(describe_spans(of_kinds(*kinds)), 256).alias("base_sha256"),
+        describe_spans(F.col("spans")).alias("spans"),
+    )

@@ -23,7 +23,7 @@ ODD_TEXTS = [
     "Two Words",
     "  spaces   before, between  and after   ",
     "line\n\n break \n and\ttab\r\n",
-    "ÉCOLE İstanbul ǅ ß 日本語のテキスト 😀👩‍👩‍👧 e\u0301",
+    "ÉCOLE İstanbul ǅ ß 日本語のテキスト 😀👩\u200d👩\u200d👧 e\u0301",
     "\ufeffmarks \u2581 and\u2581\u2581 nul\x00 \u00a0 \u3000 \u0085 \x1f x",
     "it's <s> </s> <unk> <0x41>  <|endoftext|> \n <|endoftext|>  'll",
     "z" * 30_000,
