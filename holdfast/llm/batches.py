@@ -4,16 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from itertools import pairwise
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 SLICE_BYTES = 4 << 20
 
 BatchFunction = Callable[[pa.Array], pa.Array]
+Source = TypeVar("Source")
+Built = TypeVar("Built")
 
 
 def slice_bounds(values: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
@@ -39,6 +42,22 @@ def apply_in_slices(
     return F.arrow_udf(apply, result_type)(column)
 
 
+def once_per_worker(build: Callable[[Source], Built], source: Source) -> Callable[[], Built]:
+    """A function that gives a task ``build(source)``, made once for all tasks that its Python worker runs in a row.
+
+    ``source`` is broadcast, so its size must not depend on the data. The result is kept inside the broadcast value,
+    which a worker holds on to until it gets a task that has no use for it.
+    """
+    shared = SparkSession.active().sparkContext.broadcast({"source": source})
+
+    def built() -> Built:
+        if "built" not in shared.value:
+            shared.value["built"] = build(shared.value["source"])
+        return shared.value["built"]
+
+    return built
+
+
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
     """Where each of several runs starts when they are laid end to end, and then their total length."""
     return np.concatenate(([0], np.cumsum(lengths, dtype=np.int64)))

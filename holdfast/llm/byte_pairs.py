@@ -10,9 +10,8 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import tokenizers
-from pyspark.sql import Column
 
-from holdfast.llm.batches import apply_in_slices, as_lists, as_strings, bounds_of, joined_bytes
+from holdfast.llm.batches import BatchFunction, as_lists, as_strings, bounds_of, joined_bytes, once_per_worker
 from holdfast.llm.token_ids import WordMemo
 
 # The first bytes of all white space in UTF-8.
@@ -57,19 +56,17 @@ class BytePairEncoder:
             yield from (encoding.ids for encoding in self._tokenizer.encode_batch_fast(part, add_special_tokens=False))
 
 
-def byte_pair_ids(text: Column | str, tokenizer_path: str | Path, end_id: int | None = None) -> Column:
-    """The ids of each whole text, without added special tokens, followed by ``end_id`` if given. Null is empty."""
-    definition = Path(tokenizer_path).read_text(encoding="utf-8")
+def byte_pair_tokenizer(tokenizer_path: str | Path, end_id: int | None = None) -> BatchFunction:
+    """A function for ``write_records`` or ``apply_in_slices`` that gives the ids of each whole text.
 
-    def set_up():
-        encoder = BytePairEncoder(definition)
+    No special token is added but ``end_id``, if one is given. A null text is empty.
+    """
+    encoder = once_per_worker(BytePairEncoder, Path(tokenizer_path).read_text(encoding="utf-8"))
 
-        def encode(texts):
-            ids, bounds = encoder.encode(texts)
-            if end_id is None:
-                return as_lists(ids, bounds)
-            return as_lists(np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds)))
+    def encode(texts: pa.Array) -> pa.Array:
+        ids, bounds = encoder().encode(texts)
+        if end_id is None:
+            return as_lists(ids, bounds)
+        return as_lists(np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds)))
 
-        return encode
-
-    return apply_in_slices(text, set_up, "array<int>")
+    return encode

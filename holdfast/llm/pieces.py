@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 
-from holdfast.llm.batches import apply_in_slices, as_strings, as_structs, bounds_of, joined_bytes
+from holdfast.llm.batches import apply_in_slices, as_strings, as_structs, bounds_of, joined_bytes, once_per_worker
 from holdfast.llm.columns import with_fields
 from holdfast.llm.token_ids import WordMemo, ids_column, ids_type
 
@@ -158,19 +158,15 @@ def encode_pieces(
     which takes about half of the time, for a model that has passed it before.
     """
     model = Path(model_path).read_bytes()
+    encoder, decoder = once_per_worker(PieceEncoder, model), once_per_worker(PieceDecoder, model)
 
-    def set_up():
-        encoder, decoder = PieceEncoder(model), PieceDecoder(model) if round_trip else None
-
-        def encode(texts):
-            ids, bounds = encoder.encode(as_strings(texts), check)
-            decoded = {"decoded": pa.array(decoder.decode(ids, bounds, check))} if decoder else {}
-            return as_structs(ids=ids_column(ids, bounds, packed), n_tokens=np.diff(bounds), **decoded)
-
-        return encode
+    def encode(texts: pa.Array) -> pa.Array:
+        ids, bounds = encoder().encode(as_strings(texts), check)
+        decoded = {"decoded": pa.array(decoder().decode(ids, bounds, check))} if round_trip else {}
+        return as_structs(ids=ids_column(ids, bounds, packed), n_tokens=np.diff(bounds), **decoded)
 
     fields = f"ids: {ids_type(packed)}, n_tokens: bigint" + (", decoded: string" if round_trip else "")
-    return with_fields(docs, apply_in_slices("text", set_up, f"struct<{fields}>", _SLICE_BYTES))
+    return with_fields(docs, apply_in_slices("text", lambda: encode, f"struct<{fields}>", _SLICE_BYTES))
 
 
 def decode_pieces(sequences: DataFrame, model_path: str | Path, check: bool = True) -> DataFrame:
@@ -179,15 +175,10 @@ def decode_pieces(sequences: DataFrame, model_path: str | Path, check: bool = Tr
     A null or empty array gives the empty text. An id that is null or not in the vocabulary reads as the unknown
     piece, and each byte piece that is not part of a character as the replacement character.
     """
-    model = Path(model_path).read_bytes()
-
-    def set_up():
-        decoder = PieceDecoder(model)
-
-        def decode(lists):
-            bounds = bounds_of(pc.list_value_length(lists).fill_null(0).to_numpy())
-            return as_structs(decoded=pa.array(decoder.decode(lists.flatten().fill_null(-1).to_numpy(), bounds, check)))
+    decoder = once_per_worker(PieceDecoder, Path(model_path).read_bytes())
 
-        return decode
+    def decode(lists: pa.Array) -> pa.Array:
+        bounds = bounds_of(pc.list_value_length(lists).fill_null(0).to_numpy())
+        return as_structs(decoded=pa.array(decoder().decode(lists.flatten().fill_null(-1).to_numpy(), bounds, check)))
 
-    return with_fields(sequences, apply_in_slices("ids", set_up, "struct<decoded: string>"))
+    return with_fields(sequences, apply_in_slices("ids", lambda: decode, "struct<decoded: string>"))

@@ -7,12 +7,11 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.llm.byte_pairs import byte_pair_ids
+from holdfast.llm.byte_pairs import byte_pair_tokenizer
 from holdfast.llm.columns import fold_number
 from holdfast.llm.credentials import STRONG, find_secrets
 from holdfast.llm.decontamination import find_contamination
@@ -48,7 +47,7 @@ def piece_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tokenize the corpus into record files, and read back where each document's ids lie, and their checksum."""
     folder = scratch_folder(spark, "records")
-    encode = partial(byte_pair_ids, tokenizer_path=tokenizer_file(BYTE_PAIR_VOCABULARY), end_id=END_OF_DOCUMENT_ID)
+    encode = byte_pair_tokenizer(tokenizer_file(BYTE_PAIR_VOCABULARY), END_OF_DOCUMENT_ID)
     write_records(read_table(spark, data_dir, "documents"), folder, "text", encode)
     stored = read_records(spark, folder, packed=True)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))

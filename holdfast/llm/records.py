@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import struct
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import partial
 from itertools import chain, groupby, pairwise
 
@@ -23,11 +23,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow.fs import FileSystem
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from holdfast.llm import framing
-from holdfast.llm.batches import SLICE_BYTES, bounds_of, slice_bounds
+from holdfast.llm.batches import SLICE_BYTES, BatchFunction, bounds_of, slice_bounds
 from holdfast.llm.token_ids import ids_column, ids_type
 from holdfast.sources.files import SharedPath
 
@@ -39,13 +39,9 @@ _FETCHES_PER_BATCH = 256
 
 
 def write_records(
-    rows: DataFrame,
-    folder: str,
-    column: str = "ids",
-    encode: Callable[[str], Column] = F.col,
-    files: int | None = None,
+    rows: DataFrame, folder: str, column: str = "ids", encode: BatchFunction | None = None, files: int | None = None
 ) -> None:
-    """Store the id array ``encode(column)`` of every row in a new data set of at most ``files`` files.
+    """Store the id array ``column`` of every row in a new data set of at most ``files`` files.
 
     Pass texts and a tokenizer as ``column`` and ``encode`` rather than tokenizing first: the rows are then put
     in order before they are tokenized, and finding the files' ranges costs no second round of tokenizing.
@@ -54,12 +50,12 @@ def write_records(
     content. A null array is stored as an empty one and null ids are left out. Other columns are not stored.
     A file appears under its name only when it is whole, and a repeated task writes the same bytes.
     """
-    order = [F.col("doc_id"), F.xxhash64(column)]
-    source = rows.select(F.col("doc_id").cast("long"), column)
+    order = [F.col("doc_id"), F.xxhash64("content")]
+    source = rows.select(F.col("doc_id").cast("long"), F.col(column).alias("content"))
     ranges = source.repartitionByRange(files, *order) if files else source.repartitionByRange(*order)
-    sequences = ranges.sortWithinPartitions(*order).select("doc_id", encode(column).cast("array<int>").alias("ids"))
     spark = rows.sparkSession
-    sequences.mapInArrow(partial(_write_file, _data_uri(spark, folder)), _INDEX).write.parquet(f"{folder}/index")
+    write = partial(_write_file, _data_uri(spark, folder), encode)
+    ranges.sortWithinPartitions(*order).mapInArrow(write, _INDEX).write.parquet(f"{folder}/index")
 
     totals = [F.count("*").alias("n_records"), F.sum("length").alias("n_bytes"), F.sum("n_tokens").alias("n_tokens")]
     start = F.sum("n_tokens").over(Window.orderBy("file")) - F.col("n_tokens")
@@ -101,8 +97,10 @@ def _data_uri(spark: SparkSession, folder: str) -> str:
     return SharedPath(spark, f"{folder}/data").uri()
 
 
-def _write_file(data_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parts = (batch[rows] for batch in batches for rows in slice_bounds(batch["ids"]))
+def _write_file(
+    data_uri: str, encode: BatchFunction | None, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    parts = (batch[rows] for batch in batches for rows in slice_bounds(batch["content"]))
     if (first := next(parts, None)) is None:
         return
     file_system, data = FileSystem.from_uri(data_uri)
@@ -111,7 +109,7 @@ def _write_file(data_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
     unfinished = f"{data}/.{name}.{uuid.uuid4().hex}"
     with file_system.open_output_stream(unfinished) as stream:
         for part in chain([first], parts):
-            payloads, token_counts = _serialize(part)
+            payloads, token_counts = _serialize(part["doc_id"], encode(part["content"]) if encode else part["content"])
             records = framing.frame(payloads)
             offsets = stream.tell() + bounds_of([len(record) for record in records])
             stream.write(b"".join(records))
@@ -144,14 +142,14 @@ def _fetch(data_uri: str, packed: bool, batches: Iterator[pa.RecordBatch]) -> It
             yield _deserialize(framing.unframe([found[place] for place in wanted]), packed)
 
 
-def _serialize(sequences: pa.RecordBatch) -> tuple[list[bytes], np.ndarray]:
-    values = sequences["ids"].flatten()
-    bounds = bounds_of(pc.list_value_length(sequences["ids"]).fill_null(0).to_numpy())
+def _serialize(doc_ids: pa.Array, sequences: pa.Array) -> tuple[list[bytes], np.ndarray]:
+    values = sequences.flatten().cast(pa.int32())
+    bounds = bounds_of(pc.list_value_length(sequences).fill_null(0).to_numpy())
     if values.null_count:
         bounds, values = bounds_of(values.is_valid().to_numpy(zero_copy_only=False))[bounds], values.drop_null()
     all_ids = values.to_numpy().view(np.uint32)
     payloads = []
-    for doc_id, (start, end) in zip(sequences["doc_id"].to_pylist(), pairwise(bounds)):
+    for doc_id, (start, end) in zip(doc_ids.to_pylist(), pairwise(bounds)):
         ids = all_ids[start:end]
         width = 2 if ids.max(initial=0) <= 0xFFFF else 4
         head = struct.pack(_PAYLOAD_HEAD, doc_id or 0, doc_id is not None, width)

@@ -9,11 +9,11 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from holdfast.llm.batches import as_bytes, as_lists, cut_bytes, joined_bytes
+from holdfast.llm.batches import as_bytes, as_lists, as_strings, cut_bytes, joined_bytes
 
-_REMEMBERED_BYTES = 96 << 20
-_BYTES_PER_ENTRY = 120
+MEMO_BYTES = 80 << 20
 
 
 def tokenizer_file(name: str) -> Path:
@@ -36,12 +36,17 @@ def ids_column(ids: np.ndarray, bounds: np.ndarray, packed: bool) -> pa.Array:
 
 
 class WordMemo:
-    """Encodes texts by words that no token can span, remembering a bounded number of them."""
+    """Encodes texts by words that no token can span, remembering a bounded number of them.
 
-    def __init__(self, encode_words: Callable[[list[str]], Iterable[Sequence[int]]]):
+    Words and their ids lie in flat arrays in the order first seen, which takes half the memory of a dictionary.
+    They are found through their sorted hashes and then compared, so a collision only costs a second encoding.
+    """
+
+    def __init__(self, encode_words: Callable[[list[str]], Iterable[Sequence[int]]], max_bytes: int = MEMO_BYTES):
         self._encode_words = encode_words
-        self._known: dict[bytes, bytes] = {}
-        self._bytes = 0
+        self._max_bytes = max_bytes
+        self._words = self._ids = pa.array([b""], pa.large_binary())
+        self._hashes, self._places = np.zeros(1, np.int64), np.zeros(1, np.int32)
 
     def encode(self, data: np.ndarray, bounds: np.ndarray, opens_word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts in ``data``, and their bounds. ``opens_word`` flags the bytes to cut before."""
@@ -50,16 +55,28 @@ class WordMemo:
         cuts[bounds] = True
         word_bounds = np.flatnonzero(cuts)
         words = cut_bytes(data, word_bounds).dictionary_encode()
-        ids, id_bounds = joined_bytes(self._look_up(as_bytes(words.dictionary)).take(words.indices))
+        places = self._remember(words.dictionary)
+        ids, id_bounds = joined_bytes(self._ids.take(places).take(words.indices))
         return ids.view(np.int32), id_bounds[np.searchsorted(word_bounds, bounds)] // 4
 
-    def _look_up(self, words: list[bytes]) -> pa.Array:
-        if self._bytes > _REMEMBERED_BYTES:
-            self._known, self._bytes = {}, 0
-        known = self._known
-        new = [word for word in words if word not in known]
-        sequences = self._encode_words([word.decode(errors="replace") for word in new])
-        encoded = [array("i", ids).tobytes() for ids in sequences]
-        known.update(zip(new, encoded))
-        self._bytes += sum(map(len, new)) + sum(map(len, encoded)) + _BYTES_PER_ENTRY * len(new)
-        return pa.array([known[word] for word in words], pa.large_binary())
+    def _remember(self, words: pa.Array) -> np.ndarray:
+        """The place of each of these distinct words, after adding those that are new."""
+        if self._words.nbytes + self._ids.nbytes > self._max_bytes:
+            # Frequent words turn up early, so the older half is the one worth keeping.
+            kept = np.arange(len(self._words) // 2 + 1)
+            self._words, self._ids = self._words.take(kept), self._ids.take(kept)
+            self._hashes, self._places = (part[self._places < len(kept)] for part in (self._hashes, self._places))
+        hashes = np.fromiter(map(hash, as_bytes(words)), np.int64, len(words))
+        by_hash = np.argsort(hashes)
+        slots = np.empty(len(words), np.int64)
+        slots[by_hash] = np.searchsorted(self._hashes, hashes[by_hash])
+        places = self._places.take(slots, mode="clip")
+        is_new = pc.not_equal(self._words.take(places), words).to_numpy(zero_copy_only=False)
+        new = by_hash[is_new[by_hash]]
+        places[new] = len(self._words) + np.arange(len(new))
+        encoded = [array("i", ids).tobytes() for ids in self._encode_words(as_strings(words.take(new)))]
+        self._words = pa.concat_arrays([self._words, words.take(new)])
+        self._ids = pa.concat_arrays([self._ids, pa.array(encoded, pa.large_binary())])
+        self._hashes = np.insert(self._hashes, slots[new], hashes[new])
+        self._places = np.insert(self._places, slots[new], places[new])
+        return places

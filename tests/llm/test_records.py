@@ -4,7 +4,7 @@ import io
 import json
 import struct
 import zlib
-from functools import cache, partial
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -15,12 +15,12 @@ from pyspark.errors import AnalysisException, PythonException
 from tokenizers import Tokenizer
 
 from holdfast.llm import framing, queries
-from holdfast.llm.byte_pairs import BytePairEncoder, byte_pair_ids
+from holdfast.llm.byte_pairs import BytePairEncoder, byte_pair_tokenizer
 from holdfast.llm.records import fetch_records, read_index, read_records, read_shuffled, write_records
-from holdfast.llm.token_ids import tokenizer_file
+from holdfast.llm.token_ids import WordMemo, tokenizer_file
 from holdfast.sources.literal import literal_frame
 from tests.comparison import by_key, rows_of
-from tests.llm.corpus import corpus, in_any_order, odd_rows, stored_rows, with_clashes
+from tests.llm.corpus import corpus, in_any_order, odd_rows, prose, stored_rows, with_clashes
 
 VOCABULARY = tokenizer_file(queries.BYTE_PAIR_VOCABULARY)
 LIBRARY = Tokenizer.from_file(str(VOCABULARY))
@@ -80,6 +80,14 @@ def test_encoding_by_words_changes_no_id(texts):
     assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == [LIBRARY.encode(text).ids for text in texts]
 
 
+def test_a_full_memo_forgets_words_but_gives_the_same_ids():
+    memo = WordMemo(lambda words: [list(word.encode()) for word in words], max_bytes=3_000)
+    for seed in range(20):
+        data = np.frombuffer(prose(60, seed % 7).encode(), np.uint8)
+        ids, _ = memo.encode(data, np.array([0, len(data)]), data == ord(" "))
+        assert ids.tolist() == data.tolist()
+
+
 def test_other_kinds_of_vocabulary_get_whole_texts():
     normalizer = {"type": "Replace", "pattern": {"String": "a b"}, "content": "c"}
     definition = json.dumps({**json.loads(LIBRARY.to_str()), "normalizer": normalizer})
@@ -88,7 +96,7 @@ def test_other_kinds_of_vocabulary_get_whole_texts():
 
 
 def test_odd_texts_survive_in_id_order(spark, tmp_path):
-    encode = partial(byte_pair_ids, tokenizer_path=VOCABULARY, end_id=2)
+    encode = byte_pair_tokenizer(VOCABULARY, end_id=2)
     write_records(with_clashes(corpus(spark, odd_rows())), str(tmp_path), "text", encode, files=3)
     stored = rows_of(read_records(spark, str(tmp_path)).orderBy("start"), "doc_id", "ids", "start")
     expected = [(doc_id, [*LIBRARY.encode(text or "").ids, 2]) for doc_id, text in odd_rows()]
