@@ -35,12 +35,7 @@ def merge_feed(statements: KeyedTable, accepted: DataFrame, label: str = "") ->
 
 
 def apply_delivery(statements: KeyedTable, feed: DataFrame, outputs: Namespace) -> Delivery:
-    """Validate a raw delivery, store its accepted and rejected rows in ``outputs``, and merge the former.
-
-    After a large delivery the table is rewritten once, or every later reader would have to shuffle it.
-    """
+    """Validate a raw delivery, store its accepted and rejected rows in ``outputs``, and merge the former."""
     delivery = store_delivery(feed, outputs)
     merge_feed(statements, delivery.accepted)
-    if not statements.reads_without_shuffle():
-        statements.compact()
     return delivery

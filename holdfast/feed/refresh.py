@@ -40,5 +40,5 @@ def refresh_features(statements: KeyedTable, customers: DataFrame, labels: DataF
 
 def touched_customers(statements: KeyedTable, before: int, after: int) -> DataFrame:
     """Whoever held a changed statement before or got one since, so a statement that moves touches two."""
-    replaced = statements.read(before).join(statements.changed_keys(before, after), "statement_id", "left_semi")
+    replaced = statements.matching(statements.changed_keys(before, after), before)
     return replaced.unionByName(statements.written_rows(before, after)).select("customer_id").distinct()

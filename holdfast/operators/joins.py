@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,18 +10,19 @@ from pyspark.sql import functions as F
 HOT_KEY_ROWS = 20_000
 MAX_HOT_KEYS = 1_000
 _EXPECTED_SIGHTINGS = 200
+_MAX_LISTED_KEYS = 100
 
 
-def frequent_keys(df: DataFrame, key: str, min_rows: float = HOT_KEY_ROWS) -> list:
-    """The keys that a sample puts at ``min_rows`` rows or more, up to the ``MAX_HOT_KEYS`` largest.
+def frequent_keys(df: DataFrame, key: str, min_rows: float = HOT_KEY_ROWS, limit: int = MAX_HOT_KEYS) -> list:
+    """The keys that a sample puts at ``min_rows`` rows or more, up to the ``limit`` largest.
 
     A key with twice that many rows is ten standard deviations above the bar. One that misses the list for
-    lack of room holds about a thousandth of the rows at most.
+    lack of room holds about one row in ``limit`` at most.
     """
     fraction = min(1.0, _EXPECTED_SIGHTINGS / max(min_rows, 1))
     sightings = df.select(key).sample(fraction, seed=0).groupBy(key).count()
     largest = sightings.where(F.col("count") >= min_rows * fraction).orderBy(F.desc("count"))
-    return [row[0] for row in largest.limit(MAX_HOT_KEYS).collect()]
+    return [row[0] for row in largest.limit(limit).collect()]
 
 
 def is_among(key: str, values: Sequence) -> Column:
@@ -30,6 +31,22 @@ def is_among(key: str, values: Sequence) -> Column:
     return known | F.col(key).isNull() if None in values else known & F.col(key).isNotNull()
 
 
+def key_selector(
+    rows: DataFrame, key: str, deal: Callable[[DataFrame], DataFrame] = lambda keys: keys
+) -> Callable[[DataFrame], DataFrame]:
+    """A function that narrows a large table to the keys of ``rows``. Null is no key here.
+
+    A few keys become a filter, by which a scan skips the buckets and pages without them. More become a filter on
+    their range and a semi-join, for which ``deal`` can lay them out like the table.
+    """
+    keys = rows.select(key).where(F.isnotnull(key))
+    listed = [row[0] for row in keys.take(_MAX_LISTED_KEYS + 1)]
+    if len(listed) <= _MAX_LISTED_KEYS:
+        return lambda table: table.where(F.col(key).isin(listed))
+    in_range = F.col(key).between(*keys.agg(F.min(key), F.max(key)).first())
+    return lambda table: table.where(in_range).join(deal(keys.distinct()), key, "left_semi")
+
+
 def estimated_bytes(df: DataFrame) -> int:
     """Spark's estimate of the size of ``df``, which costs no job. For a stored table it is that of its files."""
     return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
+# A writer option. Some clusters turn the marker off by default.
+MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
 class SharedPath:
@@ -19,6 +21,10 @@ class SharedPath:
     def __truediv__(self, name: str) -> SharedPath:
         return SharedPath(self._spark, f"{self.location}/{name}")
 
+    def qualified(self) -> str:
+        """The location with its file system spelt out."""
+        return self._fs.makeQualified(self._path).toString()
+
     def uri(self) -> str:
         """The location as PyArrow wants it, which knows neither Spark's default file system nor ``s3a``."""
         return self._fs.makeQualified(self._path).toUri().toASCIIString().replace("s3a://", "s3://", 1)
@@ -26,6 +32,12 @@ class SharedPath:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def is_file(self) -> bool:
+        return self._fs.isFile(self._path)
+
+    def total_bytes(self) -> int:
+        return self._fs.getContentSummary(self._path).getLength()
+
     def is_complete(self) -> bool:
         """Whether writing this folder has run to its end."""
         return (self / SUCCESS_MARKER).exists()

@@ -1,112 +1,213 @@
 """Parquet tables that change in all-or-nothing steps, for merges and streams.
 
 Every change goes to a new numbered folder and counts only once Spark has marked that folder complete, so a
-stop at any moment leaves the old table or the new one. A change costs what it touches rather than a rewrite
-of the table. A change may carry a label; a second change with the same label is skipped, which makes a
-replayed micro-batch harmless. A table has one writer at a time.
+stop at any moment leaves the old table or the new one. A change may carry a label; if the latest change has
+the same one it is skipped, which makes a replayed micro-batch harmless. A table has one writer at a time.
+
+All folders are bucketed and sorted by the table's key. So a change writes only what it touches, stored rows are
+never shuffled to meet it, and a look-up of a few keys opens only their buckets.
 """
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructField, StructType
+from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
-from holdfast.operators.joins import fits_broadcast, join_null_safe
+from holdfast.operators.joins import key_selector
+from holdfast.sources.buckets import read_buckets, write_buckets
 from holdfast.sources.files import SharedPath
 from holdfast.sources.literal import literal_frame
 
-_CHANGE, _SNAPSHOT = "change", "snapshot"
-_DELETED, _VERSION = "_deleted", "_version"
-_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+MAX_LAYERS = 8
+
+_DELETED, _VERSION, _KEY = "_deleted", "_version", "_key"
 
 
 class Commit(NamedTuple):
-    """One completely written folder of a table."""
+    """A completely written folder: the change ``version``, or the changes from ``first`` to it folded into one."""
 
     version: int
-    kind: str
+    first: int
+    buckets: int
     label: str
 
     @classmethod
     def of_folder(cls, folder: str) -> Commit:
-        version, kind, label = folder.split("-", 2)
-        return cls(int(version), kind, label)
+        *numbers, label = folder.split("-", 3)
+        return cls(*map(int, numbers), label)
 
     @property
     def folder(self) -> str:
-        return f"{self.version:09d}-{self.kind}-{self.label}"
+        return f"{self.version:09d}-{self.first:09d}-{self.buckets}-{self.label}"
+
+    @property
+    def is_change(self) -> bool:
+        return self.first == self.version
+
 
+class VersionedTable(ABC):
+    """The numbered folders that both kinds of table are made of, and when they are folded together.
 
-class VersionedTable:
-    """The numbered folders that both kinds of table are made of."""
+    A read takes ``max_layers`` folders at most. When a change would make it more, the newest ones are folded into
+    one, as far back as they outweigh the folder before them. So the bulk of a table is written again only after as
+    much has changed as it holds. A new table gets as many ``buckets`` as the session has shuffle partitions.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        key: str,
+        max_layers: int = MAX_LAYERS,
+        buckets: int | None = None,
+    ):
         self.spark = spark
         self.path = path
-        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self.schema = self._stored_schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self.key = key
+        self.max_layers = max_layers
+        self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        self.refresh()
+
+    def refresh(self) -> None:
+        """List the folders again. A table keeps track of its own changes, but not of another writer's."""
+        self._commits = [Commit.of_folder(name) for name in SharedPath(self.spark, self.path).complete_children()]
+        self._opened: dict[Commit, DataFrame] = {}
+        if self._commits:
+            self.buckets = self._commits[-1].buckets
 
     def commits(self) -> list[Commit]:
         """Everything committed so far, oldest first."""
-        return [Commit.of_folder(name) for name in SharedPath(self.spark, self.path).complete_children()]
+        return list(self._commits)
 
     def version(self) -> int:
         """The number of the latest change; 0 before the first."""
-        return max((commit.version for commit in self.commits()), default=0)
+        return self._commits[-1].version if self._commits else 0
 
-    def _commit(self, rows: DataFrame, label: str) -> Commit:
-        commits = self.commits()
-        for commit in commits:
-            if label and (commit.kind, commit.label) == (_CHANGE, label):
-                return commit
-        return self._write(rows, Commit(commits[-1].version + 1 if commits else 1, _CHANGE, label))
+    def read(self, version: int | None = None) -> DataFrame:
+        """The table as it is now, or as it was at ``version``."""
+        if version not in (None, self.version()):
+            self.refresh()
+        return self._visible(self._combined([self._open(layer) for layer in self._layers(version)]))
 
-    def _write(self, rows: DataFrame, commit: Commit) -> Commit:
-        rows.write.option(_MARK_SUCCESS, True).parquet(f"{self.path}/{commit.folder}", mode="overwrite")
-        return commit
+    def matching(self, keys: DataFrame, version: int | None = None) -> DataFrame:
+        """The rows whose key occurs in ``keys``. Each folder is narrowed to those before any meets another."""
+        if not self._commits:
+            return self.read()
+        narrow = key_selector(self._with_key(keys), self.key, self._aligned)
+        return self._visible(self._combined([narrow(self._open(layer)) for layer in self._layers(version)]))
 
-    def _scan(self, commits: Sequence[Commit], schema: StructType) -> DataFrame:
-        if not commits:
-            return literal_frame(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{commit.folder}" for commit in commits))
+    def compact(self) -> None:
+        """Fold all changes so far into one folder. The content and the version stay the same."""
+        self._fold(self._layers())
 
+    def superseded_folders(self) -> list[str]:
+        """The folders that only earlier versions need, for a retention policy to clear when it sees fit."""
+        layers = self._layers()
+        older = (commit for commit in self._commits if commit.version < self.version() and commit not in layers)
+        return [self._location(commit) for commit in older]
+
+    @abstractmethod
+    def _overlay(self, layers: Sequence[DataFrame]) -> DataFrame:
+        """The stored rows of two or more consecutive folders, oldest first, as one."""
+
+    def _with_key(self, rows: DataFrame) -> DataFrame:
+        return rows
+
+    def _live(self, stored: DataFrame) -> DataFrame:
+        return stored
+
+    def _visible(self, stored: DataFrame) -> DataFrame:
+        return self._live(stored).select(*self.schema.names)
+
+    def _combined(self, layers: Sequence[DataFrame]) -> DataFrame:
+        if not layers:
+            return literal_frame(self.spark, [], self._stored_schema)
+        return self._overlay(layers) if len(layers) > 1 else layers[0]
+
+    def _aligned(self, keys: DataFrame) -> DataFrame:
+        """``keys`` dealt like the buckets, to be hashed there so that the stored rows are not even sorted."""
+        return keys.repartition(self.buckets, self.key).hint("shuffle_hash")
+
+    def _commit(self, rows: DataFrame, label: str) -> DataFrame:
+        """Store one change, unless it is the latest one again, and return the rows that it stored."""
+        commit = next((each for each in self._commits if label and each.is_change and each.label == label), None)
+        if commit is None:
+            commit = Commit(self.version() + 1, self.version() + 1, self.buckets, label)
+            key = F.coalesce(self.key, F.raise_error(f"{self.key} must not be null in {self.path}"))
+            self._write(self._with_key(rows).withColumn(self.key, key), commit)
+        elif commit.version != self.version():
+            raise ValueError(f"{self.path} has changed since {label}, so that cannot be applied again")
+        if len(layers := self._layers()) > self.max_layers:
+            sizes = [SharedPath(self.spark, self._location(layer)).total_bytes() for layer in layers]
+            start = self.max_layers - 1
+            while start and sizes[start - 1] <= sum(sizes[start:]):
+                start -= 1
+            self._fold(layers[start:])
+        return self._visible(self._open(commit))
+
+    def _fold(self, layers: Sequence[Commit]) -> None:
+        if len(layers) > 1:
+            rows = self._overlay([self._open(layer) for layer in layers])
+            self._write(self._live(rows) if layers[0].first == 1 else rows, layers[-1]._replace(first=layers[0].first))
+            self._opened.clear()
+
+    def _write(self, rows: DataFrame, commit: Commit) -> None:
+        write_buckets(rows.select(*self._stored_schema.names), self._location(commit), self.key, self.buckets)
+        self._commits.append(commit)
+
+    def _open(self, commit: Commit) -> DataFrame:
+        if commit not in self._opened:
+            location = self._location(commit)
+            self._opened[commit] = read_buckets(self.spark, location, self._stored_schema, self.key, commit.buckets)
+        return self._opened[commit]
+
+    def _location(self, commit: Commit) -> str:
+        return f"{self.path}/{commit.folder}"
+
+    def _layers(self, version: int | None = None) -> list[Commit]:
+        """The fewest folders that make up a version, oldest first."""
+        widest = {commit.version: commit for commit in sorted(self._commits, reverse=True)}
+        layers, reached = [], self.version() if version is None else version
+        while reached:
+            if reached not in widest:
+                raise FileNotFoundError(f"{self.path} does not hold version {reached}")
+            layers.insert(0, widest[reached])
+            reached = layers[0].first - 1
+        return layers
 
-class InsertOnlyTable(VersionedTable):
-    """Records that never change, each stored once however often it is delivered."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, key: str):
-        super().__init__(spark, path, schema)
-        self.key = key
+class InsertOnlyTable(VersionedTable):
+    """Records that never change."""
 
-    def read(self) -> DataFrame:
-        return self._scan(self.commits(), self.schema)
+    def append(self, rows: DataFrame, label: str = "") -> DataFrame:
+        """Add all of ``rows``, and return them as stored."""
+        return self._commit(rows, label)
 
     def insert_new(self, rows: DataFrame, label: str = "") -> DataFrame:
-        """Store the rows whose key is not there yet, and return them as stored.
+        """Store one row for each key that is not there yet, and return those as stored.
 
-        The table is its own memory of what has been seen, so there is no limit on lateness. Only its key
-        column is read, only within the range of the offered keys, and for a small delivery without a shuffle.
+        The table is its own memory of what has been seen, so there is no limit on lateness.
         """
-        new = rows.select(*self.schema.names).dropDuplicates([self.key])
-        if self.commits():
-            offered = rows.select(self.key)
-            lowest, highest = offered.agg(F.min(self.key), F.max(self.key)).first()
-            known = self.read().select(self.key).where(F.col(self.key).between(lowest, highest))
-            if fits_broadcast(offered) and not fits_broadcast(known):
-                known = known.join(F.broadcast(offered.distinct()), self.key, "left_semi")
-            new = new.join(known, self.key, "left_anti")
-        return self._scan([self._commit(new, label)], self.schema)
+        known = self.matching(rows).select(self.key)
+        return self.append(rows.dropDuplicates([self.key]).join(known, self.key, "left_anti"), label)
+
+    def _overlay(self, layers: Sequence[DataFrame]) -> DataFrame:
+        return reduce(DataFrame.unionByName, layers)
 
 
 class KeyedTable(VersionedTable):
     """A table in which a change replaces or deletes all the rows of the keys that it names.
 
-    Reading lays the changes over the last snapshot. After ``compact_every`` changes they are folded into a
-    new snapshot, which keeps reads short.
+    A single key column must never be null, unless ``null_keys`` allows it. In that case, and for several columns,
+    a digest of the key is stored with each row, since only a plain equi-join can make use of buckets.
     """
 
     def __init__(
@@ -115,33 +216,18 @@ class KeyedTable(VersionedTable):
         path: str,
         schema: StructType | str,
         keys: Sequence[str],
-        compact_every: int = 12,
+        null_keys: bool = False,
+        **layout: int,
     ):
-        super().__init__(spark, path, schema)
         self.keys = list(keys)
-        self.compact_every = compact_every
-
-    def read(self, version: int | None = None) -> DataFrame:
-        """The table as it is now, or as it was at ``version``."""
-        commits = self._needed(version)
-        base = self._live(self._flagged(commits[:1]))
-        if len(commits) <= 1:
-            return base
-        layers = [self._flagged([commit]).withColumn(_VERSION, F.lit(commit.version)) for commit in commits[1:]]
-        changes = reduce(DataFrame.unionByName, layers)
-        untouched = join_null_safe(base, changes.select(*self.keys), self.keys, "left_anti")
-        if len(layers) > 1:
-            newest = F.max(_VERSION).over(Window.partitionBy(*self.keys))
-            changes = changes.withColumn("_current", F.col(_VERSION) == newest).where("_current")
-        return untouched.unionByName(self._live(changes))
+        super().__init__(spark, path, schema, _KEY if null_keys or len(keys) > 1 else keys[0], **layout)
+        digest = [StructField(_KEY, StringType())] if self.key == _KEY else []
+        self._stored_schema = StructType([*self.schema, StructField(_DELETED, BooleanType()), *digest])
 
     def upsert(self, rows: DataFrame, label: str = "", delete_when: Column | None = None) -> DataFrame:
         """Apply one change, and return the rows that it stored. Rows that meet ``delete_when`` delete."""
         deleted = F.lit(False) if delete_when is None else delete_when.eqNullSafe(True)
-        commit = self._commit(rows.select(*self.schema.names, deleted.alias(_DELETED)), label)
-        if len(self._needed()) > self.compact_every:
-            self.compact()
-        return self._live(self._flagged([commit]))
+        return self._commit(rows.select(*self.schema.names, deleted.alias(_DELETED)), label)
 
     def changed_keys(self, after: int, until: int) -> DataFrame:
         """The distinct keys that were replaced, added or deleted on the way from one version to another."""
@@ -149,40 +235,26 @@ class KeyedTable(VersionedTable):
 
     def written_rows(self, after: int, until: int) -> DataFrame:
         """The rows that were stored on the way from one version to another."""
-        return self._live(self._changes(after, until))
-
-    def reads_without_shuffle(self) -> bool:
-        """Whether the keys changed since the last snapshot are few enough to be broadcast over it."""
-        changes = self._needed()[1:]
-        return not changes or fits_broadcast(self._flagged(changes).select(*self.keys))
-
-    def compact(self) -> None:
-        """Fold the changes so far into a snapshot. The content and the version stay the same."""
-        commits = self._needed()
-        if len(commits) > 1:
-            self._write(self.read().withColumn(_DELETED, F.lit(False)), commits[-1]._replace(kind=_SNAPSHOT))
-
-    def superseded_folders(self) -> list[str]:
-        """The folders that only earlier versions need, for a retention policy to clear when it sees fit."""
-        oldest = min((commit.version for commit in self._needed()), default=0)
-        return [f"{self.path}/{commit.folder}" for commit in self.commits() if commit.version < oldest]
-
-    def _needed(self, version: int | None = None) -> list[Commit]:
-        """The snapshot or first change that a version builds on, and the changes since."""
-        commits = [commit for commit in self.commits() if version is None or commit.version <= version]
-        bases = [index for index, commit in enumerate(commits) if commit.kind == _SNAPSHOT or commit.version == 1]
-        if not bases and (commits or version):
-            raise FileNotFoundError(f"{self.path} does not hold version {version}")
-        return commits[max(bases, default=0) :]
+        return self._visible(self._changes(after, until))
 
     def _changes(self, after: int, until: int) -> DataFrame:
-        commits = [each for each in self.commits() if each.kind == _CHANGE and after < each.version <= until]
+        self.refresh()
+        commits = [each for each in self._commits if each.is_change and after < each.version <= until]
         if len(commits) != until - after:
             raise FileNotFoundError(f"{self.path} no longer holds every change after version {after}")
-        return self._flagged(commits)
+        return reduce(DataFrame.unionByName, map(self._open, commits), self._combined([]))
+
+    def _overlay(self, layers: Sequence[DataFrame]) -> DataFrame:
+        base, *later = layers
+        changes = reduce(DataFrame.unionByName, (rows.withColumn(_VERSION, F.lit(i)) for i, rows in enumerate(later)))
+        untouched = base.join(changes.select(self.key).hint("shuffle_hash"), self.key, "left_anti")
+        if len(later) > 1:
+            newest = F.max(_VERSION).over(Window.partitionBy(self.key))
+            changes = changes.withColumn("_current", F.col(_VERSION) == newest).where("_current")
+        return untouched.unionByName(changes.select(*base.columns))
 
-    def _flagged(self, commits: Sequence[Commit]) -> DataFrame:
-        return self._scan(commits, StructType([*self.schema, StructField(_DELETED, BooleanType())]))
+    def _with_key(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(_KEY, F.sha2(F.to_json(F.struct(*self.keys)), 256)) if self.key == _KEY else rows
 
-    def _live(self, rows: DataFrame) -> DataFrame:
-        return rows.where(~F.col(_DELETED)).select(*self.schema.names)
+    def _live(self, stored: DataFrame) -> DataFrame:
+        return stored.where(~F.col(_DELETED))

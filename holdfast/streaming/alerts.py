@@ -6,49 +6,63 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.analysis.spend import with_decline_flag
-from holdfast.operators.history import latest_statements
-from holdfast.operators.joins import look_up
-from holdfast.sources.scratch import materialize
+from holdfast.operators.joins import HOT_KEY_ROWS, frequent_keys, is_among, look_up
+from holdfast.operators.ranking import first_n_per_key
 from holdfast.sources.versioned import InsertOnlyTable, KeyedTable
 from holdfast.streaming.job import StreamJob
 
 _IDENTITY = "statement_id bigint, customer_id bigint, activity_month date"
 _STATEMENT = f"{_IDENTITY}, total_spend decimal(18,2)"
-_ALERT = (
-    f"{_IDENTITY}, spend_2_months_ago decimal(18,2), spend_1_month_ago decimal(18,2), "
-    "spend_this_month decimal(18,2)"
-)
+_AMOUNTS = ("spend_2_months_ago", "spend_1_month_ago", "spend_this_month")
+_ALERT = ", ".join([_IDENTITY, *(f"{amount} decimal(18,2)" for amount in _AMOUNTS)])
 
 
 class DeclineAlertStream(StreamJob):
     """Keeps ``alerts`` at one row per statement that completes two falls in a row, in date order.
 
-    A late statement can land anywhere, so every dated amount is kept in ``history``. A batch reopens each
-    of its customers' histories only from the earliest date that it brings for them.
+    A late statement can land anywhere, so every dated amount is kept, in ``history`` by customer. Those of a
+    customer who brings ``pooled_rows`` in one batch would crowd a bucket there, and go to ``pooled`` by statement.
+    A batch reopens each of its customers' histories only from the earliest date that it brings for them.
     """
 
     source = "monthly_activity"
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, pooled_rows: int = HOT_KEY_ROWS):
         super().__init__(spark, folder)
-        self.history = InsertOnlyTable(spark, f"{folder}/history", _STATEMENT, "statement_id")
+        self.pooled_rows = pooled_rows
+        self.history = InsertOnlyTable(spark, f"{folder}/history", _STATEMENT, "customer_id")
+        self.pooled = InsertOnlyTable(spark, f"{folder}/pooled", _STATEMENT, "statement_id")
         self.alerts = KeyedTable(spark, f"{folder}/alerts", _ALERT, ["statement_id"])
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        fresh = self.history.insert_new(batch.where(F.isnotnull("activity_month")), label)
-        judged = with_decline_flag(materialize(self._reopened_by(fresh))).where("reopened")
-        standing = self.alerts.read().select("statement_id", F.lit(True).alias("standing"))
+        dated = batch.where(F.isnotnull("activity_month")).select(*self.history.schema.names)
+        assessed = self.hold("assessed", self._reopened_by(dated))
+        self._remember(assessed.where("is_new"), label)
+
+        before = self.alerts.matching(assessed).select("statement_id", F.struct(*_AMOUNTS).alias("before"))
+        judged = with_decline_flag(assessed).where("reopened").join(before, "statement_id", "left")
         alerting = F.col("declining_3_months_flag") == 1
-        changes = judged.join(standing, "statement_id", "left").where(alerting | F.col("standing"))
-        self.alerts.upsert(changes, label, delete_when=~alerting)
+        changed = judged.where(~F.when(alerting, F.struct(*_AMOUNTS)).eqNullSafe(F.col("before")))
+        self.alerts.upsert(changed, label, delete_when=~alerting)
 
     def result(self) -> DataFrame:
         return self.alerts.read()
 
-    def _reopened_by(self, fresh: DataFrame) -> DataFrame:
-        """The statements to assess again (``reopened``), and the two before them that they are compared with."""
-        earliest = fresh.groupBy("customer_id").agg(F.min("activity_month").alias("since"))
-        affected = look_up(self.history.read(), earliest, "customer_id")
-        rows = affected.withColumn("reopened", F.col("activity_month") >= F.col("since")).drop("since")
-        lead_in = latest_statements(rows.where(~F.col("reopened")), 2).drop("month_rank")
-        return rows.where("reopened").unionByName(lead_in)
+    def _reopened_by(self, dated: DataFrame) -> DataFrame:
+        """The statements to assess (``reopened``) and the two before them, in one pass over the stored ones."""
+        earliest = dated.groupBy("customer_id").agg(F.min("activity_month").alias("since"))
+        ordinary = self.history.matching(dated).join(earliest, "customer_id")
+        held = ordinary.unionByName(look_up(self.pooled.read(), earliest, "customer_id"))
+        held = held.withColumns({"reopened": F.col("activity_month") >= F.col("since"), "is_new": F.lit(False)})
+        # Each reopened statement is a group of its own, so the limit applies to the earlier ones only.
+        grouped = held.withColumn("own_group", F.when(F.col("reopened"), F.col("statement_id")))
+        newest_first = [F.desc("activity_month"), F.desc("statement_id")]
+        needed = first_n_per_key(grouped, ["customer_id", "own_group"], newest_first, 2).drop("since", "own_group")
+        both = needed.unionByName(dated.withColumns({"reopened": F.lit(True), "is_new": F.lit(True)}))
+        return both.groupBy(*dated.columns, "reopened").agg(F.bool_and("is_new").alias("is_new"))
+
+    def _remember(self, new: DataFrame, label: str) -> None:
+        if crowding := frequent_keys(new, "customer_id", self.pooled_rows):
+            pooled = self.pooled.append(new.where(is_among("customer_id", crowding)), label)
+            new = new.join(pooled, "statement_id", "left_anti")
+        self.history.append(new, label)

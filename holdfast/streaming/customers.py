@@ -12,6 +12,7 @@ from holdfast.features.table import customer_features
 from holdfast.functions.risk import DEFAULT_RULE, RiskRule
 from holdfast.models.model import ChurnModel
 from holdfast.operators.history import depth, latest_statements
+from holdfast.operators.joins import key_selector
 from holdfast.sources.schemas import SCHEMAS
 from holdfast.sources.versioned import KeyedTable
 from holdfast.streaming.job import StreamJob
@@ -36,8 +37,7 @@ class RecentStatements:
 
     def advance(self, batch: DataFrame, label: str) -> DataFrame:
         """Take in a batch, and return the newest statements of the customers who appear in it."""
-        held = self.table.read().join(batch.select("customer_id").distinct(), "customer_id", "left_semi")
-        candidates = held.unionByName(batch.select(*_STATEMENT.names))
+        candidates = self.table.matching(batch).unionByName(batch.select(*_STATEMENT.names))
         return self.table.upsert(latest_statements(candidates, self.keep), label)
 
 
@@ -79,7 +79,8 @@ class ChurnScoreStream(StreamJob):
         self.scores = KeyedTable(spark, f"{folder}/scores", _SCORE, ["customer_id"])
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        scored = self.model.score(customer_features(self.recent.advance(batch, label), self.customers))
+        recent = self.recent.advance(batch, label)
+        scored = self.model.score(customer_features(recent, key_selector(recent, "customer_id")(self.customers)))
         self.scores.upsert(scored.withColumn("scored", F.isnotnull("churn_probability").cast("int")), label)
 
     def result(self) -> DataFrame:

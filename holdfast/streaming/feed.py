@@ -11,15 +11,15 @@ from holdfast.operators.joins import look_up
 from holdfast.sources.literal import literal_frame
 from holdfast.sources.schemas import SCHEMAS
 from holdfast.sources.scratch import materialize
-from holdfast.sources.versioned import InsertOnlyTable
+from holdfast.sources.versioned import InsertOnlyTable, KeyedTable
 from holdfast.streaming.job import StreamJob
 
 
 class FeedMergeStream(StreamJob):
     """Keeps ``statements``, which starts as a copy of ``activity``, merged with all feed rows so far.
 
-    Accepted rows are kept in ``versions`` and the others in ``quarantine``. The winner of a statement is
-    chosen among all its versions, so an old one that comes late cannot undo a correction or a withdrawal.
+    Accepted rows are kept in ``versions`` and the others in ``quarantine``. A new version has to beat
+    its statement's entry in ``winners``, so an old one that comes late cannot undo a correction or a withdrawal.
     """
 
     source = "activity_feed"
@@ -29,33 +29,30 @@ class FeedMergeStream(StreamJob):
         shapes = validate(literal_frame(spark, [], SCHEMAS[self.source]))
         self.versions = InsertOnlyTable(spark, f"{folder}/versions", shapes.accepted.schema, "feed_id")
         self.quarantine = InsertOnlyTable(spark, f"{folder}/quarantine", shapes.rejected.schema, "feed_id")
+        self.winners = KeyedTable(spark, f"{folder}/winners", shapes.accepted.schema, ["statement_id"])
         self.original_ids = activity.select("statement_id")
         self.statements = open_statement_table(activity, f"{folder}/statements")
 
     def apply(self, batch: DataFrame, label: str) -> None:
         accepted, rejected = validate(batch)
         self.quarantine.insert_new(rejected, label)
-        named = self.versions.insert_new(accepted, label).select("statement_id").distinct()
-        merge_feed(self.statements, look_up(self.versions.read(), named, "statement_id", "left_semi"), label)
+        fresh = self.versions.insert_new(accepted, label)
+        winners = self.winners.upsert(winning_versions(fresh.unionByName(self.winners.matching(fresh))), label)
+        merge_feed(self.statements, winners, label)
 
     def result(self) -> DataFrame:
         """What became of each statement that the feed names, with its values in the table as it is now."""
-        versions = self.versions.read()
-        counts = materialize(versions.groupBy("statement_id").agg(F.count("*").alias("versions")))
-        winners = winning_versions(versions).selectExpr("statement_id", "feed_id AS winning_feed_id", "voided_flag")
-
-        def named_in_feed(table: DataFrame) -> DataFrame:
-            return look_up(table, counts, "statement_id", "left_semi")
-
+        counts = materialize(self.versions.read().groupBy("statement_id").agg(F.count("*").alias("versions")))
+        winners = self.winners.read().selectExpr("statement_id", "feed_id AS winning_feed_id", "voided_flag")
         voided, existed = F.col("voided_flag") == 1, F.col("existed")
         outcome = (
             F.when(voided & existed, "removed").when(voided, "ignored").when(existed, "replaced").otherwise("inserted")
         )
         stored = ("customer_id", "activity_month", "total_spend")
-        before = named_in_feed(self.original_ids).distinct().withColumn("existed", F.lit(True))
+        before = look_up(self.original_ids, counts, "statement_id", "left_semi").distinct()
         return (
             counts.join(winners, "statement_id")
-            .join(before, "statement_id", "left")
-            .join(named_in_feed(self.statements.read()), "statement_id", "left")
+            .join(before.withColumn("existed", F.lit(True)), "statement_id", "left")
+            .join(self.statements.matching(counts), "statement_id", "left")
             .select("statement_id", "versions", "winning_feed_id", outcome.alias("outcome"), *stored)
         )

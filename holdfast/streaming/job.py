@@ -4,22 +4,29 @@ Statements arrive months late and must still count, so no watermark could ever r
 therefore keep their state in stored tables rather than in executor memory, and update them from
 ``foreachBatch`` with the same skew-safe operators as the batch reports. Every change is labelled with its
 batch. When Spark replays a batch after a stop, the tables that already have it skip it and the rest catch up.
+Batch numbers mean something only under one checkpoint, so the tables refuse to be fed from any other.
 """
 
 from __future__ import annotations
 
+import json
 from abc import ABC, abstractmethod
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from holdfast.sources.files import SharedPath
 from holdfast.sources.schemas import SCHEMAS
 
 # By default Spark silently skips a file that is dated more than a week before the newest one.
 _WATCH_OPTIONS = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
 
 
+class CheckpointMismatch(RuntimeError):
+    """A job's tables were filled under another checkpoint than the one that it has now."""
+
+
 class StreamJob(ABC):
     """A stream whose checkpoint and tables live in ``folder``. A new job on the same folder resumes it."""
 
@@ -29,6 +36,7 @@ class StreamJob(ABC):
         self.spark = spark
         self.folder = folder
         self.inbox = f"{folder}/inbox"
+        self.checkpoint = f"{folder}/checkpoint"
 
     @abstractmethod
     def apply(self, batch: DataFrame, label: str) -> None:
@@ -46,9 +54,33 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow ``stream`` at an interval such as ``"5 minutes"``, or else until what is there has been read."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = stream.writeStream.foreachBatch(lambda batch, number: self.apply(batch, f"batch-{number}"))
-        return writer.option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**trigger).start()
+        self._claim_tables()
+
+        def take(batch: DataFrame, number: int) -> None:
+            self._claim_tables()
+            self.apply(batch, f"batch-{number}")
+
+        writer = stream.writeStream.foreachBatch(take).option("checkpointLocation", self.checkpoint)
+        return writer.trigger(**trigger).start()
 
     def catch_up(self, inbox: str, files_per_batch: int | None = None) -> None:
         """Process the files under ``inbox`` that no earlier run has seen, then stop."""
         self.start(self.watch(inbox, files_per_batch)).awaitTermination()
+
+    def hold(self, name: str, rows: DataFrame) -> DataFrame:
+        """Compute ``rows`` once for the current batch. The next batch writes over them, so nothing piles up."""
+        path = f"{self.folder}/work/{name}"
+        rows.write.parquet(path, mode="overwrite")
+        return self.spark.read.schema(rows.schema).parquet(path)
+
+    def _claim_tables(self) -> None:
+        """Note the checkpoint's id beside the tables, or stop if they already bear another."""
+        metadata, owners = SharedPath(self.spark, self.checkpoint) / "metadata", SharedPath(self.spark, self.folder)
+        current = f"fed-by-{json.loads(metadata.read_text())['id']}" if metadata.exists() else None
+        if set(owners.children("fed-by-*")) - {current}:
+            raise CheckpointMismatch(
+                f"The tables in {self.folder} were filled under a checkpoint that is gone, so it is unknown which "
+                f"files they hold. Restore {self.checkpoint}, or start the job in a new folder and backfill it."
+            )
+        if current:
+            (owners / current).mark_complete()

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.functions.dates import utc_date
-from holdfast.operators.joins import join_null_safe, look_up
+from holdfast.operators.joins import join_null_safe, key_selector, look_up
 from holdfast.sources.schemas import SCHEMAS
 from holdfast.sources.versioned import InsertOnlyTable, KeyedTable
 from holdfast.streaming.job import StreamJob
@@ -28,17 +28,19 @@ class TicketMixStream(StreamJob):
 
     def apply(self, batch: DataFrame, label: str) -> None:
         fresh = self.tickets.insert_new(batch.where(F.isnotnull("opened_at")), label)
-        added = (
-            look_up(fresh, self.card_types, "customer_id", "left")
+        counted = (
+            look_up(fresh, key_selector(fresh, "customer_id")(self.card_types), "customer_id", "left")
             .withColumn("week_start", F.trunc(utc_date("opened_at"), "week"))
             .groupBy(*_CELL)
             .agg(F.count("*").alias("opened"), F.count_if(F.col("resolved_flag") == 0).alias("unresolved"))
         )
+        added = self.hold("added", counted)
         totals = {
             "ticket_count": F.col("opened") + F.zeroifnull("ticket_count"),
             "unresolved_count": F.col("unresolved") + F.zeroifnull("unresolved_count"),
         }
-        self.weekly.upsert(join_null_safe(added, self.weekly.read(), _CELL, "left").withColumns(totals), label)
+        cells = join_null_safe(added, self.weekly.matching(added), _CELL, "left")
+        self.weekly.upsert(cells.withColumns(totals), label)
 
     def result(self) -> DataFrame:
         return self.weekly.read()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import io
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -69,6 +71,25 @@ def by_key(df: DataFrame, key: str, *columns: str) -> dict:
     return found
 
 
+def plan_of(df: DataFrame, mode: str = "simple") -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        df.explain(mode)
+    return printed.getvalue()
+
+
+def shuffled_folders(df: DataFrame) -> set[str]:
+    """The names of the folders whose rows pass through any exchange in the plan of ``df``."""
+
+    def walk(node, is_shuffled: bool) -> set[str]:
+        if node.getClass().getSimpleName() == "FileSourceScanExec":
+            return {node.relation().location().rootPaths().head().getName()} if is_shuffled else set()
+        children = (node.children().apply(number) for number in range(node.children().size()))
+        return set().union(*(walk(child, is_shuffled or "Exchange" in node.nodeName()) for child in children))
+
+    root = df._jdf.queryExecution().executedPlan()
+    return walk(root.executedPlan() if root.nodeName() == "AdaptiveSparkPlan" else root, False)
+
+
 def pairwise_auc(labels, scores) -> float:
     """The share of leaver-stayer pairs in which the leaver scores higher, a tie counting half."""
     labels, scores = np.asarray(labels), np.asarray(scores)

@@ -1,14 +1,18 @@
 """Validating a delivery, merging it, and refreshing the features after it."""
 
+from datetime import timedelta
+
+import pyarrow.parquet as pq
 import pytest
 
 from holdfast.features.table import feature_table
+from holdfast.feed.history import open_history, record_versions, statements_as_of
 from holdfast.feed.merge import apply_delivery, merge_feed, open_statement_table
 from holdfast.feed.refresh import refresh_features
 from holdfast.feed.validation import store_delivery, validate
 from holdfast.sources.namespaces import Folder
-from tests.comparison import assert_same_rows, by_key, rows_of
-from tests.portfolio import feed_row, frame, statement
+from tests.comparison import assert_same_rows, by_key, rows_of, shuffled_folders
+from tests.portfolio import FEED_DAY, feed_row, frame, statement
 
 STORED = [statement(number, customer, 6, 100) for number, customer in enumerate([1, 1, 2, 3, 4], start=1)]
 
@@ -66,14 +70,15 @@ def test_the_last_version_wins_and_merging_twice_changes_nothing(statements, acc
         }
 
 
-@pytest.mark.parametrize("threshold, kinds", [("10m", ["change", "change"]), ("1", ["change", "change", "snapshot"])])
-def test_only_a_large_delivery_rewrites_the_table(spark, tmp_path, statements, setting, threshold, kinds):
-    feed = frame(spark, "activity_feed", [feed_row(1, 1, 1, voided_flag=1)])
-    with setting("spark.sql.autoBroadcastJoinThreshold", threshold):
-        apply_delivery(statements, feed, Folder(spark, str(tmp_path)))
-        assert statements.reads_without_shuffle()
-    assert [commit.kind for commit in statements.commits()] == kinds
-    assert sorted(by_key(statements.read(), "statement_id", "customer_id")) == [2, 3, 4, 5]
+def test_deliveries_neither_rewrite_nor_shuffle_the_table(spark, tmp_path, statements, setting, nothing_is_small):
+    with setting("spark.sql.shuffle.partitions", "13"):
+        for row in (feed_row(1, 1, 1, voided_flag=1), feed_row(2, 2, 7)):
+            apply_delivery(statements, frame(spark, "activity_feed", [row]), Folder(spark, str(tmp_path)))
+            assert statements.commits()[0].folder not in shuffled_folders(statements.read())
+        assert statements.commits()[0].folder in shuffled_folders(statements.read().repartition("customer_id"))
+        assert by_key(statements.read(), "statement_id", "customer_id") == {2: 7, 3: 2, 4: 3, 5: 4}
+    folders = sorted((tmp_path / "statements").iterdir())
+    assert [pq.read_table(folder).num_rows for folder in folders] == [5, 1, 1]
 
 
 def test_refresh_recomputes_touched_customers_only_and_makes_up_for_missed_runs(
@@ -93,3 +98,23 @@ def test_refresh_recomputes_touched_customers_only_and_makes_up_for_missed_runs(
     assert sorted(rows_of(features.read(), "customer_id")) == [(1,), (3,), (4,), (8,)]
     assert_same_rows(features.read(), feature_table(statements.read(), *fixed))
     assert refresh().version() == 2
+
+
+def test_a_late_version_takes_its_place_in_the_history(spark, tmp_path, accepted):
+    history = open_history(frame(spark, "monthly_activity", STORED[:2] * 2), str(tmp_path))
+    record_versions(history, accepted(feed_row(4, 1, 1, "44", minute=9, voided_flag=1), feed_row(2, 1, 1, "22")))
+    late = accepted(feed_row(3, 1, 1, "33", minute=9), feed_row(2, 1, 1, "22"), feed_row(5, 60, 1, voided_flag=None))
+    for _ in range(2):
+        record_versions(history, late)
+        minutes = "timestampdiff(MINUTE, TIMESTAMP '2026-02-01 00:00:00Z', valid_to) AS minutes"
+        assert sorted(rows_of(history.read().selectExpr("statement_id", "version", "feed_id", "is_void", minutes))) == [
+            (1, 1, None, 0, 0),
+            (1, 2, 2, 0, 9),
+            (1, 3, 3, 0, 9),
+            (1, 4, 4, 1, None),
+            (2, 1, None, 0, None),
+            (60, 1, 5, 0, None),
+        ]
+    for minute, expected in {-1: {1: 100, 2: 100}, 0: {1: 22, 2: 100, 60: 10}, 9: {2: 100, 60: 10}}.items():
+        known = statements_as_of(history.read(), FEED_DAY + timedelta(minutes=minute))
+        assert by_key(known, "statement_id", "total_spend") == expected

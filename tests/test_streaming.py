@@ -1,22 +1,29 @@
 """Streams cope with late rows, copies, restarts and a stop in the middle of a batch."""
 
 import os
+import shutil
 from itertools import count
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from holdfast.features.queries import feature_table
+from holdfast.models.dataset import prepare
+from holdfast.models.training import fit_forest
 from holdfast.sources.namespaces import load_tables
-from holdfast.sources.versioned import KeyedTable
+from holdfast.sources.scratch import materialize
+from holdfast.sources.versioned import MAX_LAYERS, KeyedTable
 from holdfast.streaming.alerts import DeclineAlertStream
-from holdfast.streaming.customers import RiskSegmentStream
+from holdfast.streaming.customers import ChurnScoreStream, RiskSegmentStream
 from holdfast.streaming.feed import FeedMergeStream
 from holdfast.streaming.ingest import ActivityIngest
+from holdfast.streaming.job import CheckpointMismatch
 from holdfast.streaming.replay import backfill
 from holdfast.streaming.tickets import TicketMixStream
 from tests.comparison import assert_same_rows, by_key, defined_rows, rows_of
-from tests.portfolio import arrow_table, awkward_portfolio, feed_row, frame, statement
+from tests.portfolio import POOLED_CUSTOMER, arrow_table, awkward_portfolio, feed_row, frame, statement
 
 
 @pytest.fixture
@@ -135,3 +142,48 @@ def test_a_file_dated_years_back_is_still_taken_up(spark, tmp_path, inbox, deliv
     os.utime(f"{inbox}/restored.parquet", (10**9, 10**9))
     job.catch_up(inbox)
     assert rows_of(job.result(), "statements") == [(2,)]
+
+
+@pytest.mark.parametrize(
+    "kind, fixed_tables",
+    [
+        (ActivityIngest, []),
+        (RiskSegmentStream, []),
+        (DeclineAlertStream, []),
+        (TicketMixStream, ["customers"]),
+        (FeedMergeStream, ["monthly_activity"]),
+        (ChurnScoreStream, ["customers"]),
+    ],
+)
+def test_a_new_checkpoint_over_existing_tables_is_refused(spark, awkward_dir, tmp_path, deliver, kind, fixed_tables):
+    arguments = [spark, str(tmp_path / "job"), *load_tables(spark, awkward_dir, *fixed_tables)]
+    if kind is ChurnScoreStream:
+        data = prepare(materialize(feature_table(spark, awkward_dir)))
+        arguments.append(fit_forest(data.train, data.encoding, trees=1, max_depth=1))
+    rows = awkward_portfolio()[kind.source]
+    deliver(kind(*arguments), *rows[:5])
+    shutil.rmtree(tmp_path / "job" / "checkpoint")
+    with pytest.raises(CheckpointMismatch, match="start the job in a new folder"):
+        deliver(kind(*arguments), *rows[5:])
+
+
+def test_thirty_small_batches_leave_bounded_reads_no_scratch_and_each_alert_written_once(spark, tmp_path):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    scratch = set(shared.glob("holdfast-*"))
+    job = DeclineAlertStream(spark, str(tmp_path))
+    for number in range(30):
+        job.apply(frame(spark, job.source, [statement(number, 1, 6, 100 - number)]), f"batch-{number}")
+    assert sorted(rows_of(job.result(), "statement_id")) == [(number,) for number in range(2, 30)]
+    assert job.alerts.written_rows(0, 30).count() == 28
+    for table in (job.history, job.alerts):
+        assert len({Path(file).parent for file in table.read().inputFiles()}) <= MAX_LAYERS
+    assert set(shared.glob("holdfast-*")) == scratch and len(list((tmp_path / "work").iterdir())) == 1
+
+
+def test_a_pooled_account_is_kept_apart_and_judged_like_any_other(spark, awkward_dir, tmp_path, nothing_is_small):
+    job = DeclineAlertStream(spark, str(tmp_path), pooled_rows=100)
+    rows = awkward_portfolio()[job.source]
+    for number, batch in enumerate([rows[:1000], rows[950:1100], rows[1050:]]):
+        job.apply(frame(spark, job.source, batch), f"batch-{number}")
+    assert set(rows_of(job.pooled.read(), "customer_id")) == {(POOLED_CUSTOMER,)}
+    assert_same_rows(job.result(), defined_rows(awkward_dir, "stream_decline_alerts"))
