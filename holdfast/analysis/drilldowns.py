@@ -17,22 +17,26 @@ from holdfast.functions.draws import seeded_uniform
 from holdfast.functions.parsing import parse_date
 from holdfast.functions.risk import DEFAULT_RULE
 from holdfast.operators.joins import look_up
-from holdfast.operators.ranking import descending, sort_evenly, with_dense_rank, with_row_number, with_tiles
-from holdfast.operators.summaries import count_shares, stack
+from holdfast.operators.ranking import descending, with_dense_rank, with_row_number
+from holdfast.operators.summaries import LANES, count_shares, stack
+from holdfast.operators.tiles import with_tiles
 from holdfast.sources.namespaces import load_table, load_tables, open_namespace
 from holdfast.sources.scratch import materialize
 
-_ABOVE_AVERAGE_SPENDERS = """
+# One card type holds half of the customers, so its totals are handed out by lane rather than joined on the type.
+_ABOVE_AVERAGE_SPENDERS = f"""
     WITH spenders AS (
-        SELECT customer_id, card_type, lifetime_spend
-        FROM (SELECT customer_id, sum(total_spend) AS lifetime_spend FROM {monthly_activity} GROUP BY ALL)
-        JOIN {customers} USING (customer_id)
-    ), card_types AS (
-        SELECT card_type, sum(lifetime_spend) AS spend, count(lifetime_spend) AS members
-        FROM spenders GROUP BY ALL
+        SELECT customer_id, card_type, lifetime_spend, pmod(xxhash64(customer_id), {LANES}) AS lane
+        FROM (SELECT customer_id, sum(total_spend) AS lifetime_spend FROM monthly_activity GROUP BY ALL)
+        JOIN customers USING (customer_id)
+        WHERE lifetime_spend IS NOT NULL
+    ), lanes AS (
+        SELECT card_type, lane, sum(sum(lifetime_spend)) OVER peers AS spend, sum(count(*)) OVER peers AS members
+        FROM spenders GROUP BY card_type, lane
+        WINDOW peers AS (PARTITION BY card_type)
     )
-    SELECT customer_id, card_type, lifetime_spend
-    FROM spenders JOIN card_types USING (card_type)
+    SELECT customer_id, spenders.card_type, lifetime_spend
+    FROM spenders JOIN lanes ON spenders.card_type <=> lanes.card_type AND spenders.lane = lanes.lane
     WHERE lifetime_spend * members > spend
 """
 
@@ -129,7 +133,7 @@ def statement_spend_bands(spark: SparkSession, data_dir: str) -> DataFrame:
 def statements_by_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """All statements, the largest first."""
     statements = _activity(spark, data_dir).select("statement_id", "customer_id", "activity_month", "total_spend")
-    return sort_evenly(statements, F.struct(descending(F.col("total_spend")), "statement_id"))
+    return statements.orderBy(F.desc("total_spend"), "statement_id")
 
 
 def spend_per_transaction(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from holdfast.functions.dates import month_start
-from holdfast.operators.joins import MAX_HOT_KEYS, frequent_keys, is_among, look_up
+from holdfast.operators.joins import frequent_keys, is_among, look_up
 from holdfast.operators.summaries import stack
 
 PERIOD_KINDS = ("month", "quarter", "year")
@@ -72,15 +73,15 @@ def pooled_accounts(tables: Mapping[str, DataFrame], min_share: float = 0.002) -
     """The customer ids that hold ``min_share`` or more of a table's identified rows.
 
     A sample names the ids above half that share, and only their rows are then counted, so no count is ever
-    shuffled for the great mass of ordinary customers.
+    shuffled for the great mass of ordinary customers. The share itself bounds how many ids that can be.
     """
-    if min_share < 2 / MAX_HOT_KEYS:
-        raise ValueError(f"min_share must be at least {2 / MAX_HOT_KEYS}")
+    if not 0 < min_share <= 1:
+        raise ValueError("min_share must be above 0 and at most 1")
 
     def heavy(table: DataFrame) -> DataFrame:
         identified = table.where(F.isnotnull("customer_id"))
         total = identified.count()
-        suspects = frequent_keys(identified, "customer_id", total * min_share / 2)
+        suspects = frequent_keys(identified, "customer_id", total * min_share / 2, math.ceil(4 / min_share))
         return (
             identified.where(is_among("customer_id", suspects))
             .groupBy("customer_id")

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.arithmetic import quotient
 from holdfast.functions.dates import whole_months
-from holdfast.operators.ranking import descending, with_tiles
+from holdfast.operators.ranking import descending
 from holdfast.operators.summaries import count_shares
+from holdfast.operators.tiles import with_tiles
 from holdfast.sources.scratch import materialize
 
 DEFAULT_AS_OF = date(2025, 12, 1)

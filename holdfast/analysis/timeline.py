@@ -9,8 +9,10 @@ from holdfast.analysis.churn import known_outcomes
 from holdfast.analysis.spend import with_decline_flag
 from holdfast.functions.arithmetic import percent, quotient
 from holdfast.functions.dates import calendar_months, month_start
+from holdfast.operators.history import statement_order
 from holdfast.operators.joins import look_up
 from holdfast.operators.summaries import count_shares
+from holdfast.sources.scratch import materialize
 
 _SIGNALS = {
     "avg_spend": "total_spend",
@@ -58,8 +60,10 @@ def pre_churn_signals(activity: DataFrame, labels: DataFrame, months: int = 6) -
 
 def decline_warning_lead_time(activity: DataFrame, labels: DataFrame) -> DataFrame:
     """Leavers by how many months before leaving their decline flag first fired; null if it missed them."""
+    amounts = activity.select("customer_id", *statement_order(activity), "total_spend")
+    of_leavers = materialize(look_up(amounts, _leavers(labels), "customer_id", "left_semi"))
     first_warnings = (
-        with_decline_flag(activity)
+        with_decline_flag(of_leavers)
         .where(F.col("declining_3_months_flag") == 1)
         .groupBy("customer_id")
         .agg(F.min("activity_month").alias("warned_on"))

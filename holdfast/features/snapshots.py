@@ -53,14 +53,17 @@ def store_snapshots(
     snapshots = feature_snapshots(activity, labels, months)
 
     def stored() -> DataFrame:
-        return spark.read.schema(snapshots.schema).parquet(path).select(*snapshots.columns)
+        return spark.read.schema(snapshots.schema).parquet(path)
 
-    earlier_files = set(stored().inputFiles()) if SharedPath(spark, path).exists() else set()
+    def one_file_per_month() -> set:
+        rebuilt = stored().where(F.col("snapshot_month").isin([month.replace(day=1) for month in months]))
+        return set(rebuilt.groupBy("snapshot_month").agg(F.min("_metadata.file_name")).collect())
+
+    earlier_files = one_file_per_month() if SharedPath(spark, path).exists() else set()
     writer = snapshots.write.option("partitionOverwriteMode", "dynamic").partitionBy("snapshot_month")
     writer.parquet(path, mode="overwrite")
 
     # A dynamic overwrite passes over a month that now has no rows, and so leaves its old files behind.
-    passed_over = {file.split("/")[-2] for file in earlier_files.intersection(stored().inputFiles())}
-    for folder in passed_over & {f"snapshot_month={month.replace(day=1)}" for month in months}:
-        snapshots.drop("snapshot_month").limit(0).write.parquet(f"{path}/{folder}", mode="overwrite")
-    return stored()
+    for month, _ in earlier_files and earlier_files & one_file_per_month():
+        snapshots.drop("snapshot_month").limit(0).write.parquet(f"{path}/snapshot_month={month}", mode="overwrite")
+    return stored().select(*snapshots.columns)

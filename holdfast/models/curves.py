@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.functions.arithmetic import quotient, ratio_or_default
-from holdfast.operators.ranking import cumulative_counts, with_tiles
+from holdfast.operators.ranking import cumulative_counts
 from holdfast.operators.summaries import stack
+from holdfast.operators.tiles import with_tiles
 from holdfast.sources.literal import literal_frame
 from holdfast.sources.scratch import materialize
 
@@ -36,18 +37,21 @@ def threshold_sweep(predictions: Mapping[str, DataFrame], step_pct: int = 5) ->
     rows = stack(predictions, "model")
     thresholds = list(range(0, 101, step_pct))
     grid = [(model, pct) for model in predictions for pct in thresholds]
-    flagged = F.col("churn_probability") >= F.col("threshold_pct") / 100
-    churned = F.col("actual_churned") == 1
+    probability, churned = F.col("churn_probability"), F.count_if(F.col("actual_churned") == 1)
+    highest_reached = F.coalesce(*(F.when(probability >= pct / 100, pct) for pct in reversed(thresholds)))
+    of_model = Window.partitionBy("model")
+    from_the_top = of_model.orderBy(F.desc("threshold_pct"))
     swept = (
-        rows.withColumn("threshold_pct", F.explode(F.lit(thresholds)))
+        rows.withColumn("threshold_pct", highest_reached)
         # These blank rows count for nothing, but keep every line in the report when there are no customers.
         .unionByName(literal_frame(rows.sparkSession, grid, "model string, threshold_pct int"), True)
         .groupBy("model", "threshold_pct")
         .agg(
-            F.count_if(flagged).alias("flagged"),
-            F.count_if(flagged & churned).alias("true_positives"),
-            F.count_if(churned).alias("churners"),
+            F.sum(F.count(probability)).over(from_the_top).alias("flagged"),
+            F.sum(churned).over(from_the_top).alias("true_positives"),
+            F.sum(churned).over(of_model).alias("churners"),
         )
+        .where(F.isnotnull("threshold_pct"))
     )
     return swept.withColumns(
         {

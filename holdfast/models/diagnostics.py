@@ -3,43 +3,30 @@
 from __future__ import annotations
 
 from datetime import date
+from itertools import combinations, starmap
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.features.snapshots import feature_snapshots
 from holdfast.functions.arithmetic import quotient
 from holdfast.models.curves import ranking_power
 from holdfast.models.dataset import LABEL
-from holdfast.models.encoding import ACTIVITY_INPUTS, NUMERIC_INPUTS, Encoding
+from holdfast.models.encoding import ACTIVITY_INPUTS, NUMERIC_INPUTS, Encoding, input_value
 from holdfast.operators.ranking import cumulative_counts
-from holdfast.sources.literal import literal_frame
 
 
 def feature_correlations(rows: DataFrame) -> DataFrame:
     """Pearson's coefficient for each two of the numeric inputs and the label; null if either is constant."""
-    variables = Encoding([*NUMERIC_INPUTS, LABEL])
-    names = F.lit(variables.names)
-    a, b = F.col("a"), F.col("b")
-    both_vary = (F.min(a) < F.max(a)) & (F.min(b) < F.max(b))
-    pearson = F.try_divide(F.covar_pop(a, b), F.stddev_pop(a) * F.stddev_pop(b))
-    # One blank row counts for nothing, but keeps every pair in the report when there are no customers.
-    blank = literal_frame(rows.sparkSession, [()], rows.schema.toNullable())
-    return (
-        rows.unionByName(blank)
-        .select(variables.values().alias("values"))
-        .select("values", F.posexplode("values").alias("index_a", "a"))
-        .select("index_a", a, F.posexplode("values").alias("index_b", "b"))
-        .where(F.col("index_a") < F.col("index_b"))
-        .groupBy("index_a", "index_b")
-        .agg(F.count(a).alias("customers"), F.when(both_vary, pearson).alias("correlation"))
-        .select(
-            names[F.col("index_a")].alias("feature_a"),
-            names[F.col("index_b")].alias("feature_b"),
-            "customers",
-            "correlation",
-        )
-    )
+    names = [*NUMERIC_INPUTS, LABEL]
+
+    def line(a: str, b: str) -> Column:
+        both_vary = f"min({a}) < max({a}) AND min({b}) < max({b})"
+        pearson = f"IF({both_vary}, try_divide(covar_pop({a}, {b}), stddev_pop({a}) * stddev_pop({b})), NULL)"
+        return F.expr(f"('{a}' AS feature_a, '{b}' AS feature_b, count(*) AS customers, {pearson} AS correlation)")
+
+    variables = rows.select(*(input_value(name).alias(name) for name in names))
+    return variables.agg(F.array(*starmap(line, combinations(names, 2))).alias("lines")).select(F.inline("lines"))
 
 
 def _comparable_values(rows: DataFrame, encoding: Encoding) -> DataFrame:

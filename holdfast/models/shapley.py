@@ -9,7 +9,7 @@ points give exactly. Summing over leaves avoids enumerating the subsets of the i
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -58,22 +58,26 @@ def _explainer(leaves: Sequence[Leaf], trees: int) -> Callable[[str], Column]:
     points, weights = np.polynomial.legendre.leggauss(max(leaf.depth for leaf in leaves) // 2 + 1)
     points, weights = (points[:, None, None] + 1) / 2, weights[:, None, None] / 2
 
+    def credits_by_pattern(payoff: float, conditions: np.ndarray) -> np.ndarray:
+        """Rows that meet the same conditions of a leaf get the same credit, so each pattern is worked out once."""
+        met = (np.arange(2 ** len(conditions)) >> np.arange(len(conditions))[:, None]) & 1
+        share = conditions[:, 2:]
+        factors = share + points * (met - share)
+        return payoff * (met - share) * (weights * factors.prod(axis=1, keepdims=True) / factors).sum(axis=0)
+
     @F.pandas_udf("array<double>")
-    def contributions(batch: pd.Series) -> pd.Series:
-        values = np.ascontiguousarray(np.stack(batch.to_numpy()).T)
-        totals = np.zeros_like(values)
-        for payoff, inputs, conditions in rules:
-            # Rows that meet the same conditions get the same credit, so each pattern is worked out once.
-            met = (np.arange(2 ** len(inputs)) >> np.arange(len(inputs))[:, None]) & 1
-            share = conditions[:, 2:]
-            factors = share + points * (met - share)
-            others = (weights * factors.prod(axis=1, keepdims=True) / factors).sum(axis=0)
-            pattern = np.zeros(values.shape[1], dtype=np.intp)
-            for index, (above, up_to, _) in zip(inputs[::-1], conditions[::-1]):
-                pattern <<= 1
-                pattern += (values[index] > above) & (values[index] <= up_to)
-            for index, credit in zip(inputs, payoff * (met - share) * others):
-                totals[index] += credit.take(pattern)
-        return pd.Series(list(totals.T))
+    def contributions(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        tables = [credits_by_pattern(payoff, conditions) for payoff, _, conditions in rules]
+        for batch in batches:
+            values = np.ascontiguousarray(np.stack(batch.to_numpy()).T)
+            totals = np.zeros_like(values)
+            for (_, inputs, conditions), credits in zip(rules, tables):
+                pattern = np.zeros(values.shape[1], dtype=np.intp)
+                for index, (above, up_to, _) in zip(inputs[::-1], conditions[::-1]):
+                    pattern <<= 1
+                    pattern += (values[index] > above) & (values[index] <= up_to)
+                for index, credit in zip(inputs, credits):
+                    totals[index] += credit.take(pattern)
+            yield pd.Series(list(totals.T))
 
     return contributions

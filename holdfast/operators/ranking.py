@@ -1,4 +1,4 @@
-"""Exact ranks, running totals and equal-count tiles that never gather a group in one task."""
+"""Exact ranks and running totals that never gather a group in one task."""
 
 from __future__ import annotations
 
@@ -9,12 +9,9 @@ from pyspark.sql import functions as F
 
 from holdfast.operators.joins import join_null_safe
 from holdfast.operators.sequences import with_previous
-from holdfast.operators.slices import MIN_SLICE_ROWS, SLICE, encoded_key, slice_by_order, slice_count, with_range_index
+from holdfast.operators.slices import SLICE, slice_by_order
 from holdfast.sources.scratch import materialize
 
-# Finding a row by position sorts only the slice that holds it, so finer slices mean less sorting.
-_SLICES_PER_POSITION = 8
-
 
 def first_n_per_key(
     df: DataFrame, keys: Sequence[str], order: Sequence[Column], n: int, rank: str | None = None
@@ -93,62 +90,6 @@ def cumulative_counts(df: DataFrame, keys: Sequence[str], value: str, kinds: Map
     return with_running_totals(materialize(tallies), keys, [value], {kind: F.col(kind) for kind in kinds})
 
 
-def sort_evenly(df: DataFrame, order: Column) -> DataFrame:
-    """Like ``orderBy``, except that a great many equal rows are shared among tasks too."""
-    rows = slice_by_order(df.withColumn("_order", order), ["_order"]).distributed()
-    return rows.sortWithinPartitions("_order").select(*df.columns)
-
-
 def descending(number: Column) -> Column:
     """A key that sorts ascending the way ``number`` sorts descending with nulls last."""
     return F.struct(number.isNull().alias("missing"), (-number).alias("negated"))
-
-
-def with_tiles(df: DataFrame, orders: Mapping[str, Column], tie_break: str, tiles: int) -> DataFrame:
-    """Add ``NTILE(tiles)`` over the whole table, once for each ascending order; ``tie_break`` is unique.
-
-    The table is not sorted. The row that opens each tile is found exactly, and every row is then compared
-    with those few. All orders are searched together, laid end to end as one long order. ``df`` is read
-    several times, so it should be a stored table.
-    """
-    row_count = df.count()
-    size, larger = divmod(row_count, tiles)
-    starts = [tile * size + min(tile, larger) for tile in range(1, min(tiles, row_count))]
-
-    laid_out = df.withColumn("_order", F.explode(F.lit(list(range(len(orders)))))).select(
-        "_order",
-        *(F.when(F.col("_order") == index, orders[name]).alias(name) for index, name in enumerate(orders)),
-        tie_break,
-    )
-    positions = {name: [index * row_count + start for start in starts] for index, name in enumerate(orders)}
-    wanted = [position for of_order in positions.values() for position in of_order]
-    found = _keys_at(laid_out, wanted, row_count * len(orders))
-
-    for name, order in orders.items():
-        openers = [found[position] for position in positions[name]]
-        df = with_range_index(df, F.struct(order.alias(name), tie_break), openers, name)
-    return df.withColumns({name: F.col(name) + 1 for name in orders})
-
-
-def _keys_at(keys: DataFrame, positions: Sequence[int], row_count: int) -> dict[int, str]:
-    """The encoded rows at the given positions, counted from 0, if ``keys`` were sorted by all its columns."""
-    if not positions:
-        return {}
-    order = keys.columns
-    fine = min(_SLICES_PER_POSITION * len(positions), row_count // MIN_SLICE_ROWS)
-    slices = max(slice_count(keys, row_count), fine)
-    rows = slice_by_order(keys, order, slices, row_count=row_count).rows
-
-    first_position, passed = {}, 0
-    for index, size in sorted(rows.groupBy(SLICE).count().collect()):
-        if any(passed <= position < passed + size for position in positions):
-            first_position[index] = passed
-        passed += size
-
-    offsets = F.map_from_arrays(F.lit(list(first_position)), F.lit(list(first_position.values())))
-    within = F.row_number().over(Window.partitionBy(SLICE).orderBy(*order)).cast("long") - 1
-    located = rows.where(F.col(SLICE).isin(list(first_position))).select(
-        (offsets[F.col(SLICE)] + within).alias("position"), F.struct(*order).alias("key")
-    )
-    hits = located.where(F.col("position").isin(list(positions)))
-    return dict(hits.select("position", encoded_key(F.col("key"))).collect())

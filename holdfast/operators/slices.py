@@ -66,20 +66,13 @@ class _Cuts(NamedTuple):
     crowded_by_ties: bool
 
 
-def slice_by_order(
-    df: DataFrame,
-    order: Sequence[str],
-    slices: int | None = None,
-    *,
-    overlap: int = 0,
-    row_count: int | None = None,
-) -> Sliced:
+def slice_by_order(df: DataFrame, order: Sequence[str], slices: int | None = None, *, overlap: int = 0) -> Sliced:
     """Slice ``df`` along ``order``, ascending with nulls first. ``df`` is read more than once.
 
     With an ``overlap``, each slice also gets copies of at least that many rows from just before its start,
     in which ``BORROWED`` is 1.
     """
-    row_count = df.count() if row_count is None else row_count
+    row_count = df.count()
     slices = min(slices or slice_count(df, row_count), row_count, MAX_SLICES)
     cuts = _sample_cuts(df, order, slices, overlap, row_count)
     if cuts.crowded_by_ties:

@@ -5,12 +5,15 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.functions.arithmetic import percent
 from holdfast.operators.joins import join_null_safe
 
+# Into how many parts the rows under one total are dealt before they are given that total.
+LANES = 4096
+
 
 def stack(frames: Mapping[str, DataFrame], name: str) -> DataFrame:
     """All rows of several frames, with the frame they came from in a first column called ``name``."""
@@ -23,12 +26,14 @@ def count_shares(
 ) -> DataFrame:
     """Rows per group of ``within`` and ``keys``, and their percentage of the ``within`` group or the table.
 
-    The totals are aggregated and attached rather than taken from a window, since free text can make the
-    groups under one total as numerous as the rows.
+    Free text can make the groups under one total as numerous as the rows. So they are dealt into lanes, only the
+    sums of the lanes meet to form the total, and each group then gets it from its own lane.
     """
     counts = df.groupBy(*within, *keys).agg(F.count("*").alias(count))
     if within:
-        counts = join_null_safe(counts, counts.groupBy(*within).agg(F.sum(count).alias("_total")), within)
+        counts = counts.withColumn("_lane", F.pmod(F.xxhash64(*keys), F.lit(LANES)))
+        total = F.sum(F.sum(count)).over(Window.partitionBy(*within)).alias("_total")
+        counts = join_null_safe(counts, counts.groupBy(*within, "_lane").agg(total), [*within, "_lane"])
     else:
         counts = counts.withColumn("_total", counts.agg(F.sum(count)).scalar())
     return counts.select(*within, *keys, count, percent(F.col(count), F.col("_total")).alias(share))

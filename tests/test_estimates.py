@@ -4,9 +4,10 @@ from bisect import bisect_left, bisect_right
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from holdfast.analysis import queries
-from holdfast.analysis.estimates import spend_quantiles
+from holdfast.analysis.estimates import pooled_accounts, spend_quantiles
 from tests.comparison import assert_same_rows, defined_rows, rows_of, run_sql
 from tests.portfolio import frame, statement
 
@@ -64,3 +65,10 @@ def test_approximate_rfm_scores(spark, data_dir):
         for merit, score in known:
             worse = bisect_left(merits, merit) / len(merits)
             assert 1 + int(4 * max(worse - 0.01, 0)) <= score <= min(1 + int(4 * (worse + 0.01)), 4)
+
+
+def test_any_share_gives_every_account_that_holds_it(spark):
+    customer = F.when(F.col("id") < 300_000, F.col("id") % 1_500).otherwise(F.col("id"))
+    rows = spark.range(400_000).select(customer.alias("customer_id"))
+    found = pooled_accounts({"rows": rows}, min_share=0.0005)
+    assert sorted(rows_of(found, "customer_id", "estimated_rows")) == [(number, 200) for number in range(1_500)]

@@ -17,14 +17,14 @@ from holdfast.operators.joins import fits_broadcast, frequent_keys, look_up
 from holdfast.operators.ranking import (
     descending,
     rows_with_nth_largest,
-    sort_evenly,
     with_dense_rank,
     with_row_number,
     with_running_totals,
-    with_tiles,
 )
 from holdfast.operators.sequences import falling_runs, with_previous
 from holdfast.operators.slices import SLICE, slice_by_order, with_range_index
+from holdfast.operators.summaries import count_shares
+from holdfast.operators.tiles import SAMPLE_ROWS, with_tiles
 from holdfast.sources.literal import literal_frame
 from holdfast.sources.namespaces import load_table
 from tests.comparison import assert_same_rows, rows_of
@@ -139,13 +139,20 @@ def test_ranks_and_sorting_with_a_third_of_the_rows_tied(spark):
         assert_same_rows(ranked, df.withColumn("place", function.over(window).cast("long")))
         assert max(partition_sizes(ranked).values()) < 12_000
 
-    in_order = sort_evenly(df, order)
-    assert rows_of(in_order, "value") == rows_of(df.orderBy(F.desc("value")), "value")
-    assert max(partition_sizes(in_order).values()) < 12_000
 
+def test_the_groups_under_one_total_stay_spread(spark, setting, nothing_is_small):
+    df = spark.range(40_000).select(F.when(F.col("id") % 10 == 0, 1).alias("label"), F.col("id").alias("note"))
+    with setting("spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        shares = count_shares(df, ["note"], "rows", "pct", within=["label"])
+        assert max(partition_sizes(shares).values()) < 6_000
+    assert set(rows_of(shares, "label", "pct")) == {(None, 0.0), (1, 0.03)}
 
-@pytest.mark.parametrize("size, tiles", [(0, 4), (1, 4), (3, 4), (9, 1), (10, 4), (20_003, 10)])
-def test_tiles_equal_ntile(spark, size, tiles):
+
+@pytest.mark.parametrize(
+    "size, tiles, sample_rows",
+    [*((*shape, SAMPLE_ROWS) for shape in [(0, 4), (1, 4), (3, 4), (9, 1), (10, 4), (20_003, 10)]), (20_003, 4, 400)],
+)
+def test_tiles_equal_ntile(spark, size, tiles, sample_rows):
     rng = random.Random(size)
     rows = [(f"c{number}", rng.choice([None, 0, 0, 0, 1, 2]), rng.random()) for number in range(size)]
     df = literal_frame(spark, rows, "id string, tied int, spread double")
@@ -157,7 +164,7 @@ def test_tiles_equal_ntile(spark, size, tiles):
         }
     )
     orders = {"down": descending(F.col("tied")), "up": F.col("tied"), "fine": F.col("spread")}
-    assert_same_rows(with_tiles(df, orders, "id", tiles), expected)
+    assert_same_rows(with_tiles(df, orders, "id", tiles, sample_rows), expected)
 
 
 @pytest.mark.parametrize("n", [1, 3, 13])
