@@ -185,3 +185,8 @@ def active_customers_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 def pooled_accounts_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """The few customer ids with an outsized share of the statements or tickets."""
     return estimates.pooled_accounts(open_namespace(spark, data_dir).load_all(["monthly_activity", "support_tickets"]))
+
+
+def support_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's repeated support contacts as episodes, and whether they left soon after one."""
+    return tickets.support_episodes(*load_tables(spark, data_dir, "support_tickets", "churn_labels"))

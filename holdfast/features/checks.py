@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.arithmetic import percent, rounded_quotient
@@ -25,16 +25,21 @@ def split_label_counts(features: DataFrame) -> DataFrame:
     return features.groupBy("dataset_split", "is_churned").count()
 
 
-def split_churn_rate(features: DataFrame) -> DataFrame:
-    """Size, label counts and churn rate of each side. The rate is among labelled customers."""
-    churned, retained = F.count_if(F.col("is_churned") == 1), F.count_if(F.col("is_churned") == 0)
-    return features.groupBy("dataset_split").agg(
-        F.count("*").alias("customers"),
+def label_counts(counted: Column) -> list[Column]:
+    """Aggregates over the ``counted`` rows: their number, labels and churn rate. The rate is among the labelled."""
+    churned, retained = (F.count_if(counted & (F.col("is_churned") == label)) for label in (1, 0))
+    return [
+        F.count_if(counted).alias("customers"),
         churned.alias("churned"),
         retained.alias("retained"),
-        (F.count("*") - churned - retained).alias("unlabelled"),
+        (F.count_if(counted) - churned - retained).alias("unlabelled"),
         percent(churned, churned + retained).alias("churn_rate_pct"),
-    )
+    ]
+
+
+def split_churn_rate(features: DataFrame) -> DataFrame:
+    """Size, label counts and churn rate of each side."""
+    return features.groupBy("dataset_split").agg(*label_counts(F.lit(True)))
 
 
 def feature_profile_by_label(features: DataFrame) -> DataFrame:

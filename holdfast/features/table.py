@@ -11,10 +11,11 @@ from holdfast.functions.draws import DEFAULT_SEED, seeded_uniform
 FEATURE_TABLE = "churn_features"
 FEATURE_SOURCES = ("monthly_activity", "customers", "churn_labels")
 TRAIN, TEST = "train", "test"
+TRAIN_FRACTION = 0.8
 
 
 def with_split(
-    df: DataFrame, train_fraction: float = 0.8, seed: int = DEFAULT_SEED, draw: Column | None = None
+    df: DataFrame, train_fraction: float = TRAIN_FRACTION, seed: int = DEFAULT_SEED, draw: Column | None = None
 ) -> DataFrame:
     """Add ``dataset_split``. It follows from the customer id, so nobody changes sides when data is added.
 
@@ -35,9 +36,15 @@ def customer_features(activity: DataFrame, customers: DataFrame) -> DataFrame:
     return activity_features(activity).join(demographics, "customer_id", "left")
 
 
-def feature_table(activity: DataFrame, customers: DataFrame, labels: DataFrame) -> DataFrame:
+def feature_table(
+    activity: DataFrame,
+    customers: DataFrame,
+    labels: DataFrame,
+    train_fraction: float = TRAIN_FRACTION,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
     """One row per customer with activity. The statements are shuffled once, and both joins reuse that."""
-    return with_split(with_label(customer_features(activity, customers), labels))
+    return with_split(with_label(customer_features(activity, customers), labels), train_fraction, seed)
 
 
 def open_accounts(features: DataFrame) -> DataFrame:

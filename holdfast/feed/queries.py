@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from holdfast.features.table import FEATURE_SOURCES, FEATURE_TABLE
+from holdfast.feed.history import open_history, record_versions
 from holdfast.feed.merge import apply_delivery, open_statement_table
 from holdfast.feed.refresh import refresh_features
 from holdfast.feed.validation import store_delivery, validation_report
@@ -35,3 +37,14 @@ def feature_table_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     refresh_features(statements, customers, labels, f"{folder}/{FEATURE_TABLE}")
     apply_delivery(statements, feed, Folder(spark, folder))
     return refresh_features(statements, customers, labels, f"{folder}/{FEATURE_TABLE}").read()
+
+
+def statement_history_job(spark: SparkSession, data_dir: str, deliveries: int = 2) -> DataFrame:
+    """Every version of every statement, after the feed has been taken in by parts that overlap in time."""
+    activity, feed = load_tables(spark, data_dir, "monthly_activity", "activity_feed")
+    folder = scratch_folder(spark, "history")
+    history = open_history(activity, f"{folder}/history")
+    for number in range(deliveries):
+        part = feed.where(F.pmod("feed_id", F.lit(deliveries)) == number)
+        record_versions(history, store_delivery(part, Folder(spark, f"{folder}/deliveries/{number}")).accepted)
+    return history.read()

@@ -15,6 +15,7 @@ TIERS = (
     "LOW_RISK - No action needed",
 )
 HIGH_RISK, MEDIUM_RISK, LOW_RISK = SEGMENTS
+HIGH_TIER_FROM, MEDIUM_TIER_FROM = 0.6, 0.3
 
 
 @dataclass(frozen=True)
@@ -38,7 +39,7 @@ class RiskRule:
 DEFAULT_RULE = RiskRule()
 
 
-def risk_tier(probability: Column, high: float = 0.6, medium: float = 0.3) -> Column:
+def risk_tier(probability: Column, high: float = HIGH_TIER_FROM, medium: float = MEDIUM_TIER_FROM) -> Column:
     """The action that a churn probability calls for; null without a probability."""
     urgent, watch, leave = TIERS
     return F.when(probability >= high, urgent).when(probability >= medium, watch).when(probability >= 0, leave)

@@ -12,14 +12,17 @@ from holdfast.functions.draws import DEFAULT_SEED
 from holdfast.models.dataset import ModelData
 from holdfast.models.encoding import Encoding
 from holdfast.models.training import laid_out, without_summary
-from holdfast.reporting import log_table
+from holdfast.reporting import report
+from holdfast.sources.namespaces import Namespace
 from holdfast.sources.scratch import materialize
 
 
-def behaviour_clusters(data: ModelData, k: int = 4, seed: int = DEFAULT_SEED) -> DataFrame:
+def behaviour_clusters(
+    data: ModelData, k: int = 4, seed: int = DEFAULT_SEED, checks: Namespace | None = None
+) -> DataFrame:
     """Each customer's ``cluster``, numbered from the largest, and their squared distance to its mean.
 
-    The coordinates are the z-scores of the numeric inputs. Sizes and centres are logged.
+    The coordinates are the z-scores of the numeric inputs. Sizes and centres are reported as ``cluster_centres``.
     """
     encoding = Encoding().standardized_on(data.train)
     members = _assign(data.rows, encoding, k, seed)
@@ -34,7 +37,7 @@ def behaviour_clusters(data: ModelData, k: int = 4, seed: int = DEFAULT_SEED) ->
         )
     )
     centre = [F.round(F.col("centre")[index], 2).alias(name) for index, name in enumerate(encoding.names)]
-    log_table("Cluster sizes and centres, as z-scores", clusters.select("cluster", "customers", *centre), k)
+    report({"cluster_centres": clusters.select("cluster", "customers", *centre)}, checks)
 
     squares = F.zip_with(vector_to_array(F.col("features")), "centre", lambda a, b: (a - b) * (a - b))
     distance = F.aggregate(squares, F.lit(0.0), lambda total, square: total + square).alias("squared_distance")

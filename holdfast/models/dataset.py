@@ -2,27 +2,37 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from holdfast.features.checks import label_counts
 from holdfast.features.table import TEST, TRAIN
-from holdfast.models.encoding import Encoding
+from holdfast.models.encoding import CATEGORICAL_INPUTS, Encoding
 from holdfast.reporting import log
+from holdfast.sources.literal import literal_frame
 
 LABEL = "is_churned"
 
-# Each card type becomes a model input. More than this means that the column holds something else.
-MAX_CARD_TYPES = 10_000
+# Each level becomes a model input. More than this suggests that the column holds free text or ids.
+MANY_LEVELS = 1_000
 
 
 @dataclass(frozen=True)
 class ModelData:
-    """The rows with a label and every numeric input, and the encoding learned from the train side of them."""
+    """The rows with a label and every numeric input, and what one pass over the feature table found out.
+
+    ``encoding`` and ``train_counts``, the rows per label, come from the train side. For each side, ``splits`` has
+    the size and churn rate of these rows, and ``set_aside`` the number of the others.
+    """
 
     rows: DataFrame
     encoding: Encoding
+    train_counts: dict[int, int]
+    splits: DataFrame
+    set_aside: DataFrame
 
     @property
     def train(self) -> DataFrame:
@@ -42,23 +52,44 @@ def model_rows(features: DataFrame) -> DataFrame:
     return features.where(_is_usable())
 
 
-def prepare(features: DataFrame) -> ModelData:
-    """Set incomplete rows aside, rather than invent values for them, and learn the card types.
+def prepare(features: DataFrame, categorical: Sequence[str] = CATEGORICAL_INPUTS) -> ModelData:
+    """Set incomplete rows aside, rather than invent values for them, and learn the levels of ``categorical``.
 
     Fitting and scoring read ``features`` many times, so it should be a stored table.
     """
-    log.info("Set aside %d rows that lack a label or a numeric feature", features.where(~_is_usable()).count())
-    rows = model_rows(features)
-    return ModelData(rows, Encoding(card_types=dummy_card_types(rows)))
-
-
-def dummy_card_types(rows: DataFrame) -> list[str]:
-    """The card types of the train rows in code point order, without the first, which is the baseline."""
-    train = rows.where((F.col("dataset_split") == TRAIN) & F.isnotnull("card_type"))
-    found = train.select("card_type").distinct().limit(MAX_CARD_TYPES + 1).collect()
-    if len(found) > MAX_CARD_TYPES:
-        raise ValueError(f"card_type has more than {MAX_CARD_TYPES} values, too many to encode as dummies")
-    return sorted(row.card_type for row in found)[1:]
+    usable = F.col("usable")
+    levels = _seen_levels(categorical, usable).alias("levels")
+    sides = features.withColumn("usable", _is_usable()).groupBy("dataset_split")
+    summary = sides.agg(*label_counts(usable), F.count_if(~usable).alias("set_aside"), levels)
+    found = summary.collect()
+    log.info("Set aside %d rows that lack a label or a numeric feature", sum(side.set_aside for side in found))
+
+    train = next((side for side in found if side.dataset_split == TRAIN), None)
+    counts = literal_frame(features.sparkSession, found, summary.drop("levels").schema)
+    return ModelData(
+        model_rows(features),
+        Encoding(levels=_without_baseline(categorical, train.levels if train else [])),
+        {label: count for label, count in enumerate((train.retained, train.churned) if train else ()) if count},
+        counts.drop("set_aside"),
+        counts.select("dataset_split", F.col("set_aside").alias("customers")),
+    )
+
+
+def dummy_levels(rows: DataFrame, categorical: Sequence[str] = CATEGORICAL_INPUTS) -> dict[str, list[str]]:
+    """Each column's values among the train rows in code point order, without the first, which is the baseline."""
+    return _without_baseline(categorical, rows.agg(_seen_levels(categorical, F.lit(True))).first()[0])
+
+
+def _seen_levels(categorical: Sequence[str], counted: Column) -> Column:
+    in_train = counted & (F.col("dataset_split") == TRAIN)
+    return F.array(*(F.collect_set(F.when(in_train, F.col(name).cast("string"))) for name in categorical))
+
+
+def _without_baseline(categorical: Sequence[str], seen: Sequence[list[str]]) -> dict[str, list[str]]:
+    for name, levels in zip(categorical, seen):
+        if len(levels) > MANY_LEVELS:
+            log.warning("Column %s has %d levels, and each of them becomes a model input", name, len(levels))
+    return {name: sorted(levels)[1:] for name, levels in zip(categorical, seen)}
 
 
 def class_counts(train: DataFrame, label: str = LABEL) -> dict[int, int]:

@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field, replace
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.arithmetic import capped
+from holdfast.sources.literal import literal_array
 
 # The numeric model inputs, in the order in which the models see them.
 ACTIVITY_INPUTS = (
@@ -26,6 +27,7 @@ ACTIVITY_INPUTS = (
     "avg_spend_recent_3m",
 )
 NUMERIC_INPUTS = (*ACTIVITY_INPUTS, "age")
+CATEGORICAL_INPUTS = ("card_type",)
 
 # A tiny prior period gives a huge ratio, which would swamp the scaling of all the others.
 RATIO_CAPS = {"spend_trend_ratio": 5.0, "txn_trend_ratio": 5.0}
@@ -39,29 +41,33 @@ def input_value(name: str) -> Column:
 
 @dataclass(frozen=True)
 class Encoding:
-    """Numeric inputs, then one 0/1 dummy per card type, and optionally the statistics to standardise them.
+    """Numeric inputs, then a 0/1 dummy for each of the ``levels`` of each column, and optionally their statistics.
 
-    The values travel as one array, since card types make poor column names: they can differ by case alone.
+    The values travel as one array, since levels make poor column names: they can differ by case alone.
     """
 
     numeric: Sequence[str] = NUMERIC_INPUTS
-    card_types: Sequence[str] = ()
+    levels: Mapping[str, Sequence[str]] = field(default_factory=dict)
     means: Sequence[float] = ()
     deviations: Sequence[float] = ()
 
     @property
     def names(self) -> list[str]:
-        return [*self.numeric, *(f"card_type_{card_type}" for card_type in self.card_types)]
+        return [*self.numeric, *(f"{column}_{level}" for column, levels in self.levels.items() for level in levels)]
 
     def is_complete(self) -> Column:
-        """Whether a row has every numeric input. A missing card type is no obstacle: its dummies are all 0."""
+        """Whether a row has every numeric input. A missing level is no obstacle: its dummies are all 0."""
         return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in self.numeric))
 
     def values(self) -> Column:
         """The encoded row as an array of doubles, in the order of ``names``."""
         numeric = [self._scaled(input_value(name), index) for index, name in enumerate(self.numeric)]
-        values = F.array(*numeric).cast("array<double>")
-        return F.concat(values, self._dummies()) if self.card_types else values
+        parts, first = [F.array(*numeric).cast("array<double>")], len(numeric)
+        for column, levels in self.levels.items():
+            if levels:
+                parts.append(self._dummies(column, range(first, first + len(levels))))
+                first += len(levels)
+        return F.concat(*parts)
 
     def standardized_on(self, train: DataFrame) -> Encoding:
         """This encoding giving z-scores, by the means and population deviations of ``train``.
@@ -69,7 +75,7 @@ class Encoding:
         A constant input is centred and divided by 1. It is recognised by its range, because its computed
         variance need not be exactly 0.
         """
-        vector = array_to_vector(Encoding(self.numeric, self.card_types).values())
+        vector = array_to_vector(Encoding(self.numeric, self.levels).values())
         summary = Summarizer.metrics("count", "mean", "variance", "min", "max").summary(vector)
         found = train.groupBy(F.lit(True)).agg(summary.alias("summary")).first()
         if found is None:
@@ -83,7 +89,7 @@ class Encoding:
 
     def unpivot(self, df: DataFrame) -> DataFrame:
         """One row per row of ``df`` and input, adding ``feature``, ``feature_index`` (from 1) and ``value``."""
-        names = F.lit(self.names).cast("array<string>")
+        names = literal_array(self.names, "string")
         return (
             df.select("*", F.posexplode(self.values()).alias("position", "value"))
             .withColumns({"feature": names[F.col("position")], "feature_index": F.col("position") + 1})
@@ -93,10 +99,9 @@ class Encoding:
     def _scaled(self, value: Column | float, index: int) -> Column | float:
         return (value - self.means[index]) / self.deviations[index] if self.means else value
 
-    def _dummies(self) -> Column:
+    def _dummies(self, column: str, indexes: range) -> Column:
         """All dummies off but the row's own. One expression per dummy would outgrow what the JVM compiles."""
-        indexes = range(len(self.numeric), len(self.names))
-        off, on = (F.lit([self._scaled(flag, index) for index in indexes]) for flag in (0.0, 1.0))
-        own = F.array_position(F.lit(list(self.card_types)), F.col("card_type")).cast("int")
+        off, on = (literal_array([self._scaled(flag, index) for index in indexes], "double") for flag in (0.0, 1.0))
+        own = F.array_position(literal_array(self.levels[column], "string"), F.col(column).cast("string")).cast("int")
         switched = F.concat(F.slice(off, 1, own - 1), F.slice(on, own, 1), F.slice(off, own + 1, len(indexes)))
         return F.when(own > 0, switched).otherwise(off)

@@ -38,10 +38,12 @@ class ChurnModel:
         complete = self.encoding.is_complete()
         placeholder = F.array_repeat(F.lit(0.0), len(self.encoding.names))
         scored = self.score_values(df, F.when(complete, self.encoding.values()).otherwise(placeholder))
-        probability = F.when(complete, F.col("churn_probability"))
-        return scored.withColumns(
-            {"churn_probability": probability, "predicted_churned": (probability > DECISION_THRESHOLD).cast("int")}
-        )
+        return self.with_decision(scored.withColumn("churn_probability", F.when(complete, F.col("churn_probability"))))
+
+    @staticmethod
+    def with_decision(scored: DataFrame) -> DataFrame:
+        """Add the ``predicted_churned`` that follows from ``churn_probability``."""
+        return scored.withColumn("predicted_churned", (F.col("churn_probability") > DECISION_THRESHOLD).cast("int"))
 
     def score_values(self, df: DataFrame, values: Column) -> DataFrame:
         """Add the ``churn_probability`` of an array of values that are encoded already."""
@@ -77,4 +79,8 @@ class ChurnModel:
         latest = folder / versions[-1]
         manifest = json.loads((latest / _MANIFEST).read_text())
         classifier = _CLASSIFIERS[manifest["kind"]].load((latest / _CLASSIFIER).location)
-        return cls(Encoding(**manifest["encoding"]), classifier)
+        encoding = manifest["encoding"]
+        if "card_types" in encoding:
+            # Models saved by version 0.1 had the levels of this one column.
+            encoding["levels"] = {"card_type": encoding.pop("card_types")}
+        return cls(Encoding(**encoding), classifier)

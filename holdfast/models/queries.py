@@ -2,6 +2,7 @@
 
 Each builds the features and fits what it needs. Fits are reproducible, so the results agree with each other.
 To get several of them from a single fit, use ``holdfast.plans.model_report`` or the modules beside this one.
+Some also show a small table of checks, which they store if they are given a namespace as ``checks``.
 """
 
 from __future__ import annotations
@@ -13,13 +14,13 @@ from holdfast.analysis.segments import risk_segments
 from holdfast.features.queries import feature_table
 from holdfast.features.table import customer_splits, open_accounts
 from holdfast.functions.risk import risk_tier
-from holdfast.models import calibration, clusters, curves, diagnostics, explanations, metrics, tiers, validation
+from holdfast.models import calibration, clusters, curves, diagnostics, explanations, hazard, metrics, tiers, validation
 from holdfast.models.dataset import (
     LABEL,
     ModelData,
     balanced_weight,
     class_counts,
-    dummy_card_types,
+    dummy_levels,
     model_rows,
     prepare,
 )
@@ -36,8 +37,8 @@ from holdfast.models.training import (
     fit_logistic,
 )
 from holdfast.operators.summaries import stack
-from holdfast.reporting import log_table
-from holdfast.sources.namespaces import load_table, load_tables
+from holdfast.reporting import report
+from holdfast.sources.namespaces import Namespace, load_table, load_tables
 from holdfast.sources.scratch import materialize
 
 
@@ -64,7 +65,7 @@ def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     activity, customers = load_tables(spark, data_dir, "monthly_activity", "customers")
     card_types = customers.select("customer_id", "card_type")
     rows = materialize(customer_splits(activity).join(card_types, "customer_id", "left"))
-    dummies = Encoding(numeric=(), card_types=dummy_card_types(rows)).unpivot(rows)
+    dummies = Encoding(numeric=(), levels=dummy_levels(rows)).unpivot(rows)
     return dummies.select("customer_id", "feature", "dataset_split", F.col("value").cast("int"))
 
 
@@ -74,9 +75,10 @@ def capped_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
     return feature_table(spark, data_dir).select("customer_id", *ratios)
 
 
-def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The models' input, one row per usable customer and feature."""
+def assemble_features(spark: SparkSession, data_dir: str, checks: Namespace | None = None) -> DataFrame:
+    """The models' input, one row per usable customer and feature. The others are counted as ``set_aside``."""
     data = _data(spark, data_dir)
+    report({"set_aside": data.set_aside}, checks)
     inputs = data.encoding.unpivot(data.rows)
     return inputs.select("customer_id", "feature", "feature_index", "value", "dataset_split", LABEL)
 
@@ -173,11 +175,11 @@ def spend_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     return calibration.spend_at_risk(scored, calibration.churn_odds(data.train))
 
 
-def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The inputs by how much the forest relies on them. The first ten are logged."""
+def feature_importance(spark: SparkSession, data_dir: str, checks: Namespace | None = None) -> DataFrame:
+    """The inputs by how much the forest relies on them. The first ten are reported as ``top_features``."""
     forest, _ = _forest_and_test_rows(spark, data_dir)
     importances = explanations.feature_importance(spark, forest)
-    log_table("Most important features", importances, 10)
+    report({"top_features": importances.limit(10)}, checks)
     return importances
 
 
@@ -227,11 +229,11 @@ def forest_shapley_explanations(spark: SparkSession, data_dir: str) -> DataFrame
     return shapley_explanations(*_forest_and_test_rows(spark, data_dir))
 
 
-def boosted_trees_challenger(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The predictions of gradient-boosted trees for the held-out customers. Their metrics are logged."""
+def boosted_trees_challenger(spark: SparkSession, data_dir: str, checks: Namespace | None = None) -> DataFrame:
+    """The predictions of gradient-boosted trees for the held-out customers. Also reports ``challenger_metrics``."""
     data = _data(spark, data_dir)
     predictions = tiers.predict(fit_boosted_trees(data.train, data.encoding), data.test)
-    log_table("Challenger", metrics.model_comparison(metrics.outcome_counts({BOOSTED: predictions})))
+    report({"challenger_metrics": metrics.model_comparison(metrics.outcome_counts({BOOSTED: predictions}))}, checks)
     return predictions
 
 
@@ -241,11 +243,17 @@ def forest_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.cross_validate_depth(data.train, data.encoding)
 
 
-def out_of_time_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+def out_of_time_validation(spark: SparkSession, data_dir: str, checks: Namespace | None = None) -> DataFrame:
     """September's customers scored by a forest that has seen nothing later than June's snapshot."""
-    return validation.validate_out_of_time(*load_tables(spark, data_dir, "monthly_activity", "churn_labels"))
+    activity, labels = load_tables(spark, data_dir, "monthly_activity", "churn_labels")
+    return validation.validate_out_of_time(activity, labels, checks=checks)
 
 
-def behaviour_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def behaviour_clusters(spark: SparkSession, data_dir: str, checks: Namespace | None = None) -> DataFrame:
     """Each usable customer's place in one of four behaviour clusters."""
-    return clusters.behaviour_clusters(_data(spark, data_dir))
+    return clusters.behaviour_clusters(_data(spark, data_dir), checks=checks)
+
+
+def churn_hazard_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each activity input, as it changes month by month, raises or lowers the hazard of leaving."""
+    return hazard.churn_hazard_model(*load_tables(spark, data_dir, "monthly_activity", "churn_labels"))

@@ -23,9 +23,9 @@ def predict(model: ChurnModel, rows: DataFrame, label: str = LABEL) -> DataFrame
     return model.score(rows).select("customer_id", actual, "churn_probability", "predicted_churned")
 
 
-def risk_predictions(predictions: DataFrame) -> DataFrame:
-    """The predictions with the retention action that each calls for."""
-    tier = risk_tier(F.col("churn_probability")).alias("risk_tier")
+def risk_predictions(predictions: DataFrame, *cut_offs: float) -> DataFrame:
+    """The predictions with the retention action that each calls for, by the ``cut_offs`` of ``risk_tier``."""
+    tier = risk_tier(F.col("churn_probability"), *cut_offs).alias("risk_tier")
     return predictions.select("customer_id", "actual_churned", "churn_probability", tier)
 
 

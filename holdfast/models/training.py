@@ -4,16 +4,20 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
+from functools import partial
 
-from pyspark.ml import Estimator, Model
+import numpy as np
+from pyspark.ml import Model
 from pyspark.ml.classification import (
     GBTClassifier,
     LogisticRegression,
+    LogisticRegressionModel,
     RandomForestClassificationModel,
     RandomForestClassifier,
 )
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.ml.util import HasTrainingSummary
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,15 +31,22 @@ from holdfast.session import map_concurrently
 from holdfast.sources.scratch import shared_folder
 
 LOGISTIC, FOREST, BOOSTED = "Logistic Regression", "Random Forest", "Gradient-Boosted Trees"
+FOREST_TREES, FOREST_DEPTH = 200, 6
+SMALL_FIT_TASKS = 8
 
 # A forest keeps one bootstrap count per row and tree, so this many rows take about 250 MB.
 _MAX_PARTITION_ROWS = 250_000
-_SMALL_FIT_PARTITIONS = 8
 # The fewest rows worth a task: a forest does much work per row, whereas the others make many light passes.
 _FOREST_TASK_ROWS, _LIGHT_TASK_ROWS = 2_000, 12_000
 
 # Declaring the label binary spares the estimators a pass to find that out.
 _BINARY = {"ml_attr": {"type": "nominal", "num_vals": 2}}
+# The steepest slope per row that the objective may still have. The objective is then within about 1e-6 of its least.
+_MAX_FINAL_GRADIENT = 1e-4
+
+
+class NotConverged(RuntimeError):
+    """An optimiser stopped before it had reached the minimum."""
 
 
 class _ForestModel(RandomForestClassificationModel):
@@ -52,27 +63,42 @@ class _Forest(RandomForestClassifier):
 
 
 def fit_logistic(
-    train: DataFrame, encoding: Encoding, label: str = LABEL, max_iter: int = 1000, penalty: float = 1.0
+    train: DataFrame,
+    encoding: Encoding,
+    label: str = LABEL,
+    max_iter: int = 1000,
+    penalty: float = 1.0,
+    counts: dict[int, int] | None = None,
+    tasks: int = SMALL_FIT_TASKS,
 ) -> ChurnModel:
     """Logistic regression on z-scores.
 
     It minimises the weighted sum of log losses plus ``penalty`` times half the squared coefficients. Spark
-    averages the loss where this sums it, hence the division by the number of rows.
+    averages the loss where this sums it, hence the division by the number of rows. A fit that ends short of
+    the minimum raises ``NotConverged``. Pass the rows per label as ``counts`` if they are known already.
     """
-    counts = _both_classes(train, label)
+    counts = _both_classes(train, label, counts)
+    encoding = encoding.standardized_on(train)
     estimator = LogisticRegression(
-        maxIter=max_iter, regParam=penalty / sum(counts.values()), standardization=False, tol=1e-8
+        maxIter=max_iter, regParam=penalty / sum(counts.values()), standardization=False, tol=1e-6, weightCol="weight"
     )
-    return _fit(estimator, train, encoding.standardized_on(train), label, counts)
+    with _examples(train, encoding, label, counts, tasks) as examples:
+        fitted = without_summary(estimator.fit(examples))
+        slope = _steepest_slope(fitted, examples, penalty) / sum(counts.values())
+    if not slope <= _MAX_FINAL_GRADIENT:
+        raise NotConverged(f"The logistic regression has not converged in {max_iter} steps: its slope is {slope:.2g}")
+    return ChurnModel(encoding, fitted)
 
 
 def fit_forest(
     train: DataFrame,
     encoding: Encoding,
     label: str = LABEL,
-    trees: int = 200,
-    max_depth: int = 6,
+    trees: int = FOREST_TREES,
+    max_depth: int = FOREST_DEPTH,
     seed: int = DEFAULT_SEED,
+    counts: dict[int, int] | None = None,
+    tasks: int = SMALL_FIT_TASKS,
 ) -> ChurnModel:
     """A random forest on unscaled inputs. Each split chooses among the root of their number, rounded down."""
     estimator = _Forest(
@@ -81,8 +107,10 @@ def fit_forest(
         featureSubsetStrategy=str(math.isqrt(len(encoding.names))),
         cacheNodeIds=True,
         seed=seed,
+        weightCol="weight",
     )
-    return _fit(estimator, train, encoding, label, _both_classes(train, label), _FOREST_TASK_ROWS)
+    with _examples(train, encoding, label, _both_classes(train, label, counts), tasks, _FOREST_TASK_ROWS) as examples:
+        return ChurnModel(encoding, without_summary(estimator.fit(examples)))
 
 
 def fit_boosted_trees(
@@ -95,33 +123,40 @@ def fit_boosted_trees(
     seed: int = DEFAULT_SEED,
 ) -> ChurnModel:
     """Gradient-boosted trees on unscaled inputs. Each level of each tree is a pass, so they are few and bold."""
-    estimator = GBTClassifier(maxIter=trees, maxDepth=max_depth, stepSize=learning_rate, seed=seed)
-    return _fit(estimator, train, encoding, label, _both_classes(train, label))
+    estimator = GBTClassifier(maxIter=trees, maxDepth=max_depth, stepSize=learning_rate, seed=seed, weightCol="weight")
+    with _examples(train, encoding, label, _both_classes(train, label, None), SMALL_FIT_TASKS) as examples:
+        return ChurnModel(encoding, estimator.fit(examples))
 
 
-def fit_classifiers(data: ModelData) -> dict[str, ChurnModel]:
+def fit_classifiers(
+    data: ModelData, trees: int = FOREST_TREES, max_depth: int = FOREST_DEPTH, tasks: int = SMALL_FIT_TASKS
+) -> dict[str, ChurnModel]:
     """The logistic regression and the forest by name, fitted side by side."""
+    fits = [fit_logistic, partial(fit_forest, trees=trees, max_depth=max_depth)]
     fitted = map_concurrently(
-        data.rows.sparkSession, lambda fit: fit(data.train, data.encoding), [fit_logistic, fit_forest]
+        data.rows.sparkSession, lambda fit: fit(data.train, data.encoding, counts=data.train_counts, tasks=tasks), fits
     )
     return dict(zip([LOGISTIC, FOREST], fitted))
 
 
 @contextmanager
 def laid_out(
-    rows: DataFrame, row_count: int, encoding: Encoding, *columns: Column, task_rows: int = _LIGHT_TASK_ROWS
+    rows: DataFrame,
+    row_count: int,
+    encoding: Encoding,
+    *columns: Column,
+    tasks: int = SMALL_FIT_TASKS,
+    task_rows: int = _LIGHT_TASK_ROWS,
 ) -> Iterator[DataFrame]:
     """The ``features`` vector and ``columns`` of ``rows``, cached while a model is fitted on them.
 
     Spark's random draws follow the partitions and the order within them. Both are made to depend on the
-    rows alone, so the same rows give the same model whatever the files or the cluster look like.
+    rows alone, so the same rows give the same model whatever the files or the cluster look like. There are at most
+    ``tasks`` partitions, unless the rows need more to fit in memory.
     """
     # Tree learners cut their growing lineage only if the session has a checkpoint folder.
     shared_folder(rows.sparkSession)
-    partitions = max(
-        min(_SMALL_FIT_PARTITIONS, math.ceil(row_count / task_rows)),
-        math.ceil(row_count / _MAX_PARTITION_ROWS),
-    )
+    partitions = max(min(tasks, math.ceil(row_count / task_rows)), math.ceil(row_count / _MAX_PARTITION_ROWS))
     ordered = rows.repartition(partitions, "customer_id").sortWithinPartitions("customer_id")
     examples = ordered.select(array_to_vector(encoding.values()).alias("features"), *columns).persist()
     try:
@@ -141,23 +176,32 @@ def without_summary(model: Model) -> Model:
     return model
 
 
-def _both_classes(train: DataFrame, label: str) -> dict[int, int]:
-    counts = class_counts(train, label)
+def _both_classes(train: DataFrame, label: str, known: dict[int, int] | None) -> dict[int, int]:
+    counts = class_counts(train, label) if known is None else known
     if len(counts) < 2:
         raise ValueError(f"Training needs rows with {label} 0 and 1, but the train rows per label are {counts}")
     return counts
 
 
-def _fit(
-    estimator: Estimator,
+def _examples(
     train: DataFrame,
     encoding: Encoding,
     label: str,
     counts: dict[int, int],
+    tasks: int,
     task_rows: int = _LIGHT_TASK_ROWS,
-) -> ChurnModel:
+) -> AbstractContextManager[DataFrame]:
     target = F.col(label).cast("double").alias("label", metadata=_BINARY)
     row_count = sum(counts.values())
     weight = exactly_summable(balanced_weight(counts, label), total=row_count).alias("weight")
-    with laid_out(train, row_count, encoding, target, weight, task_rows=task_rows) as examples:
-        return ChurnModel(encoding, without_summary(estimator.setWeightCol("weight").fit(examples)))
+    return laid_out(train, row_count, encoding, target, weight, tasks=tasks, task_rows=task_rows)
+
+
+def _steepest_slope(fitted: LogisticRegressionModel, examples: DataFrame, penalty: float) -> float:
+    """The largest derivative of the objective at the fitted coefficients and intercept, in absolute value."""
+    miss = F.col("weight") * F.abs(vector_to_array(F.col("probability"))[1] - F.col("label"))
+    sums = fitted.transform(examples).groupBy("label").agg(Summarizer.sum(F.col("features"), miss), F.sum(miss))
+    slopes = np.append(penalty * fitted.coefficients.toArray(), 0.0)
+    for label, features, total in sums.collect():
+        slopes += np.append(features.toArray(), total) * (-1 if label else 1)
+    return float(np.abs(slopes).max())

@@ -18,9 +18,10 @@ from holdfast.models.metrics import model_comparison, outcome_counts
 from holdfast.models.tiers import predict
 from holdfast.models.training import FOREST, fit_forest
 from holdfast.operators.summaries import stack
-from holdfast.reporting import log_table
+from holdfast.reporting import report
 from holdfast.session import map_concurrently
 from holdfast.sources.literal import literal_frame
+from holdfast.sources.namespaces import Namespace
 from holdfast.sources.scratch import materialize
 
 
@@ -63,8 +64,9 @@ def validate_out_of_time(
     train_month: date = date(2025, 6, 1),
     test_month: date = date(2025, 9, 1),
     trees: int = 200,
+    checks: Namespace | None = None,
 ) -> DataFrame:
-    """Learn who leaves soon from one month's snapshot, score a later one, and log how well that went."""
+    """Learn who leaves soon from one month's snapshot, score a later one, and report ``out_of_time_metrics``."""
     months_apart = (test_month.year - train_month.year) * 12 + test_month.month - train_month.month
     if months_apart < HORIZON_MONTHS:
         raise ValueError(f"Training outcomes are not known until {HORIZON_MONTHS} months after {train_month}")
@@ -74,7 +76,8 @@ def validate_out_of_time(
     forest = fit_forest(both.where(is_earlier), encoding, "leaves_in_3m", trees)
 
     predictions = {FOREST: materialize(predict(forest, both.where(~is_earlier), "leaves_in_3m"))}
-    log_table(f"Ranking on {test_month}", ranking_power(stack(predictions, "model"), ["model"]))
-    log_table(f"Decisions on {test_month}", model_comparison(outcome_counts(predictions)))
+    ranking = ranking_power(stack(predictions, "model"), ["model"])
+    figures = model_comparison(outcome_counts(predictions)).join(ranking, "model", "left")
+    report({"out_of_time_metrics": figures}, checks)
     outcome = F.col("actual_churned").alias("leaves_in_3m")
     return predictions[FOREST].select("customer_id", outcome, "churn_probability")

@@ -8,12 +8,15 @@ from pyspark.sql import functions as F
 from holdfast.features.table import open_accounts
 from holdfast.functions.risk import risk_tier
 from holdfast.models.model import ChurnModel
+from holdfast.settings import DEFAULTS, Settings
 from holdfast.sources.namespaces import Namespace
 
 SCORE_TABLE = "open_account_scores"
 
 
-def score_open_accounts(features: DataFrame, model_path: str, outputs: Namespace) -> DataFrame:
+def score_open_accounts(
+    features: DataFrame, model_path: str, outputs: Namespace, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Replace the table of scores with one row per customer not known to have left, and return it.
 
     A customer who lacks a numeric feature is listed with ``scored`` 0, so that nobody drops out unnoticed.
@@ -24,7 +27,7 @@ def score_open_accounts(features: DataFrame, model_path: str, outputs: Namespace
         "customer_id",
         probability.isNotNull().cast("int").alias("scored"),
         probability,
-        risk_tier(probability).alias("risk_tier"),
+        risk_tier(probability, *settings.tier_cut_offs).alias("risk_tier"),
     )
     outputs.write(scores, SCORE_TABLE)
     return outputs.read(SCORE_TABLE, scores.schema)

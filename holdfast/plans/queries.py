@@ -6,21 +6,59 @@ To keep the outputs, call the jobs with locations of your own or use the command
 from __future__ import annotations
 
 import uuid
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.analysis.queries import risk_segments
+from holdfast.features.table import FEATURE_SOURCES, feature_table
 from holdfast.models.dataset import prepare
+from holdfast.models.model import ChurnModel
 from holdfast.models.training import fit_forest
 from holdfast.plans import open_accounts
 from holdfast.plans.analysis_report import run_analysis
+from holdfast.plans.campaign import offer_uplift, run_campaign, trial_members
+from holdfast.plans.checks import stored_checks
 from holdfast.plans.dashboard import export_dashboard_extract
 from holdfast.plans.feature_table import run_feature_table, store_feature_table
 from holdfast.plans.full_run import FullRun
 from holdfast.plans.model_report import run_model_report
-from holdfast.sources.namespaces import Catalog, Folder, open_namespace
+from holdfast.settings import Settings
+from holdfast.sources.namespaces import Catalog, Folder, load_tables, open_namespace
 from holdfast.sources.scratch import materialize, scratch_folder
 
+# An example of a team's own settings: a later date, stricter rules, and a larger forest that also knows the state.
+FEBRUARY_REVIEW = Settings(
+    as_of=date(2026, 2, 1),
+    high_risk_spend=750,
+    medium_risk_spend=1500,
+    train_fraction=0.7,
+    split_seed=7,
+    categorical=("card_type", "home_state"),
+    trees=240,
+    max_depth=7,
+    high_tier_from=0.55,
+    medium_tier_from=0.4,
+)
+
+SPEND_AND_TICKETS_SCRIPT = r"""
+    CREATE VIEW spend AS
+    SELECT customer_id, sum(total_spend) AS spend FROM monthly_activity GROUP BY customer_id;
+
+    -- A reason is a code if it is short and plain; anything else is a note that somebody pasted in.
+    CREATE VIEW contacts AS
+    SELECT customer_id, count(*) AS tickets, count_if(reason RLIKE r'\A[a-z_]{1,32}\z') AS coded
+    FROM support_tickets GROUP BY customer_id;
+
+    SELECT card_type, churn_labels.is_churned, count(*) AS customers, sum(spend) AS lifetime_spend,
+        coalesce(sum(tickets), 0) AS tickets, coalesce(sum(tickets - coded), 0) AS uncoded_tickets
+    FROM customers
+    JOIN churn_labels USING (customer_id)
+    LEFT JOIN spend USING (customer_id)
+    LEFT JOIN contacts USING (customer_id)
+    GROUP BY card_type, churn_labels.is_churned;
+"""
+
 
 def analysis_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the ten reports, and return each one's row count and control total."""
@@ -28,7 +66,7 @@ def analysis_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_table_job(spark: SparkSession, data_dir: str, table_format: str = "parquet") -> DataFrame:
-    """Store the feature table, log its checks, and return the stored rows."""
+    """Store the feature table with its checks, and return the stored rows."""
     outputs = Folder(spark, scratch_folder(spark, "features"), table_format)
     return run_feature_table(open_namespace(spark, data_dir), outputs)
 
@@ -62,8 +100,7 @@ def score_open_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save the forest, then score every open account with the saved copy."""
     outputs = Folder(spark, scratch_folder(spark, "scores"))
     features = store_feature_table(open_namespace(spark, data_dir), outputs)
-    data = prepare(features)
-    fit_forest(data.train, data.encoding).save(f"{outputs.location}/forest")
+    _forest(features).save(f"{outputs.location}/forest")
     return open_accounts.score_open_accounts(features, f"{outputs.location}/forest", outputs)
 
 
@@ -79,3 +116,41 @@ def full_run_job(spark: SparkSession, data_dir: str) -> DataFrame:
     resumed = FullRun(inputs, output_dir)
     resumed.run()
     return resumed.stored_outputs()
+
+
+def configured_run_job(spark: SparkSession, data_dir: str, settings: Settings = FEBRUARY_REVIEW) -> DataFrame:
+    """Run everything under ``settings``, and return what the stored outputs say about each customer."""
+    job = FullRun(open_namespace(spark, data_dir), scratch_folder(spark, "run"), settings=settings)
+    job.run()
+    return job.customer_outcomes()
+
+
+def run_checks_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the features and the models, and return every cell of the checks that they stored."""
+    outputs = Folder(spark, scratch_folder(spark, "checks"))
+    run_feature_table(open_namespace(spark, data_dir), outputs)
+    return stored_checks(outputs, run_model_report(outputs, f"{outputs.location}/reports").checks)
+
+
+def sql_script_job(spark: SparkSession, data_dir: str, script: str = SPEND_AND_TICKETS_SCRIPT) -> DataFrame:
+    """Run a SQL script with plain table names. By default it gives spend and tickets by card type and label."""
+    return open_namespace(spark, data_dir).sql(script)
+
+
+def retention_campaign_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Draw the next campaign from the open accounts that the forest puts at risk, and return it as stored."""
+    inputs, outputs = open_namespace(spark, data_dir), Folder(spark, scratch_folder(spark, "campaign"))
+    offers, features = inputs.load("retention_offers"), store_feature_table(inputs, outputs)
+    return run_campaign(features, offers, _forest(features), outputs)
+
+
+def retention_offer_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn of the customers who got an offer against those held back, by their risk tier before the offer."""
+    activity, customers, labels, offers = load_tables(spark, data_dir, *FEATURE_SOURCES, "retention_offers")
+    forest = _forest(materialize(feature_table(activity, customers, labels)))
+    return offer_uplift(trial_members(offers, labels), activity, customers, forest)
+
+
+def _forest(features: DataFrame) -> ChurnModel:
+    data = prepare(features)
+    return fit_forest(data.train, data.encoding, counts=data.train_counts)

@@ -1,17 +1,48 @@
-"""Small tables that jobs write to their log."""
+"""The small tables by which a job accounts for its work. They are shown, and stored so that they outlive the log."""
 
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
+from typing import TYPE_CHECKING
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from holdfast.session import map_concurrently
+
+if TYPE_CHECKING:
+    from holdfast.sources.namespaces import Namespace
+
 log = logging.getLogger("holdfast")
+log.setLevel(logging.INFO)
+# Until the application sets up logging of its own, reports go to standard error.
+_fallback = logging.StreamHandler()
+_fallback.addFilter(lambda record: not logging.getLogger().handlers)
+log.addHandler(_fallback)
 
 
 def log_table(title: str, df: DataFrame, rows: int = 20) -> None:
-    """Log the first ``rows`` rows of ``df`` as an aligned table."""
-    lines = [df.columns, *([str(value) for value in row] for row in df.take(rows))]
+    """Show the first ``rows`` rows of ``df`` as an aligned table."""
+    _show(title, df.limit(rows).toArrow())
+
+
+def report(checks: Mapping[str, DataFrame], outputs: Namespace | None) -> None:
+    """Compute each of these tables of a few rows once, show it, and store it under its name in ``outputs``."""
+
+    def deliver(name: str) -> pa.Table:
+        rows = checks[name].toArrow()
+        if outputs:
+            outputs.write(outputs.spark.createDataFrame(rows, checks[name].schema).coalesce(1), name)
+        return rows
+
+    if checks:
+        spark = next(iter(checks.values())).sparkSession
+        for name, rows in zip(checks, map_concurrently(spark, deliver, checks, len(checks))):
+            _show(name, rows)
+
+
+def _show(title: str, rows: pa.Table) -> None:
+    lines = [rows.column_names, *([str(value) for value in row.values()] for row in rows.to_pylist())]
     widths = [max(map(len, column)) for column in zip(*lines)]
-    table = "\n".join("  ".join(map(str.ljust, line, widths)).rstrip() for line in lines)
-    log.info("%s\n%s", title, table)
+    log.info("%s\n%s", title, "\n".join("  ".join(map(str.ljust, line, widths)).rstrip() for line in lines))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
 from holdfast.functions.dates import EXACT_TIMESTAMPS
+from holdfast.sources.files import MARK_SUCCESS
 
 # Spark's defaults would trim outer spaces, escape quotes with a backslash and normalise line breaks.
 _DIALECT = {
@@ -21,7 +22,7 @@ _DIALECT = {
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Replace the CSV folder at ``path``. Null is written as nothing and empty text as ``""``."""
-    df.write.options(**_DIALECT, **EXACT_TIMESTAMPS, lineSep="\n").csv(path, mode="overwrite")
+    df.write.options(**_DIALECT, **EXACT_TIMESTAMPS, **MARK_SUCCESS, lineSep="\n").csv(path, mode="overwrite")
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:

@@ -1,11 +1,13 @@
-"""DataFrames over values that are already at hand, such as the parameters of a fitted model."""
+"""DataFrames and arrays of values that are already at hand, such as the parameters of a fitted model."""
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -15,3 +17,8 @@ def literal_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructT
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(struct.names, row)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
+def literal_array(values: Sequence, element_type: str) -> Column:
+    """A constant array of any length. ``lit`` would make a call to the JVM for each element."""
+    return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")

@@ -2,20 +2,22 @@
 
 from __future__ import annotations
 
-import hashlib
+import re
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
-from string import Formatter
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from holdfast.functions.dates import EXACT_TIMESTAMPS
+from holdfast.reporting import log
 from holdfast.session import map_concurrently
 from holdfast.sources.csv_files import read_csv, write_csv
-from holdfast.sources.files import SharedPath
-from holdfast.sources.schemas import SCHEMAS, SchemaError, conform
+from holdfast.sources.files import MARK_SUCCESS, SharedPath
+from holdfast.sources.literal import literal_frame
+from holdfast.sources.schemas import HANDED_OVER, SCHEMAS, SchemaError, conform, unreadable_dates
+from holdfast.sources.scripts import split_statements
 
 CATALOG_PREFIX = "catalog:"
 
@@ -27,6 +29,11 @@ class Namespace(ABC):
         self.spark = spark
         self.location = location
         self.table_format = table_format
+        self._unreadable_dates: dict[str, dict[str, int]] = {}
+
+    @abstractmethod
+    def names(self) -> list[str]:
+        """The names of all tables."""
 
     @abstractmethod
     def exists(self, name: str) -> bool:
@@ -44,25 +51,62 @@ class Namespace(ABC):
     def _open(self, name: str, schema: StructType | None) -> DataFrame:
         """Read a table that is known to exist."""
 
+    def is_whole(self, name: str) -> bool:
+        """Whether writing this table ran to its end. A catalog lists a table only then."""
+        return self.exists(name)
+
     def read(self, name: str, schema: StructType | None = None) -> DataFrame:
         """The table as it is stored. Pass ``schema`` to read back a table that was written with it."""
         if not self.exists(name):
             raise SchemaError(f"Table {name} does not exist in {self.location}")
+        return self.read_output(name, schema) if schema or name in HANDED_OVER else self._open(name, schema)
+
+    def read_output(self, name: str, schema: StructType | None = None) -> DataFrame:
+        """A table that a job has written, provided that it finished doing so."""
+        if not self.is_whole(name):
+            raise SchemaError(f"Table {name} in {self.location} was not written to the end; run its job again")
         return self._open(name, schema)
 
     def load(self, name: str) -> DataFrame:
-        """The table checked against its declared schema and converted to it."""
-        return conform(self.read(name), name)
+        """The table checked against its declared schema and converted to it. Dates lost on the way are counted."""
+        stored = self.read(name)
+        table = conform(stored, name)
+        self._unreadable_dates[name] = unreadable_dates(stored, name)
+        for column, count in self._unreadable_dates[name].items():
+            if count:
+                log.warning("%d values of %s.%s are not dates, and are read as null", count, name, column)
+        return table
+
+    def load_checks(self) -> dict[str, DataFrame]:
+        """The check ``unreadable_dates`` for a job to report, if any table loaded so far had dates as text."""
+        rows = [(name, *found) for name, counts in sorted(self._unreadable_dates.items()) for found in counts.items()]
+        columns = "table_name string, column_name string, unreadable_rows bigint"
+        return {"unreadable_dates": literal_frame(self.spark, rows, columns)} if rows else {}
 
     def load_all(self, names: Sequence[str]) -> dict[str, DataFrame]:
         """Several checked tables by name. Their files are listed side by side."""
         return dict(zip(names, map_concurrently(self.spark, self.load, names)))
 
-    def sql(self, query: str) -> DataFrame:
-        """Run Spark SQL in which ``{name}`` stands for a table of this namespace."""
-        names = {name for _, name, _, _ in Formatter().parse(query) if name}
-        tables = {name: self.load(name) if name in SCHEMAS else self.read(name) for name in names}
-        return self.spark.sql(query, **tables)
+    def sql(self, script: str) -> DataFrame:
+        """Run Spark SQL statements that name this namespace's tables plainly, and return the rows of the last.
+
+        The script gets a session of its own with this one's settings, so its views and settings end with it.
+        """
+        statements = split_statements(script)
+        if not statements:
+            raise ValueError("The script holds no statement")
+        session = self.spark.newSession()
+        for setting, value in self.spark.conf.getAll.items():
+            if session.conf.isModifiable(setting):
+                session.conf.set(setting, value)
+        own = type(self)(session, self.location, self.table_format)
+
+        def register(name: str) -> None:
+            (own.load(name) if name in SCHEMAS else own.read(name)).createTempView(name)
+
+        words = set(re.findall(r"\w+", script.lower()))
+        map_concurrently(session, register, [name for name in self.names() if name.lower() in words])
+        return [session.sql(statement) for statement in statements][-1]
 
 
 class Folder(Namespace):
@@ -71,21 +115,25 @@ class Folder(Namespace):
     def path(self, name: str) -> SharedPath:
         return SharedPath(self.spark, f"{self.location}/{name}.{self.table_format}")
 
+    def names(self) -> list[str]:
+        suffix = f".{self.table_format}"
+        return [name.removesuffix(suffix) for name in SharedPath(self.spark, self.location).children(f"*{suffix}")]
+
     def exists(self, name: str) -> bool:
         return self.path(name).exists()
 
+    def is_whole(self, name: str) -> bool:
+        return self.path(name).is_file() or self.path(name).is_complete()
+
     def write(self, df: DataFrame, name: str) -> None:
         path = self.path(name).location
         if self.table_format == "csv":
             write_csv(df, path)
         else:
-            df.write.save(path, format=self.table_format, mode="overwrite", **EXACT_TIMESTAMPS)
+            df.write.save(path, format=self.table_format, mode="overwrite", **EXACT_TIMESTAMPS, **MARK_SUCCESS)
 
     def fingerprint(self, name: str) -> str:
-        path = self.path(name).location
-        files = self.spark.read.load(path, format="binaryFile", recursiveFileLookup=True)
-        digest = files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
-        return f"{path}: {digest}"
+        return _file_digest(self.spark, self.path(name).location)
 
     def _open(self, name: str, schema: StructType | None) -> DataFrame:
         path = self.path(name).location
@@ -99,6 +147,10 @@ class Folder(Namespace):
 class Catalog(Namespace):
     """Tables of the catalog schema at ``location``, given as ``schema`` or ``catalog.schema``."""
 
+    def names(self) -> list[str]:
+        listed = self.spark.sql("SHOW TABLES IN IDENTIFIER(:name)", {"name": self.location}).collect()
+        return [row.tableName for row in listed if not row.isTemporary]
+
     def exists(self, name: str) -> bool:
         return self.spark.catalog.tableExists(f"{self.location}.{name}")
 
@@ -107,13 +159,21 @@ class Catalog(Namespace):
         df.write.saveAsTable(f"{self.location}.{name}", format=self.table_format, mode="overwrite")
 
     def fingerprint(self, name: str) -> str:
-        files = "\n".join(sorted(self.read(name).inputFiles()))
-        return f"{self.location}.{name}: {hashlib.sha256(files.encode()).hexdigest()}"
+        described = self.spark.sql("DESCRIBE EXTENDED IDENTIFIER(:name)", {"name": f"{self.location}.{name}"})
+        details = {row.col_name: row.data_type for row in described.collect()}
+        if "Location" in details:
+            return _file_digest(self.spark, details["Location"])
+        return f"{self.location}.{name}: {self.read(name).agg(F.sum(F.hash('*'))).first()[0]}"
 
     def _open(self, name: str, schema: StructType | None) -> DataFrame:
         return self.spark.table(f"{self.location}.{name}")
 
 
+def _file_digest(spark: SparkSession, path: str) -> str:
+    files = spark.read.load(path, format="binaryFile", recursiveFileLookup=True)
+    return f"{path}: {files.agg(F.bit_xor(F.xxhash64('path', 'length', 'modificationTime'))).first()[0]}"
+
+
 def open_namespace(spark: SparkSession, location: str, table_format: str = "parquet") -> Namespace:
     """The catalog schema if ``location`` is written as ``catalog:<schema>``, and otherwise the folder."""
     kind = Catalog if str(location).startswith(CATALOG_PREFIX) else Folder

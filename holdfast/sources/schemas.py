@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from holdfast.functions.dates import utc_date
 from holdfast.reporting import log
 
 _ID, _COUNT, _INT = T.LongType(), T.LongType(), T.IntegerType()
@@ -49,6 +50,9 @@ SCHEMAS = {
         voided_flag=_INT,
         sent_at=_INSTANT,
     ),
+    "retention_offers": _schema(
+        offer_id=_ID, customer_id=_ID, offered_at=_INSTANT, offer_type=_TEXT, is_control=_INT
+    ),
     "churn_features": _schema(
         customer_id=_ID,
         avg_spend_last_6m=_REAL,
@@ -70,6 +74,8 @@ SCHEMAS = {
 }
 
 INPUT_TABLES = ("customers", "monthly_activity", "churn_labels", "support_tickets")
+# Tables that one job writes for another, which must not take up a half-written one.
+HANDED_OVER = ("churn_features",)
 
 # The ten reports, the feature table and the models run without these, so a plain extract may leave them out.
 OPTIONAL_COLUMNS = {
@@ -92,13 +98,14 @@ _CONVERTIBLE = {
 
 
 class SchemaError(ValueError):
-    """A table is missing, lacks a required column or stores one in an unusable type."""
+    """A table is missing or half written, lacks a required column or stores one in an unusable type."""
 
 
 def conform(df: DataFrame, table: str) -> DataFrame:
     """The declared columns of ``table`` in their declared types; other columns are dropped.
 
-    Dates may arrive as text (unreadable text becomes null), money as any number and customer ids as text.
+    Dates may arrive as instants, which count in UTC, or as text, which becomes null if it is unreadable. Money may
+    arrive as any number and customer ids as text.
     """
     stored = {field.name.lower(): field.dataType for field in df.schema}
     declared = SCHEMAS[table]
@@ -112,6 +119,14 @@ def conform(df: DataFrame, table: str) -> DataFrame:
     return df.select(*(_converted(table, field, stored[field.name]) for field in present))
 
 
+def unreadable_dates(df: DataFrame, table: str) -> dict[str, int]:
+    """For each date column of ``table`` that ``df`` holds as text, how many of its values are no date."""
+    texts = {field.name.lower() for field in df.schema if isinstance(field.dataType, T.StringType)}
+    names = [field.name for field in SCHEMAS[table] if field.dataType == _DAY and field.name in texts]
+    counts = [F.count(name) - F.count(F.col(name).try_cast(_DAY)) for name in names]
+    return dict(zip(names, df.agg(*counts).first())) if names else {}
+
+
 def _converted(table: str, field: T.StructField, stored: T.DataType) -> Column | str:
     name, wanted = field.name, field.dataType
     if stored == wanted or (name == "customer_id" and stored == _TEXT):
@@ -119,4 +134,9 @@ def _converted(table: str, field: T.StructField, stored: T.DataType) -> Column |
     if not isinstance(stored, _CONVERTIBLE[type(wanted)]):
         raise SchemaError(f"Column {table}.{name} is {stored.simpleString()}, not {wanted.simpleString()}")
     column = F.col(name)
+    if (stored, wanted) == (_INSTANT, _DAY):
+        return utc_date(column).alias(name)
+    if wanted == _INSTANT:
+        since_epoch = F.timestamp_diff("MICROSECOND", F.expr("TIMESTAMP_NTZ '1970-01-01'"), column)
+        return F.timestamp_micros(since_epoch).alias(name)
     return (column.try_cast(wanted) if wanted == _DAY else column.cast(wanted)).alias(name)

@@ -60,9 +60,9 @@ def frame(spark: SparkSession, name: str, rows: Iterable[Mapping]) -> DataFrame:
 
 
 def write_portfolio(folder: Path, **tables: Iterable[Mapping]) -> str:
-    """Write all five tables to ``folder``; those that are not given are empty."""
+    """Write all six tables to ``folder``; those that are not given are empty."""
     folder.mkdir(exist_ok=True)
-    for name in (*INPUT_TABLES, "activity_feed"):
+    for name in (*INPUT_TABLES, "activity_feed", "retention_offers"):
         pq.write_table(arrow_table(name, tables.get(name, [])), folder / f"{name}.parquet")
     return str(folder)
 
@@ -101,6 +101,10 @@ def awkward_portfolio(seed: int = 0, size: int = 160) -> dict[str, list[dict]]:
     def flag() -> int | None:
         return maybe(int(rng.random() < 0.35))
 
+    def offer(number: int) -> dict:
+        picked = {"customer_id": maybe(rng.choice(ids)), "offered_at": maybe(instant())}
+        return {"offer_id": -number, **picked, "is_control": rng.choice([0, 0, 0, 1, 1, 9, None])}
+
     customers = [
         {
             "customer_id": customer,
@@ -158,4 +162,5 @@ def awkward_portfolio(seed: int = 0, size: int = 160) -> dict[str, list[dict]]:
         "monthly_activity": with_copies(activity),
         "support_tickets": with_copies(tickets),
         "activity_feed": with_copies(feed),
+        "retention_offers": with_copies([offer(number) for number in range(size)]),
     }

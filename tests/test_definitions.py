@@ -37,7 +37,9 @@ FIXED_OR_EAGER = [
     "pooled_accounts_approx",
     "stream_risk_segments",
     "stream_feed_merge",
+    "statement_history_job",
 ]
+WITH_LARGE_JOINS = ["feature_table_refresh", "ticket_reason_mix", "monthly_portfolio_trend", "above_average_spenders"]
 
 
 def check(spark, data_dir, name):
@@ -60,7 +62,7 @@ def test_on_empty_tables(spark, empty_dir, name):
     check(spark, empty_dir, name)
 
 
-@pytest.mark.parametrize("name", ["feature_table_refresh", "ticket_reason_mix", "monthly_portfolio_trend"])
+@pytest.mark.parametrize("name", WITH_LARGE_JOINS)
 def test_when_no_table_is_small_enough_to_broadcast(spark, awkward_dir, nothing_is_small, name):
     check(spark, awkward_dir, name)
 

@@ -1,14 +1,23 @@
 """The end-to-end jobs and the command line."""
 
 import csv
+import shutil
+import subprocess
+import sys
+from collections import Counter
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from holdfast.cli import build_parser, main
-from holdfast.plans import full_run
+from holdfast.definitions import sql_definition
+from holdfast.feed.history import open_history
+from holdfast.functions.risk import TIERS
+from holdfast.models.model import ChurnModel
+from holdfast.plans import full_run, queries
 from holdfast.plans.analysis_report import REPORTS
+from holdfast.plans.checks import stored_checks
 from holdfast.plans.full_run import STAGES, FullRun
 from holdfast.sources.namespaces import Folder, open_namespace
 from holdfast.sources.schemas import INPUT_TABLES, SCHEMAS
@@ -122,7 +131,7 @@ class TestRestarts:
         assert start() == ["features", "models"]
 
 
-def test_features_from_catalog_to_catalog_in_a_chosen_format(spark, awkward_dir, job_log):
+def test_features_from_catalog_to_catalog_in_a_chosen_format(spark, awkward_dir):
     raw = open_namespace(spark, "catalog:raw")
     for name, table in Folder(spark, awkward_dir).load_all(INPUT_TABLES).items():
         raw.write(table, name)
@@ -131,7 +140,9 @@ def test_features_from_catalog_to_catalog_in_a_chosen_format(spark, awkward_dir,
     stored = spark.table("curated.churn_features")
     assert all(path.endswith(".orc") for path in stored.inputFiles())
     assert_same_rows(stored, defined_rows(awkward_dir, "feature_table"))
-    assert all(text in job_log.text for text in (f"{stored.count()} rows", "churn_rate_pct", "avg_late_payments"))
+    assert spark.table("curated.feature_row_count").first().row_count == stored.count()
+    for check in ("split_churn_rate", "feature_profile_by_label"):
+        assert_same_rows(spark.table(f"curated.{check}"), defined_rows(awkward_dir, check))
 
 
 def test_merge_command_keeps_statements_and_features_in_step(spark, awkward_dir, tmp_path):
@@ -185,3 +196,81 @@ def test_a_mistyped_query_is_not_taken_for_sql(capsys):
     with pytest.raises(SystemExit):
         main(["query", "risk_segmnets", "--input", "anywhere"])
     assert "no query is named risk_segmnets" in capsys.readouterr().err
+
+
+def test_the_checks_of_a_run_are_stored_and_follow_from_its_exports(spark, awkward_dir, finished_run):
+    places = (Folder(spark, str(finished_run / name)) for name in ("features", "models/checks"))
+    cells = {row[:3]: row[3] for row in stored_checks(*places).collect()}
+    predictions = csv_rows(finished_run / "models" / "churn_risk_predictions.csv")
+    caught = sum(row["actual_churned"] == "1" and float(row["churn_probability"]) > 0.5 for row in predictions)
+    assert cells["confusion_matrix", "Random Forest|Churned|Churned", "customers"] == caught
+    for tier, customers in Counter(row["risk_tier"] for row in predictions).items():
+        assert cells["risk_tier_churn_rate", tier, "customers"] == customers
+    assert cells["split_churn_rate", "test", "customers"] - cells["set_aside", "test", "customers"] == len(predictions)
+    assert cells["classification_report", "Logistic Regression|accuracy", "precision"] is None
+    assert ("feature_profile_by_label", "null", "avg_support_calls") in cells
+    assert pq.read_table(finished_run / "analysis" / "activity_preview.parquet").num_rows == 5
+
+
+def test_reports_show_without_any_logging_set_up():
+    program = "from holdfast.reporting import log; log.info('a report')"
+    shown = subprocess.run([sys.executable, "-c", program], cwd=Path(__file__).parents[1], capture_output=True)
+    assert shown.stderr.count(b"a report") == 1
+
+
+@pytest.mark.parametrize("command", ["models", "score"])
+def test_a_half_written_feature_table_is_refused(spark, finished_run, tmp_path, job_log, command):
+    shutil.copytree(finished_run / "features", tmp_path / "features", ignore=shutil.ignore_patterns("_SUCCESS"))
+    model = ["--model", str(finished_run / "models" / "forest")] if command == "score" else []
+    assert main([command, "--input", str(tmp_path / "features"), "--output", str(tmp_path / "out"), *model]) == 1
+    assert "not written to the end" in job_log.text and not (tmp_path / "out").exists()
+
+
+def test_a_run_under_other_settings(spark, awkward_dir, tmp_path):
+    options = """--as-of 2026-02-01 --high-risk-spend 750 --medium-risk-spend 1500 --train-fraction 0.7 --split-seed 7
+        --categorical card_type home_state --trees 9 --max-depth 2 --high-tier-from 0.55 --medium-tier-from 0.45"""
+    holdfast("run", "--input", awkward_dir, "--output", tmp_path, *options.split())
+    outcomes = FullRun(Folder(spark, awkward_dir), str(tmp_path)).customer_outcomes()
+    expected = f"""
+        SELECT customer_id,
+            date_sub('month', last_month, DATE '2026-02-01') AS recency_months,
+            CASE WHEN (rewards_redeemed_last_3_months = 0 AND spend_last_3_months < 1500) IS NOT TRUE THEN 'LOW_RISK'
+                WHEN spend_last_3_months < 750 AND support_calls_last_3_months > 0 THEN 'HIGH_RISK'
+                ELSE 'MEDIUM_RISK' END AS risk_segment,
+            if(('0x' || md5('7:' || customer_id)[:8])::BIGINT / 2 ** 32 <= 0.7, 'train', 'test') AS dataset_split
+        FROM ({sql_definition("risk_segments")})
+        JOIN (SELECT customer_id, max(activity_month) AS last_month FROM monthly_activity GROUP BY 1)
+            USING (customer_id)"""
+    assert_same_rows(outcomes.select(outcomes.columns[:4]), run_sql(awkward_dir, expected))
+
+    forest = ChurnModel.load(spark, str(tmp_path / "models" / "forest"))
+    assert (forest.classifier.getNumTrees, forest.classifier.getMaxDepth()) == (9, 2)
+    assert list(forest.encoding.levels) == ["card_type", "home_state"] and "home_state_fees" in forest.encoding.names
+    scored = outcomes.where("churn_probability IS NOT NULL").collect()
+    assert {(row.dataset_split, row.model_features) for row in scored} == {("test", len(forest.encoding.names))}
+    for row in scored:
+        assert row.risk_tier == TIERS[(row.churn_probability < 0.55) + (row.churn_probability < 0.45)]
+
+
+def test_impossible_settings_are_refused(capsys):
+    with pytest.raises(SystemExit):
+        main(["models", "--input", "anywhere", "--output", "anywhere", "--high-tier-from", "0.1"])
+    assert "the medium one first" in capsys.readouterr().err
+
+
+def test_a_second_campaign_replaces_the_first_and_exports_its_contacts(spark, awkward_dir, finished_run, tmp_path):
+    for command in ("campaign", "campaign", "uplift"):
+        holdfast(command, "--input", awkward_dir, "--model", finished_run / "models" / "forest", "--output", tmp_path)
+    stored = pq.read_table(tmp_path / "retention_campaign.parquet")
+    assert_same_rows(queries.retention_campaign_job(spark, awkward_dir), stored)
+    contacted = (row for row in stored.to_pylist() if row["assignment"] == "contact")
+    contacts = [(str(row["customer_id"]), row["risk_tier"]) for row in contacted]
+    exported = [(row["customer_id"], row["risk_tier"]) for row in csv_rows(tmp_path / "campaign_contacts.csv")]
+    assert contacts and sorted(exported) == sorted(contacts)
+    assert pq.read_table(tmp_path / "retention_offer_uplift.parquet").num_rows == 4
+
+
+def test_history_command(spark, awkward_dir, tmp_path):
+    holdfast("history", "--input", awkward_dir, "--output", tmp_path)
+    history = open_history(Folder(spark, awkward_dir).load("monthly_activity"), str(tmp_path / "history"))
+    assert_same_rows(history.read(), defined_rows(awkward_dir, "statement_history_job"))

@@ -19,7 +19,7 @@ from holdfast.models.forest import forest_leaves, tree_summary
 from holdfast.models.model import ChurnModel
 from holdfast.models.shapley import shapley_explanations
 from holdfast.models.tiers import predict
-from holdfast.models.training import FOREST, LOGISTIC, fit_classifiers, fit_forest, fit_logistic
+from holdfast.models.training import FOREST, LOGISTIC, NotConverged, fit_classifiers, fit_forest, fit_logistic
 from holdfast.models.validation import cross_validate_depth, validate_out_of_time
 from holdfast.plans.open_accounts import score_open_accounts
 from holdfast.sources.literal import literal_frame
@@ -82,6 +82,11 @@ def minimiser(known, z_scores):
     return beta
 
 
+@pytest.fixture
+def checks(spark, tmp_path):
+    return Folder(spark, str(tmp_path))
+
+
 def per_customer(df):
     return df.toPandas().set_index("customer_id").sort_index()
 
@@ -120,6 +125,20 @@ def test_encoding_is_learned_from_usable_train_rows_only(spark, job_log):
     np.testing.assert_allclose([values for _, values in sorted(rows_of(scaled, "customer_id", "values"))], expected)
 
 
+def test_several_categorical_columns_of_any_number_of_levels(spark, job_log):
+    rows = feature_rows(spark, [("train", number % 2, f"type {number:05d}", 30) for number in range(10_050)])
+    rows = rows.withColumn("home_state", F.when(F.col("customer_id") > 0, F.col("customer_id") % 3).cast("string"))
+    data = prepare(rows, ["card_type", "home_state"])
+    assert len(data.encoding.names) == 10 + 10_049 + 2 and "card_type has 10050 levels" in job_log.text
+    dummies = data.encoding.unpivot(data.rows.where("customer_id IN (0, 10049)")).where("feature_index > 10")
+    assert rows_of(dummies.where("value = 1"), "feature") == [("card_type_type 10049",), ("home_state_2",)]
+
+
+def test_a_fit_that_stops_short_is_reported(data):
+    with pytest.raises(NotConverged, match="not converged in 1 steps"):
+        fit_logistic(data.train, data.encoding, max_iter=1)
+
+
 def test_training_without_enough_rows_fails_clearly(spark):
     one_class = prepare(feature_rows(spark, [("train", 0, "Gold", 20), ("test", 1, "Gold", 30)]))
     for fit in (fit_logistic, fit_forest):
@@ -143,9 +162,11 @@ def test_classifiers_beat_the_trend_rule(data, models, held_out, name):
     assert_beats_the_trend_rule(per_customer(predict(models[name], data.test)), held_out)
 
 
-def test_boosted_trees_beat_the_trend_rule(spark, sample_dir, held_out, job_log):
-    assert_beats_the_trend_rule(per_customer(queries.boosted_trees_challenger(spark, sample_dir)), held_out)
-    assert "f1_score" in job_log.text
+def test_boosted_trees_beat_the_trend_rule(spark, sample_dir, held_out, checks):
+    found = per_customer(queries.boosted_trees_challenger(spark, sample_dir, checks))
+    assert_beats_the_trend_rule(found, held_out)
+    accuracy = round((found.predicted_churned == found.actual_churned).mean(), 4)
+    assert rows_of(checks.read("challenger_metrics"), "accuracy") == [(accuracy,)]
 
 
 def test_forest_depends_on_the_train_rows_alone(awkward_data):
@@ -241,7 +262,7 @@ def test_shapley_values_add_up_to_the_probability(data, models, held_out):
 
 
 def test_shapley_values_equal_the_mean_over_all_coalitions(spark, awkward_data):
-    encoding = Encoding(NUMERIC_INPUTS[6:], ["Green"])
+    encoding = Encoding(NUMERIC_INPUTS[6:], {"card_type": ["Green"]})
     forest = fit_forest(awkward_data.train, encoding, trees=4)
     leaves, players = forest_leaves(spark, forest), range(len(encoding.names))
 
@@ -298,6 +319,14 @@ def test_permutation_importance_ranks_the_decline_first(data, models, held_out):
     assert found.auc_drop[0] > 0.02 > found.auc_drop[found.feature.str.startswith("card_type_")].abs().max()
 
 
+def test_permutation_importance_is_repeated_as_often_on_a_large_table(spark):
+    age = F.col("id") * 7919 % 100
+    label = (age + F.col("id") % 37 > 70).cast("int").alias("is_churned")
+    rows = spark.range(25_000).select(F.col("id").alias("customer_id"), age.alias("age"), label)
+    (found,) = explanations.permutation_importance(fit_forest(rows, Encoding(["age"]), trees=2), rows).collect()
+    assert found.repeats == 5 and 0 < found.auc_drop_stddev < 0.02 < found.auc_drop
+
+
 def test_cross_validation(data, known):
     found = cross_validate_depth(data.train, data.encoding, depths=(1, 5), trees=30).toPandas()
     train = known[known.dataset_split == "train"]
@@ -312,11 +341,14 @@ def test_cross_validation(data, known):
     assert found.roc_auc.iloc[-1] == pytest.approx(pairwise_auc(last.actual_churned, last.churn_probability))
 
 
-def test_out_of_time_scores_use_no_later_activity(spark, sample_dir, job_log):
+def test_out_of_time_scores_use_no_later_activity(spark, sample_dir, checks):
     activity, labels = load_tables(spark, sample_dir, "monthly_activity", "churn_labels")
-    found = per_customer(validate_out_of_time(activity, labels))
+    found = per_customer(queries.out_of_time_validation(spark, sample_dir, checks))
     assert found.equals(per_customer(validate_out_of_time(activity.where("activity_month < '2025-10-01'"), labels)))
-    assert all(figure in job_log.text for figure in ("roc_auc", "precision", "recall"))
+    flagged, left = found.churn_probability > 0.5, found.leaves_in_3m
+    figures = pairwise_auc(left, found.churn_probability), left[flagged].mean(), flagged[left == 1].mean()
+    stored = rows_of(checks.read("out_of_time_metrics"), "roc_auc", "precision", "recall")
+    assert stored == [pytest.approx(figures, abs=1e-4)]
 
     snapshots = defined_rows(sample_dir, "feature_snapshots").to_pandas().dropna().set_index("customer_id")
     september = snapshots[snapshots.snapshot_month == date(2025, 9, 1)].sort_index()
@@ -327,8 +359,8 @@ def test_out_of_time_scores_use_no_later_activity(spark, sample_dir, job_log):
         validate_out_of_time(activity, labels, test_month=date(2025, 8, 1))
 
 
-def test_clusters_are_tight_and_numbered_by_size(data, known, z_scores, job_log):
-    found, points = per_customer(behaviour_clusters(data)), z_scores[list(NUMERIC_INPUTS)]
+def test_clusters_are_tight_and_numbered_by_size(spark, sample_dir, known, z_scores, checks):
+    found, points = per_customer(queries.behaviour_clusters(spark, sample_dir, checks)), z_scores[list(NUMERIC_INPUTS)]
     sizes = found.cluster.value_counts().sort_index()
     assert sizes.index.tolist() == [1, 2, 3, 4] and sizes.is_monotonic_decreasing
     means = points.groupby(found.cluster).mean().to_numpy()
@@ -338,7 +370,8 @@ def test_clusters_are_tight_and_numbered_by_size(data, known, z_scores, job_log)
 
     quartile = known.total_spend_last_6m.rank(method="first").sub(1) * 4 // len(known)
     assert found.squared_distance.sum() < ((points - points.groupby(quartile).transform("mean")) ** 2).sum().sum()
-    assert "Cluster sizes and centres" in job_log.text
+    centres = sorted(rows_of(checks.read("cluster_centres")))
+    np.testing.assert_allclose(centres, np.c_[sizes.index, sizes, means], atol=0.0051)
 
 
 @pytest.mark.parametrize(

@@ -1,25 +1,29 @@
 """Schemas, namespaces, CSV, the shared folder and versioned tables."""
 
 import shutil
-from datetime import date
+from datetime import date, datetime, timezone
 from decimal import Decimal
 from itertools import product
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from holdfast.analysis.profile import describe
+from holdfast.plans.feature_table import run_feature_table
 from holdfast.sources.csv_files import read_csv, write_csv
 from holdfast.sources.literal import literal_frame
 from holdfast.sources.namespaces import Folder, load_table, open_namespace
 from holdfast.sources.schemas import SCHEMAS, SchemaError, conform
 from holdfast.sources.scratch import materialize, shared_folder
+from holdfast.sources.scripts import split_statements
 from holdfast.sources.versioned import InsertOnlyTable, KeyedTable
-from tests.comparison import assert_same_rows, by_key, rows_of
-from tests.portfolio import frame, statement
+from tests.comparison import assert_same_rows, by_key, plan_of, rows_of
+from tests.portfolio import arrow_table, frame, statement, write_portfolio
 
 PAIR = "id int, text string"
 
@@ -112,7 +116,7 @@ def pairs(spark):
 
 @pytest.fixture
 def table(spark, tmp_path, pairs):
-    keyed = KeyedTable(spark, str(tmp_path / "table"), PAIR, ["id"], compact_every=3)
+    keyed = KeyedTable(spark, str(tmp_path / "table"), PAIR, ["id"], null_keys=True, max_layers=3)
     assert keyed.read().isEmpty() and keyed.version() == 0
     keyed.upsert(pairs((1, "a"), (2, "b"), (None, "c")))
     return keyed
@@ -129,7 +133,7 @@ def test_upserts_deletes_and_compaction(table, pairs):
 
     in_use = {Path(path).parent.name for path in table.read().inputFiles()}
     superseded = {Path(path).name for path in table.superseded_folders()}
-    assert len(in_use) == 3 and superseded and not in_use & superseded
+    assert len(in_use) <= 3 and superseded and not in_use & superseded
 
 
 def test_clearing_superseded_folders_keeps_the_table_and_refuses_old_versions(table, pairs):
@@ -180,3 +184,66 @@ def test_a_small_delivery_into_a_large_table(spark, tmp_path, pairs, setting):
     log.insert_new(pairs(*((number, "old") for number in range(0, 9000, 2))))
     with setting("spark.sql.autoBroadcastJoinThreshold", "1k"):
         assert rows_of(log.insert_new(pairs((0, "old"), (7, "new"), (8998, "old")))) == [(7, "new")]
+
+
+def test_small_changes_are_folded_without_rewriting_the_bulk(spark, tmp_path, pairs, nothing_is_small):
+    table = KeyedTable(spark, str(tmp_path), PAIR, ["id"], max_layers=3, buckets=4)
+    table.upsert(pairs(*((number, "old") for number in range(20_000))))
+    for number in range(5):
+        table.upsert(pairs((number, None), (10, f"new {number}")), delete_when=F.isnull("text"))
+    assert [commit.version for commit in table.commits() if commit.first == 1] == [1]
+    reopened = KeyedTable(spark, str(tmp_path), PAIR, ["id"])
+    assert reopened.buckets == 4 and reopened.read().count() == 19_995
+    assert by_key(reopened.matching(pairs((0, ""), (9, ""), (10, ""))), "id", "text") == {9: "old", 10: "new 4"}
+    assert "SelectedBucketsCount: 1 out of 4" in plan_of(reopened.matching(pairs((9, ""))), "formatted")
+
+
+def test_a_null_key_or_an_old_label_is_refused(spark, tmp_path, pairs):
+    table = KeyedTable(spark, str(tmp_path), PAIR, ["id"])
+    with pytest.raises(PySparkException, match="id must not be null"):
+        table.upsert(pairs((None, "a")))
+    for label in ("batch-0", "batch-1"):
+        table.upsert(pairs((1, label)), label)
+    with pytest.raises(ValueError, match="has changed since batch-0"):
+        table.upsert(pairs((1, "again")), "batch-0")
+
+
+@pytest.mark.parametrize("zone", ["America/New_York", "Pacific/Auckland"])
+def test_instants_mean_the_same_in_any_time_zone(spark, setting, zone):
+    instants = [datetime(2025, 3, 1, hour, tzinfo=timezone.utc) for hour in (0, 23)]
+    rows = frame(spark, "monthly_activity", [statement(1, 1, 1, 0, posted_at=instant) for instant in instants])
+    loose = {"activity_month": F.col("posted_at"), "posted_at": F.expr("TIMESTAMP_NTZ '1970-01-02 00:00:00'")}
+    with setting("spark.sql.session.timeZone", zone):
+        checked = conform(rows.withColumns(loose), "monthly_activity")
+        found = checked.select("activity_month", F.unix_seconds("posted_at")).collect()
+    assert set(found) == {(date(2025, 3, 1), 86_400)}
+
+
+def test_a_job_counts_the_dates_that_it_could_not_read(spark, tmp_path, job_log):
+    # Deliberately corrupted dates, made up for the test.
+    months = pa.array(["2025-03-01", "03/01/2025", "soon", None])
+    activity = arrow_table("monthly_activity", [statement(number, 1, 1, 5) for number in range(4)])
+    inputs = write_portfolio(tmp_path / "inputs")
+    pq.write_table(activity.set_column(2, "activity_month", months), f"{inputs}/monthly_activity.parquet")
+    outputs = Folder(spark, str(tmp_path / "outputs"))
+    run_feature_table(Folder(spark, inputs), outputs)
+    assert rows_of(outputs.read("unreadable_dates")) == [("monthly_activity", "activity_month", 2)]
+    assert "2 values of monthly_activity.activity_month are not dates" in job_log.text
+
+
+def test_scripts_are_cut_at_real_semicolons_only():
+    script = """-- a; 'b
+        SELECT ';{x}\\';', r'\\', "a;", `b;` /* c; /* d; */ it's */ FROM {customers};;
+        create or replace view v AS SELECT /*+ COALESCE(1) */ 'it''s;' -- the end;"""
+    assert split_statements(script) == [
+        """SELECT ';{x}\\';', r'\\', "a;", `b;`   FROM customers""",
+        "create or replace TEMPORARY view v AS SELECT /*+ COALESCE(1) */ 'it''s;'",
+    ]
+
+
+def test_a_script_names_tables_plainly_and_leaves_nothing_behind(spark, awkward_dir):
+    script = """CREATE TEMP VIEW old AS SELECT * FROM Customers WHERE string(age) RLIKE '[0-9]{3}';
+        SELECT min(age), '{4};', current_timezone() FROM old"""
+    for _ in range(2):
+        assert Folder(spark, awkward_dir).sql(script).collect() == [(125, "{4};", "Pacific/Auckland")]
+    assert not spark.catalog.tableExists("old") and not spark.catalog.tableExists("customers")
