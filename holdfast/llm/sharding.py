@@ -80,8 +80,8 @@ def assign_shards(docs: DataFrame, directory: DataFrame, max_bytes: int = SHARD_
     entries = F.collect_list(F.struct("depth", "prefix", overflows.alias("overflows"))).alias("buckets")
     slots = materialize(directory.groupBy(slot).agg(entries))
 
-    row = F.struct(*other_columns(docs, "shard")).alias("row")
-    rows = docs.select(row, row_bytes().alias("bytes"), _hash().alias("hash"), _prefix(_hash(), slot_bits).alias("slot"))
+    row, weight = F.struct(*other_columns(docs, "shard")).alias("row"), row_bytes().alias("bytes")
+    rows = docs.select(row, weight, _hash().alias("hash"), _prefix(_hash(), slot_bits).alias("slot"))
     bucket = F.get(F.filter("buckets", lambda entry: _prefix(F.col("hash"), entry["depth"]) == entry["prefix"]), 0)
     bits = F.lpad(F.bin("bucket.prefix"), F.col("bucket.depth"), "0")
     placed = look_up(rows, slots, "slot", "left").withColumn("bucket", bucket)

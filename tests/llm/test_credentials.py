@@ -50,7 +50,7 @@ def test_weak_parts_need_a_complement_in_reach_and_scope(spark):
         "user=alice\n[other]\npwd=abcd": [],
         f"user=bob{' ' * 200}pwd=abcd": [("identifier", "user=bob", 208), ("weak_secret", "pwd=abcd", 0)],
         f"user=bob{' ' * 201}pwd=abcd": [],
-        "db://bob:s3cr3t@db.example.com:5432/x": [("url_login", "bob:s3cr3t", 16), ("endpoint", "db.example.com:5432", 5)],
+        "db://bob:s3cr3t@db.example:5432/x": [("url_login", "bob:s3cr3t", 16), ("endpoint", "db.example:5432", 5)],
         "see https://example.com/page": [],
         "host=a.example password=abcdefg": [("endpoint", "host=a.example", 15), ("assign", "password=abcdefg", None)],
         "uid=ann pin=1234 uid=bob": [

@@ -85,9 +85,10 @@ def test_empty_tables(spark):
 
 def test_overlap_of_the_sample(spark, sample_dir):
     docs = stored_rows(sample_dir, "documents", "doc_id", "text")
+    items = stored_rows(sample_dir, "benchmark", "item_id", "text")
     expected = [
         (doc_id, words, hit, len(ids), hashlib.sha256(",".join(ids).encode()).hexdigest(), hit > 0)
-        for doc_id, words, hit, ids in compare_all_windows(docs, stored_rows(sample_dir, "benchmark", "item_id", "text"))
+        for doc_id, words, hit, ids in compare_all_windows(docs, items)
     ]
     assert sorted(rows_of(queries.benchmark_overlap(spark, sample_dir))) == sorted(expected)
     assert any(row[-1] for row in expected)

@@ -62,14 +62,14 @@ def test_odd_rows_whatever_is_broadcast(spark, order, broadcast_tokens):
     ppm, words = textbook_ppm(contents, order), textbook_unigrams(contents)
     expected = [(doc_id, ppm((text or "").encode()), *words((text or "").encode())) for doc_id, text in rows]
     actual = rows_of(scored, "doc_id", "ppm.log10_prob", "words.*")
-    actual, expected = (sorted((-1 if row[0] is None else row[0], *row[1:]) for row in side) for side in (actual, expected))
+    actual, expected = (sorted((-1 if i is None else i, *rest) for i, *rest in side) for side in (actual, expected))
     assert actual == [pytest.approx(row, rel=1e-9) for row in expected]
 
 
 def test_the_probabilities_after_any_context_sum_to_one(spark):
     model = train_ppm(corpus(spark, [(1, "abracadabra"), (2, "cadet")]), order=2)
     contexts = [b"ab", b"ad", b"za", b"zz", b"\xff\xff"]
-    tokens = [(int.from_bytes(b"\x01" + context + bytes([symbol]), "big"),) for context in contexts for symbol in range(256)]
+    tokens = [(int.from_bytes([1, *context, symbol], "big"),) for context in contexts for symbol in range(256)]
     priced = model.price_unknown(literal_frame(spark, tokens, "token bigint"))
     sums = priced.groupBy(F.shiftright("token", 8)).agg(F.sum(F.pow(10, "log10_prob")).alias("total"))
     assert [total for (total,) in rows_of(sums, "total")] == pytest.approx([1] * len(contexts))
@@ -90,5 +90,5 @@ def test_scores_of_the_sample(spark, sample_dir):
     ppm, words = textbook_ppm(training.values(), 4), textbook_unigrams(training.values())
     train_tokens = sum(len(text.split()) + 1 for text in training.values())
     columns = "held_out", "train_tokens", "n_tokens", "n_known", "base_score", "score"
-    expected = {i: pytest.approx((i not in training, train_tokens, *words(text), ppm(text))) for i, text in texts.items()}
+    expected = {i: pytest.approx((i not in training, train_tokens, *words(texts[i]), ppm(texts[i]))) for i in texts}
     assert by_key(queries.language_model_scores(spark, data_dir), "doc_id", *columns) == expected

@@ -60,8 +60,8 @@ def test_odd_rows(spark):
 
 def test_missing_and_unknown_ids_decode(spark):
     rows = [(1, None), (2, []), (3, [None, 32_000, -1]), (4, LIBRARY.encode("a text")), (5, [1, 2])]
-    decoded = by_key(decode_pieces(literal_frame(spark, rows, "doc_id int, ids array<int>"), MODEL), "doc_id", "decoded")
-    assert decoded == {1: "", 2: "", 3: LIBRARY.decode([0, 0, 0]), 4: "a text", 5: ""}
+    decoded = decode_pieces(literal_frame(spark, rows, "doc_id int, ids array<int>"), MODEL)
+    assert by_key(decoded, "doc_id", "decoded") == {1: "", 2: "", 3: LIBRARY.decode([0, 0, 0]), 4: "a text", 5: ""}
 
 
 def test_empty_table(spark):

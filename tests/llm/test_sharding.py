@@ -21,7 +21,7 @@ def split_until_fitting(rows, limit, bits=""):
     halves = {"0": [], "1": []}
     for row in rows:
         halves[f"{xxhash.xxh64_intdigest(struct.pack('<q', row[0]), 42):064b}"[len(bits)]].append(row)
-    return {key: name for bit, half in halves.items() for key, name in split_until_fitting(half, limit, bits + bit).items()}
+    return split_until_fitting(halves["0"], limit, bits + "0") | split_until_fitting(halves["1"], limit, bits + "1")
 
 
 def test_only_oversized_buckets_split(spark, nothing_is_small):

@@ -59,7 +59,8 @@ def test_learning_finds_terms_and_exceptions_but_not_the_words_of_copies(spark):
     def around(phrase):
         return f"{prose(20, draw.random())} {phrase} {prose(20, draw.random())}"
 
-    toxic = [around(word) for word in ("trash", "idiot") * 25] + [f"idiot bystander {i} {prose(9, 1)}" for i in range(30)]
+    toxic = [around(word) for word in ("trash", "idiot") * 25]
+    toxic += [f"idiot bystander {i} {prose(9, 1)}" for i in range(30)]
     clean = [around("") for _ in range(400)] + [around("trash can") for _ in range(8)] + [None, ""]
     docs = with_clashes(corpus(spark, enumerate(toxic + clean)))
     known = [(i, int(i < len(toxic))) for i in range(len(toxic + clean))] + [(0, 0), (None, 1), (99, None), (98, 7)]
