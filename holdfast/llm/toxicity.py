@@ -23,12 +23,13 @@ MAX_TRAINING_ROWS = 100_000
 MAX_TERMS = 2_000
 STEM_LENGTHS = (4, 5, 6, 7)
 
-# The log-likelihood ratio, against the share of toxic rows, that a term needs to be considered at all.
-_MIN_EVIDENCE = 6.0
+# The log-likelihood ratios that a term and an exception need to be considered at all.
+_TERM_EVIDENCE, _EXCEPTION_EVIDENCE = 4.0, 6.0
 _MIN_ODDS_RATIO = 4.0
 _MIN_EXCEPTION_ROWS = 3
 _MAX_TERM_LENGTH = 40
-_SELECTING_PENALTY, _FINAL_PENALTY = 0.4, 0.02
+# The L1 and L2 penalties under which terms are selected, and those under which the selected ones are sized.
+_SELECTING, _SIZING = (0.4, 0.2), (0.0, 0.001)
 _COUNTING_SLICE_BYTES = 8 << 20
 
 
@@ -81,7 +82,9 @@ def learn_lexicon(
     counted = hits.where(~F.exists("phrases", lambda phrase: phrase.isin(harmless)))
     features = counted.groupBy("term", "digest", "toxic").agg((F.count("*") * F.max("factor")).alias("value"))
     weights, bias = _fit(features.toArrow(), rows, toxic_rows)
-    return replace(shortlist, weights=weights, exceptions=(*exceptions, *harmless), bias=bias)
+    kept = Matcher(weights)
+    needed = [phrase for phrase in harmless if kept.find(fold(phrase))]
+    return replace(shortlist, weights=weights, exceptions=(*exceptions, *needed), bias=bias)
 
 
 def _labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
@@ -117,13 +120,17 @@ def _evidence(toxic: Column, rows: Column, share: Column | float) -> Column:
 
 
 def _shortlist(sample: DataFrame, share: float, max_terms: int) -> list[str]:
+    """The terms that lean most towards toxic rows. A stem must find more of those than any longer term under it."""
     partial = sample.select("folded", "toxic").mapInArrow(_count_terms, "term string, rows bigint, toxic bigint")
     counts = partial.groupBy("term").agg(F.sum("rows").alias("rows"), F.sum("toxic").alias("toxic"))
     toxic, rows = F.col("toxic"), F.col("rows")
     leaning = counts.where(toxic * (1 - share) >= _MIN_ODDS_RATIO * (rows - toxic) * share)
     evidence = _evidence(toxic, rows, share)
-    best = leaning.where(evidence >= _MIN_EVIDENCE).orderBy(evidence.desc(), "term").limit(max_terms)
-    return [row["term"] for row in best.collect()]
+    best = leaning.where(evidence >= _TERM_EVIDENCE).orderBy(evidence.desc(), "term").limit(max_terms)
+    found = dict(best.select("term", "toxic").collect())
+    stems = ((f"{term.rstrip('*')[:size]}*", term) for term in found for size in STEM_LENGTHS)
+    needless = {stem for stem, term in stems if stem != term and found.get(stem) == found[term]}
+    return [term for term in found if term not in needless]
 
 
 def _hits(sample: DataFrame, shortlist: Lexicon) -> DataFrame:
@@ -159,12 +166,12 @@ def _harmless_phrases(hits: DataFrame, share: float, limit: int) -> list[str]:
     elsewhere = (F.col("term_toxic") - toxic + share) / (F.col("term_rows") - rows + 1)
     evidence = _evidence(toxic, rows, elsewhere)
     plain = rows_by("term", "phrase").where((rows >= _MIN_EXCEPTION_ROWS) & (toxic <= rows * share))
-    clear = plain.join(F.broadcast(terms), "term").where(evidence >= _MIN_EVIDENCE)
+    clear = plain.join(F.broadcast(terms), "term").where(evidence >= _EXCEPTION_EVIDENCE)
     return sorted({row["phrase"] for row in clear.orderBy(evidence.desc(), "phrase").limit(limit).collect()})
 
 
 def _fit(features: pa.Table, rows: int, toxic_rows: int) -> tuple[dict[str, float], float]:
-    """Non-negative weights and a bias. A strong L1 penalty picks the terms, and a weak one then sizes them."""
+    """Non-negative weights and a bias. A strong penalty picks the terms, and a weak one then sizes them."""
     features = features.sort_by([("term", "ascending"), ("digest", "ascending")])
     terms, term_starts = np.unique(features["term"].to_numpy(), return_index=True)
     _, firsts, row_of = np.unique(features["digest"].to_numpy(), return_index=True, return_inverse=True)
@@ -178,20 +185,20 @@ def _fit(features: pa.Table, rows: int, toxic_rows: int) -> tuple[dict[str, floa
     bias = math.log(toxic_rows / (rows - toxic_rows))
     logits = np.full(len(targets), bias)
 
-    def improve(places: np.ndarray | slice, column: np.ndarray, penalty: float, least: float) -> float:
+    def improve(places: np.ndarray | slice, column: np.ndarray, pull: float, ridge: float, least: float) -> float:
         """A Newton step along one column, of at least ``least`` and short enough to move no logit far."""
         chances = 0.5 + 0.5 * np.tanh(logits[places] / 2)
-        slope = counts[places] * column @ (targets[places] - chances) - penalty
-        curvature = counts[places] * column**2 @ (chances * (1 - chances))
+        slope = counts[places] * column @ (targets[places] - chances) - pull
+        curvature = counts[places] * column**2 @ (chances * (1 - chances)) + ridge
         step = max(least, float(np.clip(slope / (curvature + 1e-9), -1 / column.mean(), 1 / column.mean())))
         logits[places] += step * column
         return step
 
-    for penalty in (_SELECTING_PENALTY, _FINAL_PENALTY):
+    for lasso, ridge in (_SELECTING, _SIZING):
         for sweep in range(100):
             for term, weight in weights.items():
                 if weight or sweep % 10 == 0:
-                    weights[term] += improve(*columns[term], penalty, -weight)
-            bias += improve(slice(None), np.ones(len(targets)), 0.0, -math.inf)
+                    weights[term] += improve(*columns[term], lasso + ridge * weight, ridge, -weight)
+            bias += improve(slice(None), np.ones(len(targets)), 0.0, 0.0, -math.inf)
         weights = {term: weight for term, weight in weights.items() if weight}
     return weights, bias

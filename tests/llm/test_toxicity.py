@@ -65,7 +65,7 @@ def test_learning_finds_terms_and_exceptions_but_not_the_words_of_copies(spark):
     docs = with_clashes(corpus(spark, enumerate(toxic + clean)))
     known = [(i, int(i < len(toxic))) for i in range(len(toxic + clean))] + [(0, 0), (None, 1), (99, None), (98, 7)]
     lexicon = learn_lexicon(docs, with_clashes(labels(spark, known)))
-    probes = corpus(spark, enumerate(map(around, ["7R4SH", "idiot", "trash can", "bystander", ""])))
+    probes = corpus(spark, enumerate(map(around, ["7R4SH", "idiot", "trash can", "bystander", "idiom", ""])))
     flagged = score_toxicity(probes, lexicon).where(F.col("score") >= TOXIC_FROM)
     assert sorted(rows_of(flagged, "doc_id")) == [(0,), (1,)]
 
