@@ -11,8 +11,8 @@ from holdfast.sources.scratch import materialize
 def connected_components(links: DataFrame) -> DataFrame:
     """The ``root``, or smallest reachable node, of every ``node`` that is not a root itself.
 
-    ``links`` has two columns of nodes. In each round, a node takes its smallest neighbour as its parent, hands its
-    other links to that parent and moves on to its grandparent, so the rounds grow with the logarithm of the longest
+    ``links`` has two columns of nodes. In each pass, a node takes its smallest neighbour as its parent, hands its
+    other links to that parent and moves on to its grandparent, so the passes grow with the logarithm of the longest
     chain. Parents are found by partial aggregation and attached by plain joins of stored tables, which Spark splits
     when a node has very many links; no task ever gathers a component.
     """

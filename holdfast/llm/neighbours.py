@@ -37,7 +37,7 @@ class IndexSettings:
     block_queries: int = 20_000
     degree: int = 16
     build_beam: int = 64
-    search_beam: int = 128
+    search_beam: int = 200
 
 
 def build_index(vectors: DataFrame, settings: IndexSettings = IndexSettings()) -> DataFrame:

@@ -44,7 +44,7 @@ def write_records(
     """Store the id array ``column`` of every row in a new data set of at most ``files`` files.
 
     Pass texts and a tokenizer as ``column`` and ``encode`` rather than tokenizing first: the rows are then put
-    in order before they are tokenized, and finding the files' ranges costs no second round of tokenizing.
+    in order before they are tokenized, and finding the files' ranges does not tokenize them all over again.
 
     Rows without a ``doc_id`` come first, and rows that share one all get a record, in an order fixed by their
     content. A null array is stored as an empty one and null ids are left out. Other columns are not stored.
