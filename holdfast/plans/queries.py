@@ -28,7 +28,7 @@ from holdfast.sources.namespaces import Catalog, Folder, load_tables, open_names
 from holdfast.sources.scratch import materialize, scratch_folder
 
 # An example of a team's own settings: a later date, stricter rules, and a larger forest that also knows the state.
-FEBRUARY_REVIEW = Settings(
+FEBRUARY_SETTINGS = Settings(
     as_of=date(2026, 2, 1),
     high_risk_spend=750,
     medium_risk_spend=1500,
@@ -118,7 +118,7 @@ def full_run_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return resumed.stored_outputs()
 
 
-def configured_run_job(spark: SparkSession, data_dir: str, settings: Settings = FEBRUARY_REVIEW) -> DataFrame:
+def configured_run_job(spark: SparkSession, data_dir: str, settings: Settings = FEBRUARY_SETTINGS) -> DataFrame:
     """Run everything under ``settings``, and return what the stored outputs say about each customer."""
     job = FullRun(open_namespace(spark, data_dir), scratch_folder(spark, "run"), settings=settings)
     job.run()
