@@ -11,14 +11,21 @@ from holdfast.functions.risk import falls_twice
 from holdfast.operators.history import latest_statements, statement_order
 from holdfast.operators.ranking import rows_with_nth_largest
 from holdfast.operators.sequences import falling_runs, with_previous
+from holdfast.operators.slices import Sliced, slice_by_order
 
 
-def with_earlier_spend(activity: DataFrame, *names: str) -> DataFrame:
+def slice_statements(activity: DataFrame) -> Sliced:
+    """The statements cut for comparing each with the two before, so that several reports count and sample once."""
+    return slice_by_order(activity, ["customer_id", *statement_order(activity)], overlap=2)
+
+
+def with_earlier_spend(activity: DataFrame | Sliced, *names: str) -> DataFrame:
     """Every statement with the spend of one, two, ... statements earlier, ordered by customer and month."""
-    return with_previous(activity, "customer_id", statement_order(activity), "total_spend", names)
+    order = statement_order(activity.rows if isinstance(activity, Sliced) else activity)
+    return with_previous(activity, "customer_id", order, "total_spend", names)
 
 
-def mom_spend_change(activity: DataFrame) -> DataFrame:
+def mom_spend_change(activity: DataFrame | Sliced) -> DataFrame:
     """Each statement's change in spend against the customer's previous one, ordered by customer and month."""
     previous = F.col("prev_month_spend")
     change = F.col("total_spend") - previous
@@ -32,7 +39,7 @@ def mom_spend_change(activity: DataFrame) -> DataFrame:
     )
 
 
-def with_decline_flag(activity: DataFrame) -> DataFrame:
+def with_decline_flag(activity: DataFrame | Sliced) -> DataFrame:
     """Every statement with its last three amounts, and a flag that is 1 if they strictly fall."""
     falling = falls_twice(F.col("spend_2_months_ago"), F.col("spend_1_month_ago"), F.col("total_spend"))
     return (
@@ -42,7 +49,7 @@ def with_decline_flag(activity: DataFrame) -> DataFrame:
     )
 
 
-def declining_spend(activity: DataFrame) -> DataFrame:
+def declining_spend(activity: DataFrame | Sliced) -> DataFrame:
     """The decline flag of every statement with enough history to be judged, ordered by customer and month."""
     judged = with_decline_flag(activity).where(F.isnotnull("spend_2_months_ago"))
     return judged.select(

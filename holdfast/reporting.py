@@ -27,8 +27,8 @@ def log_table(title: str, df: DataFrame, rows: int = 20) -> None:
     _show(title, df.limit(rows).toArrow())
 
 
-def report(checks: Mapping[str, DataFrame], outputs: Namespace | None) -> None:
-    """Compute each of these tables of a few rows once, show it, and store it under its name in ``outputs``."""
+def report(checks: Mapping[str, DataFrame], outputs: Namespace | None) -> dict[str, pa.Table]:
+    """Compute each of these tables of a few rows once; show it, store it by name in ``outputs``, and return it."""
 
     def deliver(name: str) -> pa.Table:
         rows = checks[name].toArrow()
@@ -36,10 +36,11 @@ def report(checks: Mapping[str, DataFrame], outputs: Namespace | None) -> None:
             outputs.write(outputs.spark.createDataFrame(rows, checks[name].schema).coalesce(1), name)
         return rows
 
-    if checks:
-        spark = next(iter(checks.values())).sparkSession
-        for name, rows in zip(checks, map_concurrently(spark, deliver, checks, len(checks))):
-            _show(name, rows)
+    spark = next(iter(checks.values())).sparkSession
+    found = dict(zip(checks, map_concurrently(spark, deliver, checks, len(checks))))
+    for name, rows in found.items():
+        _show(name, rows)
+    return found
 
 
 def _show(title: str, rows: pa.Table) -> None:

@@ -27,6 +27,7 @@ from holdfast.sources.literal import literal_frame
 MAX_LAYERS = 8
 
 _DELETED, _VERSION, _KEY = "_deleted", "_version", "_key"
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 class Commit(NamedTuple):
@@ -56,7 +57,8 @@ class VersionedTable(ABC):
 
     A read takes ``max_layers`` folders at most. When a change would make it more, the newest ones are folded into
     one, as far back as they outweigh the folder before them. So the bulk of a table is written again only after as
-    much has changed as it holds. A new table gets as many ``buckets`` as the session has shuffle partitions.
+    much has changed as it holds. A new table gets as many ``buckets`` as the session has shuffle partitions, or
+    cores if that was never set.
     """
 
     def __init__(
@@ -73,7 +75,7 @@ class VersionedTable(ABC):
         self.schema = self._stored_schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.key = key
         self.max_layers = max_layers
-        self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        self.buckets = buckets or int(spark.conf.get(_SHUFFLE_PARTITIONS, str(spark.sparkContext.defaultParallelism)))
         self.refresh()
 
     def refresh(self) -> None:

@@ -131,7 +131,7 @@ class TestRestarts:
         assert start() == ["features", "models"]
 
 
-def test_features_from_catalog_to_catalog_in_a_chosen_format(spark, awkward_dir):
+def test_features_from_catalog_to_catalog_in_a_chosen_format(spark, awkward_dir, job_log):
     raw = open_namespace(spark, "catalog:raw")
     for name, table in Folder(spark, awkward_dir).load_all(INPUT_TABLES).items():
         raw.write(table, name)
@@ -140,7 +140,7 @@ def test_features_from_catalog_to_catalog_in_a_chosen_format(spark, awkward_dir)
     stored = spark.table("curated.churn_features")
     assert all(path.endswith(".orc") for path in stored.inputFiles())
     assert_same_rows(stored, defined_rows(awkward_dir, "feature_table"))
-    assert spark.table("curated.feature_row_count").first().row_count == stored.count()
+    assert f"{stored.count()} rows" in job_log.text
     for check in ("split_churn_rate", "feature_profile_by_label"):
         assert_same_rows(spark.table(f"curated.{check}"), defined_rows(awkward_dir, check))
 
