@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import io
+from collections.abc import Iterable
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import redirect_stdout
 from pathlib import Path
 
@@ -10,9 +12,10 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.definitions import sql_definition
+from holdfast.registry import named_queries
 from holdfast.sources.schemas import INPUT_TABLES
 
 
@@ -71,6 +74,13 @@ def by_key(df: DataFrame, key: str, *columns: str) -> dict:
     return found
 
 
+def run_side_by_side(spark: SparkSession, data_dir: str, names: Iterable[str]) -> dict[str, Future]:
+    """The rows of several ready-made queries, or what they raised. Alone, each would mostly wait for tiny jobs."""
+    queries = named_queries()
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(lambda query: query(spark, data_dir).toArrow(), queries[name]) for name in names}
+
+
 def plan_of(df: DataFrame, mode: str = "simple") -> str:
     with redirect_stdout(io.StringIO()) as printed:
         df.explain(mode)

@@ -4,7 +4,7 @@ import pytest
 
 from holdfast.definitions import defined_names, sql_definition
 from holdfast.registry import named_queries
-from tests.comparison import assert_same_rows, defined_rows
+from tests.comparison import assert_same_rows, defined_rows, run_side_by_side
 
 QUERIES = named_queries()
 DEFINITION_OF = {
@@ -15,6 +15,7 @@ DEFINITION_OF = {
     "stream_risk_segments": "risk_segments",
 }
 SLICED_OR_SAMPLED = [
+    "analysis_report_job",
     "mom_spend_change",
     "declining_spend",
     "spend_decline_streaks",
@@ -46,10 +47,17 @@ def check(spark, data_dir, name):
     assert_same_rows(QUERIES[name](spark, data_dir), defined_rows(data_dir, DEFINITION_OF[name]))
 
 
+@pytest.fixture(scope="module")
+def awkward_results(spark, awkward_dir, request):
+    selected = (item for item in request.session.items if request.fixturename in item.fixturenames)
+    return run_side_by_side(spark, awkward_dir, [item.callspec.params["name"] for item in selected])
+
+
 @pytest.mark.parametrize("name", DEFINITION_OF)
-def test_on_awkward_rows(spark, awkward_dir, name):
-    assert defined_rows(awkward_dir, DEFINITION_OF[name]).num_rows > 0
-    check(spark, awkward_dir, name)
+def test_on_awkward_rows(awkward_results, awkward_dir, name):
+    expected = defined_rows(awkward_dir, DEFINITION_OF[name])
+    assert expected.num_rows > 0
+    assert_same_rows(awkward_results[name].result(), expected)
 
 
 @pytest.mark.parametrize("name", SLICED_OR_SAMPLED)
