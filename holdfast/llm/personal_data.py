@@ -89,14 +89,18 @@ def redact_personal_data(
 ) -> DataFrame:
     """``docs`` with each span replaced by its kind, as in ``[EMAIL]``. Other texts, null among them, are unchanged.
 
-    Spans that overlap become one placeholder, named after the one that starts first.
+    Spans that overlap become one placeholder, named after the one that starts first. A redacted text goes through
+    the rules once more, since a card number that ran on into a neighbouring span shows only when that is gone.
     """
 
     def placeholder(span: Column, done: Column) -> Column:
         return F.when(span["start"] >= done, F.format_string("[%s]", F.upper(span["kind"]))).otherwise("")
 
+    def again(text: Column) -> Column:
+        return F.when(F.size("spans") > 0, replace_spans(text, _rule_spans(text), placeholder)).otherwise(text)
+
     found = find_personal_data(docs.select("text", F.struct(*other_columns(docs)).alias("row")), seeds, settings)
-    redacted = replace_spans(F.col("text"), F.col("spans"), placeholder)
+    redacted = let(replace_spans(F.col("text"), F.col("spans"), placeholder), again)
     return found.select(*((redacted if name == "text" else F.col("row")[name]).alias(name) for name in docs.columns))
 
 

@@ -77,6 +77,11 @@ def test_overlapping_spans_become_one_placeholder(spark):
     assert by_key(redact_personal_data(corpus(spark, enumerate(texts))), "doc_id", "text") == dict(enumerate(expected))
 
 
+def test_a_card_number_that_ran_on_into_another_span_is_redacted_too(spark):
+    docs = corpus(spark, [(1, "paid 4111111111111111 10.0.0.1")])
+    assert rows_of(redact_personal_data(docs), "text") == [("paid [CARD] [IP]",)]
+
+
 def test_empty_table(spark):
     assert redact_personal_data(corpus(spark, [])).collect() == []
 
