@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import AbstractContextManager, contextmanager
 from functools import partial
 
@@ -128,15 +128,19 @@ def fit_boosted_trees(
         return ChurnModel(encoding, estimator.fit(examples))
 
 
-def fit_classifiers(
+def classifier_fits(
     data: ModelData, trees: int = FOREST_TREES, max_depth: int = FOREST_DEPTH, tasks: int = SMALL_FIT_TASKS
-) -> dict[str, ChurnModel]:
-    """The logistic regression and the forest by name, fitted side by side."""
-    fits = [fit_logistic, partial(fit_forest, trees=trees, max_depth=max_depth)]
-    fitted = map_concurrently(
-        data.rows.sparkSession, lambda fit: fit(data.train, data.encoding, counts=data.train_counts, tasks=tasks), fits
-    )
-    return dict(zip([LOGISTIC, FOREST], fitted))
+) -> dict[str, Callable[[], ChurnModel]]:
+    """By name, the calls that fit the logistic regression and the forest."""
+    shared = {"train": data.train, "encoding": data.encoding, "counts": data.train_counts, "tasks": tasks}
+    forest = partial(fit_forest, trees=trees, max_depth=max_depth, **shared)
+    return {LOGISTIC: partial(fit_logistic, **shared), FOREST: forest}
+
+
+def fit_classifiers(data: ModelData) -> dict[str, ChurnModel]:
+    """Both classifiers with their default settings, fitted side by side."""
+    fits = classifier_fits(data)
+    return dict(zip(fits, map_concurrently(data.rows.sparkSession, lambda fit: fit(), fits.values())))
 
 
 @contextmanager
