@@ -24,8 +24,9 @@ DEFAULT_SETTINGS = {
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session. Results do not depend on these settings, so any other session works too."""
-    builder = SparkSession.builder.appName("holdfast").config(map={**DEFAULT_SETTINGS, **(settings or {})})
+    """Start a session, or join one without imposing the defaults on it. Results do not depend on those."""
+    defaults = {} if SparkSession.getActiveSession() else DEFAULT_SETTINGS
+    builder = SparkSession.builder.appName("holdfast").config(map={**defaults, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
