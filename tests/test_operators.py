@@ -128,7 +128,7 @@ def test_running_totals_equal_a_window(spark, keys, slices, copies):
     assert_same_rows(with_running_totals(df, keys, ["step"], amounts, slices), expected)
 
 
-def test_ranks_and_sorting_with_a_third_of_the_rows_tied(spark):
+def test_ranks_with_a_third_of_the_rows_tied(spark):
     value = F.when(F.col("id") % 3 == 0, 500).when(F.col("id") % 50 != 1, F.pmod(F.hash("id"), F.lit(1000)))
     df = spark.range(60_000).select((F.col("id") % 10 == 0).alias("key"), value.alias("value"))
     order, window = descending(F.col("value")), Window.partitionBy("key").orderBy(F.desc("value"))

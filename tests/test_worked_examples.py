@@ -310,7 +310,14 @@ def small_dir(tmp_path_factory):
         statement(5, 4, 2, None, transaction_count=None),
     ]
     customers = [(1, 30, None, "A", 0, day(10, 15)), (2, 30, None, "A"), (3, 30, "Gold", "A"), (4, 30, "Gold")]
-    tables = {"customers": records("customers", customers), "monthly_activity": statements}
+    raised = [(1, 1, "fees", 0, NEW_YEAR), (2, None, "fees", 1, NEW_YEAR), (3, 2, "late", None), (4, 9, "", 1)]
+    tables = {
+        "customers": records("customers", customers),
+        "monthly_activity": statements,
+        "churn_labels": records("churn_labels", [(1, 1, day(3)), (2, None)]),
+        "support_tickets": records("support_tickets", raised),
+        "activity_feed": records("activity_feed", [(1, 1, 1, " 2025-02-28T23:00-05:00"), (2, 1, 1, "2025-02-29")]),
+    }
     return write_portfolio(tmp_path_factory.mktemp("small"), **tables)
 
 
@@ -327,7 +334,40 @@ def small_dir(tmp_path_factory):
         (drilldowns.support_intensity, {1: 0.5, 2: 0, 3: 0, 4: 0}),
         (drilldowns.spender_ranks, {1: 1, 2: 2, 3: 1, 4: 2}),
         (drilldowns.spend_quartiles, {4: 1, 2: 2, 1: 3, 3: 4}),
+        (drilldowns.customer_records, {1: day(10, 15), 2: None, 3: None, 4: None}),
+        (drilldowns.customer_overview, {1: "fees", 2: "late", 3: None, 4: None}),
+        (drilldowns.statement_count, {5: 5}),
+        (drilldowns.spend_ledger, {1: 500, 2: -20, 3: 0, 4: 480, 5: None}),
+        (drilldowns.statement_calendar, dict.fromkeys(range(1, 6), day(1))),
+        (drilldowns.monthly_means, {day(1): 1, day(2): 0, None: 0}),
+        (drilldowns.history_completeness, {1: 2, 2: 1, 3: 1, 4: 0}),
+        (drilldowns.lifetime_totals, {1: 2, 2: 0, 3: 0, 4: 0}),
+        (drilldowns.lifetime_means, {1: 0.5, 2: 0, 3: 0, 4: 0}),
+        (drilldowns.spend_run_rate, {1: 2880, 2: 0, 3: 5760, 4: None}),
+        (drilldowns.identified_tickets, {1: 0, 3: None, 4: 1}),
+        (drilldowns.labelled_tickets, {1: 1, 3: None}),
+        (drilldowns.delivered_months, {1: day(2, 28), 2: None}),
     ],
 )
 def test_drill_downs(spark, small_dir, view, first_to_last_column):
     assert {row[0]: row[-1] for row in view(spark, small_dir).collect()} == first_to_last_column
+
+
+@pytest.mark.parametrize(
+    "view, columns, expected",
+    [
+        (drilldowns.customers_by_card_and_flag, [], {(None, 0, 1), (None, None, 1), ("Gold", None, 2)}),
+        (drilldowns.card_mix_by_state, [], {("A", None, 2, 66.67), ("A", "Gold", 1, 33.33), (None, "Gold", 1, 100)}),
+        (drilldowns.flagged_spend, [], {(1, 500, 0), (2, 0, 0), (3, 0, 0), (4, 0, 0)}),
+        (drilldowns.spend_history, ["spend_1_month_ago", "spend_2_months_ago"], {(None, None), (500, None)}),
+        (drilldowns.statement_recency_ranks, ["statement_id", "month_rank"], {(1, 2), (2, 1), (3, 1), (4, 1), (5, 1)}),
+        (drilldowns.support_contacts, ["month", "contacts"], {(day(1), 2), (day(1), 1), (None, 1)}),
+    ],
+)
+def test_drill_downs_with_several_rows_per_key(spark, small_dir, view, columns, expected):
+    assert set(rows_of(view(spark, small_dir), *columns)) == expected
+
+
+def test_sorted_drill_downs_put_ties_by_id_and_nulls_last(spark, small_dir):
+    assert [row[0] for row in drilldowns.statements_by_spend(spark, small_dir).collect()] == [1, 4, 3, 2, 5]
+    assert [row[0] for row in drilldowns.top_spenders(spark, small_dir).collect()] == [1, 3, 2, 4]
