@@ -23,6 +23,7 @@ SHARD_BYTES = 32 << 20
 _HASH_BITS = 63
 _ID_BYTES = 8
 _BITS_PER_PASS = 8
+_TASK_BITS = 31
 
 
 def row_bytes() -> Column:
@@ -93,11 +94,26 @@ def assign_shards(docs: DataFrame, directory: DataFrame, max_bytes: int = SHARD_
     return placed.select("row.*", "shard")
 
 
+def deal_shards(assigned: DataFrame, tasks: int) -> DataFrame:
+    """The rows of ``assign_shards`` in ``tasks`` partitions, each with whole shards and about equally many.
+
+    A bucket's bits read backwards are a small number that no other bucket has, so buckets are dealt in turn, where
+    a hash would pile several on one task. Only overflow pages go by a hash.
+    """
+    bucket_number = F.conv(F.reverse(F.substring("shard", 2, _TASK_BITS)), 2, 10).cast("int")
+    number = F.when(F.col("shard").contains("-"), F.hash("shard")).otherwise(bucket_number)
+    return assigned.repartitionById(tasks, F.pmod(F.coalesce(number, F.lit(0)), F.lit(tasks)))
+
+
 def write_shards(docs: DataFrame, folder: str, max_bytes: int = SHARD_BYTES) -> None:
-    """Store each shard as one Parquet file in ``<folder>/shards/shard=<name>``, and then ``<folder>/directory``."""
+    """Store each shard as one Parquet file in ``<folder>/shards/shard=<name>``, and then ``<folder>/directory``.
+
+    There are about as many writing tasks as shards, so a task's work does not grow with the corpus.
+    """
     directory = build_directory(docs, max_bytes)
-    shards = assign_shards(docs, directory, max_bytes).repartition("shard")
-    shards.write.parquet(f"{folder}/shards", partitionBy=None if directory.isEmpty() else "shard")
+    tasks = directory.agg(F.sum(F.least("n_rows", F.ceil(F.col("n_bytes") / max_bytes)))).first()[0]
+    shards = deal_shards(assign_shards(docs, directory, max_bytes), tasks or 1)
+    shards.write.parquet(f"{folder}/shards", partitionBy="shard" if tasks else None)
     directory.coalesce(docs.sparkSession.sparkContext.defaultParallelism).write.parquet(f"{folder}/directory")
 
 

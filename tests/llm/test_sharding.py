@@ -6,7 +6,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from holdfast.llm import queries
-from holdfast.llm.sharding import assign_shards, build_directory, read_shards, row_bytes, write_shards
+from holdfast.llm.sharding import assign_shards, build_directory, deal_shards, read_shards, row_bytes, write_shards
 from tests.comparison import by_key, rows_of
 from tests.llm.corpus import corpus, in_any_order, odd_rows, prose, stored_rows, with_clashes
 
@@ -43,6 +43,13 @@ def test_odd_rows_and_hot_ids_are_stored_in_shards_that_fit(spark, tmp_path):
     assert len(list(tmp_path.glob("shards/*/*.parquet"))) == len(sizes)
 
 
+def test_shards_are_dealt_whole_and_evenly(spark):
+    docs = spark.range(20_000).select(F.col("id").alias("doc_id"), F.lit("ab").alias("text"))
+    dealt = deal_shards(assign_shards(docs, build_directory(docs, 9_000), 9_000), 16)
+    places = by_key(dealt.select("shard", F.spark_partition_id().alias("task")).distinct(), "shard", "task")
+    assert sorted(places.values()) == sorted([*range(16)] * 2)
+
+
 def test_empty_table(spark, tmp_path):
     write_shards(corpus(spark, []), str(tmp_path))
     assert rows_of(read_shards(spark, str(tmp_path)), "doc_id", "shard") == []
