@@ -28,6 +28,7 @@ ORDER = 4
 # This byte is no part of UTF-8. It fills the context before a text, and is the symbol that ends one.
 _BOUNDARY = b"\xff"
 _SYMBOLS = 256
+_FIRST_DEEP_NODE = 1 << 16
 
 
 def byte_grams(texts: pa.Array, order: int, lower_case: bool) -> pa.ListArray:
@@ -64,8 +65,8 @@ class ContextTrie:
 
     def price(self, rows: DataFrame) -> DataFrame:
         """``rows`` with the ``log10_prob`` of each ``token``, by a walk from its longest context to the empty one."""
-        steps = rows.select("token").distinct().select("token", _levels(F.col("token"), self.order))
-        found = steps.select("*", _node("edge")).join(self.edges, "edge", "left").join(self.nodes, "node", "left")
+        steps = materialize(rows.select("token").distinct()).select("token", _levels(F.col("token"), self.order))
+        found = self._with_counts(steps.select("*", _node("edge")))
 
         def at(level: int, name: str) -> Column:
             return F.coalesce(F.max(F.when(F.col("level") == level, F.col(name))), F.lit(0))
@@ -80,6 +81,18 @@ class ContextTrie:
             log10_prob += F.when((at(level + 1, "count") == 0) & (symbols > 0), F.log10(probability)).otherwise(0.0)
         return rows.join(materialize(found.groupBy("token").agg(log10_prob.alias("log10_prob"))), "token")
 
+    def _with_counts(self, steps: DataFrame) -> DataFrame:
+        """``steps`` with what the trie holds on their ``edge`` and ``node``.
+
+        All walks end in the same few contexts of no byte or one, which would be hot keys. That top of the trie has
+        257 nodes of 256 edges at most, so it is broadcast, and only the steps through longer contexts are shuffled.
+        """
+        node_on_top, edge_on_top = F.col("node") < _FIRST_DEEP_NODE, F.col("edge") < _FIRST_DEEP_NODE << 8
+        top = steps.where(node_on_top).join(F.broadcast(self.edges.where(edge_on_top)), "edge", "left")
+        top = top.join(F.broadcast(self.nodes.where(node_on_top)), "node", "left")
+        deep = steps.where(~node_on_top).join(self.edges, "edge", "left").join(self.nodes, "node", "left")
+        return top.unionByName(deep)
+
 
 def train_ppm(docs: DataFrame, order: int = ORDER, lower_case: bool = False) -> TokenModel:
     """Count every context of up to ``order`` bytes in ``docs``, for ``score_documents``.

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from holdfast.llm import queries
-from holdfast.llm.ppm import train_ppm
+from holdfast.llm.ppm import ContextTrie, train_ppm
 from holdfast.llm.token_models import score_documents
 from holdfast.llm.unigrams import train_unigrams
 from holdfast.sources.literal import literal_frame
@@ -66,7 +66,7 @@ def test_odd_rows_whatever_is_broadcast(spark, order, broadcast_tokens):
     assert actual == [pytest.approx(row, rel=1e-9) for row in expected]
 
 
-def test_the_probabilities_after_any_context_sum_to_one(spark):
+def test_the_probabilities_after_any_context_sum_to_one(spark, nothing_is_small):
     model = train_ppm(corpus(spark, [(1, "abracadabra"), (2, "cadet")]), order=2)
     contexts = [b"ab", b"ad", b"za", b"zz", b"\xff\xff"]
     tokens = [(int.from_bytes([1, *context, symbol], "big"),) for context in contexts for symbol in range(256)]
@@ -75,6 +75,14 @@ def test_the_probabilities_after_any_context_sum_to_one(spark):
     assert [total for (total,) in rows_of(sums, "total")] == pytest.approx([1] * len(contexts))
 
 
+def test_the_walks_do_not_meet_in_one_task_at_the_root(spark, nothing_is_small, setting):
+    trie = ContextTrie.of(train_ppm(corpus(spark, [(1, "abracadabra")]), order=2).table, 2)
+    steps = spark.range(256, 512, numPartitions=4).toDF("edge").withColumn("node", F.shiftright("edge", 8))
+    with setting("spark.sql.adaptive.enabled", "false"):
+        found = rows_of(trie._with_counts(steps).withColumn("task", F.spark_partition_id()), "task", "total")
+    assert sorted(Counter(found).values()) == [64] * 4 and {total for _, total in found} == {12}
+
+
 def test_empty_tables(spark):
     nothing = corpus(spark, [])
     models = {"ppm": train_ppm(nothing), "words": train_unigrams(nothing)}
