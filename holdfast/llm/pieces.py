@@ -8,9 +8,10 @@ symbols) stops the job instead of giving other ids than it was trained with. Not
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from heapq import heapify, heappop, heappush
 from itertools import pairwise
+from operator import add
 from pathlib import Path
 
 import numpy as np
@@ -36,27 +37,44 @@ class VocabularyMismatch(RuntimeError):
     """The sentencepiece library gives another result for this model."""
 
 
-def merge_symbols(word: str, costs: Mapping[str, float]) -> list[str]:
-    """The pieces of ``word``. ``costs`` holds the negated score of every piece.
+def merge_symbols(word: str, ranks: Mapping[str, int]) -> list[str]:
+    """The pieces of ``word``. ``ranks`` numbers the pieces by falling score, and equal scores share a number.
 
     An agenda holds the adjacent pairs that form a piece, best score first and leftmost among equals. Taking a
     pair merges it and adds the two pairs around it; entries whose symbols have since changed are passed over.
+    Symbols and their pairs are listed at the place where they start, and an entry is rank and place in one number.
     """
-    size, cost_of = len(word), costs.get
-    end_of = list(range(1, size + 1))
-    start_before = list(range(-1, size))
-    agenda = [(cost, at, at + 1, at + 2) for at in range(size - 1) if (cost := cost_of(word[at : at + 2])) is not None]
+    size, rank_of = len(word), ranks.get
+    symbols, start_before = list(word), list(range(-1, size))
+    pair_ranks = [*map(rank_of, map(add, word, word[1:])), None]
+    agenda = [rank * size + start for start, rank in enumerate(pair_ranks) if rank is not None]
     heapify(agenda)
     while agenda:
-        _, start, middle, end = heappop(agenda)
-        if end_of[start] != middle or end_of[middle] != end:
+        rank, start = divmod(heappop(agenda), size)
+        if pair_ranks[start] != rank:
             continue
-        end_of[start], end_of[middle], start_before[end] = end, 0, start
-        if start and (cost := cost_of(word[start_before[start] : end])) is not None:
-            heappush(agenda, (cost, start_before[start], start, end))
-        if end < size and (cost := cost_of(word[start : end_of[end]])) is not None:
-            heappush(agenda, (cost, start, end, end_of[end]))
-    return [word[start:end] for start, end in enumerate(end_of) if end]
+        middle = start + len(symbols[start])
+        symbols[start] = merged = symbols[start] + symbols[middle]
+        end = start + len(merged)
+        symbols[middle], pair_ranks[middle], start_before[end] = "", None, start
+        pair_ranks[start] = rank = rank_of(merged + symbols[end]) if end < size else None
+        if rank is not None:
+            heappush(agenda, rank * size + start)
+        if start:
+            before = start_before[start]
+            pair_ranks[before] = rank = rank_of(symbols[before] + merged)
+            if rank is not None:
+                heappush(agenda, rank * size + before)
+    return list(filter(None, symbols))
+
+
+def seams_between(pieces: Iterable[str]) -> np.ndarray:
+    """For any two bytes, whether they belong to different characters and stand side by side in none of ``pieces``."""
+    seams = np.ones((256, 256), bool)
+    seams[:, 0x80:0xC0] = False
+    for pair in {pair for piece in pieces for pair in pairwise(piece.encode())}:
+        seams[pair] = False
+    return seams
 
 
 class PieceEncoder:
@@ -67,9 +85,12 @@ class PieceEncoder:
         special = (library.is_control, library.is_unknown, library.is_byte)
         every_id = range(library.get_piece_size())
         self._ids = {library.id_to_piece(i): i for i in every_id if not any(test(i) for test in special)}
-        self._costs = {piece: -library.get_score(i) for piece, i in self._ids.items()}
+        _, ranks = np.unique([-library.get_score(i) for i in self._ids.values()], return_inverse=True)
+        self._ranks = dict(zip(self._ids, ranks.tolist()))
         self._byte_ids = {int(library.id_to_piece(i)[1:-1], 16): i for i in every_id if library.is_byte(i)}
         self._has_words = not any(map(_SPANS_WORDS.search, self._ids))
+        # Without byte pieces a whole run of unknown characters gets one id, so it must not be cut.
+        self._seams = seams_between(self._ids) & bool(self._byte_ids)
         self._memo = WordMemo(lambda words: map(self._encode_word, words))
 
     def encode(self, texts: list[str], check: bool = True) -> tuple[np.ndarray, np.ndarray]:
@@ -87,15 +108,20 @@ class PieceEncoder:
         return ids, bounds
 
     def _word_starts(self, data: np.ndarray) -> np.ndarray:
-        """Flags the first of each run of space symbols, if no piece reaches across such a place."""
+        """Flags places that no piece reaches across: the start of a run of space symbols, and the seams.
+
+        Cutting there changes no merge, and lets a word be remembered apart from the punctuation around it.
+        """
         first, second, third = SPACE.encode()
-        spaces = (data[:-2] == first) & (data[1:-1] == second) & (data[2:] == third) & self._has_words
-        spaces[3:] &= ~spaces[:-3]
-        return spaces
+        starts = np.zeros(len(data), bool)
+        starts[:-2] = (data[:-2] == first) & (data[1:-1] == second) & (data[2:] == third) & self._has_words
+        starts[3:] &= ~starts[:-3]
+        starts[1:] |= self._seams[data[:-1], data[1:]]
+        return starts
 
     def _encode_word(self, word: str) -> list[int]:
         ids: list[int] = []
-        for piece in merge_symbols(word, self._costs):
+        for piece in merge_symbols(word, self._ranks):
             if piece in self._ids:
                 ids.append(self._ids[piece])
             elif self._byte_ids:
@@ -155,7 +181,7 @@ def encode_pieces(
     A null or empty text gets just the begin and end ids. Among pairs of equal score the leftmost merges first.
     ``round_trip`` adds ``decoded``, the text that the ids decode to, in the same pass. ``packed`` gives the ids
     as little-endian 32-bit integers in one binary value. ``check=False`` skips the comparison with the library,
-    which takes about half of the time, for a model that has passed it before.
+    which takes over half of the time, for a model that has passed it before.
     """
     model = Path(model_path).read_bytes()
     encoder, decoder = once_per_worker(PieceEncoder, model), once_per_worker(PieceDecoder, model)

@@ -2,6 +2,7 @@
 
 import hashlib
 from functools import cache
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -32,8 +33,23 @@ def test_the_best_score_merges_first_and_the_leftmost_among_equals():
     assert merge_symbols("", {}) == []
 
 
+@settings(deadline=None, max_examples=300, database=None)
+@given(st.text("ab", max_size=14), st.dictionaries(st.text("ab", min_size=2, max_size=4), st.integers(0, 3)))
+def test_the_agenda_merges_like_a_search_of_all_pairs(word, ranks):
+    symbols = list(word)
+    while found := [(ranks[a + b], at) for at, (a, b) in enumerate(pairwise(symbols)) if a + b in ranks]:
+        _, at = min(found)
+        symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
+    assert merge_symbols(word, ranks) == symbols
+
+
+def test_seams_lie_neither_inside_a_piece_nor_inside_a_character():
+    seams = pieces.seams_between(["ab", "bé"])
+    assert [seams[pair] for pair in pairwise("abéa.ñ".encode())] == [False, False, False, True, True, True, False]
+
+
 @settings(deadline=None, max_examples=200, database=None)
-@given(st.lists(st.text() | st.text(" \u2581\nthe"), min_size=1, max_size=4))
+@given(st.lists(st.text() | st.text(" \u2581\nthe") | st.text(" .,)”’s1é日"), min_size=1, max_size=4))
 def test_any_text_encodes_as_in_the_library(texts):
     ids, bounds = coders()[0].encode(texts, check=False)
     assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == LIBRARY.encode(texts, add_bos=True, add_eos=True)
