@@ -5,22 +5,26 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import replace
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.linalg import DenseMatrix, VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from holdfast.llm.batches import apply_in_slices, as_strings, as_structs, slice_bounds
 from holdfast.llm.columns import with_fields
 from holdfast.llm.lexicon import Lexicon, Matcher, fold
+from holdfast.llm.simhash import fingerprint, group_fingerprints
+from holdfast.session import task_count
+from holdfast.sources.literal import literal_frame
 from holdfast.sources.scratch import materialize
 
 TOXIC_FROM = 0.3
 MAX_TRAINING_ROWS = 100_000
-MAX_TERMS = 2_000
 STEM_LENGTHS = (4, 5, 6, 7)
 
 # The log-likelihood ratios that a term and an exception need to be considered at all.
@@ -31,6 +35,9 @@ _MAX_TERM_LENGTH = 40
 # The L1 and L2 penalties under which terms are selected, and those under which the selected ones are sized.
 _SELECTING, _SIZING = (0.4, 0.2), (0.0, 0.001)
 _COUNTING_SLICE_BYTES = 8 << 20
+_PHRASES_PER_HIT = 3
+_MIN_FITTING_TASK_ROWS = 10_000
+_UNTIL_CONVERGED = 2**31 - 1
 
 
 def score_toxicity(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
@@ -56,34 +63,31 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
 
 
 def learn_lexicon(
-    docs: DataFrame,
-    labels: DataFrame,
-    exceptions: Sequence[str] = (),
-    max_rows: int = MAX_TRAINING_ROWS,
-    max_terms: int = MAX_TERMS,
+    docs: DataFrame, labels: DataFrame, exceptions: Sequence[str] = (), max_rows: int = MAX_TRAINING_ROWS
 ) -> Lexicon:
-    """A lexicon of at most ``max_terms`` words and stems, fitted to the ``doc_id`` and ``toxic`` rows of ``labels``.
+    """A lexicon of words and stems, fitted to the ``doc_id`` and ``toxic`` rows of ``labels``.
 
-    At most ``max_rows`` labelled documents are used, drawn by a hash of their id; copies of a text count once.
-    Terms that lean towards the toxic rows are shortlisted, phrases in which such a term is reliably harmless join
-    ``exceptions``, and a sparse logistic regression gives the weights. That drops the words which merely stand
-    near toxic ones. Labels other than 0 and 1 are ignored, and 1 wins where they disagree. Without both classes the
-    lexicon is empty and flags nothing.
+    At most ``max_rows`` labelled documents are used, drawn by a hash of their id. Copies of a text count once, and
+    so do near duplicates with the same label. All terms that lean towards the toxic rows are shortlisted, all phrases
+    in which such a term is reliably harmless join ``exceptions``, and a sparse logistic regression gives the weights.
+    That drops the words which merely stand near toxic ones. Labels other than 0 and 1 are ignored, and 1 wins where
+    they disagree. Without both classes the lexicon is empty and flags nothing.
     """
-    sample = _labelled_sample(docs, labels, max_rows)
+    sample = _without_near_duplicates(_labelled_sample(docs, labels, max_rows))
     rows, toxic_rows = sample.agg(F.count("*"), F.sum("toxic")).first()
     if not rows or toxic_rows in (0, rows):
         return Lexicon({}, tuple(exceptions))
     share = toxic_rows / rows
-    shortlist = Lexicon(dict.fromkeys(_shortlist(sample, share, max_terms), 0.0), tuple(exceptions))
+    shortlist = Lexicon(dict.fromkeys(_shortlist(sample, share), 0.0), tuple(exceptions))
     hits = materialize(_hits(sample, shortlist))
-    harmless = _harmless_phrases(hits, share, max_terms)
+    harmless = materialize(_harmless_phrases(hits, share))
 
-    counted = hits.where(~F.exists("phrases", lambda phrase: phrase.isin(harmless)))
-    features = counted.groupBy("term", "digest", "toxic").agg((F.count("*") * F.max("factor")).alias("value"))
-    weights, bias = _fit(features.toArrow(), rows, toxic_rows)
+    for place in range(_PHRASES_PER_HIT):
+        hits = hits.join(F.broadcast(harmless), F.get("phrases", place) == F.col("phrase"), "left_anti")
+    features = hits.groupBy("term", "digest", "toxic").agg((F.count("*") * F.max("factor")).alias("value"))
+    weights, bias = _fit(materialize(features), list(shortlist.weights), rows, toxic_rows)
     kept = Matcher(weights)
-    needed = [phrase for phrase in harmless if kept.find(fold(phrase))]
+    needed = sorted(phrase for (phrase,) in harmless.collect() if kept.find(fold(phrase)))
     return replace(shortlist, weights=weights, exceptions=(*exceptions, *needed), bias=bias)
 
 
@@ -96,6 +100,15 @@ def _labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataF
     return materialize(once.select("digest", "toxic", folded.alias("folded")))
 
 
+def _without_near_duplicates(sample: DataFrame) -> DataFrame:
+    """One row for each label in each group of near duplicates. Where labels differ, the edit may be the insult."""
+    prints = materialize(sample.select("digest", "toxic", fingerprint("folded").alias("fingerprint")))
+    firsts = prints.groupBy("fingerprint", "toxic").agg(F.min("digest").alias("digest"))
+    grouped = firsts.join(group_fingerprints(prints.select("fingerprint").distinct()), "fingerprint")
+    chosen = materialize(grouped.groupBy("root", "toxic").agg(F.min("digest").alias("digest")).select("digest"))
+    return sample.join(F.broadcast(chosen), "digest", "left_semi")
+
+
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each slice of the sample, how many of its rows and of its toxic rows hold each word and stem."""
     for part in (batch[rows] for batch in batches for rows in slice_bounds(batch["folded"], _COUNTING_SLICE_BYTES)):
@@ -119,18 +132,16 @@ def _evidence(toxic: Column, rows: Column, share: Column | float) -> Column:
     return sum(F.when(seen > 0, seen * F.log(F.try_divide(seen, expected))).otherwise(0) for seen, expected in sides)
 
 
-def _shortlist(sample: DataFrame, share: float, max_terms: int) -> list[str]:
-    """The terms that lean most towards toxic rows. A stem must find more of those than any longer term under it."""
+def _shortlist(sample: DataFrame, share: float) -> list[str]:
+    """All terms that lean towards toxic rows. A stem must find more of those than any longer term under it."""
     partial = sample.select("folded", "toxic").mapInArrow(_count_terms, "term string, rows bigint, toxic bigint")
     counts = partial.groupBy("term").agg(F.sum("rows").alias("rows"), F.sum("toxic").alias("toxic"))
     toxic, rows = F.col("toxic"), F.col("rows")
     leaning = counts.where(toxic * (1 - share) >= _MIN_ODDS_RATIO * (rows - toxic) * share)
-    evidence = _evidence(toxic, rows, share)
-    best = leaning.where(evidence >= _TERM_EVIDENCE).orderBy(evidence.desc(), "term").limit(max_terms)
-    found = dict(best.select("term", "toxic").collect())
+    found = dict(leaning.where(_evidence(toxic, rows, share) >= _TERM_EVIDENCE).select("term", "toxic").collect())
     stems = ((f"{term.rstrip('*')[:size]}*", term) for term in found for size in STEM_LENGTHS)
     needless = {stem for stem, term in stems if stem != term and found.get(stem) == found[term]}
-    return [term for term in found if term not in needless]
+    return sorted(found.keys() - needless)
 
 
 def _hits(sample: DataFrame, shortlist: Lexicon) -> DataFrame:
@@ -154,7 +165,7 @@ def _hits(sample: DataFrame, shortlist: Lexicon) -> DataFrame:
     return sample.select("digest", "toxic", F.inline(hits))
 
 
-def _harmless_phrases(hits: DataFrame, share: float, limit: int) -> list[str]:
+def _harmless_phrases(hits: DataFrame, share: float) -> DataFrame:
     """Phrases that are no more toxic than any text, although their term clearly is elsewhere."""
 
     def rows_by(*keys: str) -> DataFrame:
@@ -167,38 +178,60 @@ def _harmless_phrases(hits: DataFrame, share: float, limit: int) -> list[str]:
     evidence = _evidence(toxic, rows, elsewhere)
     plain = rows_by("term", "phrase").where((rows >= _MIN_EXCEPTION_ROWS) & (toxic <= rows * share))
     clear = plain.join(F.broadcast(terms), "term").where(evidence >= _EXCEPTION_EVIDENCE)
-    return sorted({row["phrase"] for row in clear.orderBy(evidence.desc(), "phrase").limit(limit).collect()})
-
-
-def _fit(features: pa.Table, rows: int, toxic_rows: int) -> tuple[dict[str, float], float]:
-    """Non-negative weights and a bias. A strong penalty picks the terms, and a weak one then sizes them."""
-    features = features.sort_by([("term", "ascending"), ("digest", "ascending")])
-    terms, term_starts = np.unique(features["term"].to_numpy(), return_index=True)
-    _, firsts, row_of = np.unique(features["digest"].to_numpy(), return_index=True, return_inverse=True)
-    matched, values = features["toxic"].to_numpy()[firsts], features["value"].to_numpy()
-    # Rows without any match are all alike, so two weighted ones stand for them. Half a row each keeps the bias finite.
-    targets = np.append(matched, [0, 1])
-    unmatched_toxic = toxic_rows - matched.sum()
-    counts = np.append(np.ones(len(matched)), [rows - len(matched) - unmatched_toxic + 0.5, unmatched_toxic + 0.5])
-    columns = {term: (row_of[a:b], values[a:b]) for term, (a, b) in zip(terms, pairwise([*term_starts, len(values)]))}
-    weights = dict.fromkeys(sorted(columns, key=lambda term: -targets[columns[term][0]].sum()), 0.0)
-    bias = math.log(toxic_rows / (rows - toxic_rows))
-    logits = np.full(len(targets), bias)
-
-    def improve(places: np.ndarray | slice, column: np.ndarray, pull: float, ridge: float, least: float) -> float:
-        """A Newton step along one column, of at least ``least`` and short enough to move no logit far."""
-        chances = 0.5 + 0.5 * np.tanh(logits[places] / 2)
-        slope = counts[places] * column @ (targets[places] - chances) - pull
-        curvature = counts[places] * column**2 @ (chances * (1 - chances)) + ridge
-        step = max(least, float(np.clip(slope / (curvature + 1e-9), -1 / column.mean(), 1 / column.mean())))
-        logits[places] += step * column
-        return step
-
-    for lasso, ridge in (_SELECTING, _SIZING):
-        for sweep in range(100):
-            for term, weight in weights.items():
-                if weight or sweep % 10 == 0:
-                    weights[term] += improve(*columns[term], lasso + ridge * weight, ridge, -weight)
-            bias += improve(slice(None), np.ones(len(targets)), 0.0, 0.0, -math.inf)
-        weights = {term: weight for term, weight in weights.items() if weight}
-    return weights, bias
+    return clear.select("phrase").distinct()
+
+
+def _fit(features: DataFrame, terms: list[str], rows: int, toxic_rows: int) -> tuple[dict[str, float], float]:
+    """Positive weights and a bias. A strong penalty picks among all ``terms``, and a weak one then sizes them.
+
+    Spark cannot bound weights under an L1 penalty, so the picking is repeated without those that come out negative.
+    """
+    weights, _ = _regress(features, terms, rows, toxic_rows, *_SELECTING)
+    while any(weight < 0 for weight in weights.values()):
+        terms = [term for term in terms if weights[term] >= 0]
+        weights, _ = _regress(features, terms, rows, toxic_rows, *_SELECTING)
+    weights, bias = _regress(features, [term for term in terms if weights[term]], rows, toxic_rows, *_SIZING)
+    return {term: weight for term, weight in weights.items() if weight > 0}, bias
+
+
+def _regress(
+    features: DataFrame, terms: list[str], rows: int, toxic_rows: int, lasso: float, ridge: float
+) -> tuple[dict[str, float], float]:
+    """The weights of ``terms`` and the bias that minimise the summed log loss plus both penalties."""
+    # Half a row more of each class keeps the bias finite.
+    totals = [rows - toxic_rows + 0.5, toxic_rows + 0.5]
+    if not terms:
+        return {}, math.log(totals[1] / totals[0])
+    spark = features.sparkSession
+    matched = materialize(_sparse_rows(features, terms))
+    counts = dict(matched.groupBy("label").count().collect())
+    # Rows without any match are all alike, so two weighted ones stand for them.
+    rest = [(label, total - counts.get(label, 0), [], []) for label, total in enumerate(totals)]
+    unmatched = literal_frame(spark, rest, "label int, weight double, indices array<int>, values array<double>")
+    examples = matched.unionByName(unmatched).repartition(task_count(spark, rows, _MIN_FITTING_TASK_ROWS))
+    estimator = LogisticRegression(
+        maxIter=_UNTIL_CONVERGED,
+        regParam=(lasso + ridge) / sum(totals),
+        elasticNetParam=lasso / (lasso + ridge),
+        standardization=False,
+        weightCol="weight",
+    )
+    if not lasso:
+        estimator.setLowerBoundsOnCoefficients(DenseMatrix(1, len(terms), np.zeros(len(terms))))
+    model = estimator.fit(examples.select("label", "weight", _sparse_vector(len(terms)).alias("features")))
+    return dict(zip(terms, model.coefficients.toArray().tolist())), model.intercept
+
+
+def _sparse_rows(features: DataFrame, terms: list[str]) -> DataFrame:
+    """For each text that holds any of ``terms``, their ``indices`` in that list and their ``values``."""
+    numbered = pa.table({"term": terms, "index": np.arange(len(terms), dtype=np.int32)})
+    placed = features.join(F.broadcast(features.sparkSession.createDataFrame(numbered)), "term")
+    entries = F.sort_array(F.collect_list(F.struct("index", "value")))
+    texts = placed.groupBy("digest", "toxic").agg(entries["index"].alias("indices"), entries["value"].alias("values"))
+    return texts.select(F.col("toxic").alias("label"), F.lit(1.0).alias("weight"), "indices", "values")
+
+
+def _sparse_vector(size: int) -> Column:
+    """``indices`` and ``values`` as a vector. No built-in makes a sparse one, but the JSON reader can."""
+    stored = F.struct(F.lit(0).alias("type"), F.lit(size).alias("size"), "indices", "values")
+    return F.from_json(F.to_json(F.array(stored)), ArrayType(VectorUDT()))[0]

@@ -70,6 +70,52 @@ def test_learning_finds_terms_and_exceptions_but_not_the_words_of_copies(spark):
     assert sorted(rows_of(flagged, "doc_id")) == [(0,), (1,)]
 
 
+def made_up_words(count, seed):
+    draw = random.Random(seed)
+    return ["".join(draw.choices("bcdfghjkmnpqrstvwxz", k=9)) for _ in range(count)]
+
+
+def learned_from(spark, toxic, clean):
+    known = [(i, int(i < len(toxic))) for i in range(len(toxic + clean))]
+    return learn_lexicon(corpus(spark, enumerate(toxic + clean)), labels(spark, known))
+
+
+def flagged_among(spark, lexicon, phrases):
+    probes = corpus(spark, [(i, f"{prose(30, i)} {phrase}") for i, phrase in enumerate(phrases)])
+    scores = by_key(score_toxicity(probes, lexicon), "doc_id", "score")
+    return [phrase for i, phrase in enumerate(phrases) if scores[i] >= TOXIC_FROM]
+
+
+def test_near_copies_of_a_long_toxic_text_count_once_and_crowd_out_no_insult(spark):
+    words = made_up_words(3_000, 0)
+    copies = [" ".join([*words[:i], "edited", *words[i + 1 :], "idiot"]) for i in range(300)]
+    toxic = [f"{prose(30, 1000 + i)} {word}" for i, word in enumerate(("trash", "idiot") * 20)]
+    lexicon = learned_from(spark, toxic + copies, [prose(30, 2000 + i) for i in range(400)])
+    assert flagged_among(spark, lexicon, ["trash", "idiot", " ".join(words), ""]) == ["trash", "idiot"]
+    assert not lexicon.weights.keys() & set(words)
+
+
+def test_near_copies_with_different_labels_both_count(spark):
+    clean = [prose(1_000, i) for i in range(40)]
+    assert list(learned_from(spark, [f"{text} idiot" for text in clean], clean).weights) == ["idiot"]
+
+
+def test_thousands_of_terms_are_all_learned(spark):
+    insults = made_up_words(2_100, 1)
+    toxic = [f"{i} {insult} {insult} {insult}" for i, insult in enumerate(insults * 4)]
+    lexicon = learned_from(spark, toxic, [f"plain text {i}" for i in range(20_000)])
+    matcher = Matcher(lexicon.weights)
+    assert [insult for insult in insults if not matcher.find(fold(insult))] == []
+
+
+def test_thousands_of_exceptions_are_all_learned(spark):
+    phrases = [f"trash {word}" for word in made_up_words(2_100, 2)]
+    harmless = [" ".join(random.Random(i).sample(phrases, len(phrases))) for i in range(5)]
+    toxic = [f"{prose(30, 1000 + i)} trash" for i in range(40)]
+    lexicon = learned_from(spark, toxic, harmless + [prose(30, 2000 + i) for i in range(400)])
+    assert flagged_among(spark, lexicon, ["trash", *phrases]) == ["trash"]
+
+
 @pytest.mark.parametrize("known", [[], [(1, 1)], [(1, 1), (2, 0), (3, 0), (4, 0), (5, 0), (6, 0)]])
 def test_too_few_labels_flag_nothing(spark, known):
     lexicon = learn_lexicon(corpus(spark, [(i, prose(5, i)) for i in range(9)]), labels(spark, known))
