@@ -1,21 +1,21 @@
 """Finding leaked credentials, whose parts are an identifier, a secret and an endpoint. No Python runs on executors.
 
 Strong parts are reported wherever they stand. Weak ones, such as a user name, a host or a random-looking string,
-are everywhere in innocent text, so they are reported only with a complementary part close by in the same scope:
+are everywhere in innocent text, so they are reported only with a complementary part anywhere in the same scope:
 a secret with an identifier or an endpoint, and either of those with a secret. A scope ends at a blank line, a
 ``[section]`` header or a ``---`` rule. Texts are read once, and only the positions of parts are shuffled.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.llm.columns import whole_text
 from holdfast.llm.spans import Detector, find_all, let, record, running, sort_spans
 from holdfast.sources.scratch import materialize
 
-REACH = 200
+_BIN_WIDTH = 200
 
 _IS = r"""["']?\x20*+[:=]\x20*+["']?"""
 _SECRET_NAME = rf"(?i)(?:password|passwd|secret|token|api_?key){_IS}"
@@ -62,16 +62,16 @@ SECRET_KINDS = ("assign", "hex", "weak_secret", "url_login", "random")
 _SCOPE_END = Detector("scope_end", r"\n[ \t\r]*+(?=\n|\[[^\]\n]{1,100}+\][ \t\r]*+\n|---)")
 
 
-def find_secrets(docs: DataFrame, reach: int = REACH) -> DataFrame:
+def find_secrets(docs: DataFrame) -> DataFrame:
     """The ``doc_id`` and ``spans`` of every row; other columns are left behind.
 
     Spans have a ``kind``, ``start``, ``end`` and ``linked_to``, and come by start and then in the order of
-    ``KINDS``. For a weak part, ``linked_to`` is the start of the nearest complementary part within ``reach`` code
-    points, the earlier of two equally near; for a strong part it is null. A null or empty text has no spans.
+    ``KINDS``. For a weak part, ``linked_to`` is the start of the nearest complementary part in its scope, however
+    far, the earlier of two equally near; for a strong part it is null. A null or empty text has no spans.
     """
     scanned = docs.select("doc_id", _parts(whole_text()).alias("parts"))
     rows = materialize(scanned.withColumn("row", F.monotonically_increasing_id()))
-    links = _link(rows.select("row", F.inline("parts")), reach)
+    links = _link(rows.select("row", F.inline("parts")))
     found = links.groupBy("row").agg(F.collect_list(F.struct("kind", "start", "end", "linked_to")).alias("linked"))
 
     def certain(part: Column) -> Column:
@@ -104,24 +104,38 @@ def _parts(text: Column) -> Column:
     return let(find_all(text, (*STRONG, *WEAK)), in_scopes)
 
 
-def _link(parts: DataFrame, reach: int) -> DataFrame:
+def _link(parts: DataFrame) -> DataFrame:
     """The weak parts that have a complement, and are not just another reading of a strong part.
 
-    The interval join is an equi-join on bins of ``reach`` code points. A part meets only those in the bins that it
-    can reach, so the work per part is constant, and a huge document is spread over many tasks.
+    The interval join is an equi-join on bins, whose width has no bearing on the result. A part meets only those in
+    its own bins and the few carried there, so the work per part is constant however long its scope is.
     """
-
-    def bins(margin: int) -> Column:
-        first, last = F.floor((F.col("start") - margin) / reach), F.floor((F.col("end") + margin) / reach)
-        return F.explode(F.sequence(first, last)).alias("bin")
-
-    weak = parts.where(~is_strong(F.col("kind"))).select("*", bins(reach))
-    others = parts.select("row", "scope", F.struct("kind", "start", "end").alias("other"), bins(0))
+    binned = parts.withColumn("bin", F.explode(F.sequence(_bin_of("start"), _bin_of("end"))))
+    weak = binned.where(~is_strong(F.col("kind")))
+    others = binned.select("row", "scope", "bin", F.struct("kind", "start", "end").alias("other"))
     gap = F.greatest(F.col("other.start") - F.col("end"), F.col("start") - F.col("other.end"))
-    near = weak.join(others, ["row", "scope", "bin"]).where(gap <= reach)
+    near = weak.join(others.unionByName(_carried(others)), ["row", "scope", "bin"])
     completes = (F.col("kind").isin(*SECRET_KINDS) != F.col("other.kind").isin(*SECRET_KINDS)) & (gap >= 0)
     judged = near.groupBy("row", "kind", "start", "end").agg(
         F.min(F.when(completes, record(gap=gap, start=F.col("other.start"))))["start"].alias("linked_to"),
         F.bool_or(is_strong(F.col("other.kind")) & (gap < 0)).alias("known"),
     )
     return judged.where(F.col("linked_to").isNotNull() & ~F.col("known"))
+
+
+def _carried(others: DataFrame) -> DataFrame:
+    """For each occupied bin, the nearest secret and the nearest other part of its scope wholly before and after it."""
+    secret, start = F.col("other.kind").isin(*SECRET_KINDS), F.col("other.start")
+    outermost, nearest = [], {}
+    for edge, direction in (("end", 1), ("start", -1)):
+        bins = Window.partitionBy("row", "scope").orderBy(F.col("bin") * direction)
+        ranked = record(rank=F.col(f"other.{edge}") * -direction, start=start, other=F.col("other"))
+        for name, wanted in ((f"secret_by_{edge}", secret), (f"rest_by_{edge}", ~secret)):
+            outermost.append(F.min(F.when(wanted & (_bin_of(f"other.{edge}") == F.col("bin")), ranked)).alias(name))
+            nearest[name] = F.min(name).over(bins.rowsBetween(Window.unboundedPreceding, -1))["other"]
+    carried = others.groupBy("row", "scope", "bin").agg(*outermost).withColumns(nearest)
+    return carried.select("row", "scope", "bin", F.explode(F.array_compact(F.array(*nearest))).alias("other"))
+
+
+def _bin_of(position: str) -> Column:
+    return F.floor(F.col(position) / _BIN_WIDTH)

@@ -39,7 +39,7 @@ def test_strong_spans_of_odd_and_scrambled_rows(spark):
     assert in_any_order(strong) == in_any_order((doc_id, plain_spans(text)) for doc_id, text in rows)
 
 
-def test_weak_parts_need_a_complement_in_reach_and_scope(spark):
+def test_weak_parts_need_a_complement_in_scope(spark):
     cases = {
         f"😀 {ACCESS_ID} then {RANDOM_KEY}": [("access", ACCESS_ID, None), ("random", RANDOM_KEY, 2)],
         RANDOM_KEY: [],
@@ -49,7 +49,9 @@ def test_weak_parts_need_a_complement_in_reach_and_scope(spark):
         "user=alice\n \npwd=abcd": [],
         "user=alice\n[other]\npwd=abcd": [],
         f"user=bob{' ' * 200}pwd=abcd": [("identifier", "user=bob", 208), ("weak_secret", "pwd=abcd", 0)],
-        f"user=bob{' ' * 201}pwd=abcd": [],
+        f"user=bob{' ' * 201}pwd=abcd": [("identifier", "user=bob", 209), ("weak_secret", "pwd=abcd", 0)],
+        f"user=bob{' ' * 50_000}pwd=abcd": [("identifier", "user=bob", 50_008), ("weak_secret", "pwd=abcd", 0)],
+        f"user=bob{' ' * 500}\n[other]\npwd=abcd": [],
         "db://bob:s3cr3t@db.example:5432/x": [("url_login", "bob:s3cr3t", 16), ("endpoint", "db.example:5432", 5)],
         "see https://example.com/page": [],
         "host=a.example password=abcdefg": [("endpoint", "host=a.example", 15), ("assign", "password=abcdefg", None)],
@@ -65,6 +67,27 @@ def test_weak_parts_need_a_complement_in_reach_and_scope(spark):
         assert [(span.kind, text[span.start : span.end], span.linked_to) for span in found[doc_id]] == expected
 
 
+def test_links_go_to_the_nearest_complement_of_the_whole_scope(spark):
+    draw = random.Random(1)
+    is_secret = {"user=bob": False, "host=a.example": False, "pwd=abcd": True}
+    is_secret |= {f"uid={'x' * 450}": False, f"pin={'x' * 450}": True}
+    texts, expected = [], {}
+    for doc_id in range(200):
+        text, expected[doc_id] = "", []
+        for _ in range(3):
+            parts = []
+            for part in draw.choices(list(is_secret), k=draw.randint(1, 8)):
+                parts.append((len(text), len(text) + len(part), is_secret[part]))
+                text += part + " " * draw.choice([1, 192, 200, 201, 1_000])
+            text += "\n\n"
+            for start, end, secret in parts:
+                gaps = [(max(left - end, start - right), left) for left, right, other in parts if other != secret]
+                expected[doc_id] += [(start, end, min(gaps)[1])] if gaps else []
+        texts.append(text)
+    found = by_key(find_secrets(corpus(spark, enumerate(texts))), "doc_id", "spans")
+    assert {doc_id: [span[1:] for span in spans] for doc_id, spans in found.items()} == expected
+
+
 def test_empty_table(spark):
     assert find_secrets(corpus(spark, [])).collect() == []
 
