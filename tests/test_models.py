@@ -19,7 +19,7 @@ from holdfast.models.forest import forest_leaves, tree_summary
 from holdfast.models.model import ChurnModel
 from holdfast.models.shapley import shapley_explanations
 from holdfast.models.tiers import predict
-from holdfast.models.training import FOREST, LOGISTIC, NotConverged, fit_classifiers, fit_forest, fit_logistic
+from holdfast.models.training import FOREST, LOGISTIC, NotConverged, fit_classifiers, fit_forest, fit_logistic, laid_out
 from holdfast.models.validation import cross_validate_depth, validate_out_of_time
 from holdfast.plans.open_accounts import score_open_accounts
 from holdfast.sources.literal import literal_frame
@@ -134,6 +134,23 @@ def test_several_categorical_columns_of_any_number_of_levels(spark, job_log):
     assert rows_of(dummies.where("value = 1"), "feature") == [("card_type_type 10049",), ("home_state_2",)]
 
 
+def test_many_levels_are_fitted_on_sparse_rows_and_give_the_same_models(spark, tmp_path, features, monkeypatch):
+    wide = prepare(features, ["card_type", "home_state"])
+    with laid_out(wide.train, 1, wide.encoding) as examples:
+        assert max(len(row.features.values) for row in examples.collect()) <= len(NUMERIC_INPUTS) + 2
+
+    def scores():
+        fit_logistic(wide.train, wide.encoding).save(str(tmp_path))
+        fitted = ChurnModel.load(spark, str(tmp_path)), fit_forest(wide.train, wide.encoding, trees=10)
+        return [per_customer(predict(model, wide.test)).churn_probability for model in fitted]
+
+    logistic, forest = scores()
+    monkeypatch.setattr(Encoding, "is_sparse", False)
+    dense_logistic, dense_forest = scores()
+    np.testing.assert_allclose(logistic, dense_logistic, atol=1e-6)
+    assert forest.equals(dense_forest)
+
+
 def test_a_fit_that_stops_short_is_reported(data):
     with pytest.raises(NotConverged, match="not converged in 1 steps"):
         fit_logistic(data.train, data.encoding, max_iter=1)
