@@ -6,6 +6,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
@@ -27,7 +28,7 @@ from holdfast.sources.namespaces import Folder, load_tables
 from holdfast.sources.scratch import materialize
 from holdfast.streaming.customers import ChurnScoreStream
 from holdfast.streaming.replay import backfill
-from tests.comparison import assert_same_rows, defined_rows, pairwise_auc, rows_of
+from tests.comparison import assert_same_rows, defined_rows, pairwise_auc, plan_of, rows_of
 from tests.portfolio import frame
 
 
@@ -344,6 +345,22 @@ def test_permutation_importance_is_repeated_as_often_on_a_large_table(spark):
     assert found.repeats == 5 and 0 < found.auc_drop_stddev < 0.02 < found.auc_drop
 
 
+def test_a_forest_scores_whole_batches_exactly_as_spark_scores_each_row(data, models):
+    forest, rows = models[FOREST], data.test.withColumn("age", F.expr("IF(age > 60, double('NaN'), age)"))
+    one_by_one = forest.classifier.transform(rows.withColumn("features", array_to_vector(forest.encoding.values())))
+    expected = one_by_one.select("customer_id", vector_to_array(F.col("probability"))[1])
+    scored = forest.score(rows).select("customer_id", "churn_probability")
+    assert plan_of(scored).count("ArrowEvalPython") == 1
+    assert dict(scored.collect()) == dict(expected.collect())
+
+
+def test_shuffling_marks_the_rows_that_need_a_new_score(spark):
+    rows = spark.range(40).selectExpr("id AS customer_id", "array(double(id % 2), 7D) AS values")
+    trials = explanations.shuffled_inputs(rows.withColumn("own", F.col("values")), inputs=2, repeats=3).collect()
+    assert all(trial.is_changed == (trial["values"] != trial.own) for trial in trials)
+    assert {trial.shuffled for trial in trials if trial.is_changed} == {0}
+
+
 def test_cross_validation(data, known):
     found = cross_validate_depth(data.train, data.encoding, depths=(1, 5), trees=30).toPandas()
     train = known[known.dataset_split == "train"]
