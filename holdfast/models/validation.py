@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 from itertools import chain, product
 
 from pyspark.sql import DataFrame, Window
@@ -13,10 +13,12 @@ from pyspark.sql.types import StringType
 
 from holdfast.features.snapshots import HORIZON_MONTHS, feature_snapshots
 from holdfast.models.curves import ranking_power
+from holdfast.models.dataset import LABEL
 from holdfast.models.encoding import ACTIVITY_INPUTS, Encoding
 from holdfast.models.metrics import model_comparison, outcome_counts
 from holdfast.models.tiers import predict
 from holdfast.models.training import FOREST, fit_forest
+from holdfast.models.votes import MAX_BATCHED_DEPTH, forest_probability, forest_trees, grown_to
 from holdfast.operators.summaries import stack
 from holdfast.reporting import report
 from holdfast.session import map_concurrently
@@ -28,17 +30,30 @@ from holdfast.sources.scratch import materialize
 def cross_validate_depth(
     train: DataFrame, encoding: Encoding, depths: Sequence[int] = (4, 6, 8), folds: int = 3, trees: int = 200
 ) -> DataFrame:
-    """The ROC AUC of each depth on each fold, fitted on the other folds; ``is_best`` marks the best depth."""
+    """The ROC AUC of each depth on each fold, fitted on the other folds; ``is_best`` marks the best depth.
+
+    Trees grow level by level from the same draws, so the shallow forests of a fold share one fit of their levels.
+    """
     spark = train.sparkSession
     text_ids = train.schema["customer_id"].dataType == StringType()
     fold_of_row = F.pmod(F.xxhash64("customer_id") if text_ids else F.col("customer_id"), F.lit(folds))
 
-    def validate(depth: int, fold: int) -> DataFrame:
-        forest = fit_forest(train.where(fold_of_row != fold), encoding, trees=trees, max_depth=depth)
-        predictions = materialize(predict(forest, train.where(fold_of_row == fold)))
-        return predictions.withColumns({"max_depth": F.lit(depth), "fold": F.lit(fold)})
+    def validate(fold: int) -> list[DataFrame]:
+        fit = partial(fit_forest, train.where(fold_of_row != fold), encoding, trees=trees)
+        held_out, grown, validated = train.where(fold_of_row == fold), [], []
+        encoded = held_out.withColumn("_values", F.when(encoding.is_complete(), encoding.values()))
+        for depth in sorted(depths, reverse=True):
+            if depth > MAX_BATCHED_DEPTH:
+                scored = fit(max_depth=depth).score(held_out)
+            else:
+                grown = grown or forest_trees(spark, fit(max_depth=depth).classifier)
+                forest = [grown_to(tree, depth) for tree in grown]
+                scored = encoded.withColumn("churn_probability", forest_probability(forest, "_values"))
+            predictions = materialize(scored.select(F.col(LABEL).alias("actual_churned"), "churn_probability"))
+            validated.append(predictions.withColumns({"max_depth": F.lit(depth), "fold": F.lit(fold)}))
+        return validated
 
-    by_fold = map_concurrently(spark, lambda fold: [validate(depth, fold) for depth in depths], range(folds))
+    by_fold = map_concurrently(spark, validate, range(folds))
     scored = reduce(DataFrame.unionByName, chain.from_iterable(by_fold))
     results = (
         literal_frame(spark, product(depths, range(folds)), "max_depth int, fold int")

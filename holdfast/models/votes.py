@@ -36,6 +36,16 @@ def forest_trees(spark: SparkSession, forest: RandomForestClassificationModel) -
     return [subtree(tree, number) for tree, number in sorted(nodes) if number == 0]
 
 
+def grown_to(tree: Tree, depth: int) -> Tree:
+    """The tree that the same fit gives when it stops at ``depth``. Spark merges sibling leaves of the same class."""
+    if len(tree) == 2 or depth == 0:
+        return tree[:2]
+    left, right = (grown_to(subtree, depth - 1) for subtree in tree[4:])
+    if len(left) == len(right) == 2 and (left[1] > left[0]) == (right[1] > right[0]):
+        return tree[:2]
+    return *tree[:4], left, right
+
+
 def forest_probability(trees: Sequence[Tree], values: str) -> Column:
     """What Spark's own model gives for the array column ``values``, to the last bit; null for a null array.
 

@@ -375,6 +375,22 @@ def test_cross_validation(data, known):
     assert found.roc_auc.iloc[-1] == pytest.approx(pairwise_auc(last.actual_churned, last.churn_probability))
 
 
+def test_cross_validation_grows_the_levels_that_depths_share_once(data, monkeypatch):
+    grown = []
+
+    def counted_fit(*arguments, **settings):
+        grown.append(settings["max_depth"])
+        return fit_forest(*arguments, **settings)
+
+    monkeypatch.setattr("holdfast.models.validation.fit_forest", counted_fit)
+    found = cross_validate_depth(data.train, data.encoding, trees=20).where("fold = 0").collect()
+    assert grown == [8, 8, 8] and len(found) == 3
+    for row in found:
+        alone = fit_forest(data.train.where("customer_id % 3 != 0"), data.encoding, trees=20, max_depth=row.max_depth)
+        fold = predict(alone, data.train.where("customer_id % 3 = 0")).toPandas()
+        assert row.roc_auc == pytest.approx(pairwise_auc(fold.actual_churned, fold.churn_probability), abs=1e-12)
+
+
 def test_out_of_time_scores_use_no_later_activity(spark, sample_dir, checks):
     activity, labels = load_tables(spark, sample_dir, "monthly_activity", "churn_labels")
     found = per_customer(queries.out_of_time_validation(spark, sample_dir, checks))
