@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -10,10 +12,13 @@ from holdfast.analysis.spend import with_decline_flag
 from holdfast.functions.arithmetic import percent, quotient
 from holdfast.functions.dates import calendar_months, month_start
 from holdfast.operators.history import statement_order
-from holdfast.operators.joins import look_up
+from holdfast.operators.joins import frequent_keys, is_among, look_up
 from holdfast.operators.summaries import count_shares
 from holdfast.sources.scratch import materialize
 
+# Counting customers exactly keeps an entry per customer and month, so a task gets about this many statements at most.
+_TASK_STATEMENTS = 500_000
+
 _SIGNALS = {
     "avg_spend": "total_spend",
     "avg_transactions": "transaction_count",
@@ -27,13 +32,30 @@ def _leavers(labels: DataFrame) -> DataFrame:
     return known_outcomes(labels.where((F.col("is_churned") == 1) & F.isnotnull("churn_month")))
 
 
-def monthly_portfolio_trend(activity: DataFrame, labels: DataFrame) -> DataFrame:
-    """Customers and spend per calendar month and label, with the change since the month before."""
-    dated = activity.where(F.isnotnull("activity_month"))
+def monthly_portfolio_trend(activity: DataFrame, labels: DataFrame, task_rows: int = _TASK_STATEMENTS) -> DataFrame:
+    """Customers and spend per calendar month and label, with the change since the month before.
+
+    Customers are dealt to tasks of ``task_rows`` statements, which both label and count them. The statements of
+    hot customers are summed where they lie.
+    """
+    dated = activity.where(F.isnotnull("activity_month")).withColumn("month", month_start("activity_month"))
+    hot = is_among("customer_id", frequent_keys(dated, "customer_id"))
+    tasks = max(activity.sparkSession.sparkContext.defaultParallelism, math.ceil(activity.count() / task_rows))
+    total = F.sum("total_spend")
+
+    def dealt(rows: DataFrame) -> DataFrame:
+        return rows.where(~hot).repartition(tasks, "customer_id")
+
+    def customer_months(statements: DataFrame, outcomes: DataFrame) -> DataFrame:
+        labelled = statements.join(outcomes, "customer_id")
+        return labelled.groupBy("customer_id", "is_churned", "month").agg(total.alias("total_spend"))
+
+    ordinary = customer_months(dealt(dated), dealt(labels))
+    pooled = customer_months(dated.where(hot), F.broadcast(labels.where(hot)))
     monthly = (
-        look_up(dated, labels, "customer_id")
-        .groupBy("is_churned", month_start("activity_month").alias("month"))
-        .agg(F.count_distinct("customer_id").alias("customers"), F.sum("total_spend").alias("total_spend"))
+        ordinary.unionByName(pooled)
+        .groupBy("is_churned", "month")
+        .agg(F.count("*").alias("customers"), total.cast(ordinary.schema["total_spend"].dataType).alias("total_spend"))
     )
     by_month = Window.partitionBy("is_churned").orderBy("month")
     adjacent = F.lag("month").over(by_month) == F.add_months("month", -1)
