@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from holdfast.analysis.spend import with_decline_flag
-from holdfast.operators.joins import HOT_KEY_ROWS, frequent_keys, is_among, look_up
+from holdfast.functions.risk import falls_twice
+from holdfast.operators.joins import HOT_KEY_ROWS, frequent_keys, is_among
 from holdfast.operators.ranking import first_n_per_key
 from holdfast.sources.versioned import InsertOnlyTable, KeyedTable
 from holdfast.streaming.job import StreamJob
@@ -22,7 +23,8 @@ class DeclineAlertStream(StreamJob):
 
     A late statement can land anywhere, so every dated amount is kept, in ``history`` by customer. Those of a
     customer who brings ``pooled_rows`` in one batch would crowd a bucket there, and go to ``pooled`` by statement.
-    A batch reopens each of its customers' histories only from the earliest date that it brings for them.
+    Such a history is reopened only from the earliest date that a batch brings for it, and judged in slices. All the
+    other customers of a batch are judged in one shuffle.
     """
 
     source = "monthly_activity"
@@ -36,23 +38,57 @@ class DeclineAlertStream(StreamJob):
 
     def apply(self, batch: DataFrame, label: str) -> None:
         dated = batch.where(F.isnotnull("activity_month")).select(*self.history.schema.names)
-        assessed = self.hold("assessed", self._reopened_by(dated))
-        self._remember(assessed.where("is_new"), label)
+        crowding = frequent_keys(dated.unionByName(self.pooled.read()), "customer_id", self.pooled_rows)
+        is_pooled = is_among("customer_id", crowding)
+        assessed = self.hold("assessed", self._affected_by(dated, ~is_pooled))
+        new = assessed.where("is_new").withColumnRenamed("spend_this_month", "total_spend")
+        self.history.append(new, label)
+        if crowding:
+            reopened = self.hold("reopened", self._reopened_by(dated, is_pooled))
+            self.pooled.append(reopened.where("is_new"), label)
+            assessed = assessed.unionByName(with_decline_flag(reopened).where("reopened").select(*assessed.columns))
 
-        before = self.alerts.matching(assessed).select("statement_id", F.struct(*_AMOUNTS).alias("before"))
-        judged = with_decline_flag(assessed).where("reopened").join(before, "statement_id", "left")
-        alerting = F.col("declining_3_months_flag") == 1
+        # A statement that was not stored before has no alert to withdraw.
+        alerting = falls_twice(*map(F.col, _AMOUNTS)).eqNullSafe(True)
+        candidates = assessed.where(alerting | ~F.col("is_new"))
+        if crowding:
+            candidates = self.hold("candidates", candidates)
+        before = self.alerts.matching(candidates).select("statement_id", F.struct(*_AMOUNTS).alias("before"))
+        judged = candidates.join(before, "statement_id", "left")
         changed = judged.where(~F.when(alerting, F.struct(*_AMOUNTS)).eqNullSafe(F.col("before")))
         self.alerts.upsert(changed, label, delete_when=~alerting)
 
     def result(self) -> DataFrame:
         return self.alerts.read()
 
-    def _reopened_by(self, dated: DataFrame) -> DataFrame:
-        """The statements to assess (``reopened``) and the two before them, in one pass over the stored ones."""
-        earliest = dated.groupBy("customer_id").agg(F.min("activity_month").alias("since"))
-        ordinary = self.history.matching(dated).join(earliest, "customer_id")
-        held = ordinary.unionByName(look_up(self.pooled.read(), earliest, "customer_id"))
+    def _affected_by(self, dated: DataFrame, customers: Column) -> DataFrame:
+        """Each statement that the batch brings for ``customers`` and the two after it, with their three amounts."""
+        dated = dated.where(customers)
+        held = self.history.matching(dated).unionByName(self.pooled.read().where(customers))
+        both = held.withColumn("is_new", F.lit(False)).unionByName(dated.withColumn("is_new", F.lit(True)))
+        content = ("activity_month", "statement_id", "total_spend")
+        in_order = Window.partitionBy("customer_id").orderBy(*content, "is_new")
+
+        def has_copy(back: int) -> Column:
+            month, number, spend = (F.lag(name, back).over(in_order).eqNullSafe(F.col(name)) for name in content)
+            return month & number & spend
+
+        # Of several copies the stored one comes first, and that is the one kept.
+        marked = both.withColumns({"is_copy": has_copy(1), "arrived": F.col("is_new") | has_copy(-1)})
+        amounts = [F.lag("total_spend", 2).over(in_order), F.lag("total_spend").over(in_order), F.col("total_spend")]
+        affected = F.col("arrived") | F.lag("arrived").over(in_order) | F.lag("arrived", 2).over(in_order)
+        return (
+            marked.where(~F.col("is_copy"))
+            .withColumns({**dict(zip(_AMOUNTS, amounts)), "affected": affected})
+            .where("affected")
+            .select(*self.alerts.schema.names, "is_new")
+        )
+
+    def _reopened_by(self, dated: DataFrame, customers: Column) -> DataFrame:
+        """For a few ``customers``, the statements to assess (``reopened``) and the two before them."""
+        dated = dated.where(customers)
+        earliest = F.broadcast(dated.groupBy("customer_id").agg(F.min("activity_month").alias("since")))
+        held = self.history.read().unionByName(self.pooled.read()).where(customers).join(earliest, "customer_id")
         held = held.withColumns({"reopened": F.col("activity_month") >= F.col("since"), "is_new": F.lit(False)})
         # Each reopened statement is a group of its own, so the limit applies to the earlier ones only.
         grouped = held.withColumn("own_group", F.when(F.col("reopened"), F.col("statement_id")))
@@ -60,9 +96,3 @@ class DeclineAlertStream(StreamJob):
         needed = first_n_per_key(grouped, ["customer_id", "own_group"], newest_first, 2).drop("since", "own_group")
         both = needed.unionByName(dated.withColumns({"reopened": F.lit(True), "is_new": F.lit(True)}))
         return both.groupBy(*dated.columns, "reopened").agg(F.bool_and("is_new").alias("is_new"))
-
-    def _remember(self, new: DataFrame, label: str) -> None:
-        if crowding := frequent_keys(new, "customer_id", self.pooled_rows):
-            pooled = self.pooled.append(new.where(is_among("customer_id", crowding)), label)
-            new = new.join(pooled, "statement_id", "left_anti")
-        self.history.append(new, label)

@@ -187,3 +187,12 @@ def test_a_pooled_account_is_kept_apart_and_judged_like_any_other(spark, awkward
         job.apply(frame(spark, job.source, batch), f"batch-{number}")
     assert set(rows_of(job.pooled.read(), "customer_id")) == {(POOLED_CUSTOMER,)}
     assert_same_rows(job.result(), defined_rows(awkward_dir, "stream_decline_alerts"))
+
+
+def test_a_late_statement_is_assessed_with_the_two_after_it_and_no_more(spark, tmp_path):
+    job = DeclineAlertStream(spark, str(tmp_path))
+    falling = [statement(month, 1, month, 100 - month) for month in range(1, 13)]
+    job.apply(frame(spark, job.source, falling[:3] + falling[4:]), "batch-0")
+    job.apply(frame(spark, job.source, [statement(4, 1, 4, 500)] * 2), "batch-1")
+    assert sorted(pq.read_table(tmp_path / "work" / "assessed")["statement_id"].to_pylist()) == [4, 5, 6]
+    assert sorted(rows_of(job.result(), "statement_id")) == [(number,) for number in (3, *range(6, 13))]
