@@ -8,14 +8,15 @@ from pyspark.sql import functions as F
 from holdfast.feed.validation import Delivery, store_delivery
 from holdfast.operators.ranking import first_n_per_key
 from holdfast.sources.namespaces import Namespace
-from holdfast.sources.versioned import KeyedTable
+from holdfast.sources.versioned import KeyedTable, bucket_count
 
 
 def open_statement_table(activity: DataFrame, path: str) -> KeyedTable:
     """The changeable copy of the statements at ``path``. The first call fills it, one row per statement."""
     table = KeyedTable(activity.sparkSession, path, activity.schema, ["statement_id"])
     if not table.version():
-        table.upsert(activity.dropDuplicates(["statement_id"]), "initial")
+        table.buckets = bucket_count(table.spark, activity.count())
+        table.upsert_one_per_key(activity, "initial")
     return table
 
 

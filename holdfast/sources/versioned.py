@@ -10,6 +10,7 @@ never shuffled to meet it, and a look-up of a few keys opens only their buckets.
 
 from __future__ import annotations
 
+import math
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from functools import reduce
@@ -25,11 +26,19 @@ from holdfast.sources.files import SharedPath
 from holdfast.sources.literal import literal_frame
 
 MAX_LAYERS = 8
+# One task sorts a bucket, and can do so for this many rows without spilling.
+BUCKET_ROWS = 500_000
 
 _DELETED, _VERSION, _KEY = "_deleted", "_version", "_key"
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
+def bucket_count(spark: SparkSession, rows: int = 0) -> int:
+    """The buckets for a new table: the session's default, or more if it is to hold many ``rows``."""
+    default = int(spark.conf.get(_SHUFFLE_PARTITIONS, str(spark.sparkContext.defaultParallelism)))
+    return max(default, math.ceil(rows / BUCKET_ROWS))
+
+
 class Commit(NamedTuple):
     """A completely written folder: the change ``version``, or the changes from ``first`` to it folded into one."""
 
@@ -75,7 +84,7 @@ class VersionedTable(ABC):
         self.schema = self._stored_schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.key = key
         self.max_layers = max_layers
-        self.buckets = buckets or int(spark.conf.get(_SHUFFLE_PARTITIONS, str(spark.sparkContext.defaultParallelism)))
+        self.buckets = buckets or bucket_count(spark)
         self.refresh()
 
     def refresh(self) -> None:
@@ -138,13 +147,16 @@ class VersionedTable(ABC):
         """``keys`` dealt like the buckets, to be hashed there so that the stored rows are not even sorted."""
         return keys.repartition(self.buckets, self.key).hint("shuffle_hash")
 
-    def _commit(self, rows: DataFrame, label: str) -> DataFrame:
+    def _commit(self, rows: DataFrame, label: str, one_per_key: bool = False) -> DataFrame:
         """Store one change, unless it is the latest one again, and return the rows that it stored."""
         commit = next((each for each in self._commits if label and each.is_change and each.label == label), None)
         if commit is None:
             commit = Commit(self.version() + 1, self.version() + 1, self.buckets, label)
             key = F.coalesce(self.key, F.raise_error(f"{self.key} must not be null in {self.path}"))
-            self._write(self._with_key(rows).withColumn(self.key, key), commit)
+            keyed = self._with_key(rows).withColumn(self.key, key)
+            if one_per_key:
+                keyed = keyed.repartition(self.buckets, self.key).dropDuplicates([self.key])
+            self._write(keyed, commit)
         elif commit.version != self.version():
             raise ValueError(f"{self.path} has changed since {label}, so that cannot be applied again")
         if len(layers := self._layers()) > self.max_layers:
@@ -231,6 +243,10 @@ class KeyedTable(VersionedTable):
         deleted = F.lit(False) if delete_when is None else delete_when.eqNullSafe(True)
         return self._commit(rows.select(*self.schema.names, deleted.alias(_DELETED)), label)
 
+    def upsert_one_per_key(self, rows: DataFrame, label: str = "") -> DataFrame:
+        """Like ``upsert`` for rows that may come in copies. Those are dropped in the shuffle that fills the buckets."""
+        return self._commit(rows.select(*self.schema.names, F.lit(False).alias(_DELETED)), label, one_per_key=True)
+
     def changed_keys(self, after: int, until: int) -> DataFrame:
         """The distinct keys that were replaced, added or deleted on the way from one version to another."""
         return self._changes(after, until).select(*self.keys).distinct()

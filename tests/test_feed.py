@@ -10,8 +10,9 @@ from holdfast.feed.history import open_history, record_versions, statements_as_o
 from holdfast.feed.merge import apply_delivery, merge_feed, open_statement_table
 from holdfast.feed.refresh import refresh_features
 from holdfast.feed.validation import store_delivery, validate
+from holdfast.sources import versioned
 from holdfast.sources.namespaces import Folder
-from tests.comparison import assert_same_rows, by_key, rows_of, shuffled_folders
+from tests.comparison import assert_same_rows, by_key, plan_of, rows_of, shuffled_folders
 from tests.portfolio import FEED_DAY, feed_row, frame, statement
 
 STORED = [statement(number, customer, 6, 100) for number, customer in enumerate([1, 1, 2, 3, 4], start=1)]
@@ -81,6 +82,15 @@ def test_deliveries_neither_rewrite_nor_shuffle_the_table(spark, tmp_path, state
     assert [pq.read_table(folder).num_rows for folder in folders] == [5, 1, 1]
 
 
+def test_the_first_fill_takes_one_shuffle_and_more_buckets_for_more_rows(spark, tmp_path, monkeypatch):
+    plans, write = [], versioned.write_buckets
+    monkeypatch.setattr(versioned, "write_buckets", lambda rows, *to: plans.append(plan_of(rows)) or write(rows, *to))
+    monkeypatch.setattr(versioned, "BUCKET_ROWS", 2, raising=False)
+    table = open_statement_table(frame(spark, "monthly_activity", STORED * 4), str(tmp_path))
+    assert [plan.count("Exchange") for plan in plans] == [1] and table.buckets == 10
+    assert sorted(rows_of(table.read(), "statement_id")) == [(number,) for number in range(1, 6)]
+
+
 def test_refresh_recomputes_touched_customers_only_and_makes_up_for_missed_runs(
     spark, tmp_path, statements, accepted
 ):
