@@ -26,18 +26,22 @@ from holdfast.functions.arithmetic import exactly_summable
 from holdfast.functions.draws import DEFAULT_SEED
 from holdfast.models.dataset import LABEL, ModelData, balanced_weight, class_counts
 from holdfast.models.encoding import Encoding
+from holdfast.models.growth import grow_forest
 from holdfast.models.model import ChurnModel
+from holdfast.models.votes import MAX_BATCHED_DEPTH
 from holdfast.session import map_concurrently
-from holdfast.sources.scratch import shared_folder
+from holdfast.sources.scratch import scratch_folder, shared_folder
 
 LOGISTIC, FOREST, BOOSTED = "Logistic Regression", "Random Forest", "Gradient-Boosted Trees"
 FOREST_TREES, FOREST_DEPTH = 200, 6
 SMALL_FIT_TASKS = 8
 
-# A forest keeps one bootstrap count per row and tree, so this many rows take about 250 MB.
+# A forest keeps one bootstrap count per row and tree, so this many rows take about 250 MB, or 55 MB in blocks.
 _MAX_PARTITION_ROWS = 250_000
 # The fewest rows worth a task: a forest does much work per row, whereas the others make many light passes.
 _FOREST_TASK_ROWS, _LIGHT_TASK_ROWS = 2_000, 12_000
+# The tallies of this many pairs of node and input take about 64 MB. Spark's own learner grows wider levels in parts.
+_MAX_LEVEL_CANDIDATES = 2**17
 
 # Declaring the label binary spares the estimators a pass to find that out.
 _BINARY = {"ml_attr": {"type": "nominal", "num_vals": 2}}
@@ -62,6 +66,17 @@ class _Forest(RandomForestClassifier):
         return _ForestModel(java_model)
 
 
+class _BlockForest(_Forest):
+    """Gives the same model several times faster, for the settings that ``_suits_blocks`` accepts."""
+
+    def _fit_java(self, examples: DataFrame):
+        spark = examples.sparkSession
+        path = f"{scratch_folder(spark, 'grown')}/forest"
+        if not grow_forest(examples, self, path):
+            return super()._fit_java(examples)
+        return spark._jvm.org.apache.spark.ml.classification.RandomForestClassificationModel.load(path)
+
+
 def fit_logistic(
     train: DataFrame,
     encoding: Encoding,
@@ -101,7 +116,8 @@ def fit_forest(
     tasks: int = SMALL_FIT_TASKS,
 ) -> ChurnModel:
     """A random forest on unscaled inputs. Each split chooses among the root of their number, rounded down."""
-    estimator = _Forest(
+    learner = _BlockForest if _suits_blocks(encoding, trees, max_depth) else _Forest
+    estimator = learner(
         numTrees=trees,
         maxDepth=max_depth,
         featureSubsetStrategy=str(math.isqrt(len(encoding.names))),
@@ -180,6 +196,12 @@ def without_summary(model: Model) -> Model:
     return model
 
 
+def _suits_blocks(encoding: Encoding, trees: int, max_depth: int) -> bool:
+    """Blocks hold dense rows and number a tree's leaves in one byte, and each level is tallied all at once."""
+    widest_level = trees * 2 ** (max_depth - 1) * math.isqrt(len(encoding.names))
+    return not encoding.is_sparse and 0 < max_depth <= MAX_BATCHED_DEPTH and widest_level <= _MAX_LEVEL_CANDIDATES
+
+
 def _both_classes(train: DataFrame, label: str, known: dict[int, int] | None) -> dict[int, int]:
     counts = class_counts(train, label) if known is None else known
     if len(counts) < 2:
