@@ -7,6 +7,8 @@ from holdfast.models import growth
 from holdfast.models.encoding import Encoding
 from holdfast.models.training import fit_forest
 from holdfast.models.votes import forest_trees
+from holdfast.plans import queries as jobs
+from tests.comparison import rows_of
 
 ENCODING = Encoding(["spend", "balance", "calls", "same_calls", "constant", "rare"], {"card_type": ["1", "2", "3"]})
 
@@ -61,3 +63,15 @@ def test_a_few_heavy_leavers_give_extra_bins_and_still_the_same_forest(spark, mo
     assert len(tallied_bins) == 3 and tallied_bins[0] > 32
     monkeypatch.setattr(growth, "MAX_BLOCK_BINS", tallied_bins[0] - 1)
     assert fit() == from_blocks and len(tallied_bins) == 3
+
+
+def assert_blocks_give_the_same_rows(job, spark, data_dir, monkeypatch):
+    with monkeypatch.context() as patch:
+        patch.setattr(RandomForestClassifier, "_fit_java", lambda *_: pytest.fail("The rows were taken one by one"))
+        found = sorted(rows_of(job(spark, data_dir)))
+    monkeypatch.setattr("holdfast.models.training._suits_blocks", lambda *_: False)
+    assert found and found == sorted(rows_of(job(spark, data_dir)))
+
+
+def test_open_accounts_get_the_same_scores_from_a_saved_block_forest(spark, awkward_dir, monkeypatch):
+    assert_blocks_give_the_same_rows(jobs.score_open_accounts, spark, awkward_dir, monkeypatch)
