@@ -75,3 +75,7 @@ def assert_blocks_give_the_same_rows(job, spark, data_dir, monkeypatch):
 
 def test_open_accounts_get_the_same_scores_from_a_saved_block_forest(spark, awkward_dir, monkeypatch):
     assert_blocks_give_the_same_rows(jobs.score_open_accounts, spark, awkward_dir, monkeypatch)
+
+
+def test_the_model_report_exports_the_same_predictions_from_a_block_forest(spark, awkward_dir, monkeypatch):
+    assert_blocks_give_the_same_rows(jobs.model_report_job, spark, awkward_dir, monkeypatch)
