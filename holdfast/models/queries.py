@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from holdfast.analysis.segments import risk_segments
 from holdfast.features.queries import feature_table
-from holdfast.features.table import customer_splits, open_accounts
+from holdfast.features.table import TEST, customer_splits, open_accounts, with_split
 from holdfast.functions.risk import risk_tier
 from holdfast.models import calibration, clusters, curves, diagnostics, explanations, hazard, metrics, tiers, validation
 from holdfast.models.dataset import (
@@ -210,7 +210,9 @@ def rule_baseline_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rule_vs_model_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rule-based segments against the forest's tiers, to see whom the rules miss."""
-    segments = risk_segments(load_table(spark, data_dir, "monthly_activity"))
+    # Only held-out customers have a tier, so the statements of the others need not be sorted or shuffled.
+    statements = with_split(load_table(spark, data_dir, "monthly_activity"))
+    segments = risk_segments(statements.where(F.col("dataset_split") == TEST))
     return tiers.rule_vs_model_tiers(risk_predictions(spark, data_dir), segments)
 
 
