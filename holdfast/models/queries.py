@@ -12,7 +12,14 @@ from pyspark.sql import functions as F
 
 from holdfast.analysis.segments import risk_segments
 from holdfast.features.queries import feature_table
-from holdfast.features.table import TEST, customer_splits, open_accounts, with_split
+from holdfast.features.table import (
+    FEATURE_SOURCES,
+    TEST,
+    customer_splits,
+    materialized_features,
+    open_accounts,
+    with_split,
+)
 from holdfast.functions.risk import risk_tier
 from holdfast.models import calibration, clusters, curves, diagnostics, explanations, hazard, metrics, tiers, validation
 from holdfast.models.dataset import (
@@ -43,7 +50,7 @@ from holdfast.sources.scratch import materialize
 
 
 def _data(spark: SparkSession, data_dir: str) -> ModelData:
-    return prepare(materialize(feature_table(spark, data_dir)))
+    return prepare(materialized_features(*load_tables(spark, data_dir, *FEATURE_SOURCES)))
 
 
 def _forest_and_test_rows(spark: SparkSession, data_dir: str) -> tuple[ChurnModel, DataFrame]:
@@ -169,7 +176,7 @@ def probability_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def spend_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """The yearly spend of open accounts that the forest expects to lose, by card type and risk tier."""
-    features = materialize(feature_table(spark, data_dir))
+    features = materialized_features(*load_tables(spark, data_dir, *FEATURE_SOURCES))
     data = prepare(features)
     scored = fit_forest(data.train, data.encoding).score(open_accounts(features))
     return calibration.spend_at_risk(scored, calibration.churn_odds(data.train))

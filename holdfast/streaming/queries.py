@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from holdfast.features.table import FEATURE_SOURCES, feature_table
+from holdfast.features.table import FEATURE_SOURCES, materialized_features
 from holdfast.models.dataset import prepare
 from holdfast.models.training import fit_logistic
 from holdfast.sources.namespaces import load_table, load_tables
-from holdfast.sources.scratch import materialize, scratch_folder
+from holdfast.sources.scratch import scratch_folder
 from holdfast.streaming.alerts import DeclineAlertStream
 from holdfast.streaming.customers import ChurnScoreStream, RiskSegmentStream
 from holdfast.streaming.feed import FeedMergeStream
@@ -50,6 +50,6 @@ def stream_feed_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_churn_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer's logistic score after the last statement has arrived; the model is fitted beforehand."""
     activity, customers, labels = load_tables(spark, data_dir, *FEATURE_SOURCES)
-    data = prepare(materialize(feature_table(activity, customers, labels)))
+    data = prepare(materialized_features(activity, customers, labels))
     model = fit_logistic(data.train, data.encoding)
     return backfill(ChurnScoreStream(spark, scratch_folder(spark, "scoring"), customers, model), activity)
