@@ -8,7 +8,6 @@ from dataclasses import dataclass, field, replace
 
 from pyspark.ml.feature import ElementwiseProduct, OneHotEncoder, VectorAssembler
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -109,18 +108,22 @@ class Encoding:
         """This encoding giving z-scores, by the means and population deviations of ``train``.
 
         A constant input is centred and divided by 1. It is recognised by its range, because its computed
-        variance need not be exactly 0.
+        variance need not be exactly 0. The figures of a dummy follow from the count of its level, so no row is encoded.
         """
-        vectors = Encoding(self.numeric, self.levels).vectors(train)
-        summary = Summarizer.metrics("count", "mean", "variance", "min", "max").summary(F.col("features"))
-        found = vectors.groupBy(F.lit(True)).agg(summary.alias("summary")).first()
-        if found is None:
+        statistics = F.avg, F.stddev_pop, F.min, F.max
+        summaries = (F.array(*(statistic(input_value(name)) for statistic in statistics)) for name in self.numeric)
+        rows, *found = train.agg(F.count("*"), *summaries).first()
+        if not rows:
             raise ValueError("Cannot standardise the features: there are no train rows")
-        rows, *statistics = found.summary
         means, deviations = [], []
-        for mean, sample_variance, lowest, highest in zip(*statistics):
-            means.append(float(lowest if lowest == highest else mean))
-            deviations.append(1.0 if lowest == highest else math.sqrt(sample_variance * (rows - 1) / rows))
+        for mean, deviation, lowest, highest in found:
+            means.append(lowest if lowest == highest else mean)
+            deviations.append(1.0 if lowest == highest else deviation)
+        for column, levels in self.levels.items():
+            counts = dict(train.groupBy(self._position(column)).count().collect()) if levels else {}
+            shares = [counts.get(position, 0) / rows for position in range(1, len(levels) + 1)]
+            means += shares
+            deviations += [math.sqrt(share * (1 - share)) or 1.0 for share in shares]
         return replace(self, means=means, deviations=deviations)
 
     def unpivot(self, df: DataFrame) -> DataFrame:
