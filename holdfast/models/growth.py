@@ -1,7 +1,7 @@
 """Growing a shallow forest from tallies of whole blocks of rows, with one Spark job per level.
 
 The forest is the one that ``RandomForestClassifier`` fits. That visits every tree for each row and keeps eight bytes
-per row and tree. Here a task takes one tree at a time through a block, and keeps one byte.
+per row and tree. Here a task takes one tree at a time through a block, and keeps half a byte.
 """
 
 from __future__ import annotations
@@ -27,6 +27,8 @@ MAX_BLOCK_BINS = 128
 _RARE_SHARE = 0.02
 # With more places than this, one sort of a block's rows costs less than a search for the rows of each.
 _MAX_SEARCHED_PLACES = 4
+# Two trees share a byte for their draws of a row.
+_MAX_DRAWS = 15
 
 _NODE_TABLE = """treeID int, nodeData struct<
     id: int, prediction: double, impurity: double, impurityStats: array<double>, rawCount: bigint, gain: double,
@@ -56,7 +58,7 @@ def grow_forest(examples: DataFrame, forest: RandomForestClassifier, path: str)
     """Fit ``forest`` and save the model at ``path``. The weight of an example must follow from its 0/1 label.
 
     Heavy rows in Spark's sample can give an input more than ``maxBins`` bins. If they are more than a block can
-    hold, nothing is fitted and the result is false.
+    hold, nothing is fitted and the result is false. Otherwise the blocks take the place of ``examples`` in the cache.
     """
     rows, thresholds = bagged_rows(examples, forest)
     bins = max(map(len, thresholds)) + 1
@@ -65,6 +67,8 @@ def grow_forest(examples: DataFrame, forest: RandomForestClassifier, path: str)
     weights = np.array([weight for _, weight in sorted(examples.select("label", "weight").distinct().collect())])
     blocks = _blocks(rows).persist()
     try:
+        blocks.count()
+        examples.unpersist()
         roots = _grow(blocks, forest, weights, thresholds, bins)
     finally:
         blocks.unpersist()
@@ -73,13 +77,23 @@ def grow_forest(examples: DataFrame, forest: RandomForestClassifier, path: str)
 
 
 def _blocks(rows: DataFrame) -> DataFrame:
-    """Blocks of rows as bytes: a line of ``cells`` (twice the bin, plus the label) per input, of ``draws`` per tree.
+    """Blocks of bytes: a line of ``cells`` (twice the bin, plus the label) per input, of ``draws`` per tree pair.
 
-    Rows that stand out in a rare input get blocks of their own, so the other blocks need not be searched for it.
+    A row that is drawn more often than half a byte can tell is repeated for the rest. Rows that stand out in a rare
+    input get blocks of their own, so the other blocks need not be searched for it.
     """
 
-    def lines(lists: pa.Array) -> np.ndarray:
-        return np.ascontiguousarray(lists.flatten().to_numpy().astype(np.uint8).reshape(len(lists), -1).T)
+    def as_bytes(lists: pa.Array) -> np.ndarray:
+        return lists.flatten().to_numpy().astype(np.uint8).reshape(len(lists), -1)
+
+    def lines(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        cells = as_bytes(batch["bins"]) * 2 + batch["label"].to_numpy().astype(np.uint8)[:, None]
+        draws = as_bytes(batch["draws"])
+        draws = np.pad(draws, [(0, 0), (0, draws.shape[1] % 2)])
+        while len(draws):
+            part, more = draws.clip(0, _MAX_DRAWS), draws.max(axis=1) > _MAX_DRAWS
+            yield cells.T.copy(), (part[:, ::2] + 16 * part[:, 1::2]).T.copy()
+            cells, draws = cells[more], draws[more] - part[more]
 
     def blocks_of(parts: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
         cells, draws = map(np.hstack, zip(*parts))
@@ -93,7 +107,7 @@ def _blocks(rows: DataFrame) -> DataFrame:
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts, size = [], 0
         for batch in batches:
-            parts.append((lines(batch["bins"]) * 2 + batch["label"].to_numpy().astype(np.uint8), lines(batch["draws"])))
+            parts += lines(batch)
             size += len(batch)
             if size >= BLOCK_ROWS:
                 yield from blocks_of(parts)
@@ -133,8 +147,9 @@ def _block_tallier(bins: int) -> Callable[[np.ndarray, np.ndarray, Mapping], Ite
             # One candidate of each place is read in any case, since the flat ones take their totals from it.
             read, known = ~flat, (flat.argmin(axis=0), np.arange(inputs.shape[1]))
             read[known] = True
-            for place, rows in enumerate(members(cells, draws[tree], route, above)):
-                times = draws[tree].take(rows).astype(float)
+            drawn = draws[tree // 2] // 16 if tree % 2 else draws[tree // 2] & _MAX_DRAWS
+            for place, rows in enumerate(members(cells, drawn, route, above)):
+                times = drawn.take(rows).astype(float)
                 for at in read[:, place].nonzero()[0]:
                     found[at, place] = np.bincount(cells[inputs[at, place]].take(rows), times, 2 * bins)
             found[..., :2] = np.where(flat[..., None], found[known].reshape(-1, bins, 2).sum(axis=1), found[..., :2])

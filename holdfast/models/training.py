@@ -36,7 +36,7 @@ LOGISTIC, FOREST, BOOSTED = "Logistic Regression", "Random Forest", "Gradient-Bo
 FOREST_TREES, FOREST_DEPTH = 200, 6
 SMALL_FIT_TASKS = 8
 
-# A forest keeps one bootstrap count per row and tree, so this many rows take about 250 MB, or 55 MB in blocks.
+# A forest keeps one bootstrap count per row and tree, so this many rows take about 250 MB, or 30 MB in blocks.
 _MAX_PARTITION_ROWS = 250_000
 # The fewest rows worth a task: a forest does much work per row, whereas the others make many light passes.
 _FOREST_TASK_ROWS, _LIGHT_TASK_ROWS = 2_000, 12_000

@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.functions.dates import month_start
-from holdfast.operators.joins import HOT_KEY_ROWS, MAX_HOT_KEYS, frequent_keys, is_among
+from holdfast.operators.joins import HOT_KEY_ROWS, MAX_HOT_KEYS, frequent_keys, is_among, sighting_rate
 from holdfast.operators.ranking import first_n_per_key
+from holdfast.sources.scratch import materialize
 
 TASK_STATEMENTS = 500_000
 
@@ -50,17 +51,23 @@ def latest_statements(activity: DataFrame, n: int = 6) -> DataFrame:
 def gathered_by_customer(activity: DataFrame, n: int, hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Statements that include each customer's ``n`` newest, laid out so that a large table is cheap to rank.
 
-    Ranking by itself sorts every statement twice, to thin hot customers before the shuffle. Here only theirs are
-    sorted there. The sort by id afterwards is a radix sort, which leaves the ranking nearly sorted rows. The price
-    is a count, a sample and a second scan, so ``activity`` should be stored by column. A small table is left as it is.
+    Ranking by itself sorts every statement twice, to thin hot customers before the shuffle. Here a filter thins
+    them, and only those for whom it cannot are sorted there, in a second scan. The sort by id afterwards is a radix
+    sort, which leaves the ranking nearly sorted rows. The price is a count and a sample, so ``activity`` should be
+    stored by column. A small table is left as it is.
     """
     tasks = math.ceil(activity.count() / TASK_STATEMENTS)
     if tasks <= 2:
         return activity
-    hot_customers = frequent_keys(activity, "customer_id", hot_key_rows)
+    rate = sighting_rate(hot_key_rows)
+    sample = materialize(activity.select("customer_id", *statement_order(activity)).sample(rate, seed=0))
+    hot_customers = frequent_keys(sample, "customer_id", hot_key_rows * rate)
     if len(hot_customers) == MAX_HOT_KEYS:
         # Some hot customers may be missing from the list, and ranking by itself thins them all.
         return activity
+    if hot_customers:
+        activity, thinned = _without_outranked(activity, sample.where(is_among("customer_id", hot_customers)), n)
+        hot_customers = [customer for customer in hot_customers if customer not in thinned]
     if hot_customers:
         hot = is_among("customer_id", hot_customers)
         newest = first_n_per_key(activity.where(hot), ["customer_id"], _newest_first(activity), n)
@@ -69,6 +76,21 @@ def gathered_by_customer(activity: DataFrame, n: int, hot_key_rows: int = HOT_KE
     return activity.repartition(tasks, "customer_id").sortWithinPartitions("customer_id")
 
 
+def _without_outranked(activity: DataFrame, sample: DataFrame, n: int) -> tuple[DataFrame, set]:
+    """``activity`` less the statements that have ``n`` newer ones in ``sample``, and the customers thinned that way.
+
+    Whatever the sample holds, none of a customer's ``n`` newest is lost. A customer whose sample has a tie at the
+    cut is left alone, since any number of statements may share that place.
+    """
+    position = F.struct(*statement_order(activity))
+    nth, following = (F.max(F.when(F.col("month_rank") == rank, position)) for rank in (n, n + 1))
+    cuts = latest_statements(sample, n + 1).groupBy("customer_id").agg(F.when(nth > following, nth).alias("_cut"))
+    found = cuts.dropna().toArrow()
+    marked = activity.join(F.broadcast(activity.sparkSession.createDataFrame(found)), "customer_id", "left")
+    kept = marked.where(F.isnull("_cut") | (position >= F.col("_cut")))
+    return kept.select(*activity.columns), set(found["customer_id"].to_pylist())
+
+
 def measure_latest(activity: DataFrame, measures: Mapping[str, Measure]) -> DataFrame:
     """One row per customer with the measures as they stand after their last statement, in one shuffle."""
     rank = F.col("month_rank")

@@ -13,13 +13,18 @@ _EXPECTED_SIGHTINGS = 200
 _MAX_LISTED_KEYS = 100
 
 
+def sighting_rate(min_rows: float) -> float:
+    """The share of rows that a sample needs to show which keys have ``min_rows`` rows."""
+    return min(1.0, _EXPECTED_SIGHTINGS / max(min_rows, 1))
+
+
 def frequent_keys(df: DataFrame, key: str, min_rows: float = HOT_KEY_ROWS, limit: int = MAX_HOT_KEYS) -> list:
     """The keys that a sample puts at ``min_rows`` rows or more, up to the ``limit`` largest.
 
     A key with twice that many rows is ten standard deviations above the bar. One that misses the list for
     lack of room holds about one row in ``limit`` at most.
     """
-    fraction = min(1.0, _EXPECTED_SIGHTINGS / max(min_rows, 1))
+    fraction = sighting_rate(min_rows)
     sightings = df.select(key).sample(fraction, seed=0).groupBy(key).count()
     largest = sightings.where(F.col("count") >= min_rows * fraction).orderBy(F.desc("count"))
     return [row[0] for row in largest.limit(limit).collect()]

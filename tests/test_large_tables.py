@@ -4,10 +4,12 @@ import math
 import re
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from holdfast.features.table import FEATURE_SOURCES, feature_table, materialized_features
-from holdfast.models import growth
+from holdfast.models import growth, training
+from holdfast.models.encoding import Encoding
 from holdfast.operators import history
 from holdfast.plans.feature_table import store_feature_table
 from holdfast.sources.namespaces import Folder, load_tables
@@ -38,6 +40,62 @@ def test_gathering_thins_hot_customers_alone_and_keeps_their_newest_statements(s
     assert history.gathered_by_customer(activity, 6, hot_key_rows=50) is activity
 
 
+@pytest.mark.parametrize("month", ["nullif(id % 13, 12)", "IF(id % 1500 = 700, 3, NULL)"])
+@pytest.mark.parametrize("key_type", ["bigint", "string"])
+def test_hot_customers_are_thinned_without_a_sort_or_a_second_scan(spark, monkeypatch, month, key_type):
+    activity = spark.range(6_000).selectExpr(
+        f"{key_type}(IF(id < 200, id DIV 10, 20 + id % 2)) AS customer_id",
+        f"add_months(DATE '2025-01-01', int({month})) AS activity_month",
+        "id * 7919 % 6000 AS statement_id",
+    )
+    monkeypatch.setattr(history, "TASK_STATEMENTS", 1_000)
+    gathered = history.gathered_by_customer(activity, 6, hot_key_rows=1_000)
+    assert "Window" not in plan_of(gathered) and "Union" not in plan_of(gathered)
+    assert gathered.count() < 400
+    assert_same_rows(history.latest_statements(gathered), history.latest_statements(activity))
+
+
+def test_hot_customers_with_many_copies_or_without_an_id_are_thinned_too(spark, monkeypatch):
+    activity = spark.range(6_000).selectExpr(
+        "nullif(id % 2, 0) AS customer_id", "DATE '2025-01-01' AS activity_month", "IF(id % 2 = 0, id, 1) statement_id"
+    )
+    monkeypatch.setattr(history, "TASK_STATEMENTS", 1_000)
+    gathered = history.gathered_by_customer(activity, 6, hot_key_rows=1_000)
+    assert_same_rows(gathered, history.latest_statements(activity).drop("month_rank"))
+
+
+def test_two_trees_share_a_byte_and_no_draw_is_lost(spark):
+    draws = "array(id % 3, IF(id = 7, 40, id % 16), IF(id < 2, 16, 1)) AS draws"
+    rows = spark.range(0, 100, 1, 1).selectExpr("array(int(id % 4)) AS bins", "int(id % 5 = 0) AS label", draws)
+    expected = np.zeros((3, 8), np.int64)
+    for row in rows.collect():
+        expected[:, 2 * row.bins[0] + row.label] += row.draws
+
+    [(size, *packed)] = growth._blocks(rows).collect()
+    cells, draws = (np.frombuffer(part, np.uint8).reshape(-1, size) for part in packed)
+    found = growth._block_tallier(4)(cells, draws, dict.fromkeys(range(3), ([], np.array([[0]]))))
+    np.testing.assert_array_equal([tally[0, 0] for _, tally in found], expected)
+    assert draws.shape == (2, 104)
+
+
+def test_a_growing_forest_keeps_one_cached_copy_of_its_rows(spark, monkeypatch):
+    rows = spark.range(500).selectExpr("id AS customer_id", "id % 50 AS spend", "int(id % 7 = 0) AS is_churned")
+
+    def cached() -> set[int]:
+        return set(spark.sparkContext._jsc.getPersistentRDDs())
+
+    earlier, copies, tallies = cached(), [], growth._tallies
+
+    def watched_tallies(*given):
+        found = tallies(*given)
+        copies.append(len(cached() - earlier))
+        return found
+
+    monkeypatch.setattr(growth, "_tallies", watched_tallies)
+    training.fit_forest(rows, Encoding(["spend"]), trees=3, max_depth=2)
+    assert copies == [1, 1]
+
+
 def test_rare_inputs_are_tallied_exactly_without_reading_every_row(spark, monkeypatch):
     bins = F.expr("array(int(id % 32), int(id % 100 = 3), int(id = 8), 0)").alias("bins")
     rows = spark.range(0, 1_001, 1, 1).select(bins, F.expr("int(id % 3 = 0) AS label"), F.expr("array(id % 5) draws"))
